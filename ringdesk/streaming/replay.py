@@ -1,0 +1,37 @@
+"""Rehearsing a streaming job on tables at rest."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from ringdesk.sources.schemas import Schema
+from ringdesk.sources.scratch import scratch_folder
+from ringdesk.sources.store import TableStore
+from ringdesk.sources.tables import read_parquet
+from ringdesk.streaming.runner import StreamJob, read_feed
+
+
+def replay(
+    spark: SparkSession,
+    make_job: Callable[..., StreamJob],
+    tables: Mapping[str, Schema],
+    folder: str,
+    deliveries: int = 2,
+) -> TableStore:
+    """Feed Parquet tables (path to schema) to a job, stopping and resuming it after each delivery.
+
+    `make_job` gets one stream per table. Rows are dealt to the deliveries in turn, so every row
+    arrives once and later deliveries reach back over the whole period, which is the hardest order
+    for a job. Returns the tables that the job has built under `folder`.
+    """
+    inboxes = {path: scratch_folder(spark, "inbox") for path in tables}
+    for delivery in range(deliveries):
+        in_turn = F.col("_metadata.row_index") % deliveries == delivery
+        for path, schema in tables.items():
+            read_parquet(spark, path, schema).where(in_turn).write.parquet(inboxes[path], "append")
+        feeds = [read_feed(spark, inboxes[path], schema) for path, schema in tables.items()]
+        make_job(*feeds).start(folder).awaitTermination()
+    return TableStore(spark, folder)
