@@ -14,7 +14,7 @@ from ringdesk.functions.clock import DAY, from_seconds, to_seconds
 from ringdesk.functions.columns import is_finite, named, or_zero
 from ringdesk.functions.geo import has_location, position
 from ringdesk.operators.joins import lookup
-from ringdesk.operators.proximity import EVENT, first_follower, with_clusters
+from ringdesk.operators.proximity import first_follower, with_clusters
 from ringdesk.sources.schemas import PICKUP_EPOCH, RING
 
 PLACE = ["latitude", "longitude"]
@@ -77,11 +77,14 @@ def repeat_callers(timed_log: DataFrame, min_calls: int = 3) -> DataFrame:
 
 def retries(timed_log: DataFrame, metres: float = 100, seconds: int = 600) -> DataFrame:
     """For each unanswered call, the first answered one that rang nearby soon afterwards."""
-    calls = _located_rings(timed_log).dropna(subset="call_id").withColumns(position())
-    missed = F.isnull(PICKUP_EPOCH)
-    answered = calls.where(~missed).withColumnRenamed("call_id", "retry_call_id")
-    followers = first_follower(calls.where(missed), answered, "retry_call_id", metres, seconds)
-    return lookup(calls.where(missed), followers, EVENT).select(
+    calls = _located_rings(timed_log).dropna(subset="call_id")
+    missed, ring = calls.where(F.isnull(PICKUP_EPOCH)), [*PLACE, "second"]
+    events = missed.select(*ring).distinct().withColumns(position())
+    answered = calls.where(F.col(PICKUP_EPOCH).isNotNull()).select(
+        "second", *named(retry_call_id=F.col("call_id"), **position())
+    )
+    followers = first_follower(events, answered, "retry_call_id", metres, seconds)
+    return lookup(missed, followers, ring).select(
         "call_id", RING, *PLACE, "retry_call_id", F.col("delay").alias("retry_after_seconds")
     )
 
@@ -125,7 +128,7 @@ def frequent_places(call_log: DataFrame, share: float = 0.001, error: float = 0.
         call_log.where(is_finite("latitude") & is_finite("longitude"))
         .select(*named(place=place, group=F.spark_partition_id() % SKETCH_GROUPS))
         .groupBy("group")
-        .agg(F.expr(f"approx_top_k_accumulate(place, {tracked}) AS sketch"), F.count("*").alias("n"))
+        .agg(*named(sketch=F.expr(f"approx_top_k_accumulate(place, {tracked})"), n=F.count("*")))
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
     coordinates = F.split("item", " ").cast("array<double>")
@@ -133,7 +136,7 @@ def frequent_places(call_log: DataFrame, share: float = 0.001, error: float = 0.
         sketches.groupBy(F.lit(True))
         .agg(*named(top=top, total_calls=F.sum("n")))
         .select(F.inline("top"), "total_calls")
-        .where(F.col("count") >= share * F.col("total_calls"))
+        .where(F.col("count") / F.col("total_calls") >= share)
         .select(
             *named(latitude=coordinates[0], longitude=coordinates[1]),
             F.col("count").alias("estimated_calls"),

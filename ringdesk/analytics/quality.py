@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringdesk.functions.clock import DEFAULT_EPOCH_RULE, HOUR, EpochRule, date_of, parse_time
-from ringdesk.functions.columns import holds, is_finite, named, or_zero
+from ringdesk.functions.columns import holds, is_finite, named
 from ringdesk.functions.geo import has_location
 from ringdesk.operators.joins import lookup
 from ringdesk.operators.ranking import exact_percentiles
 from ringdesk.operators.rows import stack
-from ringdesk.processing import sessions
 from ringdesk.processing.cleaning import with_call_times
+from ringdesk.processing.sessions import (
+    BLANK,
+    LOGIN,
+    LOGOUT,
+    OTHER,
+    candidate_sessions,
+    classify_actions,
+    link_activity,
+)
 from ringdesk.sources.schemas import (
     CALL_LOG,
     DURATION,
@@ -26,16 +34,6 @@ from ringdesk.sources.schemas import (
 )
 
 
-def count_stages(**stages: DataFrame) -> DataFrame:
-    """One row per keyword with the `row_count` of its frame, all counted in one Spark query."""
-    return stack(
-        *(
-            rows.agg(*named(stage=F.lit(stage), row_count=F.count("*")))
-            for stage, rows in stages.items()
-        )
-    )
-
-
 def repeated_call_ids(call_log: DataFrame) -> DataFrame:
     """Ids logged more than once. `kind` tells plain repeats from moved and conflicting records."""
     record = ["call_id", STATION, RING_EPOCH, PICKUP_EPOCH, END_TEXT]
@@ -114,24 +112,22 @@ def station_faults(
 
 def logging_faults(activity: DataFrame) -> DataFrame:
     """Per agent, how the different activity rows pair up, and which are unreadable or stray."""
-    distinct = activity.distinct()
-    follower = sessions.kind_after_login()
-    outcomes = {
-        "paired": follower == sessions.LOGOUT,
-        "missing_logout": follower == sessions.LOGIN,
-        "interrupted": follower.isin(sessions.OTHER, sessions.BLANK),
-        "still_open": follower.isNull(),
-    }
-    seconds = sessions.link_seconds(sessions.tally_seconds(distinct)).withColumns(
-        {name: F.when(outcome, F.col("logins")) for name, outcome in outcomes.items()}
-    )
-    unreadable = sessions.unreadable_rows(distinct).select(
-        *named(agent_id=F.col("call_taker_id"), unreadable=F.lit(1))
-    )
+
+    def logged(*kinds: int) -> Column:
+        return F.count_if(F.col("action_time").isNotNull() & F.col("kind").isin(*kinds))
+
+    def followed_by(*kinds: int) -> Column:
+        return F.count_if(F.col("next_kind").isin(*kinds))
+
     counts = {
-        **{name: F.col(name) for name in ("unreadable", "logins", *outcomes)},
-        "orphan_logouts": F.col("logouts") - or_zero("paired"),
-        "other_actions": F.col("others") + F.col("blanks"),
+        "unreadable": F.count("kind") - F.count("action_time"),
+        "logins": logged(LOGIN),
+        "paired": followed_by(LOGOUT),
+        "missing_logout": followed_by(LOGIN),
+        "interrupted": followed_by(OTHER, BLANK),
+        "still_open": logged(LOGIN) - F.count("next_kind"),
+        "orphan_logouts": logged(LOGOUT) - followed_by(LOGOUT),
+        "other_actions": logged(OTHER, BLANK),
     }
-    totals = (or_zero(F.sum(count)).alias(name) for name, count in counts.items())
-    return stack(seconds, unreadable).groupBy("agent_id").agg(*totals)
+    rows = stack(classify_actions(activity.distinct()), candidate_sessions(link_activity(activity)))
+    return rows.groupBy("agent_id").agg(*named(**counts))

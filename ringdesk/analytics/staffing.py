@@ -9,7 +9,7 @@ from ringdesk.functions.clock import DAY, HOUR, WEEK, seconds_between, slot_of,
 from ringdesk.functions.columns import holds, named, or_zero, positive_part
 from ringdesk.operators.intervals import covers, join_covering, with_islands
 from ringdesk.operators.joins import lookup
-from ringdesk.operators.levels import crossing, interval_steps, sweep
+from ringdesk.operators.levels import crossing, sweep
 from ringdesk.operators.rows import stack
 from ringdesk.operators.running import Running, with_next, with_running
 from ringdesk.processing.cleaning import call_end
@@ -17,11 +17,13 @@ from ringdesk.processing.enrichment import (
     duty_steps,
     match_sessions,
     session_steps,
+    staff_at_pickups,
     with_agent,
     with_staffing,
 )
 from ringdesk.processing.sessions import SEAT
 from ringdesk.processing.stations import with_centre
+from ringdesk.session import concurrently
 from ringdesk.sources.schemas import DURATION, PICKUP, SESSIONS, STATION
 from ringdesk.sources.scratch import materialize
 
@@ -35,7 +37,9 @@ def session_overlaps(sessions: DataFrame) -> DataFrame:
     seated = sessions.dropna(subset=SEAT).select(*SESSIONS)
     first = seated.toDF("first_agent", "station_id", "first_login", "first_logout")
     second = seated.toDF("second_agent", "station_id", "second_login", "second_logout")
-    pairs = join_covering(second, first, "station_id", "second_login", "first_login", "first_logout")
+    pairs = join_covering(
+        second, first, "station_id", "second_login", "first_login", "first_logout"
+    )
     end = F.least("first_logout", "second_logout")
     return pairs.where("first_login < second_login OR first_agent < second_agent").select(
         "station_id",
@@ -67,11 +71,9 @@ def coverage_gaps(sessions: DataFrame, calls: DataFrame) -> DataFrame:
     gaps = materialize(reached.where("gap_start < gap_end AND NOT after_open").select(*gap))
     pickups = calls.select(F.col(STATION).alias("station_id"), PICKUP)
     inside = join_covering(pickups, gaps, "station_id", PICKUP, "gap_start", "gap_end")
-    return (
-        stack(gaps, inside)
-        .groupBy(*gap)
-        .agg(*named(gap_seconds=seconds_between("gap_start", "gap_end"), calls_in_gap=F.count(PICKUP)))
-    )
+    length = seconds_between("gap_start", "gap_end")
+    counts = named(gap_seconds=length, calls_in_gap=F.count(PICKUP))
+    return stack(gaps, inside).groupBy(*gap).agg(*counts)
 
 
 def worked_shifts(sessions: DataFrame, max_break_seconds: int = HOUR) -> DataFrame:
@@ -151,11 +153,15 @@ def people_on_shift(calls: DataFrame, sessions: DataFrame, directory: DataFrame)
     """For each call, the different agents logged in at its pickup: anywhere and in its centre."""
     centre = ["centre_id"]
     placed = with_centre(calls.select("call_id", STATION, PICKUP), directory, "left")
-    in_centre = duty_steps(with_centre(sessions, directory, station="station_id"), centre)
-    counted = with_staffing(placed, duty_steps(sessions), "agents_anywhere")
-    counted = with_staffing(counted, in_centre, "agents_in_centre", centre, pickups=placed)
-    known_centre = F.col("centre_id").isNotNull()
-    return counted.withColumn("agents_in_centre", F.when(known_centre, F.col("agents_in_centre")))
+    local_steps = duty_steps(with_centre(sessions, directory, station="station_id"), centre)
+    anywhere, in_centre = concurrently(
+        calls.sparkSession,
+        lambda: staff_at_pickups(calls, duty_steps(sessions), "agents_anywhere"),
+        lambda: staff_at_pickups(placed, local_steps, "agents_in_centre", centre),
+    )
+    counted = with_staffing(with_staffing(placed, in_centre), anywhere, profile=calls)
+    if_placed = F.when(F.col("centre_id").isNotNull(), F.col("agents_in_centre"))
+    return counted.select(*placed.columns, "agents_anywhere", if_placed.alias("agents_in_centre"))
 
 
 def work_per_session(sessions: DataFrame, calls: DataFrame) -> DataFrame:

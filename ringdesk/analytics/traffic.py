@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringdesk.functions.clock import DAY, HOUR, date_of, seconds_between, slot_of, slot_start
+from ringdesk.functions.clock import (
+    DAY,
+    HOUR,
+    add_seconds,
+    date_of,
+    seconds_between,
+    slot_of,
+    slot_start,
+)
 from ringdesk.functions.columns import named, or_zero, positive_part
 from ringdesk.functions.scores import erlangs_per_agent
 from ringdesk.operators.intervals import with_islands
@@ -126,7 +134,7 @@ def management_rollup(processed: DataFrame, directory: DataFrame) -> DataFrame:
 
 def time_weighted_load(calls: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per hour with pickups, the talk time inside it against the time agents were on duty in it."""
-    talk = interval_steps(calls.withColumn(DURATION, positive_part(DURATION)), [], PICKUP, call_end())
+    talk = interval_steps(calls, [], PICKUP, add_seconds(PICKUP, positive_part(DURATION)))
     steps = stack(talk.withColumnRenamed("step", "talk"), duty_steps(sessions))
     pickups = F.count_if(F.col("talk") > 0).alias("calls")
     hours = seconds_per_slot(steps, [], HOUR, pickups, talk_seconds="talk", agent_seconds="step")
@@ -172,7 +180,9 @@ def call_spells(calls: DataFrame) -> DataFrame:
 
 def merge_spells(spells: DataFrame, pause_seconds: int = 60) -> DataFrame:
     """Join a station's spells wherever they overlap or lie less than `pause_seconds` apart."""
-    sums = named(spell_end=F.max("spell_end"), calls=F.sum("calls"), talk_seconds=F.sum("talk_seconds"))
+    sums = named(
+        spell_end=F.max("spell_end"), calls=F.sum("calls"), talk_seconds=F.sum("talk_seconds")
+    )
     starts = spells.groupBy("station_id", "spell_start").agg(*sums)
     chained = with_islands(starts, "station_id", "spell_start", "spell_end", pause_seconds - 1)
     return chained.groupBy("station_id", F.col("island_start").alias("spell_start")).agg(*sums)

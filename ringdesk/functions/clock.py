@@ -74,6 +74,11 @@ def date_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
+def day_number(day: date) -> int:
+    """Days since 1970, as `unix_date` counts them."""
+    return (day - date(1970, 1, 1)).days
+
+
 def week_start(time: ColumnOrName) -> Column:
     """The Monday on or before the local date."""
     return F.date_sub(date_of(time), F.weekday(date_of(time)))

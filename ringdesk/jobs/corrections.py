@@ -11,6 +11,7 @@ from ringdesk.jobs.merging import add_totals, apply_changes, find_rows
 from ringdesk.operators.rows import stack
 from ringdesk.processing.cleaning import clean_calls, raw_ring_time
 from ringdesk.processing.revisions import RECORD, logged_records, number_versions, replacements
+from ringdesk.session import concurrently
 from ringdesk.sources.schemas import CALL_LOG, DURATION, PICKUP, STATION
 from ringdesk.sources.scratch import materialize
 from ringdesk.sources.store import Table, TableStore
@@ -58,12 +59,9 @@ def merge_updates(store: TableStore, updates: DataFrame) -> None:
     store.commit()
 
 
-def upsert_calls(store: TableStore, updates: DataFrame) -> DataFrame:
-    """`merge_updates` without the commit; returns the records replaced and `added`."""
-    current = find_rows(store, CURRENT_CALLS, updates.select("call_id"))
-    changes = materialize(replacements(current, updates))
-    apply_changes(store, CURRENT_CALLS, changes)
-    return changes
+def upsert_calls(store: TableStore, updates: DataFrame) -> None:
+    """`merge_updates` without the commit."""
+    apply_changes(store, CURRENT_CALLS, _changes(store, updates))
 
 
 def current_calls(store: TableStore) -> DataFrame:
@@ -101,7 +99,9 @@ def version_history(store: TableStore) -> DataFrame:
     )
 
 
-def load_traffic(store: TableStore, call_log: DataFrame, rule: EpochRule = DEFAULT_EPOCH_RULE) -> None:
+def load_traffic(
+    store: TableStore, call_log: DataFrame, rule: EpochRule = DEFAULT_EPOCH_RULE
+) -> None:
     """Fill `CURRENT_CALLS` from the log, and `STATION_HOURS` from that."""
     _fill_current_calls(store, call_log)
     records = store.read(CURRENT_CALLS).withColumn("added", F.lit(True))
@@ -109,9 +109,16 @@ def load_traffic(store: TableStore, call_log: DataFrame, rule: EpochRule = DEFAU
     store.commit()
 
 
-def adjust_traffic(store: TableStore, updates: DataFrame, rule: EpochRule = DEFAULT_EPOCH_RULE) -> None:
+def adjust_traffic(
+    store: TableStore, updates: DataFrame, rule: EpochRule = DEFAULT_EPOCH_RULE
+) -> None:
     """Upsert a batch, take the replaced records out of the totals and put the new ones in."""
-    add_totals(store, STATION_HOURS, _hourly_amounts(upsert_calls(store, updates), rule))
+    changes = _changes(store, updates)
+    concurrently(
+        store.spark,
+        lambda: apply_changes(store, CURRENT_CALLS, changes),
+        lambda: add_totals(store, STATION_HOURS, _hourly_amounts(changes, rule)),
+    )
     store.commit()
 
 
@@ -126,8 +133,17 @@ def station_hours(store: TableStore) -> DataFrame:
 
 
 def _fill_current_calls(store: TableStore, call_log: DataFrame) -> None:
-    store.replace(CURRENT_CALLS, logged_records(call_log))
-    store.replace(CALLS_WITHOUT_ID, call_log.where(F.isnull("call_id")))
+    concurrently(
+        store.spark,
+        lambda: store.replace(CURRENT_CALLS, logged_records(call_log)),
+        lambda: store.replace(CALLS_WITHOUT_ID, call_log.where(F.isnull("call_id"))),
+    )
+
+
+def _changes(store: TableStore, updates: DataFrame) -> DataFrame:
+    """The stored records that a batch replaces, and the ones `added` in their place."""
+    current = find_rows(store, CURRENT_CALLS, updates.select("call_id"))
+    return materialize(replacements(current, updates))
 
 
 def _hourly_amounts(changes: DataFrame, rule: EpochRule) -> DataFrame:

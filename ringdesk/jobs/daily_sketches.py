@@ -38,7 +38,7 @@ def summarise_days(store: TableStore, processed: DataFrame) -> None:
 
 
 def rolling_distinct(store: TableStore, days: int = 7) -> DataFrame:
-    """Per stored date, the estimated different calls and agents on it and in the `days` up to it."""
+    """Per stored date, the estimated different calls and agents on it and in `days` up to it."""
     is_own = F.col("age") == 0
 
     def distinct(sketches: Column) -> Column:

@@ -20,12 +20,11 @@ from ringdesk.processing.cleaning import (
 from ringdesk.processing.enrichment import enrich_calls
 from ringdesk.processing.sessions import build_sessions, unreadable_rows
 from ringdesk.processing.stations import known_stations
-from ringdesk.sources.csv_files import read_csv, write_csv, write_csv_file
+from ringdesk.session import concurrently
+from ringdesk.sources.csv_files import write_csv, write_csv_file, write_reports
 from ringdesk.sources.schemas import AGENT_ACTIVITY, CALL_LOG, STATION
 from ringdesk.sources.scratch import materialize, materialize_table
-from ringdesk.sources.tables import read_parquet
-
-READERS = {"csv": read_csv, "parquet": read_parquet}
+from ringdesk.sources.tables import read_log
 
 
 @dataclass(frozen=True)
@@ -55,33 +54,45 @@ def run_enrich_job(
     `unreadable_activity`. A rerun replaces these and touches nothing else there. An epoch column
     is written as integers if all its raw values are whole.
     """
-    read = READERS[input_format]
-    call_log, activity = read(spark, calls_path, CALL_LOG), read(spark, activity_path, AGENT_ACTIVITY)
-    if input_format == "csv":
-        call_log, activity = materialize_table(call_log), materialize_table(activity)
-    sessions = materialize(build_sessions(activity))
-    known = materialize(known_stations(activity))
+    call_log, activity = concurrently(
+        spark,
+        lambda: read_log(spark, calls_path, CALL_LOG, input_format),
+        lambda: read_log(spark, activity_path, AGENT_ACTIVITY, input_format),
+    )
+    sessions, known, integral = concurrently(
+        spark,
+        lambda: materialize(build_sessions(activity)),
+        lambda: materialize(known_stations(activity)),
+        lambda: integral_columns(call_log),
+    )
     # Calls without a station are carried along for the reports and left out of the table.
     calls = clean_calls(call_log, rule, keep_null_stations=True)
     enriched = materialize_table(
         enrich_calls(calls, sessions, known, distinct_agents=distinct_agents)
     )
     processed = enriched.dropna(subset=STATION)
-
-    processed_path = f"{output}/{file_name or 'processed_calls'}"
-    write = write_csv_file if file_name else write_csv
-    write(narrow_to_integers(processed, integral_columns(call_log)), processed_path)
-
+    counts, summary, outside = concurrently(
+        spark,
+        lambda: materialize(stage_counts(call_log, activity, sessions, known, processed)),
+        lambda: materialize(unassigned.assignment_counts(enriched, sessions)),
+        lambda: unassigned.list_outside_sessions(enriched, sessions),
+    )
     reports = {
-        "stage_counts": materialize(stage_counts(call_log, activity, sessions, known, processed)),
-        "unassigned_summary": materialize(unassigned.assignment_counts(enriched, sessions)),
+        "stage_counts": counts,
+        "unassigned_summary": summary,
         "unassigned_calls": unassigned.list_unassigned(enriched),
-        "calls_outside_sessions": unassigned.list_outside_sessions(enriched, sessions),
+        "calls_outside_sessions": outside,
         "unreadable_activity": unreadable_rows(activity),
     }
-    for name, report in reports.items():
-        write_csv(report, f"{output}/{name}")
-    return EnrichResult(processed_path, reports["stage_counts"], reports["unassigned_summary"])
+
+    processed_path = f"{output}/{file_name or 'processed_calls'}"
+    write = write_csv_file if file_name else write_csv
+    concurrently(
+        spark,
+        lambda: write(narrow_to_integers(processed, integral), processed_path),
+        lambda: write_reports(output, **reports),
+    )
+    return EnrichResult(processed_path, counts, summary)
 
 
 def stage_counts(
@@ -92,9 +103,10 @@ def stage_counts(
     processed: DataFrame,
 ) -> DataFrame:
     """The `row_count` that each `stage` of the job leaves, in the order of the stages."""
+    complete = F.isnull(incomplete_reason())
     calls = (
         call_log.groupBy(STATION)
-        .agg(*named(calls_loaded=F.count("*"), calls_cleaned=F.count_if(F.isnull(incomplete_reason()))))
+        .agg(*named(calls_loaded=F.count("*"), calls_cleaned=F.count_if(complete)))
         .join(known.withColumn("known", F.lit(True)), STATION, "left")
         .withColumn("calls_validated", F.when(F.col("known"), F.col("calls_cleaned")))
     )

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringdesk.analytics import agents, traffic
 from ringdesk.functions.scores import DEFAULT_WEIGHTS, Weights
-from ringdesk.sources.csv_files import read_processed_csv, write_csv
+from ringdesk.sources.csv_files import read_processed_csv, write_reports
 from ringdesk.sources.scratch import materialize
 
 
 def run_busy_hours_job(spark: SparkSession, processed_path: str, output: str) -> DataFrame:
     """Write `hourly_load` and `daily_load` under `output` in time order, and return both."""
     totals = materialize(traffic.hourly_totals(read_processed_csv(spark, processed_path)))
-    write_csv(traffic.hourly_load(totals), f"{output}/hourly_load")
-    write_csv(traffic.daily_load(totals), f"{output}/daily_load")
+    hours, days = traffic.hourly_load(totals), traffic.daily_load(totals)
+    write_reports(output, hourly_load=hours, daily_load=days)
     return traffic.busy_periods(totals)
 
 
@@ -24,6 +24,6 @@ def run_agent_performance_job(
     """Write `agent_performance` and `leaderboards` under `output`, and return the former."""
     processed = read_processed_csv(spark, processed_path)
     performance = materialize(agents.agent_performance(processed, weights))
-    write_csv(performance, f"{output}/agent_performance")
-    write_csv(agents.leaderboards(performance), f"{output}/leaderboards")
+    boards = agents.leaderboards(performance)
+    write_reports(output, agent_performance=performance, leaderboards=boards)
     return performance

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringdesk.functions.clock import date_of
+from ringdesk.functions.clock import date_of, day_number
 from ringdesk.operators.joins import lookup
 from ringdesk.operators.rows import stack
 from ringdesk.sources.scratch import materialize
-from ringdesk.sources.store import Table, TableStore
+from ringdesk.sources.store import Day, Table, TableStore
 
 
 def find_rows(store: TableStore, table: Table, wanted: DataFrame) -> DataFrame:
@@ -34,11 +33,9 @@ def rows_since(store: TableStore, table: Table, by: Sequence[str], starts: DataF
     group = F.struct(*by).alias("_group")
     earliest = materialize(starts.groupBy(group).agg(F.min("since").alias("_since")))
     first = earliest.agg(F.min(F.unix_date(date_of("_since")))).first()[0]
-    days = [
-        day
-        for day in store.days(table)
-        if first is not None and (day is None or (day - date(1970, 1, 1)).days >= first)
-    ]
+    if first is None:
+        return store.read(table, [])
+    days = [day for day in store.days(table) if day is None or day_number(day) >= first]
     reached = F.isnull(table.filed_by) | (F.col(table.filed_by) >= F.col("_since"))
     recent = store.read(table, days).select("*", group)
     return lookup(recent, earliest, ["_group"], "left_semi", where=reached).drop("_group")
@@ -50,15 +47,32 @@ def apply_changes(store: TableStore, table: Table, changes: DataFrame) -> None:
     `changes` is read three times and should be materialised. Where a row moves to another day,
     it must hold the old row too.
     """
-    days = table.days_of(changes)
+    days = _stored_days(store, table, changes)
+    rows = changes.where("added")
     if days:
-        kept = _without(store.read(table, days), changes, table.key)
-        store.replace(table, stack(kept, changes.where("added")), days)
+        rows = stack(rows, _without(store.read(table, days), changes, table.key))
+    store.replace(table, rows, days)
 
 
 def append_unseen(store: TableStore, table: Table, rows: DataFrame) -> DataFrame:
-    """Add the rows that a small table does not hold yet, and return them."""
-    unseen = _without(rows, store.read(table), list(table.schema))
+    """Add, once each, the rows that the table does not hold yet, and return them.
+
+    Equal rows are filed under the same day, so no other days are read.
+    """
+    days = _stored_days(store, table, rows)
+    stored = store.read(table, days)
+    if days:
+        # Hashes only narrow the stored rows down before the shuffle; whole rows decide.
+        digest = F.xxhash64(*table.schema).alias("_digest")
+        arrived = rows.select(digest).distinct()
+        stored = lookup(stored.select("*", digest), arrived, ["_digest"], "left_semi")
+    unseen = (
+        stack(rows, stored.withColumn("_stored", F.lit(True)))
+        .groupBy(*table.schema)
+        .agg(F.count("_stored").alias("_stored"))
+        .where(F.col("_stored") == 0)
+        .drop("_stored")
+    )
     store.append(table, unseen)
     return unseen
 
@@ -66,7 +80,7 @@ def append_unseen(store: TableStore, table: Table, rows: DataFrame) -> DataFrame
 def add_totals(store: TableStore, table: Table, amounts: DataFrame) -> None:
     """Add `amounts`, which may be negative, to a table of sums. A `row_count` of 0 drops a key."""
     amounts = materialize(amounts)
-    days = table.days_of(amounts)
+    days = _stored_days(store, table, amounts)
     sums = [name for name in table.schema if name not in table.key]
     totals = (
         stack(store.read(table, days), amounts)
@@ -76,6 +90,12 @@ def add_totals(store: TableStore, table: Table, amounts: DataFrame) -> None:
     store.replace(table, totals.where(F.col("row_count") > 0), days)
 
 
+def _stored_days(store: TableStore, table: Table, rows: DataFrame) -> list[Day]:
+    """The days that have rows both in the table and in `rows`."""
+    stored = set(store.days(table))
+    return [day for day in table.days_of(rows) if day in stored] if stored else []
+
+
 def _without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """An anti join in which null equals null, as it does inside a struct."""
     packed = F.struct(*key).alias("_key")

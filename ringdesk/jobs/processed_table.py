@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringdesk.functions.columns import named, or_zero
-from ringdesk.jobs.session_table import (
-    KNOWN_STATIONS,
-    days_affected,
-    record_stations_and_rejects,
-    sessions_on,
-    update_sessions,
-)
+from ringdesk.jobs.session_table import KNOWN_STATIONS, apply_activity, days_affected, sessions_on
 from ringdesk.operators.joins import lookup
 from ringdesk.processing.enrichment import enrich_calls
-from ringdesk.sources.schemas import DURATION, ON_SHIFT, PICKUP, PROCESSED_CALLS, STATION
+from ringdesk.sources.schemas import (
+    CLEAN_CALLS,
+    DURATION,
+    ON_SHIFT,
+    PICKUP,
+    PROCESSED_CALLS,
+    STATION,
+)
+from ringdesk.sources.scratch import scratch_folder
 from ringdesk.sources.store import Day, Table, TableStore, day_name, parse_day
 
 PROCESSED = Table("processed_calls", PROCESSED_CALLS, filed_by=PICKUP)
+_PENDING = Table("pending_calls", CLEAN_CALLS, filed_by=PICKUP)
+
+# Up to this many steps, scanning the whole log in each is cheaper than copying it.
+MAX_LOG_SCANS = 3
 
 
 def enrich_from_store(
@@ -31,8 +37,7 @@ def enrich_from_store(
     if days is None:
         days = PROCESSED.days_of(calls)
     else:
-        day = PROCESSED.day()
-        calls = calls.where(F.coalesce(day.isin([d for d in days if d]), F.lit(None in days)))
+        calls = calls.where(PROCESSED.on_days(days))
     return enrich_calls(calls, sessions_on(store, days), store.read(KNOWN_STATIONS))
 
 
@@ -53,11 +58,14 @@ def backfill(
     """
     if not store.version:
         raise ValueError("store the sessions before backfilling the calls")
+
+    def is_wanted(day: Day) -> bool:
+        return first <= day <= last if day else undated
+
     complete = set(complete_days(store))
-    in_range = (day for day in PROCESSED.days_of(calls) if (first <= day <= last if day else undated))
-    pending = [day for day in in_range if day not in complete]
-    for start in range(0, len(pending), days_per_step):
-        _rebuild(store, calls, pending[start : start + days_per_step])
+    pending = [day for day in PROCESSED.days_of(calls) if is_wanted(day) and day not in complete]
+    for days, their_calls in _steps(calls, pending, days_per_step):
+        _rebuild(store, their_calls, days)
         store.commit()
     return pending
 
@@ -69,8 +77,7 @@ def refresh(store: TableStore, calls: DataFrame, late_activity: DataFrame) -> li
     only the late rows know. Sessions and calls change in one commit.
     """
     complete = complete_days(store)
-    changes = update_sessions(store, late_activity)
-    new_stations = record_stations_and_rejects(store, late_activity)
+    changes, new_stations = apply_activity(store, late_activity)
     admitted = PROCESSED.days_of(lookup(calls, new_stations, [STATION], "left_semi"))
     affected = {*days_affected(changes, complete), *admitted}
     stale = [day for day in complete if day in affected]
@@ -98,6 +105,19 @@ def control_totals(store: TableStore) -> DataFrame:
     )
 
 
+def _steps(calls: DataFrame, days: list[Day], size: int) -> Iterator[tuple[list[Day], DataFrame]]:
+    """The days in groups of `size`, each with a frame that includes its calls.
+
+    The raw log cannot be pruned by date, so for a long run it is first filed by date, once.
+    """
+    groups = [days[start : start + size] for start in range(0, len(days), size)]
+    if len(groups) <= MAX_LOG_SCANS:
+        return ((group, calls) for group in groups)
+    staging = TableStore(calls.sparkSession, scratch_folder(calls.sparkSession, "backfill"))
+    staging.append(_PENDING, calls.where(_PENDING.on_days(days)))
+    return ((group, staging.read(_PENDING, group)) for group in groups)
+
+
 def _rebuild(store: TableStore, calls: DataFrame, days: Sequence[Day]) -> None:
     store.replace(PROCESSED, enrich_from_store(store, calls, days), days)
     store.notes["complete_days"] = sorted(map(day_name, {*complete_days(store), *days}))

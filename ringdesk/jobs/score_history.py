@@ -9,6 +9,7 @@ from ringdesk.analytics.agents import AGENT_TOTALS, agent_totals, with_scores
 from ringdesk.functions.clock import date_of
 from ringdesk.functions.scores import DEFAULT_WEIGHTS, Weights
 from ringdesk.operators.rows import stack
+from ringdesk.session import concurrently
 from ringdesk.sources.schemas import PICKUP
 from ringdesk.sources.scratch import materialize
 from ringdesk.sources.store import Table, TableStore
@@ -36,7 +37,9 @@ SCORE_HISTORY = Table(
 )
 
 
-def extend_scores(store: TableStore, processed: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> None:
+def extend_scores(
+    store: TableStore, processed: DataFrame, weights: Weights = DEFAULT_WEIGHTS
+) -> None:
     """Add the pickup dates in `processed`, which must hold all rows of each, to the history.
 
     The run continues from the stored totals and reads no earlier date. A date that is stored
@@ -49,10 +52,11 @@ def extend_scores(store: TableStore, processed: DataFrame, weights: Weights = DE
         return
     redone = [day for day in store.days(SCORE_HISTORY) if day >= days[0]]
     parts = _DAY_PARTS.values()
+    taken_back = [(-F.col(part)).alias(part) for part in parts]
     # Rows without a date add up to the totals before the first day of this run.
     entries = stack(
         store.read(TOTALS).withColumnsRenamed(_DAY_PARTS),
-        store.read(SCORE_HISTORY, redone).select("agent_id", *((-F.col(p)).alias(p) for p in parts)),
+        store.read(SCORE_HISTORY, redone).select("agent_id", *taken_back),
         store.read(SCORE_HISTORY, set(redone) - set(days)).select(*arrived.columns),
         arrived,
     )
@@ -63,8 +67,12 @@ def extend_scores(store: TableStore, processed: DataFrame, weights: Weights = DE
         .withColumns({name: F.sum(part).over(so_far) for name, part in _DAY_PARTS.items()})
     )
     totals = entries.groupBy("agent_id").agg(*(F.sum(p).alias(n) for n, p in _DAY_PARTS.items()))
-    store.replace(SCORE_HISTORY, with_scores(running.dropna(subset="score_date"), weights), redone)
-    store.replace(TOTALS, totals)
+    history = with_scores(running.dropna(subset="score_date"), weights)
+    concurrently(
+        store.spark,
+        lambda: store.replace(SCORE_HISTORY, history, redone),
+        lambda: store.replace(TOTALS, totals),
+    )
     store.commit()
 
 

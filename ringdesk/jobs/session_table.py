@@ -14,15 +14,15 @@ from ringdesk.operators.rows import difference, stack
 from ringdesk.processing.sessions import (
     SEAT,
     SESSION_KEY,
-    TALLIES,
     build_sessions,
+    classify_actions,
     compare_sessions,
     lasting_sessions,
-    link_seconds,
-    tally_seconds,
+    link_actions,
     unreadable_rows,
 )
 from ringdesk.processing.stations import known_stations
+from ringdesk.session import concurrently
 from ringdesk.sources import schemas
 from ringdesk.sources.scratch import materialize
 from ringdesk.sources.store import Day, Table, TableStore
@@ -35,18 +35,18 @@ def _login_if_short() -> Column:
 # Filed by login if over by the next day, else undated, so a day's sessions are in three places.
 SESSIONS = Table("sessions", schemas.SESSIONS, SESSION_KEY, filed_by=_login_if_short)
 
-# The kinds of action in each second of each seat. Filed by the next second, so that everything a
-# new row can change lies on or after its own day, or among the undated last seconds.
-SECONDS = Table(
-    "activity_seconds",
+# Each seat's different actions, linked to the next one and filed by its time, so that everything a
+# new row can change lies on or after its own day, or among the undated last actions.
+ACTIONS = Table(
+    "linked_actions",
     {
         **dict.fromkeys(SEAT, "string"),
         "action_time": "timestamp_ntz",
-        **dict.fromkeys(TALLIES.values(), "int"),
+        "kind": "int",
         "next_time": "timestamp_ntz",
         "next_kind": "int",
     },
-    [*SEAT, "action_time"],
+    [*SEAT, "action_time", "kind"],
     filed_by="next_time",
 )
 
@@ -56,25 +56,32 @@ UNREADABLE_ACTIVITY = Table("unreadable_activity", schemas.AGENT_ACTIVITY)
 
 def publish_sessions(store: TableStore, activity: DataFrame) -> None:
     """Store the sessions of a log that is complete. Use `merge_activity` for one that will grow."""
-    if store.days(SECONDS):
+    if store.days(ACTIONS):
         raise ValueError("this store is kept by merging activity and cannot be published over")
-    store.replace(SESSIONS, build_sessions(activity))
-    store.replace(KNOWN_STATIONS, known_stations(activity))
-    store.replace(UNREADABLE_ACTIVITY, unreadable_rows(activity))
+    concurrently(
+        store.spark,
+        lambda: store.replace(SESSIONS, build_sessions(activity)),
+        lambda: store.replace(KNOWN_STATIONS, known_stations(activity)),
+        lambda: store.replace(UNREADABLE_ACTIVITY, unreadable_rows(activity)),
+    )
     store.commit()
 
 
 def merge_activity(store: TableStore, activity: DataFrame) -> None:
     """Bring the stored sessions up to date with first or further rows. Repeating it is harmless."""
-    update_sessions(store, activity)
-    record_stations_and_rejects(store, activity)
+    apply_activity(store, activity)
     store.commit()
 
 
-def record_stations_and_rejects(store: TableStore, activity: DataFrame) -> DataFrame:
-    """Add to the known stations and the unreadable rows; returns the stations that are new."""
-    append_unseen(store, UNREADABLE_ACTIVITY, unreadable_rows(activity))
-    return append_unseen(store, KNOWN_STATIONS, known_stations(activity))
+def apply_activity(store: TableStore, activity: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`merge_activity` without the commit; returns the session changes and the new stations."""
+    changes, new_stations, _ = concurrently(
+        store.spark,
+        lambda: update_sessions(store, activity),
+        lambda: append_unseen(store, KNOWN_STATIONS, known_stations(activity)),
+        lambda: append_unseen(store, UNREADABLE_ACTIVITY, unreadable_rows(activity)),
+    )
+    return changes, new_stations
 
 
 def update_sessions(store: TableStore, activity: DataFrame) -> DataFrame:
@@ -82,25 +89,21 @@ def update_sessions(store: TableStore, activity: DataFrame) -> DataFrame:
 
     Only the seats in `activity` are redone, and only from their earliest new row on.
     """
-    if not store.days(SECONDS):
-        if store.days(SESSIONS):
-            raise ValueError("these sessions were published as complete and cannot be extended")
-        linked = materialize(link_seconds(_kinds_present(tally_seconds(activity))))
-        store.append(SECONDS, linked)
-        store.append(SESSIONS, lasting_sessions(linked))
-        return store.read(SESSIONS).withColumn("added", F.lit(True))
-
-    arrived = materialize(tally_seconds(activity))
+    arrived = classify_actions(activity)
+    if not store.days(ACTIONS):
+        return _start_sessions(store, arrived)
+
+    arrived = arrived.dropna(subset="action_time")
     starts = arrived.withColumnRenamed("action_time", "since")
-    before = materialize(rows_since(store, SECONDS, SEAT, starts))
-    together = stack(before, arrived).groupBy(*SECONDS.key)
-    merged = together.agg(*(F.max(name).alias(name) for name in TALLIES.values()))
-    seconds = materialize(difference(before, link_seconds(_kinds_present(merged))))
-    apply_changes(store, SECONDS, seconds)
-
-    old, new = (lasting_sessions(seconds.where(side)).drop("observed") for side in ("!added", "added"))
-    changes = materialize(difference(old, new))
-    apply_changes(store, SESSIONS, changes)
+    before = materialize(rows_since(store, ACTIONS, SEAT, starts))
+    links = materialize(difference(before, link_actions(stack(before, arrived))))
+    old, new = (lasting_sessions(links.where(side)) for side in ("NOT added", "added"))
+    changes = materialize(difference(old.drop("observed"), new.drop("observed")))
+    concurrently(
+        store.spark,
+        lambda: apply_changes(store, ACTIONS, links),
+        lambda: apply_changes(store, SESSIONS, changes),
+    )
     return changes
 
 
@@ -121,7 +124,7 @@ def days_affected(changes: DataFrame, days: Iterable[Day]) -> list[Day]:
     moved = F.col("change_kind") == "updated"
     since = F.when(moved, F.least(old_end, new_end)).otherwise(F.col("login_time"))
     spans = (
-        compare_sessions(ended.where("!added"), ended.where("added"))
+        compare_sessions(ended.where("NOT added"), ended.where("added"))
         .groupBy(date_of(since))
         .agg(F.max(date_of(add_seconds(F.greatest(old_end, new_end), -1))))
         .collect()
@@ -129,6 +132,13 @@ def days_affected(changes: DataFrame, days: Iterable[Day]) -> list[Day]:
     return [day for day in days if any(first <= day <= last for first, last in spans)]
 
 
-def _kinds_present(tallies: DataFrame) -> DataFrame:
-    """Sessions depend only on which kinds occur, so a repeated row then changes nothing."""
-    return tallies.withColumns({name: (F.col(name) > 0).cast("int") for name in TALLIES.values()})
+def _start_sessions(store: TableStore, actions: DataFrame) -> DataFrame:
+    if store.days(SESSIONS):
+        raise ValueError("these sessions were published as complete and cannot be extended")
+    linked = materialize(link_actions(actions))
+    concurrently(
+        store.spark,
+        lambda: store.append(ACTIONS, linked),
+        lambda: store.append(SESSIONS, lasting_sessions(linked)),
+    )
+    return store.read(SESSIONS).withColumn("added", F.lit(True))

@@ -49,7 +49,8 @@ def likely_agents(calls: DataFrame, sessions: DataFrame, directory: DataFrame) -
         "login_time",
         "logout_time",
         F.col("centre_id").alias("session_centre"),
-        *named(since=add_seconds("login_time", -HANDOVER), until=add_seconds("logout_time", HANDOVER)),
+        add_seconds("login_time", -HANDOVER).alias("since"),
+        add_seconds("logout_time", HANDOVER).alias("until"),
     )
     factor = (
         F.when(F.isnull("since"), EVIDENCE["habit"])
@@ -78,8 +79,9 @@ def _habits(sessions: DataFrame) -> DataFrame:
     hours = F.sequence(slot_of("login_time", HOUR), slot_of(add_seconds("logout_time", -1), HOUR))
     start = F.greatest(to_seconds("login_time"), F.col("slot") * HOUR)
     end = F.least(to_seconds("logout_time"), (F.col("slot") + 1) * HOUR)
+    hour_of_day = F.pmod("slot", F.lit(24)).cast("int").alias("hour")
     return (
         sessions.withColumn("slot", F.explode(hours))
-        .groupBy(STATION, "centre_id", F.pmod("slot", F.lit(24)).cast("int").alias("hour"), "agent_id")
+        .groupBy(STATION, "centre_id", hour_of_day, "agent_id")
         .agg(F.sum(end - start).alias("habit_seconds"))
     )

@@ -40,7 +40,8 @@ def with_ring_context(calls: DataFrame, timed_log: DataFrame) -> DataFrame:
     """
     rings = timed_log.dropna(subset=[STATION, RING])
     since, until = add_seconds(RING, 1), add_seconds(RING, 1 + RECENT_SECONDS)
-    recent = levels_at(calls, interval_steps(rings, [STATION], since, until), [STATION], RING, "rings")
+    steps = interval_steps(rings, [STATION], since, until)
+    recent = levels_at(calls, steps, [STATION], RING, "rings")
     context = {
         "ring_hour": F.hour(RING),
         "ring_weekday": F.weekday(date_of(RING)),

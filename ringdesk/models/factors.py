@@ -58,12 +58,11 @@ class FactorModel:
             return model
         # A row is left out of its own levels' means, or rare levels would seem to predict well.
         encoded = model._encode(rows, leave_out=F.col("label"))
-        assembler = VectorAssembler(inputCols=[f"_{name}" for name in factors], outputCol="features")
+        assembler = VectorAssembler(inputCols=[f"_{f}" for f in factors], outputCol="features")
         regression = (LogisticRegression if logistic else LinearRegression)(regParam=RIDGE)
         fitted = regression.fit(assembler.transform(encoded))
-        intercept, *weights = (
-            round(float(value), WEIGHT_DECIMALS) for value in (fitted.intercept, *fitted.coefficients)
-        )
+        values = (fitted.intercept, *fitted.coefficients)
+        intercept, *weights = (round(float(value), WEIGHT_DECIMALS) for value in values)
         return replace(
             model, intercept=intercept, weights=dict(zip(factors, weights)), logistic=logistic
         )
@@ -98,6 +97,7 @@ class FactorModel:
         for factor in self.weights:
             level = F.col(factor).cast("string").alias("level")
             levels = self.levels.where(F.col("factor") == factor).drop("factor")
-            joined = lookup(encoded.select("*", level), levels, ["level"], profile=rows.select(level))
+            keyed = encoded.select("*", level)
+            joined = lookup(keyed, levels, ["level"], profile=rows.select(level))
             encoded = joined.select(*encoded.columns, deviation.alias(f"_{factor}"))
         return encoded

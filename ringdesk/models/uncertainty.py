@@ -16,6 +16,12 @@ from ringdesk.sources.schemas import DURATION, PICKUP, RING
 # Histogram cells per doubling of the value. Waits move the score far less than durations do.
 DURATION_CELLS = 64
 WAIT_CELLS = 2
+# Up to this many calls per cell, drawing single calls is quicker than drawing a count per cell.
+SPARSE_CALLS_PER_CELL = 8
+# The most random numbers that a task holds at a time.
+DRAWS_PER_CHUNK = 1_000_000
+
+INTERVALS = "agent_id string, calls bigint, score double, score_low double, score_high double"
 
 
 def score_intervals(
@@ -32,30 +38,38 @@ def score_intervals(
     def cell(seconds: Column, per_doubling: int) -> Column:
         return F.floor(F.log2(1 + seconds) * per_doubling)
 
+    def score(mean_talk: np.ndarray, mean_wait: np.ndarray) -> np.ndarray:
+        return HOUR / mean_talk / (1 + mean_wait / HOUR)
+
     def resample(cells: pd.DataFrame) -> pd.DataFrame:
         agent = cells["agent_id"].iloc[0]
-        table = cells[["calls", "talk", "waited"]].to_numpy()
-        calls, talk, waited = table[np.lexsort(table.T)].T
-        total, means = calls.sum(), np.array([talk / calls, waited / calls]).T
+        table = np.array([cells["calls"], cells["talk"], cells["waited"]])
+        calls, *sums = table[:, np.lexsort(table)]
+        total, means = calls.sum(), np.array(sums) / calls
+        rng = np.random.default_rng([seed, zlib.crc32(agent.encode())])
+        is_sparse = total <= SPARSE_CALLS_PER_CELL * len(calls)
 
-        def score(counts: np.ndarray) -> np.ndarray:
-            mean_talk, mean_wait = (counts @ means / total).T
-            return HOUR / mean_talk / (1 + mean_wait / HOUR)
+        def draw(count: int) -> np.ndarray:
+            if is_sparse:
+                picks = rng.integers(total, size=(count, total))
+                return score(*(mean.repeat(calls)[picks].mean(axis=1) for mean in means))
+            return score(*means @ rng.multinomial(total, calls / total, count).T / total)
 
-        rng = np.random.default_rng([seed, zlib.crc32(agent.encode())])
-        sizes = np.diff([*range(0, resamples, 100), resamples])
-        scores = np.concatenate([score(rng.multinomial(total, calls / total, n)) for n in sizes])
+        chunk = max(1, DRAWS_PER_CHUNK // (total if is_sparse else len(calls)))
+        counts = np.diff([*range(0, resamples, chunk), resamples])
+        scores = np.concatenate([draw(count) for count in counts])
         low, high = np.quantile(scores, [(1 - confidence) / 2, (1 + confidence) / 2])
-        return pd.DataFrame([(agent, total, score(calls), low, high)])
+        return pd.DataFrame([(agent, total, score(*np.sum(sums, axis=1) / total), low, high)])
 
+    # The work per byte is far above Spark's usual, so its partitions must not be merged by size.
+    tasks = int(processed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         processed.dropna(subset=["agent_id", "call_id"])
         .where((duration > 0) & (wait >= 0))
         .groupBy("agent_id", cell(duration, DURATION_CELLS), cell(wait, WAIT_CELLS))
         .agg(*named(calls=F.count("*"), talk=F.sum(duration), waited=F.sum(wait)))
         .select("agent_id", "calls", "talk", "waited")
+        .repartition(tasks, "agent_id")
         .groupBy("agent_id")
-        .applyInPandas(
-            resample, "agent_id string, calls bigint, score double, score_low double, score_high double"
-        )
+        .applyInPandas(resample, INTERVALS)
     )

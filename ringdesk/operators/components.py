@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringdesk.operators.joins import lookup
-from ringdesk.sources.scratch import materialize, materialize_table
+from ringdesk.sources.scratch import materialize, materialize_table, measured_bytes
 
 # The most edges that a task holds in memory at a time.
 EDGES_PER_CHUNK = 1_000_000
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame, chunk: int = EDGES_PER_CHUNK) -> Data
             .select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
             .distinct()
         )
-        if graph.isEmpty():
+        if not measured_bytes(graph):
             break
     result = passes.pop()
     for labels in reversed(passes):

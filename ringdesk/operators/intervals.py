@@ -5,8 +5,6 @@ An interval covers its start and not its end. A null end means that it is still
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,8 @@ from ringdesk.functions.columns import ColumnOrName, as_column, holds
 from ringdesk.operators.joins import lookup
 from ringdesk.operators.running import Running, with_running
 
-SLOT_SECONDS = 2 * HOUR
+# About one shift: narrower slots copy each session more often, wider ones compare more of them.
+SLOT_SECONDS = 6 * HOUR
 SLOTS_PER_DAY = DAY // SLOT_SECONDS
 # Intervals up to this many slots are listed under each of them without looking at the instants.
 SHORT_SLOTS = 7 * SLOTS_PER_DAY
@@ -77,7 +76,8 @@ def with_islands(
     latest earlier end in that chain: negative for an overlap, null in the chain's first row.
     """
     slices = slot_of(start, slice_seconds)
-    reached = with_running(intervals, [key], start, slices, _end=Running(F.max, end, exclusive=True))
+    latest_end = Running(F.max, end, exclusive=True)
+    reached = with_running(intervals, [key], start, slices, _end=latest_end)
     gap = seconds_between("_end", start)
     gapped = reached.withColumn("gap_seconds", F.when(gap <= max_gap, gap)).drop("_end")
     opens = F.when(F.col("gap_seconds").isNull(), F.col(start))

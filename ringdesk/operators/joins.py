@@ -6,10 +6,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ringdesk.functions.columns import or_zero
-from ringdesk.sources.scratch import materialize
+from ringdesk.sources.scratch import materialize, measured_bytes
 
 BROADCAST_SETTING = "spark.ringdesk.join.broadcastBytes"
 BROADCAST_BYTES = 64 * 2**20
@@ -21,6 +19,8 @@ ROWS_PER_SALT = 100_000
 SAMPLED_ROWS_PER_SALT = 50
 # Any key beyond the most frequent ones holds under 1/10,000 of the rows and joins unsalted.
 HOT_KEYS = 10_000
+# Salts land in partitions by hash, so it takes many for each partition to fill them evenly.
+SALTS_PER_PARTITION = 16
 # A stream cannot be sampled ahead, so each of its keys gets this many salts.
 STREAM_SALTS = 16
 
@@ -58,7 +58,7 @@ def prepare_join(
     profile: DataFrame | None = None,
 ) -> Callable[[DataFrame], DataFrame]:
     """Make the choices of `lookup` once, for a loop that joins many tables as large as `like`."""
-    if _measured_bytes(like) <= _broadcast_limit(rows.sparkSession):
+    if measured_bytes(materialize(like)) <= _broadcast_limit(rows.sparkSession):
         return lambda table: _join(rows, F.broadcast(table), keys, how, where)
 
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
@@ -92,22 +92,11 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 
-def _measured_bytes(table: DataFrame) -> int:
-    """Uncompressed size: a word per row and field, plus whatever has variable length."""
-    size = F.lit(8 + 8 * len(table.columns))
-    for field in table.schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            size += or_zero(F.octet_length(field.name))
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            size += or_zero(F.octet_length(F.to_json(field.name)))
-    return table.agg(F.sum(size)).first()[0] or 0
-
-
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """At most `HOT_KEYS` rows of key hash and number of salts."""
     settings = rows.sparkSession.conf
     rows_per_salt = int(settings.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
-    most_salts = 4 * int(settings.get("spark.sql.shuffle.partitions"))
+    most_salts = SALTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, SAMPLED_ROWS_PER_SALT / rows_per_salt)
     needed = F.ceil(F.count("*") / (fraction * rows_per_salt))
     return materialize(

@@ -74,14 +74,13 @@ def _lloyd_pass(
     )
     centre = F.get("centres", "index")
     gain = F.col("size") * ((F.col("x") - centre.x) ** 2 + (F.col("y") - centre.y) ** 2)
-    all_used = F.count("*") == F.size("centres")
-    farthest = F.max("farthest")
+    unused = (F.size("centres") - F.count("*")).cast("int")
     # A centre that won no point moves to the point that is worst served.
-    spare = F.array_repeat(farthest.dropFields("distance"), (F.size("centres") - F.count("*")).cast("int"))
+    spare = F.array_repeat(F.max("farthest").dropFields("distance"), unused)
     return clusters.groupBy(group, "centres").agg(
         F.sort_array(F.collect_list(F.struct("index", "size"))).getField("size").alias("sizes"),
         F.sort_array(F.concat(F.collect_list(F.struct("x", "y")), spare)).alias("moved"),
-        (all_used & (F.sum(gain) <= tolerance * F.sum("error") + 1e-12)).alias("settled"),
+        ((unused == 0) & (F.sum(gain) <= tolerance * F.sum("error") + 1e-12)).alias("settled"),
     )
 
 
@@ -119,8 +118,9 @@ def _starting_centres(places: DataFrame, group: str, k: int, seed: int) -> DataF
 
     drawn = places.withColumn("priority", F.col("weight") / hashed_uniform("x", "y", seed=seed))
     group_type = places.schema[group].dataType.simpleString()
+    schema = f"{group} {group_type}, centres array<struct<x:double,y:double>>"
     return (
         top_per_group(drawn, [group], [F.desc("priority"), "x", "y"], points_kept)
         .groupBy(group)
-        .applyInPandas(fit_sample, f"{group} {group_type}, centres array<struct<x:double,y:double>>")
+        .applyInPandas(fit_sample, schema)
     )

@@ -16,7 +16,8 @@ from ringdesk.functions.geo import AXES, chord_metres, within_metres
 from ringdesk.operators.components import connected_components
 from ringdesk.operators.joins import lookup
 from ringdesk.operators.rows import stack
-from ringdesk.sources.scratch import materialize
+from ringdesk.session import concurrently
+from ringdesk.sources.scratch import materialize, measured_bytes
 
 EVENT = [*AXES, "second"]
 BLOCK = ["_slot", *(f"_block_{axis}" for axis in AXES)]
@@ -29,19 +30,22 @@ HORIZON_FACTOR = 25
 def first_follower(
     events: DataFrame, followers: DataFrame, label: str, metres: float, seconds: int
 ) -> DataFrame:
-    """For each different event that has one, the first follower near it and 1 to `seconds` later.
+    """For each of the distinct `events` that has one, the first follower near it in `seconds`.
 
-    Returns the event with the follower's `label` and `delay`; ties go to the smallest label. The
-    search looks a few seconds ahead first and goes on only for events still without a follower.
-    In a crowd it ends at once, and a long look ahead happens only where followers are scarce.
+    Returns the event with the follower's `label` and its `delay`, which is at least one second;
+    ties go to the smallest label. The search looks a few seconds ahead first and goes on only for
+    events still without a follower. In a crowd it ends at once, and a long look ahead happens
+    only where followers are scarce.
     """
-    followers = materialize(followers.groupBy(*EVENT).agg(F.min(label).alias(label)))
-    waiting = events.select(*EVENT).distinct()
+    waiting, followers = concurrently(
+        events.sparkSession,
+        lambda: materialize(events),
+        lambda: materialize(followers.groupBy(*EVENT).agg(F.min(label).alias(label))),
+    )
     found = []
     for horizon in _horizons(seconds):
         if found:
-            waiting = waiting.join(found[-1], EVENT, "left_anti")
-        waiting = materialize(waiting)
+            waiting = waiting.join(found[-1], events.columns, "left_anti")
         searches = _reached_blocks(_packed(waiting, "event"), "event", "event", metres, horizon)
         candidates = _in_block(_packed(followers, "next"), "next", metres, horizon)
         delay = F.col("next.second") - F.col("event.second")
@@ -69,11 +73,11 @@ def with_clusters(events: DataFrame, metres: float, seconds: int) -> DataFrame:
     clusters = materialize(connected_components(neighbours.where("linked").select("one", "other")))
 
     doubtful = neighbours.where("NOT linked")
-    for end in ("one", "other"):
-        doubtful = _relabel(doubtful.withColumn(f"{end}_cluster", F.col(end)), f"{end}_cluster", clusters)
+    for cell, cluster in (("one", "one_cluster"), ("other", "other_cluster")):
+        doubtful = _relabel(doubtful.withColumn(cluster, F.col(cell)), cluster, clusters)
     doubtful = materialize(doubtful.where("one_cluster != other_cluster"))
     clustered = _relabel(events.withColumnRenamed("cell", "cluster"), "cluster", clusters)
-    if doubtful.isEmpty():
+    if not measured_bytes(doubtful):
         return clustered
     links = _linked_by_events(doubtful, events, metres, seconds)
     merged = connected_components(links.select("one_cluster", "other_cluster"))
@@ -109,7 +113,9 @@ def _neighbouring_cells(events: DataFrame, metres: float, seconds: int) -> DataF
     )
 
 
-def _linked_by_events(pairs: DataFrame, events: DataFrame, metres: float, seconds: int) -> DataFrame:
+def _linked_by_events(
+    pairs: DataFrame, events: DataFrame, metres: float, seconds: int
+) -> DataFrame:
     """The pairs of cells that hold two close events. Each search stops at its first find."""
     involved = pairs.select(F.explode(F.array("one", "other")).alias("cell")).distinct()
     places = (

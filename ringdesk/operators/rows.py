@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 COPIES_PER_CHUNK = 100_000
@@ -15,17 +15,19 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def repeat_rows(rows: DataFrame, copies: Column, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Each row `copies` times. A large count is cut into chunks that different tasks write out."""
-    chunk_starts = F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(chunk))
-    chunk_size = F.least(F.col("_copies") - F.col("_start"), F.lit(chunk))
+def repeat_rows(rows: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Each row as often as its column `copies` says, without that column.
+
+    A large count is cut into chunks that different tasks write out.
+    """
+    chunk_starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(chunk))
+    chunk_size = F.least(F.col(copies) - F.col("_start"), F.lit(chunk))
     return (
-        rows.withColumn("_copies", copies)
-        .where(F.col("_copies") > 0)
+        rows.where(F.col(copies) > 0)
         .withColumn("_start", F.explode(chunk_starts))
         .repartition(*rows.columns, "_start")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), chunk_size)))
-        .select(*rows.columns)
+        .drop(copies, "_start", "_copy")
     )
 
 

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from ringdesk.functions.columns import ColumnOrName, as_column
 
+# `successors` sorts at most 2**20 numbers at a time, which is 8 MiB.
+SLICE_BITS = 20
+
 
 @dataclass(frozen=True)
 class Running:
@@ -87,3 +90,24 @@ def with_next(
         .select(*rows.columns, "_beyond.*")
     )
     return marked.where(~is_last).select(*rows.columns, "_next.*").unionByName(last_rows)
+
+
+def successors(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, slice_bits: int = SLICE_BITS
+) -> DataFrame:
+    """Each key's different whole numbers in `value`, with the next greater one as `name`.
+
+    Unlike `with_next`, this takes raw rows and shuffles them only once. The numbers are gathered
+    into one set per slice of the number line, so a set cannot outgrow 2**`slice_bits` members and
+    copies merge on the map side. Only the two ends of each set go on to meet per key.
+    """
+    sets = (
+        rows.groupBy(*keys, F.shiftright(value, slice_bits))
+        .agg(F.sort_array(F.collect_set(value)).alias("_set"))
+        .where(F.size("_set") > 0)
+    )
+    neighbours = F.arrays_zip("_set", F.slice("_set", 2, F.size("_set")))
+    within = sets.select(*keys, F.inline(neighbours)).toDF(*keys, value, name).dropna(subset=name)
+    ends = sets.select(*keys, F.array_min("_set").alias("_low"), F.array_max("_set").alias(value))
+    beyond = F.lead("_low").over(Window.partitionBy(*keys).orderBy(value))
+    return within.unionByName(ends.select(*keys, value, beyond.alias(name)))

@@ -8,6 +8,7 @@ from ringdesk.analytics import agents
 from ringdesk.jobs.insights import run_agent_performance_job
 from ringdesk.operators.ranking import with_ranks, with_unit_range
 from ringdesk.plans.logs import Logs
+from ringdesk.processing.enrichment import credit_agents
 from ringdesk.processing.stations import with_centre
 from ringdesk.sources.csv_files import write_csv
 from ringdesk.sources.scratch import scratch_folder
@@ -68,7 +69,7 @@ def agent_weekly_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def agent_daily_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of their time on duty agents spend on one call or on several at once."""
     logs = Logs(spark, data_dir)
-    return agents.daily_occupancy(logs.credited(), logs.sessions)
+    return agents.daily_occupancy(credit_agents(logs.calls, logs.sessions), logs.sessions)
 
 
 def call_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:

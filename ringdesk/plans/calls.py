@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ringdesk.jobs.enrich import run_enrich_job, stage_counts
 from ringdesk.plans.logs import Logs
 from ringdesk.processing import unassigned
-from ringdesk.processing.enrichment import session_steps, with_staffing
+from ringdesk.processing.enrichment import (
+    match_sessions,
+    session_steps,
+    staff_at_pickups,
+    with_staffing,
+)
 from ringdesk.processing.stations import drop_unknown_stations, rejected_calls
 from ringdesk.sources.csv_files import read_csv
 from ringdesk.sources.schemas import CALL_LOG, PICKUP, PROCESSED_CALLS, RING, STATION, WAIT
@@ -57,7 +62,8 @@ def calls_assigned(spark: SparkSession, data_dir: str) -> DataFrame:
 def calls_on_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned call with the number of sessions running anywhere at its pickup."""
     logs = Logs(spark, data_dir)
-    return with_staffing(logs.calls.select("call_id", PICKUP), session_steps(logs.sessions))
+    staff = staff_at_pickups(logs.calls, session_steps(logs.sessions))
+    return with_staffing(logs.calls.select("call_id", PICKUP), staff)
 
 
 def call_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,12 +93,16 @@ def unassigned_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calls_outside_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unassigned calls at stations that are staffed at other times."""
-    logs = Logs(spark, data_dir)
-    return unassigned.list_outside_sessions(logs.assigned(), logs.sessions)
+    return _outside_sessions(Logs(spark, data_dir))
 
 
 def unassigned_nearest_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each call outside all sessions, who had just left its station or was about to come."""
     logs = Logs(spark, data_dir)
-    outside = materialize(unassigned.list_outside_sessions(logs.assigned(), logs.sessions))
-    return unassigned.with_nearest_session(outside, logs.sessions)
+    return unassigned.with_nearest_session(materialize(_outside_sessions(logs)), logs.sessions)
+
+
+def _outside_sessions(logs: Logs) -> DataFrame:
+    """A station with sessions is a known one, so the check against the activity log can go."""
+    matched = match_sessions(logs.calls, logs.sessions)
+    return unassigned.list_outside_sessions(matched, logs.sessions)

@@ -31,6 +31,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     and function.__module__ == area.__name__
     and not name.startswith("_")
 }
+STREAMS = [name for name, query in QUERIES.items() if query.__module__ == streams.__name__]
 
 # Jobs and streams share the statement of the table that they end up with.
 _STATEMENT_OF = {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringdesk.jobs import ingest
 from ringdesk.operators.rows import stack
-from ringdesk.plans.logs import Logs, scratch_store
+from ringdesk.plans.logs import Logs, open_store
 from ringdesk.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from ringdesk.sources.csv_lines import file_types
 from ringdesk.sources.schemas import CALL_LOG, text_columns
@@ -16,7 +16,7 @@ from ringdesk.sources.scratch import scratch_folder
 
 def call_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered call files; returns the typed rows and the quarantined ones."""
-    store = scratch_store(spark)
+    store = open_store(spark)
     ingest.load_call_files(store, Logs(spark, data_dir).table("call_lines"))
     good = store.read(ingest.CALLS).withColumn("malformed", F.lit(False))
     bad = store.read(ingest.BAD_CALL_LINES).withColumn("malformed", F.lit(True))
@@ -25,7 +25,7 @@ def call_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered activity files; returns the typed rows and the quarantined ones."""
-    store = scratch_store(spark)
+    store = open_store(spark)
     ingest.load_activity_files(store, Logs(spark, data_dir).table("activity_lines"))
     good = store.read(ingest.ACTIVITY).withColumn("status", F.lit("ok"))
     return stack(good, store.read(ingest.BAD_ACTIVITY_LINES)).drop("line_no", "line_text")

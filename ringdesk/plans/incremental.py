@@ -10,8 +10,9 @@ from ringdesk.functions.clock import date_of
 from ringdesk.jobs import corrections, processed_table, score_history
 from ringdesk.jobs.processed_table import PROCESSED
 from ringdesk.jobs.session_table import SESSIONS, merge_activity, publish_sessions
-from ringdesk.plans.logs import Logs, scratch_store
+from ringdesk.plans.logs import Logs, open_store
 from ringdesk.processing.sessions import compare_sessions
+from ringdesk.session import concurrently
 from ringdesk.sources.schemas import PICKUP
 
 UPDATE_BATCHES = 3
@@ -20,7 +21,7 @@ DAYS_PER_STEP = 62
 
 def calls_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current record per call, after merging the updates batch by batch."""
-    logs, store = Logs(spark, data_dir), scratch_store(spark)
+    logs, store = Logs(spark, data_dir), open_store(spark)
     corrections.load_current_calls(store, logs.call_log)
     for batch in _update_batches(logs):
         corrections.merge_updates(store, batch)
@@ -29,7 +30,7 @@ def calls_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state that each call's record has had, after adding the updates batch by batch."""
-    logs, store = Logs(spark, data_dir), scratch_store(spark)
+    logs, store = Logs(spark, data_dir), open_store(spark)
     corrections.load_history(store, logs.call_log)
     for batch in _update_batches(logs):
         corrections.extend_history(store, batch)
@@ -38,7 +39,7 @@ def call_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals per station, after adjusting them for each batch of updates."""
-    logs, store = Logs(spark, data_dir), scratch_store(spark)
+    logs, store = Logs(spark, data_dir), open_store(spark)
     corrections.load_traffic(store, logs.call_log)
     for batch in _update_batches(logs):
         corrections.adjust_traffic(store, batch)
@@ -47,7 +48,7 @@ def traffic_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 
 def sessions_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sessions, merge the late activity, and compare the table before and after."""
-    logs, store = Logs(spark, data_dir), scratch_store(spark)
+    logs, store = Logs(spark, data_dir), open_store(spark)
     merge_activity(store, logs.activity)
     before = store.read(SESSIONS)
     merge_activity(store, logs.table("late_activity"))
@@ -56,7 +57,7 @@ def sessions_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored processed table, after redoing the dates that late activity affects."""
-    logs, store = Logs(spark, data_dir), scratch_store(spark)
+    logs, store = Logs(spark, data_dir), open_store(spark)
     merge_activity(store, logs.activity)
     processed_table.backfill(store, logs.calls, days_per_step=DAYS_PER_STEP)
     processed_table.refresh(store, logs.calls, logs.table("late_activity"))
@@ -65,7 +66,7 @@ def enriched_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill half of the dates, stop, resume over all of them, and return control totals."""
-    logs, store = Logs(spark, data_dir), scratch_store(spark)
+    logs, store = Logs(spark, data_dir), open_store(spark)
     publish_sessions(store, logs.activity)
     processed_table.backfill(store, logs.calls, last=_middle_day(logs), days_per_step=DAYS_PER_STEP)
     resumed = store.reopen()
@@ -75,8 +76,9 @@ def enriched_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_scores_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's running totals and score by day, built in two successive runs."""
-    logs, store = Logs(spark, data_dir), scratch_store(spark)
-    credited, is_early = logs.credited(), date_of(PICKUP) <= _middle_day(logs)
+    logs, store = Logs(spark, data_dir), open_store(spark)
+    credited, middle = concurrently(spark, logs.credited, lambda: _middle_day(logs))
+    is_early = date_of(PICKUP) <= middle
     score_history.extend_scores(store, credited.where(is_early))
     score_history.extend_scores(store, credited.where(~is_early))
     return score_history.scores_to_date(store)

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringdesk.functions.clock import DEFAULT_EPOCH_RULE, EpochRule
 from ringdesk.processing.cleaning import clean_calls, with_call_times
-from ringdesk.processing.enrichment import credit_agents, enrich_calls, match_sessions
+from ringdesk.processing.enrichment import assign_calls, credit_agents, enrich_calls
 from ringdesk.processing.sessions import build_sessions
-from ringdesk.processing.stations import drop_unknown_stations, known_stations, with_centre
+from ringdesk.processing.stations import known_stations, with_centre
 from ringdesk.sources import schemas
 from ringdesk.sources.scratch import materialize, scratch_folder
 from ringdesk.sources.store import TableStore
 from ringdesk.sources.tables import read_parquet
+from ringdesk.streaming.runner import read_feed
 
 TABLES = {
     "call_log": schemas.CALL_LOG,
@@ -28,9 +29,9 @@ TABLES = {
 }
 
 
-def scratch_store(spark: SparkSession) -> TableStore:
-    """An empty store for a query that runs a job only to return what it has built."""
-    return TableStore(spark, scratch_folder(spark, "store"))
+def open_store(spark: SparkSession, store_dir: str | None = None) -> TableStore:
+    """The tables that a job keeps under `store_dir`; without one, an empty temporary store."""
+    return TableStore(spark, store_dir or scratch_folder(spark, "store"))
 
 
 @dataclass
@@ -47,6 +48,10 @@ class Logs:
     def table(self, name: str) -> DataFrame:
         return read_parquet(self.spark, self.path(name), TABLES[name])
 
+    def feed(self, name: str) -> DataFrame:
+        """The table as a stream of its files. As a pattern, the path may also be a single file."""
+        return read_feed(self.spark, f"{self.folder}/{{{name}.parquet}}", TABLES[name])
+
     @property
     def call_log(self) -> DataFrame:
         return self.table("call_log")
@@ -90,8 +95,8 @@ class Logs:
     def assigned(self, *, keep_null_stations: bool = False) -> DataFrame:
         """The rows of the processed table without the staffing count, which is costly."""
         calls = clean_calls(self.call_log, self.rule, keep_null_stations=keep_null_stations)
-        return match_sessions(drop_unknown_stations(calls, self.known), self.sessions)
+        return assign_calls(calls, self.sessions, self.known)
 
     def credited(self) -> DataFrame:
         """Those of the `assigned` rows that have an agent."""
-        return credit_agents(self.calls, self.sessions)
+        return credit_agents(self.calls, build_sessions(self.activity))

@@ -19,7 +19,7 @@ from ringdesk.models.session_length import estimate_lengths
 from ringdesk.models.uncertainty import score_intervals
 from ringdesk.plans.logs import Logs
 from ringdesk.plans.workload import REPORT_PERIOD, centre_hourly_series
-from ringdesk.processing.sessions import lasting_sessions, link_seconds, tally_seconds
+from ringdesk.processing.sessions import lasting_sessions, link_activity
 from ringdesk.sources.schemas import DURATION, PICKUP, RING, STATION, WAIT
 from ringdesk.sources.scratch import materialize, scratch_folder
 
@@ -40,7 +40,8 @@ def call_volume_forecast(
 def handle_time_model(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Fit and save a model of call length, and predict the calls from the cutoff on."""
     columns = ["call_id", "agent_id", STATION, PICKUP, DURATION]
-    rows = materialize(Logs(spark, data_dir).credited().select(*columns)).where(F.col(DURATION) >= 0)
+    credited = materialize(Logs(spark, data_dir).credited().select(*columns))
+    rows = credited.where(F.col(DURATION) >= 0)
     trains = F.col(PICKUP) < time_literal(cutoff)
     model = _saved(spark, calls.fit_handle_time(rows.where(trains)))
     predicted = calls.predict_handle_time(model, rows.where(~trains))
@@ -63,7 +64,7 @@ def missing_logout_estimate(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """The likely length of sessions without a logout, and of held-out ones as a check."""
-    sessions = lasting_sessions(link_seconds(tally_seconds(Logs(spark, data_dir).activity)))
+    sessions = lasting_sessions(link_activity(Logs(spark, data_dir).activity))
     return estimate_lengths(sessions, cutoff)
 
 

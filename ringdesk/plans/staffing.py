@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringdesk.analytics import staffing
 from ringdesk.jobs.session_table import SESSIONS, publish_sessions
-from ringdesk.plans.logs import Logs, scratch_store
+from ringdesk.plans.logs import Logs, open_store
 from ringdesk.processing import sessions
 from ringdesk.sources.csv_lines import with_parsed_time
 
 
 def sessions_built(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one interval per stay of an agent at a station, setting unreadable rows aside."""
-    store = scratch_store(spark)
+    store = open_store(spark)
     publish_sessions(store, Logs(spark, data_dir).activity)
     return store.read(SESSIONS)
 

@@ -1,88 +1,112 @@
-"""The streaming jobs, each replayed over whole tables with a stop and restart on the way."""
+"""The streaming jobs, each run until it has caught up with the files of its tables.
+
+Given a `store_dir`, a job keeps its tables and its checkpoint there. Called again, it resumes and
+reads only the files that have arrived since.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ringdesk.jobs import corrections
 from ringdesk.jobs.processed_table import PROCESSED
 from ringdesk.jobs.session_table import SESSIONS, publish_sessions
-from ringdesk.plans.logs import TABLES, Logs, scratch_store
+from ringdesk.plans.logs import Logs, open_store
 from ringdesk.sources.store import TableStore
 from ringdesk.streaming import activity, calls, enriched
-from ringdesk.streaming.replay import replay
 from ringdesk.streaming.runner import StreamJob
 
 
-def stream_call_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_call_intake(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The cleaned calls, with every redelivered copy dropped."""
-    return _replayed(Logs(spark, data_dir), calls.call_intake, "call_log").read(calls.CLEAN)
+    job = calls.call_intake(Logs(spark, data_dir).feed("call_log"))
+    return job.catch_up(open_store(spark, store_dir)).read(calls.CLEAN)
 
 
-def stream_slow_answer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_slow_answer_alerts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The sliding hours in which a centre answered more than a fifth of its calls slowly."""
     logs = Logs(spark, data_dir)
-    job = partial(calls.slow_answer_alerts, directory=logs.directory)
-    return _replayed(logs, job, "call_log").read(calls.ALERTS)
+    job = calls.slow_answer_alerts(logs.feed("call_log"), logs.directory)
+    return job.catch_up(open_store(spark, store_dir)).read(calls.ALERTS)
 
 
-def stream_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_busy_spells(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The spells in which a station took call after call without a pause."""
-    return _replayed(Logs(spark, data_dir), calls.busy_spells, "call_log").read(calls.SPELLS)
+    job = calls.busy_spells(Logs(spark, data_dir).feed("call_log"))
+    return job.catch_up(open_store(spark, store_dir)).read(calls.SPELLS)
 
 
-def stream_call_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_call_corrections(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The current-call table, filled from the log and then kept by the feed of updates."""
-    logs, store = Logs(spark, data_dir), scratch_store(spark)
-    corrections.load_current_calls(store, logs.call_log)
-    store = _replayed(logs, calls.call_corrections, "call_updates", store=store)
-    return corrections.current_calls(store)
+    logs, store = Logs(spark, data_dir), open_store(spark, store_dir)
+    if not store.version:
+        corrections.load_current_calls(store, logs.call_log)
+    job = calls.call_corrections(logs.feed("call_updates"))
+    return corrections.current_calls(job.catch_up(store))
 
 
-def stream_enrich_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrich_calls(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The processed table, fed by enriching arriving calls against the stored sessions."""
-    return _against_sessions(Logs(spark, data_dir), enriched.enriched_calls).read(PROCESSED)
+    store = _against_sessions(Logs(spark, data_dir), enriched.enriched_calls, store_dir)
+    return store.read(PROCESSED)
 
 
-def stream_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_load(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Erlangs per agent for each hour, revised as calls come in."""
-    return enriched.current_load(_against_sessions(Logs(spark, data_dir), enriched.hourly_load))
+    store = _against_sessions(Logs(spark, data_dir), enriched.hourly_load, store_dir)
+    return enriched.current_load(store)
 
 
-def stream_agent_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_agent_scoreboard(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each agent's totals, scores and composite rank, revised as calls come in."""
-    store = _against_sessions(Logs(spark, data_dir), enriched.agent_scoreboard)
+    store = _against_sessions(Logs(spark, data_dir), enriched.agent_scoreboard, store_dir)
     return store.read(enriched.SCOREBOARD)
 
 
-def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sessions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The session table, with sessions closed, split or withdrawn as activity arrives."""
-    return _replayed(Logs(spark, data_dir), activity.live_sessions, "agent_activity").read(SESSIONS)
+    job = activity.live_sessions(Logs(spark, data_dir).feed("agent_activity"))
+    return job.catch_up(open_store(spark, store_dir)).read(SESSIONS)
 
 
-def stream_station_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_station_presence(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Who is logged in at each station, and which stations stand empty."""
-    store = _replayed(Logs(spark, data_dir), activity.station_presence, "agent_activity")
-    return store.read(activity.PRESENCE)
+    job = activity.station_presence(Logs(spark, data_dir).feed("agent_activity"))
+    return job.catch_up(open_store(spark, store_dir)).read(activity.PRESENCE)
 
 
-def stream_call_session_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_call_session_match(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each call's sessions, with calls and activity both arriving as streams."""
-    store = _replayed(Logs(spark, data_dir), activity.live_matches, "call_log", "agent_activity")
-    return store.read(activity.MATCHES)
+    logs = Logs(spark, data_dir)
+    job = activity.live_matches(logs.feed("call_log"), logs.feed("agent_activity"))
+    return job.catch_up(open_store(spark, store_dir)).read(activity.MATCHES)
 
 
-def _replayed(
-    logs: Logs, job: Callable[..., StreamJob], *tables: str, store: TableStore | None = None
+def _against_sessions(
+    logs: Logs, make_job: Callable[[DataFrame, str], StreamJob], store_dir: str | None
 ) -> TableStore:
-    sources = {logs.path(name): TABLES[name] for name in tables}
-    return replay(logs.spark, job, sources, (store or scratch_store(logs.spark)).folder)
-
-
-def _against_sessions(logs: Logs, job: Callable[..., StreamJob]) -> TableStore:
-    sessions = scratch_store(logs.spark)
-    publish_sessions(sessions, logs.activity)
-    return _replayed(logs, partial(job, sessions_folder=sessions.folder), "call_log")
+    """Run a job on the call feed. The first run stores the sessions of the activity log for it."""
+    store = open_store(logs.spark, store_dir)
+    if not store.version:
+        publish_sessions(store, logs.activity)
+    return make_job(logs.feed("call_log"), store.folder).catch_up(store)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringdesk.analytics import centres, traffic, waiting
 from ringdesk.jobs import daily_sketches
 from ringdesk.jobs.insights import run_busy_hours_job
-from ringdesk.plans.logs import Logs, scratch_store
+from ringdesk.plans.logs import Logs, open_store
 from ringdesk.sources.csv_files import write_csv
 from ringdesk.sources.scratch import scratch_folder
 
@@ -115,7 +115,7 @@ def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day and estimate different calls and agents per day and week."""
-    store = scratch_store(spark)
+    store = open_store(spark)
     daily_sketches.summarise_days(store, Logs(spark, data_dir).assigned())
     return daily_sketches.rolling_distinct(store)
 

@@ -102,7 +102,8 @@ def audit_epochs(
 
 def integral_columns(rows: DataFrame, columns: Sequence[str] = EPOCH_COLUMNS) -> list[str]:
     """Those of `columns` that exist, are floating-point and hold only whole numbers."""
-    floating = [name for name, kind in rows.dtypes if name in columns and kind in ("float", "double")]
+    kinds = dict(rows.dtypes)
+    floating = [name for name in columns if kinds.get(name) in ("float", "double")]
     if not floating:
         return []
     return [row.column_name for row in audit_epochs(rows, floating).collect() if row.is_integral]

@@ -13,7 +13,9 @@ from ringdesk.operators.intervals import join_covering
 from ringdesk.operators.joins import lookup
 from ringdesk.operators.levels import crossing, interval_steps, levels_at, sweep
 from ringdesk.processing.stations import drop_unknown_stations
+from ringdesk.session import concurrently
 from ringdesk.sources.schemas import ON_SHIFT, PICKUP, PROCESSED_CALLS, STATION
+from ringdesk.sources.scratch import materialize
 
 
 def with_agent(rows: DataFrame) -> DataFrame:
@@ -54,21 +56,28 @@ def duty_steps(sessions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def with_staffing(
-    rows: DataFrame,
-    steps: DataFrame,
-    name: str = ON_SHIFT,
-    keys: Sequence[str] = (),
-    *,
-    pickups: DataFrame | None = None,
+def staff_at_pickups(
+    calls: DataFrame, steps: DataFrame, name: str = ON_SHIFT, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the level of `steps` at each row's pickup; 0 if the pickup time is unknown.
+    """The level of `steps`, as the last column `name`, at each different pickup of `calls`.
 
-    `pickups` may give a frame that is cheaper to scan than `rows` and has all their pickups.
+    Without `keys` that is at most one row for each second, however many calls there are.
     """
-    pickups = rows if pickups is None else pickups
-    levels = levels_at(pickups, steps, keys, PICKUP, name)
-    return lookup(rows, levels, [*keys, PICKUP], profile=pickups).withColumn(name, or_zero(name))
+    return materialize(levels_at(calls, steps, keys, PICKUP, name))
+
+
+def with_staffing(rows: DataFrame, staff: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+    """Add the count from `staff_at_pickups`; 0 where the pickup time is unknown."""
+    *keys, name = staff.columns
+    return lookup(rows, staff, keys, profile=profile).withColumn(name, or_zero(name))
+
+
+def assign_calls(calls: DataFrame, sessions: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of the processed table without the staffing count, for reports that need none."""
+    matched, known = concurrently(
+        calls.sparkSession, lambda: match_sessions(calls, sessions), lambda: materialize(known)
+    )
+    return drop_unknown_stations(matched, known, profile=calls)
 
 
 def enrich_calls(
@@ -77,8 +86,13 @@ def enrich_calls(
     """The processed call table: cleaned calls at known stations, with agent and staffing.
 
     `total_number_of_agents` counts the sessions running at pickup at any station, so an agent at
-    three stations counts three times, or once with `distinct_agents`.
+    three stations counts three times, or once with `distinct_agents`. `sessions` is read several
+    times and should be stored or materialised.
     """
-    matched = match_sessions(drop_unknown_stations(calls, known), sessions)
     steps = duty_steps(sessions) if distinct_agents else session_steps(sessions)
-    return with_staffing(matched, steps, pickups=calls).select(*PROCESSED_CALLS)
+    assigned, staff = concurrently(
+        calls.sparkSession,
+        lambda: assign_calls(calls, sessions, known),
+        lambda: staff_at_pickups(calls, steps),
+    )
+    return with_staffing(assigned, staff, profile=calls).select(*PROCESSED_CALLS)

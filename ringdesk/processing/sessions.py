@@ -7,8 +7,8 @@ logouts, other actions and null. A login starts a session, and the row after it
 * another login means a logout was missed, and ends it one second earlier;
 * anything else, or nothing, leaves it open.
 
-Sessions that do not last are dropped. All of this follows from a tally of each second and a link
-to the next second with activity, so repeated rows are counted but never sorted.
+Sessions that do not last are dropped. Of several equal logins only the last can therefore start
+one, so copies are merged before the shuffle and are never sorted.
 """
 
 from __future__ import annotations
@@ -16,19 +16,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringdesk.functions.clock import WEEK, add_seconds, parse_time, slot_of
+from ringdesk.functions.clock import DAY, add_seconds, from_seconds, parse_time, slot_of, to_seconds
 from ringdesk.functions.columns import holds, named
 from ringdesk.operators.joins import lookup
 from ringdesk.operators.rows import repeat_rows, stack
-from ringdesk.operators.running import with_next
+from ringdesk.operators.running import successors, with_next
 from ringdesk.sources.schemas import AGENT_ACTIVITY, SESSIONS, STATION
 
 SEAT = ["agent_id", "station_id"]
 SESSION_KEY = [*SEAT, "login_time"]
 
-# The kinds of action, in the order they take within one second, and the column that counts each.
-LOGIN, LOGOUT, OTHER, BLANK = range(4)
-TALLIES = {LOGIN: "logins", LOGOUT: "logouts", OTHER: "others", BLANK: "blanks"}
+# The kinds of action, in the order they take within one second.
+KIND_BITS = 2
+LOGIN, LOGOUT, OTHER, BLANK = range(2**KIND_BITS)
 
 
 def parse_activity(activity: DataFrame) -> DataFrame:
@@ -51,65 +51,69 @@ def unreadable_rows(activity: DataFrame) -> DataFrame:
     return activity.where(parse_time("action_timestamp").isNull()).select(*AGENT_ACTIVITY)
 
 
-def tally_seconds(activity: DataFrame) -> DataFrame:
-    """How many actions of each kind an agent logged at a station in each second."""
-    counts = {name: F.count_if(F.col("_kind") == kind) for kind, name in TALLIES.items()}
-    actions = readable_actions(activity).withColumn("_kind", _action_kind())
-    return actions.groupBy(*SEAT, "action_time").agg(*named(**counts))
+def classify_actions(activity: DataFrame) -> DataFrame:
+    """Every row as agent, station, `action_time` (null if unreadable) and `kind` of action."""
+    return parse_activity(activity).select(*SEAT, "action_time", _action_kind().alias("kind"))
 
 
-def link_seconds(tallies: DataFrame) -> DataFrame:
-    """Add `next_time` and `next_kind`: the next second with activity and its first action."""
-    return with_next(
-        tallies,
-        SEAT,
-        "action_time",
-        slot_of("action_time", WEEK),
-        next_time="action_time",
-        next_kind=_first_kind(LOGIN, LOGOUT, OTHER, BLANK),
-    )
+def link_actions(actions: DataFrame) -> DataFrame:
+    """Each different timed row of `classify_actions`, with the `next_time` and `next_kind`."""
 
+    def unpacked(position: str, time: str, kind: str) -> list[Column]:
+        return [
+            from_seconds(F.shiftright(position, KIND_BITS)).alias(time),
+            F.col(position).bitwiseAND(2**KIND_BITS - 1).cast("int").alias(kind),
+        ]
 
-def kind_after_login() -> Column:
-    """In a linked second with logins, the kind of the row after the last one; null if none."""
-    return F.coalesce(_first_kind(LOGOUT, OTHER, BLANK), "next_kind")
+    position = F.shiftleft(to_seconds("action_time"), KIND_BITS) + F.col("kind")
+    linked = successors(actions.withColumn("position", position), SEAT, "position", "next")
+    return linked.select(
+        *SEAT,
+        *unpacked("position", "action_time", "kind"),
+        *unpacked("next", "next_time", "next_kind"),
+    )
 
 
 def candidate_sessions(linked: DataFrame) -> DataFrame:
-    """One session per second with logins, lasting or not, and the kind of action it `ended_by`."""
-    ended_by = kind_after_login()
+    """One session per linked login, lasting or not, with the `next_kind` that decides its end."""
     logout_time = (
-        F.when(F.col("logouts") > 0, F.col("action_time"))
-        .when(ended_by == LOGOUT, F.col("next_time"))
-        .when(ended_by == LOGIN, add_seconds("next_time", -1))
-    )
-    return linked.where(F.col("logins") > 0).select(
-        *SEAT,
-        *named(login_time=F.col("action_time"), logout_time=logout_time, ended_by=ended_by),
-        "logins",
+        F.when(F.col("next_kind") == LOGOUT, F.col("next_time"))
+        .when(F.col("next_kind") == LOGIN, add_seconds("next_time", -1))
+        .alias("logout_time")
     )
+    logins = linked.where(F.col("kind") == LOGIN)
+    return logins.select(*SEAT, F.col("action_time").alias("login_time"), logout_time, "next_kind")
 
 
 def lasting_sessions(linked: DataFrame) -> DataFrame:
-    """The sessions of linked seconds; `observed` tells whether a logged logout ended them."""
-    observed = holds(F.col("ended_by") == LOGOUT).alias("observed")
+    """The sessions of linked actions; `observed` tells whether a logged logout ended them."""
+    observed = holds(F.col("next_kind") == LOGOUT).alias("observed")
     return candidate_sessions(linked).where(~_is_void()).select(*SESSIONS, observed)
 
 
+def link_activity(activity: DataFrame) -> DataFrame:
+    """`link_actions` over a raw activity log."""
+    return link_actions(classify_actions(activity))
+
+
 def build_sessions(activity: DataFrame) -> DataFrame:
     """One row per stay of an agent at a station; a null `logout_time` means it never ended."""
-    return lasting_sessions(link_seconds(tally_seconds(activity))).drop("observed")
+    return lasting_sessions(link_activity(activity)).drop("observed")
 
 
 def invalid_sessions(activity: DataFrame) -> DataFrame:
     """One row per login that gives no session, with the end it would have had and the `cause`."""
-    void = _void_candidates(activity)
-    return repeat_rows(void, F.col("copies")).drop("copies")
+    cause = F.when(F.col("next_kind") == LOGOUT, "zero_length").otherwise("quick_relogin")
+    repeated = repeat_rows(_repeated_logins(activity), "copies")
+    return stack(
+        _void_candidates(activity).select(*SESSIONS, cause.alias("cause")),
+        repeated.withColumn("cause", F.lit("repeated_login")),
+    )
 
 
 def valid_actions(activity: DataFrame) -> DataFrame:
     """The readable rows, without any at either instant of an invalid session of their seat."""
-    instants = _void_candidates(activity).select(
+    instants = stack(_void_candidates(activity), _repeated_logins(activity)).select(
         *SEAT, F.explode(F.array("login_time", "logout_time")).alias("action_time")
     )
     return lookup(readable_actions(activity), instants, [*SEAT, "action_time"], "left_anti")
@@ -117,21 +121,13 @@ def valid_actions(activity: DataFrame) -> DataFrame:
 
 def synthetic_logouts(activity: DataFrame) -> DataFrame:
     """The logouts that the log lacks: before a further login, or timeless after the last one."""
-    ended_by = F.coalesce("ended_by", F.lit(BLANK))
-
-    def logouts(origin: str, time: Column, copies: Column) -> Column:
-        return F.struct(
-            *named(action_time=time, action_type=F.lit("logout"), origin=F.lit(origin)),
-            copies.cast("bigint").alias("copies"),
-        )
-
-    cases = F.array(
-        logouts("missing_logout", add_seconds("login_time", -1), F.col("logins") - 1),
-        logouts("missing_logout", F.col("logout_time"), ended_by == LOGIN),
-        logouts("open_end", F.col("logout_time"), ended_by == BLANK),
+    unpaired = candidate_sessions(link_activity(activity)).where(
+        F.coalesce("next_kind", F.lit(BLANK)).isin(LOGIN, BLANK)
+    )
+    origin = F.when(F.isnull("logout_time"), "open_end").otherwise("missing_logout")
+    return stack(unpaired, repeat_rows(_repeated_logins(activity), "copies")).select(
+        *SEAT, *named(action_time=F.col("logout_time"), action_type=F.lit("logout"), origin=origin)
     )
-    candidates = candidate_sessions(link_seconds(tally_seconds(activity)))
-    return repeat_rows(candidates.select(*SEAT, F.inline(cases)), F.col("copies")).drop("copies")
 
 
 def repair_activity(activity: DataFrame) -> DataFrame:
@@ -143,17 +139,17 @@ def repair_activity(activity: DataFrame) -> DataFrame:
 def with_next_action(activity: DataFrame) -> DataFrame:
     """Every readable row with the action and time of the row after it at the same seat."""
     row = [*SEAT, "action_time", "action_type"]
-    distinct = readable_actions(activity).groupBy(*row).count()
+    distinct = readable_actions(activity).groupBy(*row).agg((F.count("*") - 1).alias("copies"))
     linked = with_next(
-        distinct.withColumn("_position", F.struct("action_time", _action_kind(), "action_type")),
+        distinct.withColumn("position", F.struct("action_time", _action_kind(), "action_type")),
         SEAT,
-        "_position",
-        slot_of("action_time", WEEK),
+        "position",
+        slot_of("action_time", DAY),
         next_action="action_type",
         next_time="action_time",
     )
     # Every copy of a row but the last is followed by another copy.
-    copies = repeat_rows(distinct, F.col("count") - 1).withColumns(
+    copies = repeat_rows(distinct, "copies").withColumns(
         {"next_action": F.col("action_type"), "next_time": F.col("action_time")}
     )
     return stack(linked, copies).select(*row, "next_action", "next_time")
@@ -187,28 +183,21 @@ def _action_kind() -> Column:
     )
 
 
-def _first_kind(*kinds: int) -> Column:
-    return F.coalesce(*(F.when(F.col(TALLIES[kind]) > 0, kind) for kind in kinds))
-
-
 def _is_void() -> Column:
     return holds(F.col("logout_time") <= F.col("login_time"))
 
 
 def _void_candidates(activity: DataFrame) -> DataFrame:
-    """The different sessions that do not last, each with its `cause` and number of `copies`."""
-    repeated = named(
-        logout_time=add_seconds("login_time", -1),
-        cause=F.lit("repeated_login"),
-        copies=F.col("logins") - 1,
-    )
-    last = named(
-        logout_time=F.col("logout_time"),
-        cause=F.when(F.col("ended_by") == LOGOUT, "zero_length").otherwise("quick_relogin"),
-        copies=_is_void().cast("bigint"),
-    )
+    return candidate_sessions(link_activity(activity)).where(_is_void())
+
+
+def _repeated_logins(activity: DataFrame) -> DataFrame:
+    """The session of a login that an equal one follows, and the number of such `copies`."""
     return (
-        candidate_sessions(link_seconds(tally_seconds(activity)))
-        .select(*SESSION_KEY, F.inline(F.array(F.struct(*repeated), F.struct(*last))))
+        readable_actions(activity)
+        .where(F.col("action_type") == "login")
+        .groupBy(*SEAT, F.col("action_time").alias("login_time"))
+        .agg((F.count("*") - 1).alias("copies"))
         .where(F.col("copies") > 0)
+        .withColumn("logout_time", add_seconds("login_time", -1))
     )

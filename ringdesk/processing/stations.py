@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringdesk.functions.columns import holds
-from ringdesk.operators.joins import lookup
+from ringdesk.operators.joins import lookup, prepare_join
 from ringdesk.processing.cleaning import incomplete_reason
 from ringdesk.sources.schemas import CALL_LOG, STATION
+from ringdesk.sources.scratch import materialize
 
 
 def known_stations(rows: DataFrame, column: str = STATION) -> DataFrame:
@@ -16,15 +17,23 @@ def known_stations(rows: DataFrame, column: str = STATION) -> DataFrame:
     return rows.select(F.col(column).alias(STATION)).dropna().distinct()
 
 
-def flag_stations(rows: DataFrame, stations: DataFrame, name: str) -> DataFrame:
-    """Add the column `name`: whether the row's station is one of `known_stations`."""
-    flagged = lookup(rows, stations.withColumn(name, F.lit(True)), [STATION])
-    return flagged.withColumn(name, holds(F.col(name)))
+def flag_stations(
+    rows: DataFrame, stations: DataFrame, name: str, profile: DataFrame | None = None
+) -> DataFrame:
+    """Add the column `name`: whether the row's station is one of `known_stations`.
+
+    `profile` is as for `lookup`.
+    """
+    stations = materialize(stations)
+    join = prepare_join(rows, stations, [STATION], profile=profile)
+    return join(stations.withColumn(name, F.lit(True))).withColumn(name, holds(F.col(name)))
 
 
-def drop_unknown_stations(calls: DataFrame, known: DataFrame) -> DataFrame:
+def drop_unknown_stations(
+    calls: DataFrame, known: DataFrame, profile: DataFrame | None = None
+) -> DataFrame:
     """The calls at a known station, and those that name no station at all."""
-    flagged = flag_stations(calls, known, "_known")
+    flagged = flag_stations(calls, known, "_known", profile)
     return flagged.where(F.col("_known") | F.col(STATION).isNull()).drop("_known")
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ringdesk.functions.clock import TIME_FORMAT
+from ringdesk.session import concurrently
 from ringdesk.sources.files import SharedPath
 from ringdesk.sources.schemas import PROCESSED_CALLS, Schema, conform, ddl, text_columns
 from ringdesk.sources.scratch import scratch_folder
@@ -56,6 +58,13 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**EXACT).csv(path, mode="overwrite")
 
 
+def write_reports(output: str, **reports: DataFrame) -> None:
+    """Write each frame to the folder under `output` that its keyword names."""
+    spark = next(iter(reports.values())).sparkSession
+    writes = (partial(write_csv, rows, f"{output}/{name}") for name, rows in reports.items())
+    concurrently(spark, *writes)
+
+
 def write_csv_file(rows: DataFrame, path: str) -> None:
     """Write one file of this name. One task does the writing, so this is for small extracts."""
     spark = rows.sparkSession

@@ -32,7 +32,7 @@ def split_lines(lines: DataFrame, schema: Schema) -> DataFrame:
 
 
 def parse_call_lines(lines: DataFrame) -> DataFrame:
-    """Typed call columns. A line is `malformed` if it has other than seven fields or a bad number."""
+    """Typed call columns. A `malformed` line has a bad number or other than seven fields."""
     numeric = [name for name, kind in CALL_LOG.items() if kind == "double"]
     malformed = F.col("field_count") != len(CALL_LOG)
     for name in numeric:
@@ -44,7 +44,7 @@ def parse_call_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_activity_lines(lines: DataFrame) -> DataFrame:
-    """Activity columns with the parsed time, and a `status` of 'ok', 'field_count' or 'bad_time'."""
+    """Activity columns, the parsed time and a `status` of 'ok', 'field_count' or 'bad_time'."""
     status = (
         F.when(F.col("field_count") != len(AGENT_ACTIVITY), "field_count")
         .when(F.isnull("timestamp_parsed"), "bad_time")
@@ -59,7 +59,7 @@ def with_parsed_time(activity: DataFrame) -> DataFrame:
 
 
 def file_types(lines: DataFrame, schema: Schema) -> DataFrame:
-    """Per file and column, the narrowest type that fits all of its fields, against the usual one."""
+    """Per file and column, the narrowest type that fits all its fields, against the usual one."""
     value = F.col("value")
 
     def all_fit(condition: Column) -> Column:
@@ -78,7 +78,8 @@ def file_types(lines: DataFrame, schema: Schema) -> DataFrame:
         .groupBy("file_name", "column_name")
         .agg(*named(filled=F.count(value), file_type=file_type))
     )
-    preference = F.struct(-F.col("count"), F.array_position(F.lit(list(FILE_TYPES)), F.col("file_type")))
+    width = F.array_position(F.lit(list(FILE_TYPES)), F.col("file_type"))
+    preference = F.struct(-F.col("count"), width)
     usual = (
         typed.where(F.col("filled") > 0)
         .groupBy("column_name", "file_type")

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import tempfile
-from weakref import WeakSet
+from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ringdesk.functions.columns import or_zero
 from ringdesk.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WORD_BYTES = 8
 
-_materialized: WeakSet[DataFrame] = WeakSet()
+_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,11 +39,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage, for a result that is read more than once."""
-    if rows not in _materialized:
-        shared_folder(rows.sparkSession)
-        rows = rows.checkpoint()
-        _materialized.add(rows)
-    return rows
+    shared_folder(rows.sparkSession)
+    return _keep(rows, lambda measured: measured.checkpoint())
 
 
 def materialize_table(rows: DataFrame) -> DataFrame:
@@ -49,8 +51,35 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     takes longer than the work, whereas a table has its true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
-    _materialized.add(table)
-    return table
+
+    def write(measured: DataFrame) -> DataFrame:
+        path = f"{scratch_folder(spark, 'table')}/rows"
+        measured.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return _keep(rows, write)
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """The uncompressed size of materialised rows, counted as they were written; 0 if none."""
+    return _sizes[rows]
+
+
+def _keep(rows: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    if rows in _sizes:
+        return rows
+    size = sum(_value_bytes(rows[at], field.dataType) for at, field in enumerate(rows.schema))
+    observation = Observation()
+    kept = save(rows.observe(observation, F.sum(F.lit(WORD_BYTES + size)).alias("bytes")))
+    _sizes[kept] = observation.get["bytes"] or 0
+    return kept
+
+
+def _value_bytes(value: Column, kind: T.DataType) -> Column | int:
+    if isinstance(kind, T.StructType):
+        return WORD_BYTES + sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, (T.ArrayType, T.MapType)):
+        return _value_bytes(F.to_json(value), T.StringType())
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return WORD_BYTES + or_zero(F.octet_length(value))
+    return WORD_BYTES

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringdesk.functions.clock import day_number
 from ringdesk.sources.files import SharedPath
 from ringdesk.sources.schemas import Schema, conform, ddl
 from ringdesk.sources.tables import read_parquet, write_parquet
@@ -53,7 +54,14 @@ class Table:
         """The different days that `rows` would be filed under, in order."""
         if self.filed_by is None:
             return [None]
-        return sorted((row[0] for row in rows.select(self.day()).distinct().collect()), key=day_name)
+        days = rows.select(self.day()).distinct().collect()
+        return sorted((day for (day,) in days), key=day_name)
+
+    def on_days(self, days: Collection[Day]) -> Column:
+        """Whether a row would be filed under one of these days."""
+        numbers = [day_number(day) for day in days if day]
+        listed = F.unix_date(self.day()).isin(numbers)
+        return F.when(self.day().isNull(), None in days).otherwise(listed)
 
 
 class TableStore:
@@ -107,6 +115,13 @@ class TableStore:
             stored.pop(name, None)
         self.append(table, rows)
 
+    def compact(self, table: Table, max_folders: int = 1) -> None:
+        """Rewrite each day that appends have spread over more than `max_folders` folders."""
+        stored = self._folders.get(table.name, {})
+        days = [parse_day(name) for name, folders in stored.items() if len(folders) > max_folders]
+        if days:
+            self.replace(table, self.read(table, days), days)
+
     def commit(self) -> None:
         """Make all changes and notes visible at once."""
         state = {"version": self.version + 1, "notes": self.notes, "tables": self._folders}
@@ -114,6 +129,6 @@ class TableStore:
         self.version += 1
 
     def folders_in_use(self) -> list[str]:
-        """The data folders still needed. Nothing is deleted here; a retention job may drop others."""
+        """The data folders still needed. The others are left for a retention job to drop."""
         paths = (path for days in self._folders.values() for day in days.values() for path in day)
         return sorted(f"{self.folder}/{path}" for path in paths)

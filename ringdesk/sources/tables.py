@@ -1,10 +1,14 @@
-"""Plain Parquet tables."""
+"""Plain Parquet tables, and raw logs in either format."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringdesk.sources.csv_files import read_csv
 from ringdesk.sources.schemas import Schema, ddl
+from ringdesk.sources.scratch import materialize_table
+
+FORMATS = ("csv", "parquet")
 
 
 def read_parquet(spark: SparkSession, paths: str | list[str], schema: Schema) -> DataFrame:
@@ -12,6 +16,15 @@ def read_parquet(spark: SparkSession, paths: str | list[str], schema: Schema) ->
     return spark.read.load(paths, "parquet", ddl(schema))
 
 
+def read_log(spark: SparkSession, path: str, schema: Schema, file_format: str) -> DataFrame:
+    """A log for a job that scans it several times. CSV is parsed once, into a Parquet table."""
+    if file_format not in FORMATS:
+        raise ValueError(f"the format must be one of {FORMATS}, not {file_format!r}")
+    if file_format == "csv":
+        return materialize_table(read_csv(spark, path, schema))
+    return read_parquet(spark, path, schema)
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a table in place of any earlier one.
 

@@ -21,7 +21,8 @@ from ringdesk.processing.cleaning import clean_calls
 from ringdesk.processing.enrichment import match_sessions
 from ringdesk.processing.sessions import SEAT, readable_actions, unreadable_rows
 from ringdesk.processing.stations import known_stations
-from ringdesk.sources.schemas import AGENT_ACTIVITY, CALL_LOG, PICKUP, STATION
+from ringdesk.session import concurrently
+from ringdesk.sources.schemas import AGENT_ACTIVITY, PICKUP, STATION
 from ringdesk.sources.scratch import materialize
 from ringdesk.sources.store import Table, TableStore
 from ringdesk.streaming.runner import StreamJob
@@ -49,9 +50,12 @@ def live_sessions(activity_feed: DataFrame) -> StreamJob:
     """Keep the session table and the known stations current, and set unreadable rows aside."""
 
     def apply(store: TableStore, batch: DataFrame) -> None:
-        update_sessions(store, batch)
-        append_unseen(store, KNOWN_STATIONS, known_stations(batch))
-        store.append(UNREADABLE_ACTIVITY, unreadable_rows(batch))
+        concurrently(
+            store.spark,
+            lambda: update_sessions(store, batch),
+            lambda: append_unseen(store, KNOWN_STATIONS, known_stations(batch)),
+            lambda: store.append(UNREADABLE_ACTIVITY, unreadable_rows(batch)),
+        )
 
     return StreamJob(activity_feed, apply)
 
@@ -75,7 +79,8 @@ def station_presence(activity_feed: DataFrame) -> StreamJob:
         newest = F.min(F.when(present, F.struct(-to_seconds("login"), "agent_id", "login")))
         wallboard = batch.groupBy("station_id").agg(
             *named(agents_present=F.count_if(present), current_agent_id=newest.agent_id),
-            *named(present_since=newest.login, last_action_time=F.max(F.greatest("login", "logout"))),
+            newest.login.alias("present_since"),
+            F.max(F.greatest("login", "logout")).alias("last_action_time"),
         )
         store.replace(PRESENCE, wallboard)
 
@@ -93,15 +98,20 @@ def live_matches(
 
     def apply(store: TableStore, batch: DataFrame) -> None:
         changes = update_sessions(store, batch.where("NOT is_call").select(*AGENT_ACTIVITY))
-        arrived = clean_calls(batch.where("is_call").select(*CALL_LOG), rule).select(*PICKUPS.schema)
+        arrived = clean_calls(batch.where("is_call"), rule).select(*PICKUPS.schema)
         stale = days_affected(changes, store.days(PICKUPS))
-        stations = materialize(known_stations(changes, "station_id"))
-        kept = lookup(store.read(MATCHES, stale), stations, [STATION], "left_anti")
-        again = lookup(store.read(PICKUPS, stale), stations, [STATION], "left_semi")
-        calls = materialize(stack(arrived, again))
-        matched = match_sessions(calls, sessions_on(store, PICKUPS.days_of(calls)))
-        store.replace(MATCHES, stack(kept, matched), stale)
-        store.append(PICKUPS, arrived)
+        calls, kept = arrived, store.read(MATCHES, stale)
+        if stale:
+            changed = materialize(known_stations(changes, "station_id"))
+            again = lookup(store.read(PICKUPS, stale), changed, [STATION], "left_semi")
+            calls = materialize(stack(arrived, again))
+            kept = lookup(kept, changed, [STATION], "left_anti")
+        sessions = sessions_on(store, PICKUPS.days_of(calls))
+        concurrently(
+            store.spark,
+            lambda: store.replace(MATCHES, stack(kept, match_sessions(calls, sessions)), stale),
+            lambda: store.append(PICKUPS, arrived),
+        )
 
     feeds = stack(
         call_feed.withColumn("is_call", F.lit(True)),

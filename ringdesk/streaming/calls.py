@@ -10,17 +10,18 @@ from ringdesk.analytics.waiting import TARGET_WAIT_SECONDS
 from ringdesk.functions.clock import DEFAULT_EPOCH_RULE, EpochRule, add_seconds
 from ringdesk.functions.columns import named
 from ringdesk.jobs.corrections import upsert_calls
-from ringdesk.jobs.merging import apply_changes, rows_since
-from ringdesk.operators.rows import stack
-from ringdesk.processing.cleaning import clean_calls, incomplete_reason
+from ringdesk.jobs.merging import append_unseen, apply_changes, rows_since
+from ringdesk.operators.rows import difference, stack
+from ringdesk.processing.cleaning import clean_calls, incomplete_reason, raw_ring_time
 from ringdesk.processing.stations import with_centre
+from ringdesk.session import concurrently
 from ringdesk.sources.schemas import CALL_LOG, CLEAN_CALLS, PICKUP, RING, WAIT
 from ringdesk.sources.scratch import materialize
 from ringdesk.sources.store import Table, TableStore
 from ringdesk.streaming.runner import StreamJob
 
 CLEAN = Table("clean_calls", CLEAN_CALLS, filed_by=PICKUP)
-INCOMPLETE = Table("incomplete_calls", {**CALL_LOG, "reason": "string"})
+INCOMPLETE = Table("incomplete_calls", {**CALL_LOG, "reason": "string"}, filed_by=raw_ring_time)
 ALERTS = Table(
     "slow_answer_alerts",
     {
@@ -44,21 +45,21 @@ SPELLS = Table(
 
 
 def call_intake(call_feed: DataFrame, rule: EpochRule = DEFAULT_EPOCH_RULE) -> StreamJob:
-    """Append each different raw row once: to `CLEAN`, or with its reason to `INCOMPLETE`.
+    """Append each different complete call once to `CLEAN`, and the other rows to `INCOMPLETE`.
 
-    A copy may come at any distance, so the state remembers every row, as a 32-byte digest.
+    A copy may come at any distance. Stream state would have to remember every call for ever and
+    would send all copies to one task, so a batch is checked against the stored days instead.
     """
-    # Adding 0.0 turns -0.0 into the 0.0 that it equals.
-    values = (F.col(name) + 0.0 if kind == "double" else name for name, kind in CALL_LOG.items())
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
 
     def apply(store: TableStore, batch: DataFrame) -> None:
-        store.append(CLEAN, clean_calls(batch, rule))
         rejects = batch.withColumn("reason", incomplete_reason()).dropna(subset="reason")
-        store.append(INCOMPLETE, rejects)
+        concurrently(
+            store.spark,
+            lambda: append_unseen(store, CLEAN, clean_calls(batch, rule)),
+            lambda: store.append(INCOMPLETE, rejects),
+        )
 
-    first_copies = call_feed.withColumn("digest", digest).dropDuplicates(["digest"])
-    return StreamJob(first_copies.drop("digest"), apply, "append")
+    return StreamJob(call_feed, apply)
 
 
 def slow_answer_alerts(
@@ -79,7 +80,8 @@ def slow_answer_alerts(
         *named(calls=F.count("*"), slow_calls=F.count_if(F.col(WAIT) > slow_seconds)),
         F.max(WAIT).alias("max_wait_time"),
     )
-    alarming = (F.col("calls") >= min_calls) & (F.col("slow_calls") / F.col("calls") > max_slow_share)
+    slow_share = F.col("slow_calls") / F.col("calls")
+    alarming = (F.col("calls") >= min_calls) & (slow_share > max_slow_share)
     changes = windows.withColumns({"window_start": F.col("window.start"), "added": alarming})
 
     def apply(store: TableStore, batch: DataFrame) -> None:
@@ -97,12 +99,14 @@ def busy_spells(
     """
 
     def apply(store: TableStore, batch: DataFrame) -> None:
-        arrived = materialize(call_spells(clean_calls(batch, rule)))
-        reach = arrived.select("station_id", add_seconds("spell_start", -pause_seconds).alias("since"))
+        arrived = call_spells(clean_calls(batch, rule))
+        if not store.days(SPELLS):
+            store.append(SPELLS, merge_spells(arrived, pause_seconds))
+            return
+        reach = arrived.withColumn("since", add_seconds("spell_start", -pause_seconds))
         old = materialize(rows_since(store, SPELLS, ["station_id"], reach))
         new = merge_spells(stack(old, arrived), pause_seconds)
-        changes = stack(old.withColumn("added", F.lit(False)), new.withColumn("added", F.lit(True)))
-        apply_changes(store, SPELLS, materialize(changes))
+        apply_changes(store, SPELLS, materialize(difference(old, new)))
 
     return StreamJob(call_feed, apply)
 

@@ -85,6 +85,11 @@ class StreamJob:
         with _settings(spark, STATE_SETTINGS):
             return writer.start()
 
+    def catch_up(self, store: TableStore) -> TableStore:
+        """Work off the files that have arrived since the last run; returns the tables then."""
+        self.start(store.folder).awaitTermination()
+        return store.reopen()
+
 
 @contextmanager
 def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
