@@ -8,12 +8,14 @@ from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from ringdesk.plans import sql
 from ringdesk.plans.logs import TABLES
-from ringdesk.sources.schemas import Schema
+from ringdesk.sources.schemas import Schema, ddl
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -35,6 +37,10 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text if "-" in text else f"2025-09-01 {text}")
 
 
+def later(seconds: int, start: str = "00:00") -> datetime:
+    return at(start) + timedelta(seconds=seconds)
+
+
 def epoch(local: datetime) -> float:
     """The UTC epoch seconds that the telephone system would write for a local time."""
     return (local.replace(tzinfo=UTC) - datetime(1970, 1, 1, tzinfo=UTC)).total_seconds() + 18_000
@@ -57,7 +63,7 @@ def arrow_table(rows: Iterable[tuple], schema: Schema) -> pa.Table:
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: Schema) -> DataFrame:
-    return spark.createDataFrame(arrow_table(rows, schema))
+    return spark.createDataFrame(arrow_table(rows, schema), ddl(schema))
 
 
 def write_tables(folder, **tables: Iterable[tuple]) -> str:
@@ -68,6 +74,18 @@ def write_tables(folder, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def read_table(folder: str, name: str) -> list[tuple]:
+    """The rows of one table of a data folder, in file order."""
+    return _tuples(pq.read_table(f"{folder}/{name}.parquet", columns=list(TABLES[name])))
+
+
+def deliver(folder, name: str, rows: Iterable[tuple]) -> None:
+    """Add one file to a table that is a folder of files."""
+    table = f"{folder}/{name}.parquet"
+    os.makedirs(table, exist_ok=True)
+    pq.write_table(arrow_table(rows, TABLES[name]), f"{table}/{len(os.listdir(table))}.parquet")
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:
@@ -75,12 +93,21 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def stated(folder: str, name: str) -> pd.DataFrame:
+    """The result of one of the library's SQL statements."""
+    return run_sql(folder, sql.statement(name)).to_pandas()
+
+
+def to_pandas(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """The rows as tuples, in an order that does not depend on where they came from."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
-        result = zip(*(column.to_pylist() for column in result.columns))
+        result = _tuples(result)
     return sorted(map(tuple, result), key=_sort_key)
 
 
@@ -95,11 +122,15 @@ def assert_rows(actual, expected) -> None:
 def assert_matches_sql(actual: DataFrame, folder: str, statement: str) -> None:
     """The same column names, types and rows as the statement gives."""
     got, expected = actual.toArrow(), run_sql(folder, statement)
-    assert got.column_names == expected.column_names
-    assert got.schema.types == expected.schema.types
+    columns = [list(zip(table.column_names, table.schema.types)) for table in (got, expected)]
+    assert columns[0] == columns[1], f"{columns[0]} != {columns[1]}"
     assert_rows(got, expected)
 
 
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def _sort_key(row: tuple) -> list:
     def key(value):
         if value is None or value != value:
