@@ -10,15 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringdesk.functions.clock import (
-    DAY,
-    HOUR,
-    MINUTE,
-    date_of,
-    slot_of,
-    slot_start,
-    time_literal,
-)
+from ringdesk.functions.clock import DAY, HOUR, QUARTER, date_of, slot_of, slot_start, time_literal
 from ringdesk.functions.columns import named, or_zero, positive_part
 from ringdesk.functions.erlang import required_staff
 from ringdesk.operators.levels import interval_steps, sweep
@@ -26,7 +18,6 @@ from ringdesk.operators.rows import stack
 from ringdesk.processing.cleaning import call_end
 from ringdesk.sources.schemas import DURATION, PICKUP
 
-QUARTER = 15 * MINUTE
 QUARTERS_PER_HOUR = HOUR // QUARTER
 QUARTERS_PER_DAY = DAY // QUARTER
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringdesk.functions.clock import DAY, HOUR, WEEK, seconds_between, slot_of, to_seconds
 from ringdesk.functions.columns import holds, named, or_zero, positive_part
-from ringdesk.operators.intervals import covers, join_covering, with_islands
+from ringdesk.operators.intervals import BLOCK, covers, join_covering, with_blocks, with_islands
 from ringdesk.operators.joins import lookup
 from ringdesk.operators.levels import crossing, sweep
 from ringdesk.operators.rows import stack
@@ -15,7 +15,6 @@ from ringdesk.operators.running import Running, with_next, with_running
 from ringdesk.processing.cleaning import call_end
 from ringdesk.processing.enrichment import (
     duty_steps,
-    match_sessions,
     session_steps,
     staff_at_pickups,
     with_agent,
@@ -133,10 +132,15 @@ def single_agent_credit(calls: DataFrame, sessions: DataFrame) -> DataFrame:
     """
     instant = [STATION, PICKUP]
     preference = F.struct(-to_seconds("login_time"), "agent_id", "login_time", "logout_time")
+    blocks = materialize(
+        _session_blocks(with_agent(sessions))
+        .groupBy(F.col("station_id").alias(STATION), *BLOCK)
+        .agg(*named(candidates=F.count("*"), best=F.min(preference)))
+    )
     chosen = (
-        match_sessions(calls.select(*instant).distinct(), with_agent(sessions), "inner")
+        join_covering(calls.select(*instant).distinct(), blocks, *instant, *BLOCK)
         .groupBy(*instant)
-        .agg(*named(candidates=F.count("*"), best=F.min(preference)))
+        .agg(*named(candidates=F.sum("candidates"), best=F.min("best")))
         .select(*instant, "candidates", "best.agent_id", "best.login_time", "best.logout_time")
     )
     return lookup(calls, chosen, instant).select(
@@ -166,23 +170,45 @@ def people_on_shift(calls: DataFrame, sessions: DataFrame, directory: DataFrame)
 
 def work_per_session(sessions: DataFrame, calls: DataFrame) -> DataFrame:
     """Each session's calls, handling time and longest stretch without a pickup."""
+    station, block = ["station_id"], ["station_id", *BLOCK]
     instants = (
         calls.where(F.col(PICKUP).isNotNull())
-        .groupBy(STATION, PICKUP)
+        .groupBy(F.col(STATION).alias("station_id"), PICKUP)
         .agg(*named(calls=F.count("*"), handle_seconds=F.sum(positive_part(DURATION))))
     )
-    linked = with_next(instants, [STATION], PICKUP, slot_of(PICKUP, DAY), next_pickup=PICKUP)
-    covered = match_sessions(materialize(linked), sessions, "inner")
-    still_covered = covers("login_time", "logout_time", "next_pickup")
-    quiet_until = F.when(still_covered, F.col("next_pickup")).otherwise(F.col("logout_time"))
-    opening_quiet = seconds_between("login_time", F.coalesce(F.min(PICKUP), "logout_time"))
-    longest_quiet = F.greatest(opening_quiet, F.max(seconds_between(PICKUP, quiet_until)))
+    linked = with_next(instants, station, PICKUP, slot_of(PICKUP, DAY), next_pickup=PICKUP)
+    linked, blocks = concurrently(
+        calls.sparkSession,
+        lambda: materialize(linked),
+        lambda: materialize(_session_blocks(sessions)),
+    )
+    sums = named(calls=or_zero(F.sum("calls")), handle_seconds=or_zero(F.sum("handle_seconds")))
+    stays_inside = covers(*BLOCK, "next_pickup")
+    per_block = (
+        join_covering(linked, blocks.select(*block).distinct(), *station, PICKUP, *BLOCK)
+        .groupBy(*block)
+        .agg(
+            *sums,
+            *named(first_pickup=F.min(PICKUP), last_pickup=F.max(PICKUP)),
+            F.max(F.when(stays_inside, seconds_between(PICKUP, "next_pickup"))).alias("quiet"),
+            F.max(F.when(~stays_inside, F.col("next_pickup"))).alias("next_pickup"),
+        )
+    )
+    longest_quiet = F.greatest(
+        seconds_between("login_time", F.coalesce(F.min("first_pickup"), "logout_time")),
+        F.max("quiet"),
+        F.max(seconds_between("last_pickup", F.least("next_pickup", "logout_time"))),
+    )
     return (
-        stack(sessions, covered.withColumnRenamed(STATION, "station_id"))
+        lookup(blocks, per_block, block)
         .groupBy(*SESSIONS)
         .agg(
-            *named(calls=or_zero(F.sum("calls")), handle_seconds=or_zero(F.sum("handle_seconds"))),
-            *named(first_pickup=F.min(PICKUP), last_pickup=F.max(PICKUP)),
+            *sums,
+            *named(first_pickup=F.min("first_pickup"), last_pickup=F.max("last_pickup")),
             longest_quiet.alias("longest_quiet_seconds"),
         )
     )
+
+
+def _session_blocks(sessions: DataFrame) -> DataFrame:
+    return with_blocks(sessions, "station_id", "login_time", "logout_time")

@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringdesk.analytics.waiting import TARGET_WAIT_SECONDS
-from ringdesk.functions.clock import HOUR, MINUTE, add_seconds, date_of
+from ringdesk.functions.clock import HOUR, QUARTER, date_of, slot_of
 from ringdesk.functions.columns import or_zero
 from ringdesk.models.factors import FactorModel
 from ringdesk.operators.joins import lookup
-from ringdesk.operators.levels import interval_steps, levels_at
 from ringdesk.sources.schemas import DURATION, PICKUP, RING, STATION, WAIT
 
 # Longer durations come from wrong clocks; in training they count as this long.
 LONGEST_PLAUSIBLE_CALL = 2 * HOUR
-RECENT_SECONDS = 5 * MINUTE
 
 
 def fit_handle_time(processed: DataFrame) -> FactorModel:
@@ -36,18 +34,21 @@ def with_ring_context(calls: DataFrame, timed_log: DataFrame) -> DataFrame:
     """Add what is known when a call starts ringing: hour, weekday and the station's `pressure`.
 
     Pressure is the order of magnitude of the rings that `timed_log` shows at the station in the
-    last five minutes. Rings in the same second, and so the call itself, are not among them.
+    last completed quarter hour. A single ring is no pressure, which keeps the table small.
     """
-    rings = timed_log.dropna(subset=[STATION, RING])
-    since, until = add_seconds(RING, 1), add_seconds(RING, 1 + RECENT_SECONDS)
-    steps = interval_steps(rings, [STATION], since, until)
-    recent = levels_at(calls, steps, [STATION], RING, "rings")
+    quarter = slot_of(RING, QUARTER)
+    recent = (
+        timed_log.groupBy(STATION, (quarter + 1).alias("quarter"))
+        .agg(F.floor(F.log2(F.count("*"))).alias("pressure"))
+        .where(F.col("pressure") > 0)
+    )
     context = {
         "ring_hour": F.hour(RING),
         "ring_weekday": F.weekday(date_of(RING)),
-        "pressure": F.ceil(F.log2(1 + or_zero("rings"))),
+        "pressure": or_zero("pressure"),
     }
-    return lookup(calls, recent, [STATION, RING]).withColumns(context).drop("rings")
+    joined = lookup(calls.withColumn("quarter", quarter), recent, [STATION, "quarter"])
+    return joined.withColumns(context).drop("quarter")
 
 
 def fit_slow_answer(calls: DataFrame, slow_seconds: int = TARGET_WAIT_SECONDS) -> FactorModel:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringdesk.functions.columns import exactly_summable, named, or_zero
-from ringdesk.operators.joins import lookup
+from ringdesk.operators.joins import prepare_join
 from ringdesk.sources.scratch import materialize
 from ringdesk.sources.store import Table, TableStore
 
@@ -44,20 +44,25 @@ class FactorModel:
     def fit(
         cls, rows: DataFrame, target: Column, factors: Sequence[str], *, logistic: bool = False
     ) -> FactorModel:
-        """Learn a number, or with `logistic` the chance of a target that is 0 or 1."""
+        """Learn a number, or with `logistic` the chance of a target that is 0 or 1.
+
+        `rows` is read twice.
+        """
         label = exactly_summable(target.cast("double"), 10).alias("label")
-        rows = materialize(rows.select(label, *(F.col(name).cast("string") for name in factors)))
+        rows = rows.select(label, *(F.col(name).cast("string") for name in factors))
+        extremes = named(low=F.min("label"), high=F.max("label"))
         levels = materialize(
             rows.unpivot("label", list(factors), "factor", "level")
             .groupBy("factor", "level")
-            .agg(*named(n=F.count("*"), total=F.sum("label")))
+            .agg(*named(n=F.count("*"), total=F.sum("label")), *extremes)
         )
-        mean, varies = rows.agg(or_zero(F.avg("label")), F.min("label") < F.max("label")).first()
+        overall = or_zero(F.sum("total") / F.sum("n"))
+        mean, varies = levels.agg(overall, F.min("low") < F.max("high")).first()
         model = cls(levels, mean, mean, dict.fromkeys(factors, 0.0), logistic=False)
         if not varies:
             return model
         # A row is left out of its own levels' means, or rare levels would seem to predict well.
-        encoded = model._encode(rows, leave_out=F.col("label"))
+        encoded = materialize(model._encode(rows, leave_out=F.col("label")).drop(*factors))
         assembler = VectorAssembler(inputCols=[f"_{f}" for f in factors], outputCol="features")
         regression = (LogisticRegression if logistic else LinearRegression)(regParam=RIDGE)
         fitted = regression.fit(assembler.transform(encoded))
@@ -86,7 +91,7 @@ class FactorModel:
         store = TableStore(spark, folder)
         if "model" not in store.notes:
             raise FileNotFoundError(f"no model is stored under {folder}")
-        return cls(store.read(LEVELS), **store.notes["model"])
+        return cls(materialize(store.read(LEVELS)), **store.notes["model"])
 
     def _encode(self, rows: DataFrame, leave_out: Column | None = None) -> DataFrame:
         count, total = F.col("n"), F.col("total")
@@ -96,8 +101,8 @@ class FactorModel:
         encoded = rows
         for factor in self.weights:
             level = F.col(factor).cast("string").alias("level")
-            levels = self.levels.where(F.col("factor") == factor).drop("factor")
             keyed = encoded.select("*", level)
-            joined = lookup(keyed, levels, ["level"], profile=rows.select(level))
+            join = prepare_join(keyed, self.levels, ["level"], profile=rows.select(level))
+            joined = join(self.levels.where(F.col("factor") == factor))
             encoded = joined.select(*encoded.columns, deviation.alias(f"_{factor}"))
         return encoded

@@ -36,14 +36,21 @@ def pace_factors(processed: DataFrame, penalty: float = 0.1, tolerance: float =
     overall = seats.agg(_weighted_mean(F.col("y"))).first()[0] or 0.0
     best = _weighted_mean(F.col("y") - overall - F.col("effect")) / (1 + penalty)
     zeros = {
-        kind: seats.select(kind, F.lit(0.0).alias("effect")).distinct()
+        kind: materialize(seats.select(kind, F.lit(0.0).alias("effect")).distinct())
         for kind in ("agent", "station")
     }
     seats_with = {kind: prepare_join(seats, table, [kind]) for kind, table in zeros.items()}
+    refit = named(calls=F.sum("calls"), effect=best)
 
-    def refit(kind: str, other: str, effects: DataFrame) -> DataFrame:
-        joined = seats_with[other](effects.select(other, "effect"))
-        return joined.groupBy(kind).agg(*named(calls=F.sum("calls"), effect=best))
+    def fit_agents(stations: DataFrame) -> DataFrame:
+        joined = seats_with["station"](stations.select("station", "effect"))
+        return joined.groupBy("agent").agg(*refit)
+
+    def sweep(guess: DataFrame) -> DataFrame:
+        joined = seats_with["agent"](fit_agents(guess).select("agent", "effect"))
+        carried = named(before=F.max("before"), step=F.max("step"))
+        together = stack(joined, guess.withColumnRenamed("effect", "before"))
+        return materialize(together.groupBy("station").agg(*refit, *carried))
 
     # A plain sweep removes at least this share of the largest error. That bounds the error by the
     # change a sweep makes, and gives the best stride and momentum (Polyak's heavy ball).
@@ -55,11 +62,9 @@ def pace_factors(processed: DataFrame, penalty: float = 0.1, tolerance: float =
 
     guess = zeros["station"].withColumn("step", F.lit(0.0))
     for _ in range(MAX_SWEEPS):
-        refitted = refit("station", "agent", refit("agent", "station", guess))
-        before = guess.withColumnRenamed("effect", "before")
-        stations = materialize(refitted.join(before, "station"))
+        stations = sweep(guess)
         if stations.where(F.abs(change) > tolerance * progress).isEmpty():
-            agents = refit("agent", "station", stations)
+            agents = fit_agents(stations)
             return stack(_as_members(agents, "agent"), _as_members(stations, "station"))
         guess = stations.select("station", *named(effect=F.col("before") + step, step=step))
     raise RuntimeError(f"the effects did not settle in {MAX_SWEEPS} sweeps")

@@ -7,14 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringdesk.functions.clock import DAY, HOUR, MINUTE, seconds_between, time_literal, to_seconds
+from ringdesk.functions.clock import DAY, HOUR, QUARTER, seconds_between, time_literal, to_seconds
 from ringdesk.functions.columns import named
 from ringdesk.operators.joins import lookup
 from ringdesk.operators.ranking import exact_percentiles
 from ringdesk.processing.sessions import SESSION_KEY
+from ringdesk.session import concurrently
 from ringdesk.sources.scratch import materialize
 
-QUARTER = 15 * MINUTE
 # The sessions that a station, or all stations together, need for their median to be trusted.
 MIN_STATION_SESSIONS = 100
 MIN_QUARTER_SESSIONS = 3
@@ -38,16 +38,18 @@ def estimate_lengths(sessions: DataFrame, cutoff: datetime) -> DataFrame:
 
     def medians(keys: list[str], name: str, at_least: int) -> DataFrame:
         found = exact_percentiles(training, keys, "actual_seconds", **{name: 50})
-        return found.where(F.col("value_count") >= at_least).drop("value_count")
-
-    others = sessions.where(~trains)
-    for keys, name, at_least in (
-        (["quarter"], "at_time", MIN_QUARTER_SESSIONS),
-        (["station_id", "quarter"], "at_station", MIN_STATION_SESSIONS),
-    ):
-        others = lookup(others, medians(keys, name, at_least), keys)
-    overall = medians([], "overall", 1).scalar()
-    estimate = F.coalesce("at_station", "at_time", overall, F.lit(NOMINAL_SHIFT_SECONDS))
+        return materialize(found.where(F.col("value_count") >= at_least).drop("value_count"))
+
+    seat_time = ["station_id", "quarter"]
+    at_station, at_time, overall = concurrently(
+        sessions.sparkSession,
+        lambda: medians(seat_time, "at_station", MIN_STATION_SESSIONS),
+        lambda: medians(["quarter"], "at_time", MIN_QUARTER_SESSIONS),
+        lambda: medians([], "overall", 1).first(),
+    )
+    others = lookup(lookup(sessions.where(~trains), at_time, ["quarter"]), at_station, seat_time)
+    fallback = overall[0] if overall else NOMINAL_SHIFT_SECONDS
+    estimate = F.coalesce("at_station", "at_time", F.lit(fallback))
     return others.select(
         *SESSION_KEY,
         F.when(F.col("observed"), "test").otherwise("repair").alias("role"),

@@ -8,16 +8,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringdesk.functions.clock import DAY, HOUR, seconds_between, slot_of
+from ringdesk.functions.clock import DAY, HOUR, from_seconds, seconds_between, slot_of, to_seconds
 from ringdesk.functions.columns import ColumnOrName, as_column, holds
 from ringdesk.operators.joins import lookup
 from ringdesk.operators.running import Running, with_running
+from ringdesk.sources.scratch import materialize, measured_bytes
 
 # About one shift: narrower slots copy each session more often, wider ones compare more of them.
 SLOT_SECONDS = 6 * HOUR
 SLOTS_PER_DAY = DAY // SLOT_SECONDS
 # Intervals up to this many slots are listed under each of them without looking at the instants.
 SHORT_SLOTS = 7 * SLOTS_PER_DAY
+# More intervals than this on one day of one key are a crowd.
+CROWD = 256
+
+BLOCK = ("block_start", "block_end")
+# The largest block ends after the year 9999, so it can stand in for "never".
+BLOCK_SIZES = [2**bits for bits in range(39)]
 
 
 def covers(start: str, end: str, at: ColumnOrName) -> Column:
@@ -38,33 +45,65 @@ def join_covering(
     """Join each point to the intervals of its key that cover it.
 
     The join is on key and time slot, so a point is compared only with the intervals near it and
-    a busy key is spread over many tasks. Open and very long intervals are listed only under the
-    days on which their key has points; a stray year in either input therefore costs nothing.
+    a busy key is spread over many tasks. Where a key has a crowd of short intervals, its slots
+    are divided into parts of their mean length. That at most doubles the intervals listed, and
+    keeps the comparisons in proportion to the matches. Both inputs are read twice.
     """
-    spans = intervals.where(F.col(key).isNotNull()).withColumns(
-        {"_first": slot_of(start, SLOT_SECONDS), "_last": slot_of(end, SLOT_SECONDS)}
-    )
-    is_short = holds(F.col("_last") - F.col("_first") < SHORT_SLOTS)
-    days = points.select(key, (slot_of(at, DAY) * SLOTS_PER_DAY).alias("_midnight")).distinct()
-    by_day = (
-        spans.where(~is_short)
-        .join(days.dropna().hint("merge"), key)
-        .withColumns(
-            {
-                "_first": F.greatest("_first", "_midnight"),
-                "_last": F.least("_last", F.col("_midnight") + SLOTS_PER_DAY - 1),
-            }
-        )
-        .drop("_midnight")
+    listed = materialize(_list_by_slot(points, intervals, key, at, start, end))
+    points = points.withColumn("_slot", slot_of(at, SLOT_SECONDS))
+    on = [key, "_slot"]
+
+    first = F.greatest(to_seconds(start), F.col("_slot") * SLOT_SECONDS)
+    last = F.least(to_seconds(end), (F.col("_slot") + 1) * SLOT_SECONDS - 1)
+    day = F.floor(F.col("_slot") / SLOTS_PER_DAY).alias("_day")
+    widths = materialize(
+        listed.groupBy(key, day)
+        .agg(F.when(F.count("*") > CROWD, F.ceil(F.avg(last - first + 1))).alias("_width"))
+        .where(F.col("_width") < SLOT_SECONDS / 4)
     )
-    listed = (
-        spans.where(is_short)
-        .unionByName(by_day)
-        .where(F.col("_first") <= F.col("_last"))
-        .select(*intervals.columns, F.explode(F.sequence("_first", "_last")).alias("_slot"))
+
+    def part(second: Column) -> Column:
+        return F.floor(second / F.coalesce("_width", F.lit(SLOT_SECONDS)))
+
+    def divided(rows: DataFrame, parts: Column) -> DataFrame:
+        widened = lookup(rows.select("*", day), widths, [key, "_day"])
+        return widened.select(*rows.columns, parts.alias("_part"))
+
+    if measured_bytes(widths):
+        points = divided(points, part(to_seconds(at)))
+        listed = divided(listed, F.explode(F.sequence(part(first), part(last))))
+        on.append("_part")
+    return lookup(points, listed, on, how, where=covers(start, end, at)).drop("_slot", "_part")
+
+
+def with_blocks(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """One row per interval and `BLOCK` of it, such that few different blocks cover any instant.
+
+    A crowd of overlapping intervals is cut along a binary grid, as in a segment tree, so that they
+    share their blocks. Any other interval is a block of its own. Summing up points per block, or
+    intervals per block, then avoids pairing every point with every interval over it.
+    """
+    # All intervals of a key that last over a day count as one crowd.
+    day = F.when(seconds_between(start, end) <= DAY, slot_of(start, DAY))
+    grouped = intervals.withColumn("_crowd", F.struct(key, day.alias("day")))
+    sizes = grouped.groupBy("_crowd").agg(F.count("*").alias("_members"))
+    marked = lookup(grouped, sizes.where(F.col("_members") > CROWD), ["_crowd"])
+
+    size, number = F.col("_size"), F.col("_number")
+    until = F.coalesce(end, from_seconds(F.lit(BLOCK_SIZES[-1])))
+    first, stop = F.ceil(to_seconds(start) / size), F.floor(to_seconds(until) / size)
+    # Of the blocks of one size that fit, all but an odd one at either end pair up to larger ones.
+    unpaired = F.array(F.when(first % 2 != 0, first), F.when(stop % 2 != 0, stop - 1))
+    cut = (
+        marked.dropna(subset="_members")
+        .withColumn("_size", F.explode(F.lit(BLOCK_SIZES)))
+        .where(first < stop)
+        .withColumn("_number", F.explode(unpaired))
+        .dropna(subset="_number")
+        .select(*intervals.columns, from_seconds(number * size), from_seconds((number + 1) * size))
     )
-    slotted = points.withColumn("_slot", slot_of(at, SLOT_SECONDS))
-    return lookup(slotted, listed, [key, "_slot"], how, where=covers(start, end, at)).drop("_slot")
+    whole = marked.where(F.isnull("_members")).select(*intervals.columns, start, until)
+    return cut.toDF(*intervals.columns, *BLOCK).union(whole)
 
 
 def with_islands(
@@ -82,3 +121,29 @@ def with_islands(
     gapped = reached.withColumn("gap_seconds", F.when(gap <= max_gap, gap)).drop("_end")
     opens = F.when(F.col("gap_seconds").isNull(), F.col(start))
     return with_running(gapped, [key], start, slices, island_start=Running(F.max, opens))
+
+
+def _list_by_slot(
+    points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str
+) -> DataFrame:
+    """Each interval once for every `_slot` in which it can cover one of the points.
+
+    Open and very long intervals are listed only under the days on which their key has points, so
+    a stray year in either input costs nothing.
+    """
+    spans = intervals.where(F.col(key).isNotNull()).withColumns(
+        {"_first": slot_of(start, SLOT_SECONDS), "_last": slot_of(end, SLOT_SECONDS)}
+    )
+    is_short = holds(F.col("_last") - F.col("_first") < SHORT_SLOTS)
+    days = points.select(key, (slot_of(at, DAY) * SLOTS_PER_DAY).alias("_midnight")).distinct()
+    within_day = {
+        "_first": F.greatest("_first", "_midnight"),
+        "_last": F.least("_last", F.col("_midnight") + SLOTS_PER_DAY - 1),
+    }
+    by_day = spans.where(~is_short).join(days.dropna().hint("merge"), key).withColumns(within_day)
+    return (
+        spans.where(is_short)
+        .unionByName(by_day.drop("_midnight"))
+        .where(F.col("_first") <= F.col("_last"))
+        .select(*intervals.columns, F.explode(F.sequence("_first", "_last")).alias("_slot"))
+    )

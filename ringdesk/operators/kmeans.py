@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringdesk.functions.columns import hashed_uniform, named
-from ringdesk.operators.joins import lookup
+from ringdesk.operators.joins import prepare_join
 from ringdesk.operators.ranking import top_per_group
 from ringdesk.operators.rows import stack
-from ringdesk.sources.scratch import materialize, materialize_table
+from ringdesk.sources.scratch import materialize
 
 # Starting centres are fitted to this many points of each group, the best of so many attempts.
 SEED_POINTS = 512
@@ -32,10 +32,11 @@ def fit_centres(
     groups drop out. A bounded sample only picks the start, which saves most of the passes.
     """
     places = materialize(points.groupBy(group, "x", "y").agg(F.count("*").alias("weight")))
-    centres = _starting_centres(places, group, k, seed)
+    centres = materialize(_starting_centres(places, group, k, seed))
+    places_with = prepare_join(places, centres, [group], "inner")
     settled = []
     for _ in range(MAX_PASSES):
-        outcome = materialize_table(_lloyd_pass(places, centres, group, k, tolerance))
+        outcome = materialize(_lloyd_pass(places_with(centres), group, k, tolerance))
         settled.append(outcome.where("settled").select(group, "centres", "sizes"))
         centres = outcome.where("NOT settled").select(group, F.col("moved").alias("centres"))
         if centres.isEmpty():
@@ -55,31 +56,34 @@ def nearest_centre(k: int) -> Column:
     return F.least(*map(option, range(k))) if k > 1 else option(0)
 
 
-def _lloyd_pass(
-    places: DataFrame, centres: DataFrame, group: str, k: int, tolerance: float
-) -> DataFrame:
-    centres = materialize(centres)
-    weight, distance = F.col("weight"), F.col("nearest.distance")
-    means = (F.round(F.sum(weight * F.col(a)) / F.sum(weight), DECIMALS).alias(a) for a in "xy")
+def _lloyd_pass(places: DataFrame, group: str, k: int, tolerance: float) -> DataFrame:
+    """Per group: the `centres` in use, their `sizes`, where they `moved`, and if that `settled`."""
+    weight = F.col("weight")
+
+    def mean(axis: str) -> Column:
+        return F.round(F.sum(weight * F.col(axis)) / F.sum(weight), DECIMALS)
+
+    def point(x: Column, y: Column) -> Column:
+        return F.struct(*named(x=x, y=y))
+
+    is_wide = F.max("x") - mean("x") > F.max("y") - mean("y")
+    edge = F.when(is_wide, point(F.max("x"), mean("y"))).otherwise(point(mean("x"), F.max("y")))
     clusters = (
-        lookup(places, centres, [group], "inner")
-        .withColumn("nearest", nearest_centre(k))
-        .groupBy(group, "nearest.index")
+        places.withColumn("nearest", nearest_centre(k))
+        .groupBy(group, F.get("centres", "nearest.index").alias("old"))
         .agg(
-            *means,
-            *named(size=F.sum(weight), error=F.sum(weight * distance)),
-            F.max(F.struct(distance, "x", "y")).alias("farthest"),
+            *named(size=F.sum(weight), error=F.sum(weight * F.col("nearest.distance"))),
+            *named(new=point(mean("x"), mean("y")), edge=edge, wanted=F.max(F.size("centres"))),
         )
-        .join(centres, group)
     )
-    centre = F.get("centres", "index")
-    gain = F.col("size") * ((F.col("x") - centre.x) ** 2 + (F.col("y") - centre.y) ** 2)
-    unused = (F.size("centres") - F.count("*")).cast("int")
-    # A centre that won no point moves to the point that is worst served.
-    spare = F.array_repeat(F.max("farthest").dropFields("distance"), unused)
-    return clusters.groupBy(group, "centres").agg(
-        F.sort_array(F.collect_list(F.struct("index", "size"))).getField("size").alias("sizes"),
-        F.sort_array(F.concat(F.collect_list(F.struct("x", "y")), spare)).alias("moved"),
+    gain = F.col("size") * sum((F.col(f"new.{axis}") - F.col(f"old.{axis}")) ** 2 for axis in "xy")
+    unused = (F.max("wanted") - F.count("*")).cast("int")
+    # A centre that won no point moves to the edge of the cluster with the largest error.
+    spare = F.array_repeat(F.max(F.struct("error", "edge")).edge, unused)
+    in_use = F.sort_array(F.collect_list(F.struct("old", "size")))
+    return clusters.groupBy(group).agg(
+        *named(centres=in_use.getField("old"), sizes=in_use.getField("size")),
+        F.sort_array(F.concat(F.collect_list("new"), spare)).alias("moved"),
         ((unused == 0) & (F.sum(gain) <= tolerance * F.sum("error") + 1e-12)).alias("settled"),
     )
 

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from ringdesk.operators import joins
+from ringdesk.operators import intervals, joins
 from ringdesk.plans.logs import TABLES
 from ringdesk.session import build_session
 from ringdesk.sources.store import TableStore
@@ -41,6 +41,12 @@ def salted(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def crowded(monkeypatch):
+    """Treat as few as three intervals of a key as a crowd."""
+    monkeypatch.setattr(intervals, "CROWD", 2)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))

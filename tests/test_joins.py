@@ -1,18 +1,21 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import groupby
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from ringdesk.operators.intervals import join_covering
+from ringdesk.operators.intervals import join_covering, with_blocks
 from ringdesk.operators.joins import BROADCAST_SETTING, lookup
 from ringdesk.sources.scratch import materialize, materialize_table, measured_bytes
-from tests.support import assert_rows, frame, later
+from tests.support import assert_rows, frame, later, rows_of
 
 ROWS = [("hot", 1)] * 200 + [("warm", n) for n in range(30)] + [("lone", 1), (None, 1), ("no", 1)]
 TABLE = [("hot", 0), ("hot", 0), ("hot", 5), ("warm", 20), ("lone", 0), (None, 0), ("unused", 0)]
+POINTS = {"key": "string", "time": "timestamp_ntz"}
+INTERVALS = {"key": "string", "on": "timestamp_ntz", "off": "timestamp_ntz"}
 
 
 def join_plainly(how):
@@ -63,29 +66,50 @@ def test_sizes_are_measured_before_compression(spark, keep):
     assert measured_bytes(keep(rows.where("a = ''"))) == 0
 
 
+def check_covering(spark, points, intervals, how):
+    expected = []
+    for key, time in points:
+        covering = [
+            (start, end)
+            for other, start, end in intervals
+            if key and time and other == key and start <= time and (end is None or time < end)
+        ]
+        expected += [(key, time, *span) for span in covering or [(None, None)] * (how == "left")]
+    frames = frame(spark, points, POINTS), frame(spark, intervals, INTERVALS)
+    assert_rows(join_covering(*frames, "key", "time", "on", "off", how), expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_points_meet_exactly_the_intervals_that_cover_them(spark, how):
     random = Random(1)
     keys = ["a", "a", "b", None]
     instants = [hours * 3600 + d for hours in (-500_000, 0, 6, 24, 170, 9000) for d in (-1, 0, 1)]
     points = [(random.choice(keys), later(random.choice(instants))) for _ in range(150)]
-    points += [("a", None), ("unknown", later(0))]
     spans = [sorted(random.sample(instants, 2)) for _ in range(40)]
     intervals = [
         (random.choice(keys), later(start), random.choice([later(end)] * 5 + [None]))
         for start, end in spans
     ]
-    expected = []
-    for key, time in points:
-        covering = [
-            (start, end)
-            for other, start, end in intervals
-            if key and time and other == key and start <= time and (end is None or time < end)
-        ]
-        expected += [(key, time, *span) for span in covering or [(None, None)] * (how == "left")]
-    joined = join_covering(
-        frame(spark, points, {"key": "string", "time": "timestamp_ntz"}),
-        frame(spark, intervals, {"key": "string", "on": "timestamp_ntz", "off": "timestamp_ntz"}),
-        *("key", "time", "on", "off", how),
-    )
-    assert_rows(joined, expected)
+    check_covering(spark, [*points, ("a", None), ("unknown", later(0))], intervals, how)
+
+
+def test_points_meet_their_intervals_in_a_crowd_of_short_ones(spark):
+    random = Random(2)
+    starts = [random.randrange(-4000, 4000) for _ in range(1200)]
+    crowd = [("hot", later(start), later(start + random.randint(1, 20))) for start in starts]
+    others = [("hot", later(-50), None), ("hot", later(-9000), later(7)), ("cool", later(0), None)]
+    points = [(key, later(second)) for key in ("hot", "cool") for second in range(-600, 600)]
+    check_covering(spark, [*points, ("hot", None)], crowd + others, "left")
+
+
+def test_blocks_tile_each_interval_and_few_of_them_overlap(spark):
+    random = Random(3)
+    spans = {("hot", later(n), later(n + random.randint(1, 9000))) for n in range(1000)}
+    spans |= {("hot", later(-(10**n)), later(10**n)) for n in range(5, 11)}
+    blocks = rows_of(with_blocks(frame(spark, spans, INTERVALS), "key", "on", "off"))
+    assert {row[:3] for row in blocks} == spans
+    for (_, on, off), own in groupby(blocks, key=lambda row: row[:3]):
+        starts, ends = zip(*(row[3:] for row in own))
+        assert (*starts, off) == (on, *ends)
+    different = {row[3:] for row in blocks}
+    assert sum(start <= later(1000) < end for start, end in different) <= 20

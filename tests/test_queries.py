@@ -22,6 +22,11 @@ def test_salted_joins_give_the_same_result(spark, salted, odd_data, name):
     assert_matches_sql(QUERIES[name](spark, odd_data), odd_data, STATEMENTS[name])
 
 
+@pytest.mark.parametrize("name", ["calls_single_agent", "session_workload"])
+def test_crowds_of_sessions_give_the_same_result(spark, crowded, mixed_data, name):
+    assert_matches_sql(QUERIES[name](spark, mixed_data), mixed_data, STATEMENTS[name])
+
+
 @pytest.mark.parametrize(
     "name",
     ["stage_row_counts", "unassigned_summary", "epoch_column_audit", "agent_performance_job"],
