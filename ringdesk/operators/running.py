@@ -101,8 +101,10 @@ def successors(
     into one set per slice of the number line, so a set cannot outgrow 2**`slice_bits` members and
     copies merge on the map side. Only the two ends of each set go on to meet per key.
     """
+    group = [*keys, F.shiftright(value, slice_bits)]
+    # Spark sorts rows to gather sets, which is much quicker by a number than by similar texts.
     sets = (
-        rows.groupBy(*keys, F.shiftright(value, slice_bits))
+        rows.groupBy(F.hash(*group), *group)
         .agg(F.sort_array(F.collect_set(value)).alias("_set"))
         .where(F.size("_set") > 0)
     )

@@ -123,5 +123,6 @@ def test_frequent_places_in_the_sample(spark, sample_data):
     coordinates = (row[4:6] for row in read_table(sample_data, "call_log"))
     counts = Counter(p for p in coordinates if None not in p and all(map(math.isfinite, p)))
     found = {row[:2] for row in rows_of(places.approx_frequent_locations(spark, sample_data))}
-    assert found >= {place for place, count in counts.items() if count >= counts.total() / 1000}
-    assert all(counts[place] >= 0.0008 * counts.total() for place in found)
+    total = counts.total()
+    assert found >= {place for place, count in counts.items() if count >= total / 1000}
+    assert all(counts[place] >= 0.0008 * total for place in found)
