@@ -30,7 +30,9 @@ from ringdesk.operators.rows import stack
 from ringdesk.operators.running import Running, with_running
 from ringdesk.processing.cleaning import call_end
 from ringdesk.processing.enrichment import session_steps, with_agent
-from ringdesk.sources.schemas import CALL_LOG, DURATION, PICKUP, RING
+from ringdesk.processing.stations import with_centre
+from ringdesk.sources.schemas import CALL_LOG, DURATION, PICKUP, RING, STATION
+from ringdesk.sources.scratch import materialize
 
 # The sums behind all scores. They add up across days and batches, which means do not.
 AGENT_TOTALS = (
@@ -128,12 +130,15 @@ def weight_sensitivity(processed: DataFrame, steps: int = 10) -> DataFrame:
     )
 
 
-def centre_rankings(processed: DataFrame) -> DataFrame:
-    """Agents ranked among the colleagues of each `centre_id` in which they took calls."""
+def centre_rankings(processed: DataFrame, directory: DataFrame) -> DataFrame:
+    """Agents ranked among the colleagues of each centre in which they took calls."""
     centre = ["centre_id"]
-    scored = with_scores(agent_totals(processed, *centre)).select(
-        *centre, "agent_id", "total_calls", "productivity_index"
+    totals = (
+        with_centre(materialize(agent_totals(processed, STATION)), directory)
+        .groupBy(*centre, "agent_id")
+        .agg(*(F.sum(name).alias(name) for name in AGENT_TOTALS))
     )
+    scored = with_scores(totals).select(*centre, "agent_id", "total_calls", "productivity_index")
     rescaled = with_unit_range(
         scored, "productivity_index", "productivity_index_norm", centre, size_as="centre_agents"
     )

@@ -24,6 +24,7 @@ from ringdesk.operators.rows import stack
 from ringdesk.processing.cleaning import call_end
 from ringdesk.processing.enrichment import duty_steps, session_steps
 from ringdesk.sources.schemas import DURATION, ON_SHIFT, PICKUP, RING, STATION
+from ringdesk.sources.scratch import materialize
 
 # The sums behind the load of a period. They add up across batches, and from hours to days.
 LOAD_TOTALS = ("row_count", "call_count", "handle_seconds", "handled_rows", "agent_total")
@@ -125,7 +126,7 @@ def management_rollup(processed: DataFrame, directory: DataFrame) -> DataFrame:
     }
     levels = ["region_name", "centre_id", "station_id"]
     return (
-        lookup(seats, directory, ["station_id"])
+        lookup(materialize(seats), directory, ["station_id"])
         .rollup(*levels)
         .agg(*named(grain=grain, **measures))
         .select("grain", *levels, *measures)

@@ -12,19 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from ringdesk.analytics.agents import leaderboards
 from ringdesk.functions.clock import DEFAULT_EPOCH_RULE, EpochRule
 from ringdesk.functions.scores import DEFAULT_WEIGHTS, Weights
-from ringdesk.jobs import corrections, ingest, insights, processed_table, score_history
+from ringdesk.jobs import corrections, insights, processed_table, score_history
 from ringdesk.jobs.enrich import run_enrich_job
 from ringdesk.jobs.session_table import merge_activity
-from ringdesk.plans.catalog import QUERIES, STREAMS
+from ringdesk.plans.catalog import QUERIES
 from ringdesk.processing.cleaning import clean_calls
 from ringdesk.session import build_session
 from ringdesk.sources import schemas
 from ringdesk.sources.csv_files import write_csv
 from ringdesk.sources.store import TableStore, day_name
-from ringdesk.sources.tables import FORMATS, read_log, read_parquet, write_parquet
+from ringdesk.sources.tables import FORMATS, read_log, write_parquet
 
 WRITERS = {"csv": write_csv, "parquet": write_parquet}
-LOADERS = {"calls": ingest.load_call_files, "activity": ingest.load_activity_files}
 # For each table that follows the updates: how to start it from the log, and how to merge a batch.
 UPDATED_TABLES = {
     "current": (corrections.load_current_calls, corrections.merge_updates),
@@ -99,12 +98,6 @@ def _score_history(spark: SparkSession, args: Namespace) -> None:
     score_history.extend_scores(store, store.read(table, days), Weights(*args.weights))
 
 
-def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Load a Parquet table of delivered CSV lines, setting damaged ones aside."""
-    lines = read_parquet(spark, args.lines, schemas.FILE_LINES)
-    LOADERS[args.log](TableStore(spark, args.store), lines)
-
-
 def _merge_updates(spark: SparkSession, args: Namespace) -> None:
     """Merge a batch of call updates into a table, which the first run fills from the log."""
     start, merge = UPDATED_TABLES[args.table]
@@ -117,14 +110,12 @@ def _merge_updates(spark: SparkSession, args: Namespace) -> None:
     merge(store, read_log(spark, args.updates, schemas.CALL_UPDATES, args.format))
 
 
-def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Start or resume a streaming job, and stop once it has caught up with the files."""
-    QUERIES[args.name](spark, args.data, args.store).show(truncate=False)
-
-
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run one of the queries that `list` names, and show or write its result."""
-    result = QUERIES[args.name](spark, args.data)
+    """Run one of the queries, jobs or streams that `list` names, and show or write its result."""
+    query = QUERIES[args.name]
+    if args.store and "store_dir" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} has nothing to keep in a store")
+    result = query(spark, args.data, args.store) if args.store else query(spark, args.data)
     if args.output:
         WRITERS[args.format](result, f"{args.output}/{args.name}")
     else:
@@ -186,12 +177,11 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--days-per-step", type=int, default=7, help="dates per commit")
     command("refresh", _refresh, "calls late-activity store", files, clock)
     command("score-history", _score_history, "store", dates, weights)
-    command("ingest", _ingest, "lines store").add_argument("log", choices=LOADERS)
     merge = command("merge-updates", _merge_updates, "calls updates store", files)
     merge.add_argument("table", choices=UPDATED_TABLES)
-    command("stream", _stream, "data store").add_argument("name", choices=STREAMS, metavar="NAME")
     query = command("query", _query, "data", files)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--output", metavar="PATH", help="write the result to PATH/NAME")
+    query.add_argument("--store", metavar="PATH", help="keep its tables here, and resume from them")
     commands.add_parser("list", help="Name and describe all queries.")
     return parser

@@ -38,7 +38,11 @@ def chord_metres(great_circle_metres: float) -> float:
     return 2 * EARTH_RADIUS_METRES * math.sin(angle / 2)
 
 
+def straight_metres(one: str, other: str) -> Column:
+    """The straight distance between two structs or aliased frames with `AXES`."""
+    return F.sqrt(sum((F.col(f"{one}.{axis}") - F.col(f"{other}.{axis}")) ** 2 for axis in AXES))
+
+
 def within_metres(one: str, other: str, metres: float) -> Column:
-    """Whether two structs or aliased frames with `AXES` lie at most this far apart."""
-    squares = sum((F.col(f"{one}.{axis}") - F.col(f"{other}.{axis}")) ** 2 for axis in AXES)
-    return squares <= chord_metres(metres) ** 2
+    """Whether the two lie at most this far apart on the surface."""
+    return straight_metres(one, other) <= chord_metres(metres)

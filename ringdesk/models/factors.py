@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringdesk.functions.columns import exactly_summable, named, or_zero
-from ringdesk.operators.joins import prepare_join
+from ringdesk.operators.joins import lookup
 from ringdesk.sources.scratch import materialize
 from ringdesk.sources.store import Table, TableStore
 
@@ -91,7 +91,7 @@ class FactorModel:
         store = TableStore(spark, folder)
         if "model" not in store.notes:
             raise FileNotFoundError(f"no model is stored under {folder}")
-        return cls(materialize(store.read(LEVELS)), **store.notes["model"])
+        return cls(store.read(LEVELS), **store.notes["model"])
 
     def _encode(self, rows: DataFrame, leave_out: Column | None = None) -> DataFrame:
         count, total = F.col("n"), F.col("total")
@@ -101,8 +101,7 @@ class FactorModel:
         encoded = rows
         for factor in self.weights:
             level = F.col(factor).cast("string").alias("level")
-            keyed = encoded.select("*", level)
-            join = prepare_join(keyed, self.levels, ["level"], profile=rows.select(level))
-            joined = join(self.levels.where(F.col("factor") == factor))
+            keyed, levels = encoded.select("*", level), self.levels.where(F.col("factor") == factor)
+            joined = lookup(keyed, levels, ["level"], profile=rows.select(level))
             encoded = joined.select(*encoded.columns, deviation.alias(f"_{factor}"))
         return encoded

@@ -63,6 +63,8 @@ def prepare_join(
 
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     hot = None if rows.isStreaming else _hot_keys(rows if profile is None else profile, key_hash)
+    if hot is not None and not measured_bytes(hot):
+        return lambda table: _join(rows, table.hint("merge"), keys, how, where)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return _with_salts(side, key_hash, hot).withColumn("_salt", salt).drop("_salts")

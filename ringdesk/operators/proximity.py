@@ -7,12 +7,13 @@ number `second`.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringdesk.functions.columns import named
-from ringdesk.functions.geo import AXES, chord_metres, within_metres
+from ringdesk.functions.geo import AXES, chord_metres, straight_metres, within_metres
 from ringdesk.operators.components import connected_components
 from ringdesk.operators.joins import lookup
 from ringdesk.operators.rows import stack
@@ -21,10 +22,38 @@ from ringdesk.sources.scratch import materialize, measured_bytes
 
 EVENT = [*AXES, "second"]
 BLOCK = ["_slot", *(f"_block_{axis}" for axis in AXES)]
-# Candidates meet in cubes this many search radii wide; a search touches about three of them.
-RADII_PER_BLOCK = 5
+# Followers are merged in cubes of which this many fit into the search radius.
+CELLS_PER_RADIUS = 2
 # Each step of a forward search looks this many times farther ahead than the one before.
-HORIZON_FACTOR = 25
+HORIZON_FACTOR = 150
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """Space cut into cubes `side` metres wide and time into `span` seconds, as keys to join on.
+
+    Larger blocks mean fewer copies of each search and more comparisons for each copy.
+    """
+
+    side: float
+    span: int
+
+    def holding(self, rows: DataFrame, point: str) -> DataFrame:
+        """Add the `BLOCK` in which a point lies."""
+        return rows.withColumns(dict(zip(BLOCK, self._numbers(point, 0, 0))))
+
+    def around(
+        self, rows: DataFrame, low: str, high: str, metres: tuple[float, float], seconds: int
+    ) -> DataFrame:
+        """Each row once per `BLOCK` within `metres` below and above a box or `seconds` after it."""
+        firsts, lasts = self._numbers(low, -metres[0], 0), self._numbers(high, metres[1], seconds)
+        for name, first, last in zip(BLOCK, firsts, lasts):
+            rows = rows.withColumn(name, F.explode(F.sequence(first, last)))
+        return rows
+
+    def _numbers(self, point: str, metres: float, seconds: int) -> list[Column]:
+        slot = F.floor((F.col(f"{point}.second") + seconds) / self.span)
+        return [slot, *(F.floor((F.col(f"{point}.{axis}") + metres) / self.side) for axis in AXES)]
 
 
 def first_follower(
@@ -34,26 +63,31 @@ def first_follower(
 
     Returns the event with the follower's `label` and its `delay`, which is at least one second;
     ties go to the smallest label. The search looks a few seconds ahead first and goes on only for
-    events still without a follower. In a crowd it ends at once, and a long look ahead happens
-    only where followers are scarce.
+    events still without a follower, so a long look ahead happens only where followers are scarce.
+
+    The followers of one second in one small cell are represented by the one with the smallest
+    label, which bounds the comparisons per event in any crowd. The others are looked at only where
+    the edge of the search cuts their cell and one of them could still win.
     """
-    waiting, followers = concurrently(
+    side = chord_metres(metres) / CELLS_PER_RADIUS
+    if side <= 0:
+        raise ValueError("the distance must be positive")
+    grid = F.struct("second", *(F.floor(F.col(axis) / side).alias(axis) for axis in AXES))
+    followers = followers.select(*EVENT, label, grid.alias("cell"))
+    extent = F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in AXES))
+    lead = F.min(F.struct(label, *EVENT))
+    cells = followers.groupBy("cell").agg(*named(lead=lead, extent=extent))
+    waiting, leaders = concurrently(
         events.sparkSession,
-        lambda: materialize(events),
-        lambda: materialize(followers.groupBy(*EVENT).agg(F.min(label).alias(label))),
+        lambda: materialize(_packed(events, "event")),
+        lambda: materialize(_packed(cells.select("cell", "extent", "lead.*"), "next")),
     )
     found = []
     for horizon in _horizons(seconds):
         if found:
-            waiting = waiting.join(found[-1], events.columns, "left_anti")
-        searches = _reached_blocks(_packed(waiting, "event"), "event", "event", metres, horizon)
-        candidates = _in_block(_packed(followers, "next"), "next", metres, horizon)
-        delay = F.col("next.second") - F.col("event.second")
-        follows = delay.between(1, horizon) & within_metres("event", "next", metres)
-        first = F.min(F.struct(delay.alias("delay"), f"next.{label}")).alias("first")
-        pairs = lookup(candidates, searches, BLOCK, "inner", where=follows)
-        found.append(materialize(pairs.groupBy("event").agg(first).select("event.*", "first.*")))
-    return stack(*found)
+            waiting = waiting.join(found[-1], "event", "left_anti")
+        found.append(_first_within(waiting, leaders, followers, label, metres, horizon))
+    return stack(*found).select("event.*", "first.*")
 
 
 def with_clusters(events: DataFrame, metres: float, seconds: int) -> DataFrame:
@@ -64,7 +98,7 @@ def with_clusters(events: DataFrame, metres: float, seconds: int) -> DataFrame:
     one event from each, or to be apart by their bounding boxes. Single events are compared only
     for the remaining cells, and only if no other chain has connected them.
     """
-    side = chord_metres(metres) / math.sqrt(3) * (1 - 1e-9)
+    side = _cell_side(metres)
     if side <= 0:
         raise ValueError("the distance must be positive")
     grid = [F.floor(F.col("second") / (seconds + 1)), *(F.floor(F.col(a) / side) for a in AXES)]
@@ -84,6 +118,42 @@ def with_clusters(events: DataFrame, metres: float, seconds: int) -> DataFrame:
     return _relabel(clustered, "cluster", merged)
 
 
+def _first_within(
+    events: DataFrame,
+    leaders: DataFrame,
+    followers: DataFrame,
+    label: str,
+    metres: float,
+    horizon: int,
+) -> DataFrame:
+    """One step of `first_follower`: each `event` with its `first` follower up to the horizon."""
+    radius, distance = chord_metres(metres), straight_metres("event", "next")
+    delay = F.col("next.second") - F.col("event.second")
+    order = F.struct(delay.alias("delay"), f"next.{label}")
+    first = F.min(F.when(distance <= radius, order)).alias("first")
+    blocks = _Blocks(side=5 * radius, span=horizon + 1)
+    pairs = lookup(
+        blocks.holding(leaders, "next"),
+        blocks.around(events, "event", "event", (radius, radius), horizon),
+        BLOCK,
+        "inner",
+        where=delay.between(1, horizon) & (distance <= radius + F.col("next.extent")),
+    )
+    best = materialize(pairs.groupBy("event").agg(first, F.min(order).alias("possible")))
+    doubtful = best.where(~F.col("first").eqNullSafe(F.col("possible")))
+    if not doubtful.isEmpty():
+        cut_cells = (
+            pairs.join(doubtful, "event")
+            .where(F.isnull("first") | (order < F.col("first")))
+            .select("event", "next.cell")
+        )
+        members = followers.groupBy("cell", *EVENT).agg(F.min(label).alias(label))
+        members = _packed(members, "next").select("next", "next.cell")
+        closer = lookup(members, cut_cells, ["cell"], "inner").groupBy("event").agg(first)
+        best = materialize(stack(best, closer).groupBy("event").agg(F.min("first").alias("first")))
+    return best.select("event", "first").dropna(subset="first")
+
+
 def _neighbouring_cells(events: DataFrame, metres: float, seconds: int) -> DataFrame:
     """Cells `one` and `other` whose boxes are close, and whether they are surely `linked`."""
     event = F.struct("second", *AXES)
@@ -100,14 +170,17 @@ def _neighbouring_cells(events: DataFrame, metres: float, seconds: int) -> DataF
         behind = F.col(f"one.low.{name}") - F.col(f"other.high.{name}")
         return F.greatest(ahead, behind, F.lit(0))
 
-    # A box is filed under its lowest corner, which lies within one radius of all of its events.
-    searches = _reached_blocks(_packed(cells, "one"), "one.low", "one.high", 2 * metres, seconds)
-    candidates = _in_block(_packed(cells, "other"), "other.low", 2 * metres, seconds)
+    radius = chord_metres(metres)
+    blocks = _Blocks(side=10 * radius, span=3 * (seconds + 1))
+    # A box is filed under its lowest corner, which can lie a whole cell below its events.
+    reach = (radius + _cell_side(metres), radius)
+    searches = blocks.around(_packed(cells, "one"), "one.low", "one.high", reach, seconds)
+    candidates = blocks.holding(_packed(cells, "other"), "other.low")
     in_order = F.struct("one.low.second", "one.cell") < F.struct("other.low.second", "other.cell")
-    near = sum(gap(axis) ** 2 for axis in AXES) <= chord_metres(metres) ** 2
+    near = sum(gap(axis) ** 2 for axis in AXES) <= radius**2
     linked = within_metres("one.latest", "other.earliest", metres)
     return (
-        searches.join(candidates, BLOCK)
+        searches.join(candidates.hint("merge"), BLOCK)
         .where(in_order & near & (gap("second") <= seconds))
         .select(*named(one=F.col("one.cell"), other=F.col("other.cell"), linked=linked))
     )
@@ -132,6 +205,11 @@ def _linked_by_events(
     return found.select(*pairs.columns).distinct()
 
 
+def _cell_side(metres: float) -> float:
+    """The side of a cube in which any two points are close."""
+    return chord_metres(metres) / math.sqrt(3) * (1 - 1e-9)
+
+
 def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     labelled = lookup(rows, components.withColumnRenamed("node", column), [column])
     return labelled.withColumn(column, F.coalesce("component", column)).drop("component")
@@ -146,24 +224,3 @@ def _horizons(seconds: int) -> list[int]:
 
 def _packed(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(F.struct(*rows.columns).alias(name))
-
-
-def _block_numbers(corner: str, metres: float, seconds: int, reach: int = 0) -> list[Column]:
-    """The block of a point, or of the point one search ahead (`reach` 1) or behind (-1)."""
-    radius = chord_metres(metres)
-    side = RADII_PER_BLOCK * max(radius, 1)
-    slot = F.floor((F.col(f"{corner}.second") + max(reach, 0) * seconds) / (seconds + 1))
-    return [slot, *(F.floor((F.col(f"{corner}.{axis}") + reach * radius) / side) for axis in AXES)]
-
-
-def _in_block(rows: DataFrame, point: str, metres: float, seconds: int) -> DataFrame:
-    return rows.withColumns(dict(zip(BLOCK, _block_numbers(point, metres, seconds))))
-
-
-def _reached_blocks(rows: DataFrame, low: str, high: str, metres: float, seconds: int) -> DataFrame:
-    """Each row once per block within `metres` of the box from `low` to `high`, or soon after it."""
-    firsts = _block_numbers(low, metres, seconds, -1)
-    lasts = _block_numbers(high, metres, seconds, 1)
-    for name, first, last in zip(BLOCK, firsts, lasts):
-        rows = rows.withColumn(name, F.explode(F.sequence(first, last)))
-    return rows

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ringdesk.analytics import agents
 from ringdesk.jobs.insights import run_agent_performance_job
 from ringdesk.operators.ranking import with_ranks, with_unit_range
-from ringdesk.plans.logs import Logs
+from ringdesk.plans.logs import Logs, output_folder
 from ringdesk.processing.enrichment import credit_agents
-from ringdesk.processing.stations import with_centre
 from ringdesk.sources.csv_files import write_csv
-from ringdesk.sources.scratch import scratch_folder
 
 
-def agent_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def agent_performance_job(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Hand the processed table to the agent job as CSV; returns all scores and ranks."""
-    output = scratch_folder(spark, "agent-performance")
+    output = output_folder(spark, store_dir)
     write_csv(Logs(spark, data_dir).processed(), f"{output}/processed_calls")
     return run_agent_performance_job(spark, f"{output}/processed_calls", output)
 
@@ -58,7 +58,7 @@ def composite_weight_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 def agent_centre_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agents ranked among the colleagues of their own centre."""
     logs = Logs(spark, data_dir)
-    return agents.centre_rankings(with_centre(logs.credited(), logs.directory))
+    return agents.centre_rankings(logs.credited(), logs.directory)
 
 
 def agent_weekly_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:

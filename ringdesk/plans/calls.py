@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ringdesk.jobs.enrich import run_enrich_job, stage_counts
-from ringdesk.plans.logs import Logs
+from ringdesk.plans.logs import Logs, output_folder
 from ringdesk.processing import unassigned
 from ringdesk.processing.enrichment import (
     match_sessions,
@@ -16,15 +16,15 @@ from ringdesk.processing.enrichment import (
 from ringdesk.processing.stations import drop_unknown_stations, rejected_calls
 from ringdesk.sources.csv_files import read_csv
 from ringdesk.sources.schemas import CALL_LOG, PICKUP, PROCESSED_CALLS, RING, STATION, WAIT
-from ringdesk.sources.scratch import materialize, scratch_folder
+from ringdesk.sources.scratch import materialize
 from ringdesk.sources.tables import read_parquet, write_parquet
 
 
-def enrich_calls_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_calls_job(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Run the main batch job with all its reports, and read back the table that it wrote."""
     logs = Logs(spark, data_dir)
     inputs = logs.path("call_log"), logs.path("agent_activity")
-    result = run_enrich_job(spark, *inputs, scratch_folder(spark, "enrich"), input_format="parquet")
+    result = run_enrich_job(spark, *inputs, output_folder(spark, store_dir), input_format="parquet")
     return read_csv(spark, result.processed_path, PROCESSED_CALLS, exact=True)
 
 
@@ -66,10 +66,10 @@ def calls_on_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_staffing(logs.calls.select("call_id", PICKUP), staff)
 
 
-def call_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_rejects(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Quarantine the calls that the batch job drops, in a table partitioned by reason."""
     logs = Logs(spark, data_dir)
-    quarantine = f"{scratch_folder(spark, 'quarantine')}/rejected_calls"
+    quarantine = f"{output_folder(spark, store_dir)}/rejected_calls"
     write_parquet(rejected_calls(logs.call_log, logs.known), quarantine, partition_by="reason")
     return read_parquet(spark, quarantine, {**CALL_LOG, "reason": "string"})
 
@@ -99,10 +99,10 @@ def calls_outside_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def unassigned_nearest_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each call outside all sessions, who had just left its station or was about to come."""
     logs = Logs(spark, data_dir)
-    return unassigned.with_nearest_session(materialize(_outside_sessions(logs)), logs.sessions)
+    return unassigned.with_nearest_session(_outside_sessions(logs), logs.sessions)
 
 
 def _outside_sessions(logs: Logs) -> DataFrame:
     """A station with sessions is a known one, so the check against the activity log can go."""
-    matched = match_sessions(logs.calls, logs.sessions)
-    return unassigned.list_outside_sessions(matched, logs.sessions)
+    unmatched = match_sessions(logs.calls, logs.sessions).where("agent_id IS NULL")
+    return unassigned.list_outside_sessions(materialize(unmatched), logs.sessions)

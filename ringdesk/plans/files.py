@@ -14,18 +14,20 @@ from ringdesk.sources.schemas import CALL_LOG, text_columns
 from ringdesk.sources.scratch import scratch_folder
 
 
-def call_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_csv_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the delivered call files; returns the typed rows and the quarantined ones."""
-    store = open_store(spark)
+    store = open_store(spark, store_dir)
     ingest.load_call_files(store, Logs(spark, data_dir).table("call_lines"))
     good = store.read(ingest.CALLS).withColumn("malformed", F.lit(False))
     bad = store.read(ingest.BAD_CALL_LINES).withColumn("malformed", F.lit(True))
     return stack(good, bad).drop("line_no", "line_text")
 
 
-def activity_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_csv_ingest(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Load the delivered activity files; returns the typed rows and the quarantined ones."""
-    store = open_store(spark)
+    store = open_store(spark, store_dir)
     ingest.load_activity_files(store, Logs(spark, data_dir).table("activity_lines"))
     good = store.read(ingest.ACTIVITY).withColumn("status", F.lit("ok"))
     return stack(good, store.read(ingest.BAD_ACTIVITY_LINES)).drop("line_no", "line_text")

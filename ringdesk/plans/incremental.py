@@ -1,4 +1,4 @@
-"""The incremental jobs, each run from an empty store through all deliveries."""
+"""The incremental jobs, each filled from the logs on its first run and then fed all deliveries."""
 
 from __future__ import annotations
 
@@ -15,68 +15,87 @@ from ringdesk.processing.sessions import compare_sessions
 from ringdesk.session import concurrently
 from ringdesk.sources.schemas import PICKUP
 
+# How many batches a backlog of updates is cut into, and how many dates are committed together.
 UPDATE_BATCHES = 3
 DAYS_PER_STEP = 62
 
 
-def calls_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def calls_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One current record per call, after merging the updates batch by batch."""
-    logs, store = Logs(spark, data_dir), open_store(spark)
-    corrections.load_current_calls(store, logs.call_log)
+    logs, store = Logs(spark, data_dir), open_store(spark, store_dir)
+    if not store.version:
+        corrections.load_current_calls(store, logs.call_log)
     for batch in _update_batches(logs):
         corrections.merge_updates(store, batch)
     return corrections.current_calls(store)
 
 
-def call_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_version_history(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Every state that each call's record has had, after adding the updates batch by batch."""
-    logs, store = Logs(spark, data_dir), open_store(spark)
-    corrections.load_history(store, logs.call_log)
+    logs, store = Logs(spark, data_dir), open_store(spark, store_dir)
+    if not store.version:
+        corrections.load_history(store, logs.call_log)
     for batch in _update_batches(logs):
         corrections.extend_history(store, batch)
     return corrections.version_history(store)
 
 
-def traffic_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_incremental_refresh(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Hourly totals per station, after adjusting them for each batch of updates."""
-    logs, store = Logs(spark, data_dir), open_store(spark)
-    corrections.load_traffic(store, logs.call_log)
+    logs, store = Logs(spark, data_dir), open_store(spark, store_dir)
+    if not store.version:
+        corrections.load_traffic(store, logs.call_log)
     for batch in _update_batches(logs):
         corrections.adjust_traffic(store, batch)
     return corrections.station_hours(store)
 
 
-def sessions_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def sessions_late_merge(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Store the sessions, merge the late activity, and compare the table before and after."""
-    logs, store = Logs(spark, data_dir), open_store(spark)
-    merge_activity(store, logs.activity)
+    logs, store = Logs(spark, data_dir), open_store(spark, store_dir)
+    if not store.version:
+        merge_activity(store, logs.activity)
     before = store.read(SESSIONS)
     merge_activity(store, logs.table("late_activity"))
     return compare_sessions(before, store.read(SESSIONS))
 
 
-def enriched_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_late_refresh(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The stored processed table, after redoing the dates that late activity affects."""
-    logs, store = Logs(spark, data_dir), open_store(spark)
-    merge_activity(store, logs.activity)
+    logs, store = Logs(spark, data_dir), open_store(spark, store_dir)
+    if not store.version:
+        merge_activity(store, logs.activity)
     processed_table.backfill(store, logs.calls, days_per_step=DAYS_PER_STEP)
     processed_table.refresh(store, logs.calls, logs.table("late_activity"))
     return store.read(PROCESSED)
 
 
-def enriched_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_backfill_resume(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Backfill half of the dates, stop, resume over all of them, and return control totals."""
-    logs, store = Logs(spark, data_dir), open_store(spark)
-    publish_sessions(store, logs.activity)
+    logs, store = Logs(spark, data_dir), open_store(spark, store_dir)
+    if not store.version:
+        publish_sessions(store, logs.activity)
     processed_table.backfill(store, logs.calls, last=_middle_day(logs), days_per_step=DAYS_PER_STEP)
     resumed = store.reopen()
     processed_table.backfill(resumed, logs.calls, days_per_step=DAYS_PER_STEP)
     return processed_table.control_totals(resumed)
 
 
-def agent_scores_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def agent_scores_to_date(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each agent's running totals and score by day, built in two successive runs."""
-    logs, store = Logs(spark, data_dir), open_store(spark)
+    logs, store = Logs(spark, data_dir), open_store(spark, store_dir)
     credited, middle = concurrently(spark, logs.credited, lambda: _middle_day(logs))
     is_early = date_of(PICKUP) <= middle
     score_history.extend_scores(store, credited.where(is_early))

@@ -13,6 +13,7 @@ from ringdesk.processing.enrichment import assign_calls, credit_agents, enrich_c
 from ringdesk.processing.sessions import build_sessions
 from ringdesk.processing.stations import known_stations, with_centre
 from ringdesk.sources import schemas
+from ringdesk.sources.files import SharedPath
 from ringdesk.sources.scratch import materialize, scratch_folder
 from ringdesk.sources.store import TableStore
 from ringdesk.sources.tables import read_parquet
@@ -29,9 +30,14 @@ TABLES = {
 }
 
 
-def open_store(spark: SparkSession, store_dir: str | None = None) -> TableStore:
-    """The tables that a job keeps under `store_dir`; without one, an empty temporary store."""
-    return TableStore(spark, store_dir or scratch_folder(spark, "store"))
+def output_folder(spark: SparkSession, store_dir: str | None) -> str:
+    """Where a query writes: `store_dir`, or without one a new folder that is not kept."""
+    return store_dir or scratch_folder(spark, "output")
+
+
+def open_store(spark: SparkSession, store_dir: str | None) -> TableStore:
+    """The tables that a query keeps in its `output_folder`."""
+    return TableStore(spark, output_folder(spark, store_dir))
 
 
 @dataclass
@@ -49,7 +55,10 @@ class Logs:
         return read_parquet(self.spark, self.path(name), TABLES[name])
 
     def feed(self, name: str) -> DataFrame:
-        """The table as a stream of its files. As a pattern, the path may also be a single file."""
+        """The table as a stream of its files."""
+        if not SharedPath(self.spark, self.path(name)).exists():
+            raise FileNotFoundError(self.path(name))
+        # Spark streams a single file only if a pattern names it.
         return read_feed(self.spark, f"{self.folder}/{{{name}.parquet}}", TABLES[name])
 
     @property

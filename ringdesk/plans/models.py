@@ -17,11 +17,11 @@ from ringdesk.models.forecast import forecast_volume
 from ringdesk.models.pace import pace_factors
 from ringdesk.models.session_length import estimate_lengths
 from ringdesk.models.uncertainty import score_intervals
-from ringdesk.plans.logs import Logs
+from ringdesk.plans.logs import Logs, output_folder
 from ringdesk.plans.workload import REPORT_PERIOD, centre_hourly_series
 from ringdesk.processing.sessions import lasting_sessions, link_activity
 from ringdesk.sources.schemas import DURATION, PICKUP, RING, STATION, WAIT
-from ringdesk.sources.scratch import materialize, scratch_folder
+from ringdesk.sources.scratch import materialize
 
 # Models learn from what happened before this time unless told otherwise.
 CUTOFF = datetime(2025, 9, 22)
@@ -37,24 +37,28 @@ def call_volume_forecast(
     return forecast_volume(centre_hourly_series(spark, data_dir, period), cutoff)
 
 
-def handle_time_model(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def handle_time_model(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Fit and save a model of call length, and predict the calls from the cutoff on."""
     columns = ["call_id", "agent_id", STATION, PICKUP, DURATION]
     credited = materialize(Logs(spark, data_dir).credited().select(*columns))
     rows = credited.where(F.col(DURATION) >= 0)
     trains = F.col(PICKUP) < time_literal(cutoff)
-    model = _saved(spark, calls.fit_handle_time(rows.where(trains)))
+    model = _saved(spark, store_dir, calls.fit_handle_time(rows.where(trains)))
     predicted = calls.predict_handle_time(model, rows.where(~trains))
     return predicted.withColumnRenamed(DURATION, "actual_seconds")
 
 
-def slow_answer_risk(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def slow_answer_risk(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Fit and save a model of long waits, and predict the calls from the cutoff on."""
     logs = Logs(spark, data_dir)
     waited = logs.calls.where(F.col(WAIT) >= 0).select("call_id", STATION, RING, WAIT)
     rows = materialize(calls.with_ring_context(waited, logs.timed_log))
     trains = F.col(RING) < time_literal(cutoff)
-    model = _saved(spark, calls.fit_slow_answer(rows.where(trains)))
+    model = _saved(spark, store_dir, calls.fit_slow_answer(rows.where(trains)))
     is_slow = (F.col(WAIT) > TARGET_WAIT_SECONDS).alias("is_slow")
     predicted = calls.predict_slow_answer(model, rows.where(~trains))
     return predicted.select("call_id", STATION, RING, is_slow, "slow_probability")
@@ -105,7 +109,7 @@ def unassigned_agent_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return likely_agents(logs.assigned().where(F.isnull("agent_id")), logs.sessions, logs.directory)
 
 
-def _saved(spark: SparkSession, model: FactorModel) -> FactorModel:
-    folder = scratch_folder(spark, "model")
+def _saved(spark: SparkSession, store_dir: str | None, model: FactorModel) -> FactorModel:
+    folder = output_folder(spark, store_dir)
     model.save(folder)
     return FactorModel.load(spark, folder)

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringdesk.analytics import quality
 from ringdesk.jobs.compact import write_narrowed_log
-from ringdesk.plans.logs import Logs
+from ringdesk.plans.logs import Logs, output_folder
 from ringdesk.processing.cleaning import audit_epochs
-from ringdesk.sources.scratch import scratch_folder
 
 
-def epoch_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def epoch_column_audit(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Audit both epoch columns, and deliver the log with the integral ones as integers."""
-    output = scratch_folder(spark, "narrowed")
+    output = output_folder(spark, store_dir)
     return write_narrowed_log(Logs(spark, data_dir).call_log, output)
 
 

@@ -11,9 +11,9 @@ from ringdesk.processing import sessions
 from ringdesk.sources.csv_lines import with_parsed_time
 
 
-def sessions_built(spark: SparkSession, data_dir: str) -> DataFrame:
+def sessions_built(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store one interval per stay of an agent at a station, setting unreadable rows aside."""
-    store = open_store(spark)
+    store = open_store(spark, store_dir)
     publish_sessions(store, Logs(spark, data_dir).activity)
     return store.read(SESSIONS)
 

@@ -9,17 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ringdesk.analytics import centres, traffic, waiting
 from ringdesk.jobs import daily_sketches
 from ringdesk.jobs.insights import run_busy_hours_job
-from ringdesk.plans.logs import Logs, open_store
+from ringdesk.plans.logs import Logs, open_store, output_folder
 from ringdesk.sources.csv_files import write_csv
-from ringdesk.sources.scratch import scratch_folder
 
 # The first and last day that the hourly series cover unless told otherwise.
 REPORT_PERIOD = (date(2025, 9, 1), date(2025, 9, 28))
 
 
-def busy_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def busy_hours_job(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Hand the processed table to the workload job as CSV; returns both of its series."""
-    output = scratch_folder(spark, "busy-hours")
+    output = output_folder(spark, store_dir)
     write_csv(Logs(spark, data_dir).processed(), f"{output}/processed_calls")
     return run_busy_hours_job(spark, f"{output}/processed_calls", output)
 
@@ -113,9 +112,11 @@ def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return waiting.sketched_wait_percentiles(Logs(spark, data_dir).centre_calls())
 
 
-def approx_distinct_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_rolling(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Store a sketch per day and estimate different calls and agents per day and week."""
-    store = open_store(spark)
+    store = open_store(spark, store_dir)
     daily_sketches.summarise_days(store, Logs(spark, data_dir).assigned())
     return daily_sketches.rolling_distinct(store)
 

@@ -11,7 +11,7 @@ from ringdesk.operators.joins import lookup
 from ringdesk.operators.rows import stack
 from ringdesk.operators.running import Running, with_running
 from ringdesk.processing.enrichment import with_agent
-from ringdesk.processing.stations import flag_stations, known_stations
+from ringdesk.processing.stations import known_stations
 from ringdesk.sources.schemas import END_TEXT, PICKUP, PICKUP_EPOCH, RING, RING_EPOCH, STATION
 
 
@@ -40,7 +40,8 @@ def assignment_counts(processed: DataFrame, sessions: DataFrame) -> DataFrame:
         return F.struct(*named(scope=F.lit(name), **counts))
 
     scopes = F.array(scope("job", placed), scope("with_null_stations", F.lit(True)))
-    flagged = flag_stations(per_station, known_stations(sessions, "station_id"), "_staffed")
+    staffed = known_stations(sessions, "station_id").withColumn("_staffed", F.lit(True))
+    flagged = per_station.join(staffed, STATION, "left")
     return flagged.agg(scopes.alias("scopes")).select(F.inline("scopes"))
 
 

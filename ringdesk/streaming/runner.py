@@ -19,6 +19,8 @@ from ringdesk.sources.scratch import materialize
 from ringdesk.sources.store import TableStore
 
 BYTES_PER_BATCH = 64 * 2**30
+# By default Spark silently skips a file that was written a week before the newest one it has seen.
+MAX_FILE_AGE = "3650d"
 
 # State that is never evicted has to live on disk and be checkpointed by its changes only.
 STATE_SETTINGS = {
@@ -38,10 +40,9 @@ def read_feed(
     bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """The files that arrive in `folder` as a stream. A backlog is worked off in bounded batches."""
-    options = DIALECT if file_format == "csv" else {}
-    return spark.readStream.load(
-        folder, file_format, ddl(schema), maxBytesPerTrigger=bytes_per_batch, **options
-    )
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=MAX_FILE_AGE)
+    dialect = DIALECT if file_format == "csv" else {}
+    return reader.load(folder, file_format, ddl(schema), **dialect)
 
 
 @dataclass(frozen=True)

@@ -23,7 +23,7 @@ def test_a_query_is_written_to_a_folder_of_its_name(spark, odd_data, tmp_path):
 
 
 def test_a_stream_also_reads_a_table_that_is_a_single_file(store, odd_data):
-    main(["stream", "stream_station_presence", f"--data={odd_data}", f"--store={store.folder}"])
+    main(["query", "stream_station_presence", f"--data={odd_data}", f"--store={store.folder}"])
     assert_matches_sql(store.reopen().read(PRESENCE), odd_data, sql.statement("station_presence"))
 
 

@@ -71,7 +71,7 @@ def test_merging_updates_again_rewrites_nothing(store, odd_data):
 def test_files_are_loaded_once_and_bad_lines_keep_their_text(store, odd_data):
     lines = Logs(store.spark, odd_data).table("call_lines")
     ingest.load_call_files(store, lines.where("file_name = 'odd.csv'"))
-    main(["ingest", "calls", f"--lines={odd_data}/call_lines.parquet", f"--store={store.folder}"])
+    main(["query", "call_csv_ingest", f"--data={odd_data}", f"--store={store.folder}"])
     store = store.reopen()
     counts = store.read(ingest.CALLS).groupBy("file_name").count()
     assert_rows(counts, [("odd.csv", 4), ("tidy.csv", 1)])

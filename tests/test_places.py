@@ -90,8 +90,9 @@ def test_an_incident_is_a_chain_of_any_length_whose_links_are_inclusive(spark, t
     assert sizes == {"c000": 200, "x": 1}
 
 
-def test_retries_in_crowded_towns(spark, tmp_path):
-    folder = write_tables(tmp_path, call_log=scattered_calls(1500, 0.003, 5000))
+@pytest.mark.parametrize("seconds", [4, 5000])
+def test_retries_in_crowded_towns(spark, tmp_path, seconds):
+    folder = write_tables(tmp_path, call_log=scattered_calls(1500, 0.003, seconds))
     statement = sql.statement("unanswered_call_retries")
     assert_matches_sql(places.unanswered_call_retries(spark, folder), folder, statement)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -84,6 +87,20 @@ def test_a_match_appears_and_is_withdrawn_as_activity_comes_in(spark, tmp_path,
         assert_rows(matches.select("call_id", "agent_id"), [("c", agent)])
 
 
+def test_a_file_written_long_before_it_arrives_still_counts(spark, tmp_path, store):
+    deliver(tmp_path, "call_log", [call("fresh", at("10:00"))])
+    streams.stream_call_intake(spark, str(tmp_path), store.folder)
+    deliver(tmp_path, "call_log", [call("stale", at("10:00"))])
+    written = time.time() - 30 * 86_400
+    os.utime(tmp_path / "call_log.parquet" / "1.parquet", (written, written))
+    assert streams.stream_call_intake(spark, str(tmp_path), store.folder).count() == 2
+
+
+def test_a_missing_feed_is_an_error_and_not_an_empty_result(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        streams.stream_sessions(spark, str(tmp_path))
+
+
 def test_unreadable_activity_is_quarantined(spark, tmp_path, store):
     unreadable = ("A", "noon", "login", "S1")
     deliver(tmp_path, "agent_activity", [unreadable])
