@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringdesk.analytics.traffic import call_spells, merge_spells
 from ringdesk.analytics.waiting import TARGET_WAIT_SECONDS
-from ringdesk.functions.clock import DEFAULT_EPOCH_RULE, EpochRule, add_seconds
+from ringdesk.functions.clock import DEFAULT_EPOCH_RULE, EpochRule, add_seconds, time_literal
 from ringdesk.functions.columns import named
 from ringdesk.jobs.corrections import upsert_calls
 from ringdesk.jobs.merging import append_unseen, apply_changes, rows_since
@@ -30,7 +32,8 @@ ALERTS = Table(
         **dict.fromkeys(("calls", "slow_calls", "max_wait_time"), "bigint"),
     },
     ["centre_id", "window_start"],
-    filed_by="window_start",
+    # A window around a ring at the start of year 1 begins before any date that Python knows.
+    filed_by=lambda: F.greatest("window_start", time_literal(datetime.min)),
 )
 SPELLS = Table(
     "busy_spells",

@@ -67,10 +67,11 @@ def test_a_batch_that_fails_around_its_commit_counts_once(
     assert_rows(spells, [("S1", at("10:00"), at("10:01"), 2, 120)])
 
 
-def test_an_alert_is_withdrawn_when_later_calls_undo_it(spark, tmp_path, store):
+@pytest.mark.parametrize("pickup", ["10:05", "0001-01-01 00:05"])
+def test_an_alert_is_withdrawn_when_later_calls_undo_it(spark, tmp_path, store, pickup):
     deliver(tmp_path, "stations", [("S1", 1, "North")])
     for arrived, alerts in (([16] * 3 + [15] * 7, 4), ([0] * 5, 0)):
-        deliver(tmp_path, "call_log", [call("c", at("10:05"), wait=wait) for wait in arrived])
+        deliver(tmp_path, "call_log", [call("c", at(pickup), wait=wait) for wait in arrived])
         standing = streams.stream_slow_answer_alerts(spark, str(tmp_path), store.folder)
         assert standing.count() == alerts
 
