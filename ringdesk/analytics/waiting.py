@@ -69,11 +69,10 @@ def waits_by_queue_depth(calls: DataFrame) -> DataFrame:
 
 def station_percentiles(calls: DataFrame) -> DataFrame:
     """Exact median and tails of each station's waits and durations, leaving out negative ones."""
-    values = (
-        calls.select(*named(station_id=F.col(STATION), wait=F.col(WAIT), handle=F.col(DURATION)))
-        .unpivot("station_id", ["wait", "handle"], "measure", "seconds")
-        .where(F.col("seconds") >= 0)
-    )
+    # With `unpivot` instead, Spark would not share the histogram between its two readers.
+    measures = F.explode(F.create_map(F.lit("wait"), WAIT, F.lit("handle"), DURATION))
+    values = calls.select(F.col(STATION).alias("station_id"), measures.alias("measure", "seconds"))
+    values = values.where(F.col("seconds") >= 0)
     return exact_percentiles(values, ["station_id", "measure"], "seconds", **PERCENTS, longest=100)
 
 

@@ -22,6 +22,7 @@ from ringdesk.operators.joins import lookup
 from ringdesk.operators.rows import repeat_rows, stack
 from ringdesk.operators.running import successors, with_next
 from ringdesk.sources.schemas import AGENT_ACTIVITY, SESSIONS, STATION
+from ringdesk.sources.scratch import materialize
 
 SEAT = ["agent_id", "station_id"]
 SESSION_KEY = [*SEAT, "login_time"]
@@ -139,7 +140,7 @@ def repair_activity(activity: DataFrame) -> DataFrame:
 def with_next_action(activity: DataFrame) -> DataFrame:
     """Every readable row with the action and time of the row after it at the same seat."""
     row = [*SEAT, "action_time", "action_type"]
-    distinct = readable_actions(activity).groupBy(*row).agg((F.count("*") - 1).alias("copies"))
+    distinct = materialize(readable_actions(activity).groupBy(*row).agg(_further_copies()))
     linked = with_next(
         distinct.withColumn("position", F.struct("action_time", _action_kind(), "action_type")),
         SEAT,
@@ -183,6 +184,10 @@ def _action_kind() -> Column:
     )
 
 
+def _further_copies() -> Column:
+    return (F.count("*") - 1).alias("copies")
+
+
 def _is_void() -> Column:
     return holds(F.col("logout_time") <= F.col("login_time"))
 
@@ -197,7 +202,7 @@ def _repeated_logins(activity: DataFrame) -> DataFrame:
         readable_actions(activity)
         .where(F.col("action_type") == "login")
         .groupBy(*SEAT, F.col("action_time").alias("login_time"))
-        .agg((F.count("*") - 1).alias("copies"))
+        .agg(_further_copies())
         .where(F.col("copies") > 0)
         .withColumn("logout_time", add_seconds("login_time", -1))
     )

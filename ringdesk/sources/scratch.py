@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable
+from queue import Empty, SimpleQueue
+from threading import Thread
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +17,7 @@ from ringdesk.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 WORD_BYTES = 8
+REPORT_WAIT_SECONDS = 2
 
 _sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
@@ -68,13 +71,23 @@ def measured_bytes(rows: DataFrame) -> int:
 def _keep(rows: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
     if rows in _sizes:
         return rows
-    size = sum(_value_bytes(rows[at], field.dataType) for at, field in enumerate(rows.schema))
-    observation = Observation()
-    kept = save(rows.observe(observation, F.sum(F.lit(WORD_BYTES + size)).alias("bytes")))
-    _sizes[kept] = observation.get["bytes"] or 0
+    observation, reported = Observation(), SimpleQueue()
+    kept = save(rows.observe(observation, _total_bytes(rows)))
+    # Spark reports through an event queue that may drop events, and `get` would then never return.
+    Thread(target=lambda: reported.put(observation.get), daemon=True).start()
+    try:
+        totals = reported.get(timeout=REPORT_WAIT_SECONDS)
+    except Empty:
+        totals = kept.select(_total_bytes(kept)).first()
+    _sizes[kept] = totals["bytes"] or 0
     return kept
 
 
+def _total_bytes(rows: DataFrame) -> Column:
+    values = (_value_bytes(rows[at], field.dataType) for at, field in enumerate(rows.schema))
+    return F.sum(F.lit(WORD_BYTES + sum(values))).alias("bytes")
+
+
 def _value_bytes(value: Column, kind: T.DataType) -> Column | int:
     if isinstance(kind, T.StructType):
         return WORD_BYTES + sum(_value_bytes(value[field.name], field.dataType) for field in kind)

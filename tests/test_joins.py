@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import time
 from collections import Counter
 from itertools import groupby
 from random import Random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ringdesk.operators.intervals import join_covering, with_blocks
@@ -66,6 +68,12 @@ def test_sizes_are_measured_before_compression(spark, keep):
     assert measured_bytes(keep(rows.where("a = ''"))) == 0
 
 
+def test_a_size_that_spark_does_not_report_is_counted_instead(spark, monkeypatch):
+    reported = measured_bytes(materialize(spark.range(100)))
+    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(60)))
+    assert measured_bytes(materialize(spark.range(100))) == reported
+
+
 def check_covering(spark, points, intervals, how):
     expected = []
     for key, time in points:

@@ -50,3 +50,12 @@ def test_calls_are_enriched_without_a_shuffle_while_sessions_are_small(spark, od
     plan = capsys.readouterr().out
     assert plan.count("BroadcastHashJoin") == 3
     assert "Exchange hashpartitioning" not in plan and "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize("name", ["station_time_percentiles", "peak_concurrent_calls"])
+def test_sliced_windows_scan_the_log_once(spark, odd_data, capsys, name):
+    result = QUERIES[name](spark, odd_data)
+    result.collect()
+    result.explain()
+    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert final_plan.count("FileScan") == 1
