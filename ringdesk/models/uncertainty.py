@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ringdesk.functions.clock import HOUR, seconds_between
 from ringdesk.functions.columns import named
+from ringdesk.operators.rows import spread
 from ringdesk.sources.schemas import DURATION, PICKUP, RING
 
 # Histogram cells per doubling of the value. Waits move the score far less than durations do.
@@ -61,15 +62,11 @@ def score_intervals(
         low, high = np.quantile(scores, [(1 - confidence) / 2, (1 + confidence) / 2])
         return pd.DataFrame([(agent, total, score(*np.sum(sums, axis=1) / total), low, high)])
 
-    # The work per byte is far above Spark's usual, so its partitions must not be merged by size.
-    tasks = int(processed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
+    histograms = (
         processed.dropna(subset=["agent_id", "call_id"])
         .where((duration > 0) & (wait >= 0))
         .groupBy("agent_id", cell(duration, DURATION_CELLS), cell(wait, WAIT_CELLS))
         .agg(*named(calls=F.count("*"), talk=F.sum(duration), waited=F.sum(wait)))
         .select("agent_id", "calls", "talk", "waited")
-        .repartition(tasks, "agent_id")
-        .groupBy("agent_id")
-        .applyInPandas(resample, INTERVALS)
     )
+    return spread(histograms, "agent_id").groupBy("agent_id").applyInPandas(resample, INTERVALS)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringdesk.session import shuffle_partitions
 from ringdesk.sources.scratch import materialize, measured_bytes
 
 BROADCAST_SETTING = "spark.ringdesk.join.broadcastBytes"
@@ -96,9 +97,9 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """At most `HOT_KEYS` rows of key hash and number of salts."""
-    settings = rows.sparkSession.conf
-    rows_per_salt = int(settings.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
-    most_salts = SALTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
+    most_salts = SALTS_PER_PARTITION * shuffle_partitions(spark)
     fraction = min(1.0, SAMPLED_ROWS_PER_SALT / rows_per_salt)
     needed = F.ceil(F.count("*") / (fraction * rows_per_salt))
     return materialize(

@@ -1,4 +1,4 @@
-"""Stacking, repeating and comparing rows."""
+"""Stacking, spreading, repeating and comparing rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringdesk.session import shuffle_partitions
+
 COPIES_PER_CHUNK = 100_000
 
 
@@ -15,6 +17,11 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` ahead of work that is heavy for its bytes, so that no partitions merge."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def repeat_rows(rows: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Each row as often as its column `copies` says, without that column.
 
@@ -22,10 +29,9 @@ def repeat_rows(rows: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) ->
     """
     chunk_starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(chunk))
     chunk_size = F.least(F.col(copies) - F.col("_start"), F.lit(chunk))
+    chunks = rows.where(F.col(copies) > 0).withColumn("_start", F.explode(chunk_starts))
     return (
-        rows.where(F.col(copies) > 0)
-        .withColumn("_start", F.explode(chunk_starts))
-        .repartition(*rows.columns, "_start")
+        spread(chunks, *chunks.columns)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), chunk_size)))
         .drop(copies, "_start", "_copy")
     )

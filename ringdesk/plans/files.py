@@ -10,7 +10,7 @@ from ringdesk.operators.rows import stack
 from ringdesk.plans.logs import Logs, open_store
 from ringdesk.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from ringdesk.sources.csv_lines import file_types
-from ringdesk.sources.schemas import CALL_LOG, text_columns
+from ringdesk.sources.schemas import CALL_LOG, conform, text_columns
 from ringdesk.sources.scratch import scratch_folder
 
 
@@ -44,8 +44,9 @@ def csv_roundtrip_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_roundtrip_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the call log as CSV and read the export with inferred types."""
-    return read_csv_inferred(spark, _export_call_log(spark, data_dir), text_columns(CALL_LOG))
+    """Export the call log as CSV, infer the export's types, and cast them back to the log's."""
+    export = _export_call_log(spark, data_dir)
+    return conform(read_csv_inferred(spark, export, text_columns(CALL_LOG)), CALL_LOG)
 
 
 def _export_call_log(spark: SparkSession, data_dir: str) -> str:

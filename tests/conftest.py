@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ringdesk.operators import intervals, joins
+from ringdesk.plans.catalog import QUERIES
 from ringdesk.plans.logs import TABLES
 from ringdesk.session import build_session
 from ringdesk.sources.store import TableStore
@@ -23,7 +26,7 @@ SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    return build_session("local[4]", SETTINGS)
+    return build_session("local[8]", SETTINGS)
 
 
 @pytest.fixture
@@ -68,5 +71,34 @@ def mixed_data(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_data():
-    """Enough sample data to judge estimates and models by."""
+    """Enough sample data to measure the accuracy of estimates and models."""
     return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def results(request, spark):
+    """What all selected `queried` tests need, computed several at a time to use idle cores."""
+    tests = (item.callspec for item in request.session.items if "result" in item.fixturenames)
+    cases = sorted({(test.params["name"], test.params["data"]) for test in tests})
+    folders = {data: request.getfixturevalue(data) for _, data in cases}
+
+    def run(name, data):
+        return QUERIES[name](spark, folders[data]).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
+
+
+@pytest.fixture
+def result(results, name, data):
+    return results[name, data].result()
+
+
+@pytest.fixture
+def folder(request, data):
+    return request.getfixturevalue(data)

@@ -6,11 +6,13 @@ import math
 import os
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from itertools import product
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from ringdesk.plans import sql
@@ -32,6 +34,11 @@ def data_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def queried(*names: str, on: Iterable[str] = ("sample_data", "odd_data")):
+    """Run a test once for each query and data fixture; it gets their `result` and `folder`."""
+    return pytest.mark.parametrize("name, data", list(product(names, on)))
+
+
 def at(text: str) -> datetime:
     """A time such as '10:00' on 1 September 2025, or a full one."""
     return datetime.fromisoformat(text if "-" in text else f"2025-09-01 {text}")
@@ -119,9 +126,10 @@ def assert_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(actual: DataFrame, folder: str, statement: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, folder: str, statement: str) -> None:
     """The same column names, types and rows as the statement gives."""
-    got, expected = actual.toArrow(), run_sql(folder, statement)
+    got = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    expected = run_sql(folder, statement)
     columns = [list(zip(table.column_names, table.schema.types)) for table in (got, expected)]
     assert columns[0] == columns[1], f"{columns[0]} != {columns[1]}"
     assert_rows(got, expected)

@@ -7,24 +7,21 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from ringdesk.analytics.agents import review_sample
 from ringdesk.models.uncertainty import score_intervals
-from ringdesk.plans import agents, models, workload
+from ringdesk.plans import workload
 from ringdesk.sources.schemas import DURATION, PICKUP, RING, WAIT
-from tests.support import assert_rows, at, call, frame, later, stated, to_pandas, write_tables
+from tests.support import assert_rows, at, call, frame, later, queried, stated, write_tables
 
 
-@pytest.fixture(params=["sample_data", "odd_data"])
-def data(request):
-    return request.getfixturevalue(request.param)
-
-
-def test_wait_percentiles_are_within_half_a_percent_of_their_rank(spark, data):
-    calls = stated(data, "centre_calls").query(f"{WAIT} >= 0")
+@queried("approx_wait_quantiles")
+def test_wait_percentiles_are_within_half_a_percent_of_their_rank(result, folder):
+    calls = stated(folder, "centre_calls").query(f"{WAIT} >= 0")
     groups = {key: rows for key, rows in calls.groupby(["centre_id", calls[PICKUP].dt.date])}
     groups |= {(centre, None): rows for centre, rows in calls.groupby("centre_id")}
-    estimates = workload.approx_wait_quantiles(spark, data).collect()
+    estimates = [Row(**values) for values in result.to_pylist()]
     assert len(estimates) == len(groups)
     for row in estimates:
         waits = np.sort(groups[row.centre_id, row.pickup_date][WAIT])
@@ -35,10 +32,11 @@ def test_wait_percentiles_are_within_half_a_percent_of_their_rank(spark, data):
             assert waits[low - 1] <= estimate <= waits[high - 1]
 
 
-def test_distinct_counts_are_within_five_percent(spark, data):
-    calls = stated(data, "assigned_calls").dropna(subset=PICKUP)
+@queried("approx_distinct_rolling")
+def test_distinct_counts_are_within_five_percent(result, folder):
+    calls = stated(folder, "assigned_calls").dropna(subset=PICKUP)
     days = calls[PICKUP].dt.date
-    estimates = workload.approx_distinct_rolling(spark, data).collect()
+    estimates = [Row(**values) for values in result.to_pylist()]
     assert {row.pickup_date: row.row_count for row in estimates} == days.value_counts().to_dict()
     for row in estimates:
         for length in (1, 7):
@@ -48,10 +46,11 @@ def test_distinct_counts_are_within_five_percent(spark, data):
                 assert row[f"{name}_{length}d"] == pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_the_review_sample_has_five_different_calls_of_each_agent(spark, data):
-    pairs = stated(data, "assigned_calls")[["agent_id", "call_id"]].dropna()
+@queried("call_review_sample")
+def test_the_review_sample_has_five_different_calls_of_each_agent(result, folder):
+    pairs = stated(folder, "assigned_calls")[["agent_id", "call_id"]].dropna()
     population = pairs.groupby("agent_id").call_id.agg(set)
-    sample = to_pandas(agents.call_review_sample(spark, data))
+    sample = result.to_pandas()
     assert set(sample.agent_id) == set(population.index)
     for agent, drawn in sample.groupby("agent_id"):
         own = population[agent]
@@ -108,10 +107,11 @@ def is_near_the_bootstrap(interval, talk: np.ndarray, wait: np.ndarray) -> bool:
     return bounds[0] <= low <= bounds[1] and bounds[2] <= high <= bounds[3]
 
 
-def test_score_intervals_agree_with_a_plain_bootstrap(spark, data):
-    calls = stated(data, "assigned_calls").dropna(subset=["agent_id", "call_id"])
+@queried("agent_score_intervals")
+def test_score_intervals_agree_with_a_plain_bootstrap(result, folder):
+    calls = stated(folder, "assigned_calls").dropna(subset=["agent_id", "call_id"])
     groups = calls.query(f"{DURATION} > 0 and {WAIT} >= 0").groupby("agent_id")
-    intervals = models.agent_score_intervals(spark, data).collect()
+    intervals = [Row(**values) for values in result.to_pylist()]
     assert len(intervals) == len(groups)
     near = []
     for row in intervals:

@@ -1,4 +1,4 @@
-"""Models, judged on held-out rows or against the exact optimum."""
+"""Models, scored on held-out rows or against the exact optimum."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ringdesk.models.attribution import likely_agents
 from ringdesk.models.factors import FactorModel
 from ringdesk.plans import models
-from ringdesk.plans.catalog import QUERIES, statements
+from ringdesk.plans.catalog import QUERIES
 from ringdesk.plans.logs import Logs
 from ringdesk.plans.models import CUTOFF
 from ringdesk.processing.enrichment import credit_agents
@@ -22,17 +22,13 @@ from tests.support import (
     call,
     frame,
     later,
+    queried,
     stated,
     to_pandas,
     write_tables,
 )
 
 
-@pytest.fixture(params=["sample_data", "odd_data"])
-def data(request):
-    return request.getfixturevalue(request.param)
-
-
 def credited(folder: str) -> pd.DataFrame:
     return stated(folder, "assigned_calls").dropna(subset="agent_id")
 
@@ -41,54 +37,58 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((points[:, None] - centres[None]) ** 2).sum(axis=2)
 
 
-def test_the_forecast_beats_each_centres_mean(spark, data, sample_data):
-    series = stated(data, "centre_hourly_series")
-    forecast = to_pandas(models.call_volume_forecast(spark, data))
+@queried("call_volume_forecast")
+def test_the_forecast_beats_each_centres_mean(result, folder, data):
+    series = stated(folder, "centre_hourly_series")
+    forecast = result.to_pandas()
     means = series[series.hour_start < CUTOFF].groupby("centre_id").calls.mean()
     both = forecast.merge(series, on=["centre_id", "hour_start"])
     assert len(both) == 168 * len(means) and (both.actual_calls == both.calls).all()
     assert np.allclose(both.baseline_calls, means[both.centre_id])
     assert both.predicted_calls.between(0, 1e6).all()
-    if data == sample_data:
+    if data == "sample_data":
         error = ((both.predicted_calls - both.calls) ** 2).sum()
         assert error <= 0.9 * ((both.baseline_calls - both.calls) ** 2).sum()
 
 
-def test_predicted_handling_times_beat_the_median(spark, data, sample_data):
-    calls = credited(data).query(f"{DURATION} >= 0")
+@queried("handle_time_model")
+def test_predicted_handling_times_beat_the_median(result, folder, data):
+    calls = credited(folder).query(f"{DURATION} >= 0")
     trains = calls[PICKUP] < CUTOFF
-    predicted = to_pandas(models.handle_time_model(spark, data))
+    predicted = result.to_pandas()
     assert sorted(predicted.actual_seconds) == sorted(calls[~trains][DURATION])
     assert predicted.predicted_seconds.between(0, 1e9).all()
-    if data == sample_data:
+    if data == "sample_data":
         actual = np.log1p(predicted.actual_seconds)
         error = abs(np.log1p(predicted.predicted_seconds) - actual).mean()
         assert error <= 0.95 * abs(np.log1p(calls[trains][DURATION].median()) - actual).mean()
 
 
-def test_slow_answer_risk_is_calibrated_and_tells_calls_apart(spark, data, sample_data):
-    calls = stated(data, "calls_cleaned").query(f"{WAIT} >= 0")
-    predicted = to_pandas(models.slow_answer_risk(spark, data))
+@queried("slow_answer_risk")
+def test_slow_answer_risk_is_calibrated_and_tells_calls_apart(result, folder, data):
+    calls = stated(folder, "calls_cleaned").query(f"{WAIT} >= 0")
+    predicted = result.to_pandas()
     slow, chance = predicted.is_slow, predicted.slow_probability
     assert sorted(slow) == sorted(calls[calls[RING] >= CUTOFF][WAIT] > 15)
     assert chance.between(0, 1).all()
-    if data == sample_data:
+    if data == "sample_data":
         area_under_curve = (chance.rank()[slow].mean() - (slow.sum() + 1) / 2) / (~slow).sum()
         assert area_under_curve >= 0.6
         assert chance.mean() == pytest.approx(slow.mean(), abs=0.07)
 
 
-def test_estimated_session_lengths_beat_the_median(spark, data, sample_data):
-    candidates = stated(data, "session_candidates")
+@queried("missing_logout_estimate")
+def test_estimated_session_lengths_beat_the_median(result, folder, data):
+    candidates = stated(folder, "session_candidates")
     sessions = candidates[~(candidates.logout_time <= candidates.login_time)]
     lengths = (sessions.logout_time - sessions.login_time).dt.total_seconds()
     observed, early = sessions.next_action == "logout", sessions.login_time < CUTOFF
-    estimates = to_pandas(models.missing_logout_estimate(spark, data))
+    estimates = result.to_pandas()
     held_out, repairs = (estimates[estimates.role == role] for role in ("test", "repair"))
     assert sorted(held_out.actual_seconds) == sorted(lengths[observed & ~early])
     assert len(repairs) == (~observed).sum() and repairs.actual_seconds.isna().all()
     assert (estimates.predicted_seconds > 0).all()
-    if data == sample_data:
+    if data == "sample_data":
         error = abs(held_out.predicted_seconds - held_out.actual_seconds).mean()
         median = lengths[observed & early].median()
         assert error <= 0.95 * abs(median - held_out.actual_seconds).mean()
@@ -124,24 +124,26 @@ def test_a_saved_model_predicts_as_before_and_takes_new_levels_for_average(spark
     assert predicted == pytest.approx({"a": 1, "b": 3, "new": 2, None: 2}, abs=0.01)
 
 
-def test_pace_factors_are_those_of_the_exact_optimum(spark, data):
-    calls = credited(data).query(f"{DURATION} > 0")
+@queried("adjusted_handle_time")
+def test_pace_factors_are_those_of_the_exact_optimum(result, folder):
+    calls = credited(folder).query(f"{DURATION} > 0")
     seats = calls.assign(y=np.log(calls[DURATION]) - np.log(calls[DURATION]).mean())
     seats = seats.groupby(["agent_id", STATION]).y.agg(["size", "sum"]).reset_index()
     design = pd.get_dummies(seats[["agent_id", STATION]], ["agent", "station"], ":", dtype=float)
     normal = design.T @ design.mul(seats["size"], axis=0)
     effects = np.linalg.solve(normal + 0.1 * np.diag(np.diag(normal)), design.T @ seats["sum"])
-    found = to_pandas(models.adjusted_handle_time(spark, data))
+    found = result.to_pandas()
     assert len(found) == len(effects)
     found = found.set_index(found.member_kind + ":" + found.member_id).loc[design.columns]
     assert list(found.calls) == list(np.diag(normal))
     assert np.allclose(found.pace_factor, np.exp(effects), rtol=1e-3, atol=0)
 
 
-def test_agents_lie_nearest_their_own_segment(spark, data):
-    calls = credited(data).query(f"{DURATION} >= 0 and {WAIT} >= 0")
+@queried("agent_segments")
+def test_agents_lie_nearest_their_own_segment(result, folder):
+    calls = credited(folder).query(f"{DURATION} >= 0 and {WAIT} >= 0")
     means = np.log1p(calls[[DURATION, WAIT]]).groupby(calls.agent_id).mean()
-    found = to_pandas(models.agent_segments(spark, data)).set_index("agent_id").sort_index()
+    found = result.to_pandas().set_index("agent_id").sort_index()
     assert np.allclose(found[["log_handle", "log_wait"]], means, rtol=1e-9)
     assert set(found.segment) == {0, 1, 2, 3}
     points = (means - means.mean()) / means.std(ddof=0)
@@ -150,10 +152,11 @@ def test_agents_lie_nearest_their_own_segment(spark, data):
     assert squares.min(axis=1).sum() <= 0.45 * (points.to_numpy() ** 2).sum()
 
 
-def test_demand_zones_are_settled(spark, data):
-    calls = stated(data, "centre_calls").query("abs(latitude) <= 90 and abs(longitude) <= 180")
+@queried("demand_zones")
+def test_demand_zones_are_settled(result, folder):
+    calls = stated(folder, "centre_calls").query("abs(latitude) <= 90 and abs(longitude) <= 180")
     groups = calls.query("latitude != 0 or longitude != 0").groupby("centre_id")
-    zones = to_pandas(models.demand_zones(spark, data)).sort_values("zone_no").groupby("centre_id")
+    zones = result.to_pandas().sort_values("zone_no").groupby("centre_id")
     assert len(zones) == len(groups)
     for centre, own in zones:
         points = groups.get_group(centre)[["latitude", "longitude"]]
@@ -197,11 +200,6 @@ def test_the_agents_of_hidden_sessions_are_mostly_inferred(spark, sample_data):
     assert inferred.confidence.dropna().between(0, 1).all()
 
 
-def test_every_unassigned_call_gets_one_inference(spark, odd_data):
-    unassigned = stated(odd_data, "assigned_calls").agent_id.isna().sum()
-    assert models.unassigned_agent_inference(spark, odd_data).count() == unassigned
-
-
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - statements().keys()))
-def test_nothing_is_estimated_from_empty_logs(spark, tmp_path, name):
-    assert QUERIES[name](spark, write_tables(tmp_path)).collect() == []
+@queried("unassigned_agent_inference", on=["odd_data"])
+def test_every_unassigned_call_gets_one_inference(result, folder):
+    assert result.num_rows == stated(folder, "assigned_calls").agent_id.isna().sum()

@@ -17,6 +17,7 @@ from tests.support import (
     call,
     frame,
     later,
+    queried,
     read_table,
     rows_of,
     stated,
@@ -73,8 +74,9 @@ def incidents_by_all_pairs(folder: str) -> list[tuple]:
     ]
 
 
-def test_incidents_in_the_sample_and_the_odd_rows(spark, mixed_data):
-    assert_rows(places.incident_clusters(spark, mixed_data), incidents_by_all_pairs(mixed_data))
+@queried("incident_clusters", on=["mixed_data"])
+def test_incidents_in_the_sample_and_the_odd_rows(result, folder):
+    assert_rows(result, incidents_by_all_pairs(folder))
 
 
 @pytest.mark.parametrize("seconds", [1500, 12_000])
@@ -120,10 +122,11 @@ def test_frequent_places_keep_their_error_bound_when_the_sketch_overflows(spark,
         assert total == 100_000 and abs(estimate - spots[tuple(place)]) <= 20
 
 
-def test_frequent_places_in_the_sample(spark, sample_data):
-    coordinates = (row[4:6] for row in read_table(sample_data, "call_log"))
+@queried("approx_frequent_locations")
+def test_frequent_places_in_the_sample(result, folder):
+    coordinates = (row[4:6] for row in read_table(folder, "call_log"))
     counts = Counter(p for p in coordinates if None not in p and all(map(math.isfinite, p)))
-    found = {row[:2] for row in rows_of(places.approx_frequent_locations(spark, sample_data))}
+    found = {row[:2] for row in rows_of(result)}
     total = counts.total()
     assert found >= {place for place, count in counts.items() if count >= total / 1000}
     assert all(counts[place] >= 0.0008 * total for place in found)

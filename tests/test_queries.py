@@ -5,14 +5,22 @@ from __future__ import annotations
 import pytest
 
 from ringdesk.plans.catalog import QUERIES, STREAMS, statements
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, queried
 
 STATEMENTS = statements()
 
 
-@pytest.mark.parametrize("name", [name for name in STATEMENTS if name not in STREAMS])
-def test_query_matches_its_statement(spark, mixed_data, name):
-    assert_matches_sql(QUERIES[name](spark, mixed_data), mixed_data, STATEMENTS[name])
+@queried(*(name for name in STATEMENTS if name not in STREAMS), on=["mixed_data"])
+def test_query_matches_its_statement(result, folder, name):
+    assert_matches_sql(result, folder, STATEMENTS[name])
+
+
+@queried(*QUERIES, on=["empty_data"])
+def test_query_on_empty_tables(result, folder, name):
+    if name in STATEMENTS:
+        assert_matches_sql(result, folder, STATEMENTS[name])
+    else:
+        assert result.num_rows == 0
 
 
 @pytest.mark.parametrize(
@@ -27,15 +35,6 @@ def test_crowds_of_sessions_give_the_same_result(spark, crowded, mixed_data, nam
     assert_matches_sql(QUERIES[name](spark, mixed_data), mixed_data, STATEMENTS[name])
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["stage_row_counts", "unassigned_summary", "epoch_column_audit", "agent_performance_job"],
-)
-def test_reports_on_empty_logs(spark, tmp_path, name):
-    folder = write_tables(tmp_path)
-    assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
-
-
 def test_filters_and_column_choice_reach_the_scan(spark, odd_data, capsys):
     QUERIES["agent_stats"](spark, odd_data).explain("formatted")
     lines = capsys.readouterr().out.splitlines()
