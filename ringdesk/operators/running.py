@@ -43,13 +43,18 @@ class Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: str, slice_by: Column, **results: Running
+    rows: DataFrame, keys: Sequence[str], order: str, slice_by: Column | None, **results: Running
 ) -> DataFrame:
     """Add one running column per keyword.
 
     `order` is never null, and `slice_by` never decreases as `order` grows. Each slice gets an
     opening row that carries the total of the other slices; its null position sorts it first.
+    Without `slice_by` this is a plain window, for keys that are known to be small.
     """
+    if slice_by is None:
+        return rows.withColumns(
+            {name: r.combine(r.value).over(r.frame(keys, order)) for name, r in results.items()}
+        )
     inputs = {name: f"_input_{name}" for name in results}
     sliced = rows.withColumns(
         {"_slice": slice_by, **{inputs[name]: as_column(r.value) for name, r in results.items()}}

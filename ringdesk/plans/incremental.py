@@ -17,7 +17,7 @@ from ringdesk.sources.schemas import PICKUP
 
 # How many batches a backlog of updates is cut into, and how many dates are committed together.
 UPDATE_BATCHES = 3
-DAYS_PER_STEP = 62
+DAYS_PER_STEP = 31
 
 
 def calls_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

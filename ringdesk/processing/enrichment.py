@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringdesk.functions.clock import WEEK
+from ringdesk.functions.clock import FIRST_SECOND, WEEK, from_seconds
 from ringdesk.functions.columns import or_zero
 from ringdesk.operators.intervals import join_covering
 from ringdesk.operators.joins import lookup
 from ringdesk.operators.levels import crossing, interval_steps, levels_at, sweep
-from ringdesk.processing.stations import drop_unknown_stations
+from ringdesk.operators.rows import stack
+from ringdesk.processing.stations import known_stations
 from ringdesk.session import concurrently
 from ringdesk.sources.schemas import ON_SHIFT, PICKUP, PROCESSED_CALLS, STATION
 from ringdesk.sources.scratch import materialize
@@ -29,7 +30,7 @@ def match_sessions(calls: DataFrame, sessions: DataFrame, how: str = "left") ->
     Overlapping sessions each get the call. A call without a session keeps one row with null
     session columns, unless `how` is "inner".
     """
-    seats = sessions.withColumnRenamed("station_id", STATION)
+    seats = _by_station(sessions)
     return join_covering(calls, seats, STATION, PICKUP, "login_time", "logout_time", how)
 
 
@@ -73,11 +74,18 @@ def with_staffing(rows: DataFrame, staff: DataFrame, profile: DataFrame | None =
 
 
 def assign_calls(calls: DataFrame, sessions: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows of the processed table without the staffing count, for reports that need none."""
-    matched, known = concurrently(
-        calls.sparkSession, lambda: match_sessions(calls, sessions), lambda: materialize(known)
-    )
-    return drop_unknown_stations(matched, known, profile=calls)
+    """The rows of the processed table without the staffing count, for reports that need none.
+
+    This is `drop_unknown_stations` and `match_sessions` in one join, which saves a shuffle of the
+    calls: each unknown station gets an endless stand-in session, and its matches are dropped.
+    """
+    dawn = from_seconds(F.lit(FIRST_SECOND - 1))
+    unknown = known_stations(calls).join(known, STATION, "left_anti")
+    seats = stack(_by_station(sessions), unknown.withColumn("login_time", dawn))
+    # A call without a pickup time counts as earlier than any real session.
+    timed = calls.withColumn("_at", F.coalesce(PICKUP, dawn))
+    matched = join_covering(timed, seats, STATION, "_at", "login_time", "logout_time", "left")
+    return matched.where(~F.col("login_time").eqNullSafe(dawn)).drop("_at")
 
 
 def enrich_calls(
@@ -96,3 +104,7 @@ def enrich_calls(
         lambda: staff_at_pickups(calls, steps),
     )
     return with_staffing(assigned, staff, profile=calls).select(*PROCESSED_CALLS)
+
+
+def _by_station(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumnRenamed("station_id", STATION)

@@ -12,6 +12,7 @@ from ringdesk.functions.columns import named
 from ringdesk.operators.rows import stack
 from ringdesk.operators.running import Running, with_running
 from ringdesk.sources.schemas import CALL_LOG, END_TEXT, PICKUP_EPOCH, RING_EPOCH, STATION, Schema
+from ringdesk.sources.scratch import materialize
 
 RECORD: Schema = {**CALL_LOG, "update_id": "bigint", "received_at": "timestamp_ntz"}
 
@@ -19,6 +20,7 @@ RECORD: Schema = {**CALL_LOG, "update_id": "bigint", "received_at": "timestamp_n
 DELIVERY = ("received_at", "update_id")
 CONTENT = (PICKUP_EPOCH, RING_EPOCH, END_TEXT, STATION, "latitude", "longitude")
 
+# If any call has more records than this, they are ordered in slices of at most as many.
 UPDATES_PER_SLICE = 65_536
 
 
@@ -58,8 +60,10 @@ def number_versions(records: DataFrame) -> DataFrame:
     update delivered later may come to lie between the two.
     """
     call = ["call_id"]
-    ordered = records.select(*RECORD).distinct().withColumn("position", F.struct(*DELIVERY))
-    slices = F.struct("received_at", F.floor(F.col("update_id") / UPDATES_PER_SLICE))
+    ordered = materialize(records.select(*RECORD, F.struct(*DELIVERY).alias("position")).distinct())
+    slices = None
+    if not ordered.groupBy(*call).count().where(F.col("count") > UPDATES_PER_SLICE).isEmpty():
+        slices = F.struct("received_at", F.floor(F.col("update_id") / UPDATES_PER_SLICE))
     content = F.struct(*CONTENT)
     previous = Running(F.max, F.struct("position", content.alias("content")), exclusive=True)
     compared = with_running(ordered, call, "position", slices, previous=previous).select(

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringdesk.functions.columns import holds
-from ringdesk.operators.joins import lookup, prepare_join
+from ringdesk.operators.joins import lookup
 from ringdesk.processing.cleaning import incomplete_reason
 from ringdesk.sources.schemas import CALL_LOG, STATION
-from ringdesk.sources.scratch import materialize
 
 
 def known_stations(rows: DataFrame, column: str = STATION) -> DataFrame:
@@ -17,31 +16,16 @@ def known_stations(rows: DataFrame, column: str = STATION) -> DataFrame:
     return rows.select(F.col(column).alias(STATION)).dropna().distinct()
 
 
-def flag_stations(
-    rows: DataFrame, stations: DataFrame, name: str, profile: DataFrame | None = None
-) -> DataFrame:
-    """Add the column `name`: whether the row's station is one of `known_stations`.
-
-    `profile` is as for `lookup`.
-    """
-    stations = materialize(stations)
-    join = prepare_join(rows, stations, [STATION], profile=profile)
-    return join(stations.withColumn(name, F.lit(True))).withColumn(name, holds(F.col(name)))
-
-
-def drop_unknown_stations(
-    calls: DataFrame, known: DataFrame, profile: DataFrame | None = None
-) -> DataFrame:
+def drop_unknown_stations(calls: DataFrame, known: DataFrame) -> DataFrame:
     """The calls at a known station, and those that name no station at all."""
-    flagged = flag_stations(calls, known, "_known", profile)
-    return flagged.where(F.col("_known") | F.col(STATION).isNull()).drop("_known")
+    return _flag_known(calls, known).where(F.col("_known") | F.isnull(STATION)).drop("_known")
 
 
 def rejected_calls(call_log: DataFrame, known: DataFrame) -> DataFrame:
     """Every raw call that never reaches the processed table, with the first `reason` why."""
     reason = F.coalesce(incomplete_reason(), F.when(~F.col("_known"), "unknown_station"))
     return (
-        flag_stations(call_log, known, "_known")
+        _flag_known(call_log, known)
         .select(*CALL_LOG, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
@@ -53,3 +37,8 @@ def with_centre(
     """Add `centre_id` from the station directory; `how="left"` keeps the rows that have none."""
     centres = directory.select(F.col("station_id").alias(station), "centre_id").dropna()
     return lookup(rows, centres, [station], how)
+
+
+def _flag_known(calls: DataFrame, known: DataFrame) -> DataFrame:
+    flagged = lookup(calls, known.withColumn("_known", F.lit(True)), [STATION])
+    return flagged.withColumn("_known", holds(F.col("_known")))

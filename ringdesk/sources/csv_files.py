@@ -55,6 +55,7 @@ def read_processed_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of part files in place of any earlier one."""
+    SharedPath(rows.sparkSession, path).check_replaceable()
     rows.write.options(**EXACT).csv(path, mode="overwrite")
 
 

@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# What Spark's writers leave in a folder: markers, checksums, part files and partitions.
+SPARK_OUTPUT = "{_*,.*.crc,part-*,*=*}"
+
 
 class SharedPath:
     """A file or folder that every machine of the cluster can reach."""
@@ -32,6 +35,11 @@ class SharedPath:
         entries = self._matches(pattern)
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
+    def check_replaceable(self) -> None:
+        """Refuse a path at which overwriting would destroy more than an earlier result."""
+        if self._system.isFile(self._path) or self._count("*") > self._count(SPARK_OUTPUT):
+            raise FileExistsError(f"{self.location} holds files that are not earlier output")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -63,5 +71,8 @@ class SharedPath:
         self._system.deleteOnExit(folder._path)
         return folder
 
+    def _count(self, pattern: str) -> int:
+        return len(self._matches(pattern))
+
     def _matches(self, pattern: str):
         return self._system.globStatus(self._hadoop.Path(self._path, pattern)) or []

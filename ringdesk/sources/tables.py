@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ringdesk.sources.csv_files import read_csv
+from ringdesk.sources.files import SharedPath
 from ringdesk.sources.schemas import Schema, ddl
 from ringdesk.sources.scratch import materialize_table
 
@@ -30,6 +31,7 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
 
     Rebalancing gives each partition few files and still splits a large one over many tasks.
     """
+    SharedPath(rows.sparkSession, path).check_replaceable()
     if partition_by:
         rows = rows.hint("rebalance", partition_by)
     rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
-from ringdesk.sources.csv_files import read_csv, read_csv_inferred
+import pytest
+
+from ringdesk.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from ringdesk.sources.schemas import CALL_LOG
 from tests.support import assert_rows, at
 
@@ -24,3 +26,15 @@ def test_a_damaged_line_spoils_only_its_own_fields(spark, tmp_path):
         ("d", 1.0, 2.0, "end", 3.0, 4.0, "S1"),
     ]
     assert_rows(read_csv(spark, str(tmp_path), CALL_LOG), expected)
+
+
+def test_only_earlier_output_is_overwritten(spark, tmp_path):
+    for count in (5, 2):
+        write_csv(spark.range(count), str(tmp_path))
+    assert spark.read.csv(str(tmp_path), header=True).count() == 2
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path))
+    assert notes.read_text() == "keep"

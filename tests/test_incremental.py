@@ -15,6 +15,7 @@ from ringdesk.jobs.processed_table import PROCESSED
 from ringdesk.jobs.session_table import UNREADABLE_ACTIVITY, merge_activity, publish_sessions
 from ringdesk.plans import sql
 from ringdesk.plans.logs import Logs
+from ringdesk.processing import revisions
 from ringdesk.sources.schemas import AGENT_ACTIVITY, CALL_LOG, PICKUP
 from ringdesk.sources.store import TableStore
 from tests.odd_rows import CALL_LINES, UNREADABLE_TIMES
@@ -54,6 +55,15 @@ def test_updates_may_come_out_of_order_and_twice(store, odd_data, start, merge,
     assert_matches_sql(result, odd_data, sql.statement(statement))
 
 
+def test_a_call_with_very_many_updates_gets_the_same_history(store, odd_data, monkeypatch):
+    monkeypatch.setattr(revisions, "UPDATES_PER_SLICE", 3)
+    logs = Logs(store.spark, odd_data)
+    corrections.load_history(store, logs.call_log)
+    corrections.extend_history(store, logs.table("call_updates"))
+    history = corrections.version_history(store)
+    assert_matches_sql(history, odd_data, sql.statement("call_version_history"))
+
+
 def test_merging_updates_again_rewrites_nothing(store, odd_data):
     options = paths(odd_data, store, calls="call_log", updates="call_updates")
     main(["merge-updates", "current", *options])

@@ -47,7 +47,7 @@ def test_filters_and_column_choice_reach_the_scan(spark, odd_data, capsys):
 def test_calls_are_enriched_without_a_shuffle_while_sessions_are_small(spark, odd_data, capsys):
     QUERIES["calls_enriched"](spark, odd_data).explain()
     plan = capsys.readouterr().out
-    assert plan.count("BroadcastHashJoin") == 3
+    assert plan.count("BroadcastHashJoin") == 2
     assert "Exchange hashpartitioning" not in plan and "NestedLoop" not in plan
 
 
