@@ -19,11 +19,9 @@ from ringdesk.plans.catalog import QUERIES
 from ringdesk.processing.cleaning import clean_calls
 from ringdesk.session import build_session
 from ringdesk.sources import schemas
-from ringdesk.sources.csv_files import write_csv
 from ringdesk.sources.store import TableStore, day_name
-from ringdesk.sources.tables import FORMATS, read_log, write_parquet
+from ringdesk.sources.tables import FORMATS, read_log, write_table
 
-WRITERS = {"csv": write_csv, "parquet": write_parquet}
 # For each table that follows the updates: how to start it from the log, and how to merge a batch.
 UPDATED_TABLES = {
     "current": (corrections.load_current_calls, corrections.merge_updates),
@@ -50,6 +48,7 @@ def _enrich(spark: SparkSession, args: Namespace) -> None:
         args.activity,
         args.output,
         input_format=args.format,
+        output_format=args.output_format,
         file_name=args.file_name,
         rule=_rule(args),
         distinct_agents=args.distinct_agents,
@@ -60,14 +59,15 @@ def _enrich(spark: SparkSession, args: Namespace) -> None:
 
 def _busy_hours(spark: SparkSession, args: Namespace) -> None:
     """Write the load per agent, by hour and by day, from a processed call table."""
-    load = insights.run_busy_hours_job(spark, args.processed, args.output)
+    load = insights.run_busy_hours_job(spark, args.processed, args.output, input_format=args.format)
     load.where("grain = 'day'").drop("grain", "period_start", "pickup_hour").show(truncate=False)
 
 
 def _agent_performance(spark: SparkSession, args: Namespace) -> None:
     """Write the agents' scores, ranks and leaderboards from a processed call table."""
-    weights = Weights(*args.weights)
-    performance = insights.run_agent_performance_job(spark, args.processed, args.output, weights)
+    performance = insights.run_agent_performance_job(
+        spark, args.processed, args.output, Weights(*args.weights), input_format=args.format
+    )
     leaderboards(performance, 10).orderBy("board", "place").show(truncate=False)
 
 
@@ -117,7 +117,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit(f"{args.name} has nothing to keep in a store")
     result = query(spark, args.data, args.store) if args.store else query(spark, args.data)
     if args.output:
-        WRITERS[args.format](result, f"{args.output}/{args.name}")
+        write_table(result, f"{args.output}/{args.name}", args.output_format)
     else:
         result.show(truncate=False)
 
@@ -138,8 +138,9 @@ def _filled_store(spark: SparkSession, args: Namespace) -> TableStore:
 
 
 def _parser() -> ArgumentParser:
-    files, clock, dates, weights = (ArgumentParser(add_help=False) for _ in range(4))
-    files.add_argument("--format", choices=FORMATS, default="csv", help="default: csv")
+    files, output, clock, dates, weights = (ArgumentParser(add_help=False) for _ in range(5))
+    files.add_argument("--format", choices=FORMATS, default="csv", help="of input (default: csv)")
+    output.add_argument("--output-format", choices=FORMATS, default="csv", help="default: csv")
     clock.add_argument(
         "--utc-offset",
         type=float,
@@ -168,18 +169,18 @@ def _parser() -> ArgumentParser:
             added.add_argument(f"--{path}", required=True, metavar="PATH")
         return added
 
-    enrich = command("enrich", _enrich, "calls activity output", files, clock)
+    enrich = command("enrich", _enrich, "calls activity output", files, output, clock)
     enrich.add_argument("--file-name", help="write one CSV file of this name (small extracts)")
     enrich.add_argument("--distinct-agents", action="store_true", help="count people, not sessions")
-    command("busy-hours", _busy_hours, "processed output")
-    command("agent-performance", _agent_performance, "processed output", weights)
+    command("busy-hours", _busy_hours, "processed output", files)
+    command("agent-performance", _agent_performance, "processed output", files, weights)
     backfill = command("backfill", _backfill, "calls activity store", files, clock, dates)
     backfill.add_argument("--days-per-step", type=int, default=7, help="dates per commit")
     command("refresh", _refresh, "calls late-activity store", files, clock)
     command("score-history", _score_history, "store", dates, weights)
     merge = command("merge-updates", _merge_updates, "calls updates store", files)
     merge.add_argument("table", choices=UPDATED_TABLES)
-    query = command("query", _query, "data", files)
+    query = command("query", _query, "data", output)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--output", metavar="PATH", help="write the result to PATH/NAME")
     query.add_argument("--store", metavar="PATH", help="keep its tables here, and resume from them")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,10 @@ from ringdesk.processing.enrichment import enrich_calls
 from ringdesk.processing.sessions import build_sessions, unreadable_rows
 from ringdesk.processing.stations import known_stations
 from ringdesk.session import concurrently
-from ringdesk.sources.csv_files import write_csv, write_csv_file, write_reports
+from ringdesk.sources.csv_files import write_csv_file, write_reports
 from ringdesk.sources.schemas import AGENT_ACTIVITY, CALL_LOG, STATION
 from ringdesk.sources.scratch import materialize, materialize_table
-from ringdesk.sources.tables import read_log
+from ringdesk.sources.tables import read_log, write_table
 
 
 @dataclass(frozen=True)
@@ -43,17 +44,20 @@ def run_enrich_job(
     output: str,
     *,
     input_format: str = "csv",
+    output_format: str = "csv",
     file_name: str | None = None,
     rule: EpochRule = DEFAULT_EPOCH_RULE,
     distinct_agents: bool = False,
 ) -> EnrichResult:
-    """Clean the calls, build the sessions, match the two and write everything as CSV.
+    """Clean the calls, build the sessions, match the two and write the results.
 
-    Under `output` the job writes `processed_calls` (or the single file `file_name`) and the
+    Under `output` the job writes `processed_calls` (or the single file `file_name`) and the CSV
     reports `stage_counts`, `unassigned_summary`, `unassigned_calls`, `calls_outside_sessions` and
     `unreadable_activity`. A rerun replaces these and touches nothing else there. An epoch column
     is written as integers if all its raw values are whole.
     """
+    if file_name and output_format != "csv":
+        raise ValueError("only CSV can be written as a single named file")
     call_log, activity = concurrently(
         spark,
         lambda: read_log(spark, calls_path, CALL_LOG, input_format),
@@ -86,7 +90,7 @@ def run_enrich_job(
     }
 
     processed_path = f"{output}/{file_name or 'processed_calls'}"
-    write = write_csv_file if file_name else write_csv
+    write = write_csv_file if file_name else partial(write_table, file_format=output_format)
     concurrently(
         spark,
         lambda: write(narrow_to_integers(processed, integral), processed_path),

@@ -6,23 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringdesk.analytics import agents, traffic
 from ringdesk.functions.scores import DEFAULT_WEIGHTS, Weights
-from ringdesk.sources.csv_files import read_processed_csv, write_reports
+from ringdesk.sources.csv_files import write_reports
 from ringdesk.sources.scratch import materialize
+from ringdesk.sources.tables import read_processed
 
 
-def run_busy_hours_job(spark: SparkSession, processed_path: str, output: str) -> DataFrame:
+def run_busy_hours_job(
+    spark: SparkSession, processed_path: str, output: str, *, input_format: str = "csv"
+) -> DataFrame:
     """Write `hourly_load` and `daily_load` under `output` in time order, and return both."""
-    totals = materialize(traffic.hourly_totals(read_processed_csv(spark, processed_path)))
+    processed = read_processed(spark, processed_path, input_format)
+    totals = materialize(traffic.hourly_totals(processed))
     hours, days = traffic.hourly_load(totals), traffic.daily_load(totals)
     write_reports(output, hourly_load=hours, daily_load=days)
     return traffic.busy_periods(totals)
 
 
 def run_agent_performance_job(
-    spark: SparkSession, processed_path: str, output: str, weights: Weights = DEFAULT_WEIGHTS
+    spark: SparkSession,
+    processed_path: str,
+    output: str,
+    weights: Weights = DEFAULT_WEIGHTS,
+    *,
+    input_format: str = "csv",
 ) -> DataFrame:
     """Write `agent_performance` and `leaderboards` under `output`, and return the former."""
-    processed = read_processed_csv(spark, processed_path)
+    processed = read_processed(spark, processed_path, input_format)
     performance = materialize(agents.agent_performance(processed, weights))
     boards = agents.leaderboards(performance)
     write_reports(output, agent_performance=performance, leaderboards=boards)

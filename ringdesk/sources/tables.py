@@ -1,12 +1,12 @@
-"""Plain Parquet tables, and raw logs in either format."""
+"""Plain Parquet tables, and the tables that jobs take or give in either format."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringdesk.sources.csv_files import read_csv
+from ringdesk.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from ringdesk.sources.files import SharedPath
-from ringdesk.sources.schemas import Schema, ddl
+from ringdesk.sources.schemas import PROCESSED_CALLS, Schema, conform, ddl, text_columns
 from ringdesk.sources.scratch import materialize_table
 
 FORMATS = ("csv", "parquet")
@@ -17,15 +17,6 @@ def read_parquet(spark: SparkSession, paths: str | list[str], schema: Schema) ->
     return spark.read.load(paths, "parquet", ddl(schema))
 
 
-def read_log(spark: SparkSession, path: str, schema: Schema, file_format: str) -> DataFrame:
-    """A log for a job that scans it several times. CSV is parsed once, into a Parquet table."""
-    if file_format not in FORMATS:
-        raise ValueError(f"the format must be one of {FORMATS}, not {file_format!r}")
-    if file_format == "csv":
-        return materialize_table(read_csv(spark, path, schema))
-    return read_parquet(spark, path, schema)
-
-
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a table in place of any earlier one.
 
@@ -35,3 +26,30 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
     if partition_by:
         rows = rows.hint("rebalance", partition_by)
     rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+
+
+def read_log(spark: SparkSession, path: str, schema: Schema, file_format: str) -> DataFrame:
+    """A log for a job that scans it several times. CSV is parsed once, into a Parquet table."""
+    if _is_csv(file_format):
+        return materialize_table(read_csv(spark, path, schema))
+    return read_parquet(spark, path, schema)
+
+
+def read_processed(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    """The processed call table, whatever its column order and whether its epochs are integers."""
+    if _is_csv(file_format):
+        rows = read_csv_inferred(spark, path, text_columns(PROCESSED_CALLS))
+    else:
+        rows = spark.read.parquet(path)
+    return conform(rows, PROCESSED_CALLS)
+
+
+def write_table(rows: DataFrame, path: str, file_format: str) -> None:
+    """Write a folder of part files in place of any earlier one."""
+    (write_csv if _is_csv(file_format) else write_parquet)(rows, path)
+
+
+def _is_csv(file_format: str) -> bool:
+    if file_format not in FORMATS:
+        raise ValueError(f"the format must be one of {FORMATS}, not {file_format!r}")
+    return file_format == "csv"

@@ -139,6 +139,14 @@ def test_agents_are_scored_and_ranked(output, tmp_path):
     }
 
 
+def test_the_processed_table_can_be_handed_on_as_parquet(spark, tmp_path):
+    output = enrich(tmp_path, CALLS, "--output-format=parquet")
+    paths = [f"--processed={output}/processed_calls", f"--output={output}"]
+    main(["busy-hours", *paths, "--format=parquet"])
+    days = read_output(output / "daily_load", "pickup_date", "call_count")
+    assert days == [("2025-09-01", "4"), ("2025-09-04", "2")]
+
+
 def test_a_rerun_replaces_its_own_output_and_nothing_else(spark, tmp_path):
     output = enrich(tmp_path, CALLS, "--file-name", "all.csv")
     (output / "notes.txt").write_text("keep")

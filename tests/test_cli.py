@@ -16,7 +16,7 @@ def test_every_query_is_listed_with_a_description(capsys):
 
 
 def test_a_query_is_written_to_a_folder_of_its_name(spark, odd_data, tmp_path):
-    options = [f"--data={odd_data}", f"--output={tmp_path}", "--format=parquet"]
+    options = [f"--data={odd_data}", f"--output={tmp_path}", "--output-format=parquet"]
     main(["query", "calls_cleaned", *options])
     written = spark.read.parquet(str(tmp_path / "calls_cleaned"))
     assert_matches_sql(written, odd_data, sql.statement("calls_cleaned"))
