@@ -61,7 +61,19 @@ def prepare_join(
     """Make the choices of `lookup` once, for a loop that joins many tables as large as `like`."""
     if measured_bytes(materialize(like)) <= _broadcast_limit(rows.sparkSession):
         return lambda table: _join(rows, F.broadcast(table), keys, how, where)
+    return _prepare_salted(rows, keys, how, where, profile)
 
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """The salted join of `lookup`, for a table too large to be worth measuring first."""
+    return _prepare_salted(rows, keys, how, None, None)(table)
+
+
+def _prepare_salted(
+    rows: DataFrame, keys: Sequence[str], how: str, where: Column | None, profile: DataFrame | None
+) -> Callable[[DataFrame], DataFrame]:
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     hot = None if rows.isStreaming else _hot_keys(rows if profile is None else profile, key_hash)
     if hot is not None and not measured_bytes(hot):
