@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringdesk.functions.columns import ColumnOrName, as_column
+from ringdesk.functions.columns import ColumnOrName, as_column, positive_part
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# A word is a run of anything but ASCII white space, which is all that Java's \s matches.
+WORD = r"\S+"
 
 
 def text_or_empty(text: ColumnOrName) -> Column:
@@ -45,6 +46,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def run_hashes(values: Column, size: int) -> Column:
+    """A 64-bit hash of each run of `size` consecutive elements, built by doubling the runs."""
+
+    def lengthen(hashes: Column, step: int) -> Column:
+        count = positive_part(F.size(hashes) - step)
+        earlier, later = F.slice(hashes, 1, count), F.slice(hashes, 1 + step, count)
+        return F.zip_with(earlier, later, lambda one, other: F.xxhash64(one, other))
+
+    hashes, covered = F.transform(values, lambda value: F.xxhash64(value)), 1
+    while covered < size:
+        step = min(covered, size - covered)
+        hashes, covered = let(hashes, partial(lengthen, step=step)), covered + step
+    return hashes
+
+
 def pack(rows: DataFrame, **columns: ColumnOrName) -> DataFrame:
     """Working columns beside the whole input `row`, so that no names can clash."""
     working = (as_column(column).alias(name) for name, column in columns.items())

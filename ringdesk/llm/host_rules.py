@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringdesk.functions.columns import ColumnOrName, as_column, named
-from ringdesk.llm.columns import has_word, indexes, let, text_or_empty, words
+from ringdesk.llm.columns import has_word, let, run_hashes, text_or_empty, words
 from ringdesk.operators.joins import lookup
 from ringdesk.sources.scratch import materialize, materialize_table
 
@@ -101,7 +101,7 @@ def measure_documents(
         "n_symbols": F.col("n_symbols"),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": let(F.col("words"), _repeated_words),
+        "n_repeat_words": let(run_hashes(F.col("words"), WINDOW_WORDS), _repeated_words),
     }
     longs = (count.cast("bigint").alias(name) for name, count in counts.items())
     return split.select(F.col("key").alias(key), "host", *longs)
@@ -141,21 +141,16 @@ def _broken(rules: Mapping[str, str]) -> Column:
     return F.array_compact(F.array(*names).cast("array<string>"))
 
 
-def _repeated_words(tokens: Column) -> Column:
-    def covered(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda words, at: F.struct(*named(words=words, at=at)))
-        count = let(let(F.sort_array(numbered), _repeated_starts), _covered_words)
-        # Most texts repeat nothing, and a hash set shows that without sorting.
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count).otherwise(0)
-
-    starts = indexes(F.size(tokens) - WINDOW_WORDS + 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(tokens, at + 1, WINDOW_WORDS)))
-    return let(windows, covered)
+def _repeated_words(windows: Column) -> Column:
+    numbered = F.transform(windows, lambda hash_, at: F.struct(*named(hash=hash_, at=at)))
+    count = let(let(F.sort_array(numbered), _repeated_starts), _covered_words)
+    # Most texts repeat nothing, and a hash set shows that without sorting.
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count).otherwise(0)
 
 
 def _repeated_starts(ordered: Column) -> Column:
     def has_twin(window: Column, rank: Column) -> Column:
-        return window.words.isin(F.get(ordered, rank - 1).words, F.get(ordered, rank + 1).words)
+        return window.hash.isin(F.get(ordered, rank - 1).hash, F.get(ordered, rank + 1).hash)
 
     return F.sort_array(F.filter(ordered, has_twin).at)
 
