@@ -74,7 +74,7 @@ def salted_join(
 def _prepare_salted(
     rows: DataFrame, keys: Sequence[str], how: str, where: Column | None, profile: DataFrame | None
 ) -> Callable[[DataFrame], DataFrame]:
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in keys))
     hot = None if rows.isStreaming else _hot_keys(rows if profile is None else profile, key_hash)
     if hot is not None and not measured_bytes(hot):
         return lambda table: _join(rows, table.hint("merge"), keys, how, where)
