@@ -8,7 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringdesk.functions.columns import holds, named, or_zero
-from ringdesk.llm import host_rules, main_text, mixing, pieces, quality
+from ringdesk.llm import host_rules, licenses, main_text, mixing, pieces, quality
+from ringdesk.llm.bottom_k import Similarity
+from ringdesk.llm.embedding_duplicates import embedding_duplicate_groups
+from ringdesk.llm.line_dedup import remove_repeated_lines
+from ringdesk.llm.near_duplicates import near_duplicate_groups
 from ringdesk.llm.rule_ensemble import RuleEnsemble
 from ringdesk.sources.scratch import materialize_table
 
@@ -28,13 +32,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def default_vocabulary(model_path: str | None = None) -> pieces.Vocabulary:
-    """The model at `model_path`, or else the standard one in the folder of tokenizers."""
-    if model_path is None:
-        if TOKENIZER_FOLDER_VARIABLE not in os.environ:
-            raise ValueError(f"give a model path or set {TOKENIZER_FOLDER_VARIABLE}")
-        model_path = os.path.join(os.environ[TOKENIZER_FOLDER_VARIABLE], PIECE_MODEL)
-    return pieces.load_vocabulary(model_path)
+def piece_model_path() -> str:
+    """The standard model in the folder of tokenizers that the environment names."""
+    if TOKENIZER_FOLDER_VARIABLE not in os.environ:
+        raise ValueError(f"set {TOKENIZER_FOLDER_VARIABLE} to the folder that holds {PIECE_MODEL}")
+    return os.path.join(os.environ[TOKENIZER_FOLDER_VARIABLE], PIECE_MODEL)
 
 
 def is_held_out() -> Column:
@@ -48,12 +50,10 @@ def train_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return quality.fit_quality_model(docs, labels.where(~is_held_out()))
 
 
-def sampled_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Each document as sampled piece ids, and whether decoding them restores its text."""
-    vocabulary = default_vocabulary(model_path)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = pieces.decode(pieces.encode(docs, vocabulary), vocabulary, output="decoded")
-    return decoded.select(
+def encode_and_check(docs: DataFrame, vocabulary: pieces.Vocabulary) -> DataFrame:
+    """Each row's `doc_id`, `piece_ids` and `n_pieces`, and whether decoding is `lossless`."""
+    encoded = pieces.encode(docs.select("doc_id", "text"), vocabulary)
+    return pieces.decode(encoded, vocabulary, output="decoded").select(
         "doc_id",
         "piece_ids",
         *named(
@@ -63,6 +63,12 @@ def sampled_pieces(spark: SparkSession, data_dir: str, model_path: str | None =
     )
 
 
+def sampled_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document as sampled piece ids, and whether decoding them restores its text."""
+    docs = read_table(spark, data_dir, "documents")
+    return encode_and_check(docs, pieces.load_vocabulary(model_path or piece_model_path()))
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without the furniture around it."""
     extracted = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
@@ -82,6 +88,32 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies, linked by a similarity of 0.85 in three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, Similarity(shingle_words=3, threshold=0.85))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links and its group, linked by a cosine of 0.95."""
+    return embedding_duplicate_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat earlier ones, and where those stand."""
+    docs = read_table(spark, data_dir, "documents")
+    edited = remove_repeated_lines(docs.select("doc_id", "text"))
+    return edited.withColumn("n_removed_lines", F.size("removed_lines").cast("bigint"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes, with the place of each notice."""
+    docs = read_table(spark, data_dir, "documents")
+    scanned = licenses.scan_licenses(docs.select("doc_id", "text"), output="notices")
+    names = F.sort_array(F.array_distinct("notices.license"))
+    return scanned.select("doc_id", names.alias("licenses"), "notices")
+
+
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of each document and the verdict on it, with its source as its host."""
     judged = host_rules.judge_documents(read_table(spark, data_dir, "documents"), "source")
