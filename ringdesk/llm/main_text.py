@@ -28,7 +28,7 @@ PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؛؟।]")
 REGIONS = {"article", "center", "div", "main", "section"}
 REGION_SIMILARITY = 0.4
 # What is left of a score away from the page's headline, and again outside its article or main.
-REMOTE_WEIGHT = 0.2
+REMOTE_WEIGHT = 0.1
 
 Scores = dict[TagPath, float]
 
@@ -99,8 +99,9 @@ def _fuse(path: TagPath) -> float:
 
 def _weigh_by_place(scores: Scores) -> Scores:
     """Discount prose far from the headline or outside the landmarks, such as a long discussion."""
-    headlines = [path for path in scores if path.tag == "h1"]
-    nearness = _smooth({path: float(path.tag == "h1" or not headlines) for path in scores})
+    # A heading that is all link text, and so has no block of its own, is usually the site's logo.
+    headlines = {path for path in scores if path.tag == "h1" and path.blocks}
+    nearness = _smooth({path: float(path in headlines or not headlines) for path in scores})
     written = [path for path, score in scores.items() if score]
     inside = {path for path in written if path.in_article}
     inside = inside or {path for path in written if path.in_main} or set(written)

@@ -21,6 +21,8 @@ LEARNING_RATE = 0.15
 # Each tree sees this share of the statistics, so that the rules do not all rest on the same few.
 FEATURE_SHARE = 0.6
 SMALLEST_LEAF = 3
+# Even labels that the trees explain fully get some penalty, which keeps the weights finite.
+LEAST_NOISE = 0.1
 NEWTON_STEPS = 25
 SWEEPS_PER_STEP = 20
 TOLERANCE = 1e-6
@@ -71,21 +73,24 @@ def fit_rule_ensemble(
     *,
     trees: int = 30,
     depth: int = 3,
-    sparsity: float = 0.15,
+    sparsity: float = 1.0,
     seed: int = 0,
 ) -> RuleEnsemble:
     """Fit to labels of 0 and 1. Without both of them, the model is the smoothed share of 1s.
 
-    The lasso penalty is `sparsity` over the root of the number of rows, which is how the gain of a
-    rule that fits only noise shrinks.
+    The lasso penalty is `sparsity` times the standard error of what the trees leave unexplained.
+    At 1, few rules that fit only noise get a weight, whatever the noise and the number of rows.
     """
     positives = labels.sum()
     log_odds = float(np.log((positives + 0.5) / (len(labels) - positives + 0.5)))
-    rules = _propose_rules(features, labels, trees, depth, np.random.default_rng(seed))
+    if positives in (0, len(labels)):
+        return RuleEnsemble(log_odds, {})
+    rules, noise = _propose_rules(features, labels, trees, depth, np.random.default_rng(seed))
     if not rules:
         return RuleEnsemble(log_odds, {})
     holding = np.array(list(rules.values()), np.float32)
-    intercept, weights = _lasso_logistic(holding, labels, log_odds, sparsity / len(labels) ** 0.5)
+    penalty = sparsity * max(noise, LEAST_NOISE) / len(labels) ** 0.5
+    intercept, weights = _lasso_logistic(holding, labels, log_odds, penalty)
     kept = {rule: float(weight) for rule, weight in zip(rules, weights) if weight}
     return RuleEnsemble(float(intercept), kept)
 
@@ -96,10 +101,8 @@ def _propose_rules(
     trees: int,
     depth: int,
     random: np.random.Generator,
-) -> dict[Rule, np.ndarray]:
-    """The paths of boosted regression trees, with the rows that each holds for."""
-    if len(set(labels.tolist())) < 2:
-        return {}
+) -> tuple[dict[Rule, np.ndarray], float]:
+    """The paths of boosted regression trees with the rows that each holds for, and their error."""
     orders = {name: np.argsort(values, kind="stable") for name, values in features.items()}
     residuals = labels - labels.mean()
 
@@ -122,7 +125,7 @@ def _propose_rules(
         names = random.permutation(list(features))[: int(np.ceil(FEATURE_SHARE * len(features)))]
         for rule, rows in grow((), np.ones(len(labels), bool), names.tolist()):
             by_rows.setdefault(np.packbits(rows).tobytes(), (rule, rows))
-    return dict(by_rows.values())
+    return dict(by_rows.values()), float(residuals.std())
 
 
 def _best_cut(values: np.ndarray, residuals: np.ndarray) -> tuple[float, float]:
