@@ -5,21 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringdesk.functions.clock import HOUR, date_of
+from ringdesk.functions.clock import date_of
 from ringdesk.functions.columns import holds, named, or_zero
 from ringdesk.operators.ranking import with_ranks
 from ringdesk.operators.rows import stack
 from ringdesk.processing.sessions import readable_actions
 from ringdesk.sources.schemas import DURATION, PICKUP, STATION, WAIT
+from ringdesk.sources.scratch import materialize
 
-# A station needs this many days with a measure before any of them can be odd in it.
+# A station with fewer days that have a measure is compared with all stations in it.
 MIN_DAYS = 5
+# A period of service with less than this share of a station's rows comes from a faulty clock.
+STRAY_SHARE = 0.1
 # Turns a median absolute deviation into a standard deviation, for normal data.
 MAD_TO_SIGMA = 1.4826
 
+COUNTS = ["calls", "timed_calls", "faulty_calls", "logins", "logouts"]
 
-def odd_station_days(calls: DataFrame, activity: DataFrame) -> DataFrame:
-    """One row per station and date with calls or activity, ranked by `anomaly_score`.
+
+def odd_station_days(calls: DataFrame, activity: DataFrame, longest_outage: int = 90) -> DataFrame:
+    """One row per station and date in service, silent ones included, ranked by `anomaly_score`.
+
+    A station that is silent for over `longest_outage` days is taken to be out of service.
 
     Six measures of the day are compared with the median of the station's days, in units of their
     spread there. The spread is never taken to be less than chance would give for a day of that
@@ -37,17 +44,23 @@ def odd_station_days(calls: DataFrame, activity: DataFrame) -> DataFrame:
         "unpaired_logins": (F.col("logins") - F.col("logouts"), F.lit(1.0)),
     }
     station = Window.partitionBy("station_id")
+    days = _with_silent_days(_station_days(calls, activity), longest_outage)
+    days = materialize(days.withColumns({name: value for name, (value, _) in measures.items()}))
+    moments = days.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in measures)).first()
+    pooled = {name: [round(v or 0.0, 9) for v in pair] for name, pair in zip(measures, moments)}
+
+    def norm(name: str, own: Column, otherwise: float) -> Column:
+        return F.when(F.count(name).over(station) >= MIN_DAYS, own).otherwise(otherwise)
+
+    def centred(name: str) -> Column:
+        return F.col(name) - norm(name, F.median(name).over(station), pooled[name][0])
 
     def deviation(name: str, chance: Column) -> Column:
-        spread = F.greatest(MAD_TO_SIGMA * F.median(F.abs(name)).over(station), chance)
-        enough = F.count(name).over(station) >= MIN_DAYS
-        return or_zero(F.when(enough, F.try_divide(name, spread)))
-
-    deviations = (
-        _station_days(calls, activity)
-        .withColumns({name: value for name, (value, _) in measures.items()})
-        .withColumns({name: F.col(name) - F.median(name).over(station) for name in measures})
-        .withColumns({name: deviation(name, chance) for name, (_, chance) in measures.items()})
+        spread = norm(name, MAD_TO_SIGMA * F.median(F.abs(name)).over(station), pooled[name][1])
+        return or_zero(F.try_divide(name, F.greatest(spread, chance)))
+
+    deviations = days.withColumns({name: centred(name) for name in measures}).withColumns(
+        {name: deviation(name, chance) for name, (_, chance) in measures.items()}
     )
     score = F.round(F.sqrt(sum(F.col(name) ** 2 for name in measures)), 6)
     largest = F.greatest(
@@ -62,7 +75,7 @@ def odd_station_days(calls: DataFrame, activity: DataFrame) -> DataFrame:
 
 
 def _station_days(calls: DataFrame, activity: DataFrame) -> DataFrame:
-    plausible = holds(F.col(DURATION).between(0, HOUR - 1) & F.col(WAIT).between(0, HOUR - 1))
+    plausible = holds((F.col(DURATION) >= 0) & (F.col(WAIT) >= 0))
     pickups = calls.select(
         *named(station_id=F.col(STATION), work_date=date_of(PICKUP), plausible=plausible),
         F.when(plausible, F.log1p(DURATION)).alias("log_handle"),
@@ -83,3 +96,23 @@ def _station_days(calls: DataFrame, activity: DataFrame) -> DataFrame:
         )
         .dropna(subset=["station_id", "work_date"])
     )
+
+
+def _with_silent_days(days: DataFrame, longest_outage: int) -> DataFrame:
+    """Add a row of zeros for each date without rows inside a station's periods of service."""
+    in_order = Window.partitionBy("station_id").orderBy("work_date")
+    silence = F.datediff("work_date", F.lag("work_date").over(in_order)) - 1
+    resumes = ~holds(F.col("silence") <= longest_outage)
+    size = F.sum(F.col("calls") + F.col("logins") + F.col("logouts"))
+    in_period = size.over(Window.partitionBy("station_id", "period"))
+    is_real = in_period >= STRAY_SHARE * size.over(Window.partitionBy("station_id"))
+    outage = F.sequence(F.date_sub("work_date", "silence"), F.date_sub("work_date", 1))
+    days = materialize(days)
+    silent = (
+        days.withColumn("silence", silence)
+        .withColumn("period", F.count_if(resumes).over(in_order))
+        .withColumn("is_real", is_real)
+        .where(F.col("is_real") & F.col("silence").between(1, longest_outage))
+        .select("station_id", F.explode(outage).alias("work_date"))
+    )
+    return stack(days, silent).fillna(0, COUNTS)

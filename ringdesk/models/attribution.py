@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringdesk.functions.clock import HOUR, MINUTE, add_seconds, slot_of, to_seconds
-from ringdesk.functions.columns import named, or_zero
+from ringdesk.functions.clock import DAY, HOUR, MINUTE, add_seconds, slot_of, to_seconds
+from ringdesk.functions.columns import named, or_zero, positive_part
+from ringdesk.models.session_length import with_likely_ends
 from ringdesk.operators.intervals import covers, join_covering
 from ringdesk.operators.joins import lookup
 from ringdesk.processing.sessions import SEAT
@@ -14,10 +15,10 @@ from ringdesk.processing.stations import with_centre
 from ringdesk.sources.schemas import PICKUP, STATION
 from ringdesk.sources.scratch import materialize
 
-# A session that runs longer than this has lost its logout and says nothing after that.
-LONGEST_SHIFT = 8 * HOUR
 # An agent may take a call this long before logging in or after logging out.
 HANDOVER = 10 * MINUTE
+# A colleague who is at work counts as having spent so long at the station on top of any habit.
+FAMILIARITY = MINUTE
 
 # How many times likelier each kind of evidence makes an agent than habit alone.
 EVIDENCE = {
@@ -32,56 +33,96 @@ def likely_agents(calls: DataFrame, sessions: DataFrame, directory: DataFrame) -
     """Each call with its `inferred_agent_id`, the `evidence` and the `confidence` in that choice.
 
     The candidates are the agents who work the call's station at that hour of the day, weighted by
-    the time they have spent there. The weight is multiplied by the best `EVIDENCE` that the agent
-    was at work at the pickup. Confidence is the winner's share of all weights. Calls without a
-    candidate keep null.
+    the time they have spent there, and all who are at work in its centre. The weight is multiplied
+    by the best `EVIDENCE` that the agent was at work at the pickup. A station without a centre is
+    a centre of its own. Confidence is the winner's share of all weights. Calls without a candidate
+    keep null.
+
+    Sessions count in full if they are `observed` or, without that column, closed. The ends of the
+    others are estimated.
     """
+    if "observed" not in sessions.columns:
+        sessions = sessions.withColumn("observed", F.col("logout_time").isNotNull())
+    worked = with_likely_ends(sessions.dropna(subset=SEAT))
+    worked = materialize(_with_site(worked.withColumnRenamed("station_id", STATION), directory))
+    habits = materialize(_habits(worked))
     instant = [STATION, PICKUP]
-    logout = F.least("logout_time", add_seconds("login_time", LONGEST_SHIFT))
-    worked = sessions.dropna(subset=SEAT).withColumn("logout_time", logout)
-    worked = with_centre(worked.withColumnRenamed("station_id", STATION), directory, "left")
     calls = materialize(calls.select("call_id", *instant))
+    pickups = _with_site(calls.select(*instant, F.hour(PICKUP).alias("hour")).distinct(), directory)
+    pickups = materialize(pickups)
+
+    habit = or_zero("habit_seconds")
+    weight = (habit + FAMILIARITY) * F.col("factor")
+    at_work = (
+        lookup(_at_work(pickups, worked), habits, [STATION, "hour", "agent_id"])
+        .where((habit > 0) | (F.col("factor") > EVIDENCE["on_duty_elsewhere"]))
+        .groupBy(*instant)
+        .agg(
+            F.min(_choice(weight, F.col("factor"))).alias("best_at_work"),
+            *named(further_weight=F.sum(weight - habit), strangers=F.count_if(habit == 0)),
+        )
+    )
+    # Of the regulars who are not at work only the best can win, so the others are just summed.
+    regulars = habits.groupBy(STATION, "hour").agg(
+        F.min(_choice(habit, F.lit(EVIDENCE["habit"]))).alias("best_regular"),
+        *named(habit_weight=F.sum(habit), regulars=F.count("*")),
+    )
+    best = F.least("best_at_work", "best_regular")
+    evidence = F.coalesce(*(F.when(best.factor == value, name) for name, value in EVIDENCE.items()))
+    choices = lookup(lookup(pickups, at_work, instant), regulars, [STATION, "hour"]).select(
+        *instant,
+        *named(inferred_agent_id=best.agent_id, evidence=evidence),
+        (-best.rank / (or_zero("habit_weight") + or_zero("further_weight"))).alias("confidence"),
+        (or_zero("regulars") + or_zero("strangers")).alias("candidates"),
+    )
+    return lookup(calls, choices, instant).withColumn("candidates", or_zero("candidates"))
+
+
+def _with_site(rows: DataFrame, directory: DataFrame) -> DataFrame:
+    site = F.coalesce(F.col("centre_id").cast("string"), F.concat(F.lit("station "), STATION))
+    return with_centre(rows, directory, "left").withColumn("site", site).drop("centre_id")
 
-    pickups = calls.select(*instant, F.hour(PICKUP).alias("hour")).distinct()
-    candidates = materialize(lookup(pickups, _habits(worked), [STATION, "hour"], "inner"))
-    nearby = worked.select(
-        "agent_id",
-        "login_time",
-        "logout_time",
-        F.col("centre_id").alias("session_centre"),
+
+def _choice(weight: Column, factor: Column) -> Column:
+    return F.struct((-weight).alias("rank"), "agent_id", factor.alias("factor"))
+
+
+def _at_work(pickups: DataFrame, worked: DataFrame) -> DataFrame:
+    """Per pickup, the agents known at its site who were at work, with their evidence `factor`."""
+    stays = worked.select(
+        *("agent_id", "login_time", "logout_time"),
+        F.col("site").alias("session_site"),
         add_seconds("login_time", -HANDOVER).alias("since"),
         add_seconds("logout_time", HANDOVER).alias("until"),
     )
+    seen_from = lookup(stays, worked.select("agent_id", "site").distinct(), ["agent_id"], "inner")
+    here = F.col("session_site") == F.col("site")
+    on_duty = covers("login_time", "logout_time", PICKUP)
     factor = (
-        F.when(F.isnull("since"), EVIDENCE["habit"])
-        .when(~covers("login_time", "logout_time", PICKUP), EVIDENCE["handover"])
-        .when(F.col("session_centre").eqNullSafe(F.col("centre_id")), EVIDENCE["on_duty_in_centre"])
-        .otherwise(EVIDENCE["on_duty_elsewhere"])
+        F.when(here & on_duty, EVIDENCE["on_duty_in_centre"])
+        .when(here, EVIDENCE["handover"])
+        .when(on_duty, EVIDENCE["on_duty_elsewhere"])
     )
-    weight = F.col("habit_seconds") * F.col("factor")
-    best = F.min(F.struct(-weight, "agent_id", "factor"))
-    evidence = F.coalesce(*(F.when(best.factor == value, name) for name, value in EVIDENCE.items()))
-    choices = (
-        join_covering(candidates, nearby, "agent_id", PICKUP, "since", "until", "left")
-        .groupBy(*instant, "agent_id", "habit_seconds")
+    return (
+        join_covering(pickups, seen_from, "site", PICKUP, "since", "until")
+        .groupBy(STATION, PICKUP, "hour", "agent_id")
         .agg(F.max(factor).alias("factor"))
-        .groupBy(*instant)
-        .agg(
-            *named(inferred_agent_id=best.agent_id, evidence=evidence),
-            *named(confidence=F.max(weight) / F.sum(weight), candidates=F.count("*")),
-        )
+        .dropna(subset="factor")
     )
-    return lookup(calls, choices, instant).withColumn("candidates", or_zero("candidates"))
 
 
 def _habits(sessions: DataFrame) -> DataFrame:
     """The seconds that each agent has spent at each station in each hour of the day."""
-    hours = F.sequence(slot_of("login_time", HOUR), slot_of(add_seconds("logout_time", -1), HOUR))
-    start = F.greatest(to_seconds("login_time"), F.col("slot") * HOUR)
-    end = F.least(to_seconds("logout_time"), (F.col("slot") + 1) * HOUR)
-    hour_of_day = F.pmod("slot", F.lit(24)).cast("int").alias("hour")
+
+    def passed(time: str) -> Column:
+        """The seconds of that hour of the day between 1970 and `time`."""
+        into_hour = F.pmod(to_seconds(time), F.lit(DAY)) - F.col("hour") * HOUR
+        return slot_of(time, DAY) * HOUR + F.least(positive_part(into_hour), F.lit(HOUR))
+
     return (
-        sessions.withColumn("slot", F.explode(hours))
-        .groupBy(STATION, "centre_id", hour_of_day, "agent_id")
-        .agg(F.sum(end - start).alias("habit_seconds"))
+        sessions.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(DAY // HOUR - 1))))
+        .withColumn("seconds", passed("logout_time") - passed("login_time"))
+        .where(F.col("seconds") > 0)
+        .groupBy(STATION, "hour", "agent_id")
+        .agg(F.sum("seconds").alias("habit_seconds"))
     )

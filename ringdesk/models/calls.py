@@ -6,21 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringdesk.analytics.waiting import TARGET_WAIT_SECONDS
-from ringdesk.functions.clock import HOUR, QUARTER, date_of, slot_of
+from ringdesk.functions.clock import QUARTER, date_of, slot_of
 from ringdesk.functions.columns import or_zero
 from ringdesk.models.factors import FactorModel
 from ringdesk.operators.joins import lookup
 from ringdesk.sources.schemas import DURATION, PICKUP, RING, STATION, WAIT
 
-# Longer durations come from wrong clocks; in training they count as this long.
-LONGEST_PLAUSIBLE_CALL = 2 * HOUR
-
 
 def fit_handle_time(processed: DataFrame) -> FactorModel:
     """Learn log duration from agent, station and hour of pickup."""
     timed = _with_pickup_hour(processed.where(F.col(DURATION) >= 0))
-    target = F.log1p(F.least(DURATION, F.lit(LONGEST_PLAUSIBLE_CALL)))
-    return FactorModel.fit(timed, target, ["agent_id", STATION, "pickup_hour"])
+    return FactorModel.fit(timed, F.log1p(DURATION), ["agent_id", STATION, "pickup_hour"])
 
 
 def predict_handle_time(model: FactorModel, calls: DataFrame) -> DataFrame:

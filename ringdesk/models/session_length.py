@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringdesk.functions.clock import DAY, HOUR, QUARTER, seconds_between, time_literal, to_seconds
+from ringdesk.functions.clock import (
+    DAY,
+    HOUR,
+    QUARTER,
+    add_seconds,
+    seconds_between,
+    time_literal,
+    to_seconds,
+)
 from ringdesk.functions.columns import named
 from ringdesk.operators.joins import lookup
 from ringdesk.operators.ranking import exact_percentiles
@@ -25,15 +33,36 @@ NOMINAL_SHIFT_SECONDS = 6 * HOUR
 def estimate_lengths(sessions: DataFrame, cutoff: datetime) -> DataFrame:
     """Predict the length of every session but the `observed` ones before `cutoff`, which train.
 
+    Later observed sessions get the role 'test' and their `actual_seconds`; those without a logged
+    logout get the role 'repair'.
+    """
+    return _predict_others(sessions, F.col("login_time") < time_literal(cutoff)).select(
+        *SESSION_KEY,
+        F.when(F.col("observed"), "test").otherwise("repair").alias("role"),
+        "actual_seconds",
+        F.col("estimate").cast("double").alias("predicted_seconds"),
+    )
+
+
+def with_likely_ends(sessions: DataFrame) -> DataFrame:
+    """End each session that is not `observed` after its usual length, unless it ends earlier."""
+    sessions = materialize(sessions)
+    end = F.least("logout_time", add_seconds("login_time", F.col("estimate")))
+    repaired = _predict_others(sessions, F.lit(True)).withColumn("logout_time", end)
+    return sessions.where("observed").union(repaired.select(*sessions.columns))
+
+
+def _predict_others(sessions: DataFrame, may_train: Column) -> DataFrame:
+    """Learn from the observed sessions that `may_train`, and give all others an `estimate`.
+
     Shifts end at set times, so the time of day of the login says most about the length. The
     estimate is the median length for the login's quarter hour: at its station if that has enough
-    sessions, else at all stations, else at any time. Later observed sessions get the role 'test'
-    and their `actual_seconds`; those without a logged logout get the role 'repair'.
+    sessions, else at all stations, else at any time.
     """
     quarter = F.floor(F.pmod(to_seconds("login_time"), F.lit(DAY)) / QUARTER)
     length = F.when(F.col("observed"), seconds_between("login_time", "logout_time"))
-    sessions = materialize(sessions.select("*", *named(quarter=quarter, actual_seconds=length)))
-    trains = F.col("observed") & (F.col("login_time") < time_literal(cutoff))
+    sessions = materialize(sessions).select("*", *named(quarter=quarter, actual_seconds=length))
+    trains = F.col("observed") & may_train
     training = sessions.where(trains)
 
     def medians(keys: list[str], name: str, at_least: int) -> DataFrame:
@@ -50,9 +79,4 @@ def estimate_lengths(sessions: DataFrame, cutoff: datetime) -> DataFrame:
     others = lookup(lookup(sessions.where(~trains), at_time, ["quarter"]), at_station, seat_time)
     fallback = overall[0] if overall else NOMINAL_SHIFT_SECONDS
     estimate = F.coalesce("at_station", "at_time", F.lit(fallback))
-    return others.select(
-        *SESSION_KEY,
-        F.when(F.col("observed"), "test").otherwise("repair").alias("role"),
-        "actual_seconds",
-        estimate.cast("double").alias("predicted_seconds"),
-    )
+    return others.withColumn("estimate", estimate)

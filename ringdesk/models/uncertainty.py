@@ -6,22 +6,22 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringdesk.functions.clock import HOUR, seconds_between
 from ringdesk.functions.columns import named
+from ringdesk.operators.joins import lookup
 from ringdesk.operators.rows import spread
 from ringdesk.sources.schemas import DURATION, PICKUP, RING
+from ringdesk.sources.scratch import materialize
 
-# Histogram cells per doubling of the value. Waits move the score far less than durations do.
-DURATION_CELLS = 64
-WAIT_CELLS = 2
-# Up to this many calls per cell, drawing single calls is quicker than drawing a count per cell.
-SPARSE_CALLS_PER_CELL = 8
+# One task resamples about so many different pairs of duration and wait.
+VALUES_PER_PART = 20_000
 # The most random numbers that a task holds at a time.
 DRAWS_PER_CHUNK = 1_000_000
 
+SUMS = "agent_id string, calls bigint, talk array<bigint>, waited array<bigint>"
 INTERVALS = "agent_id string, calls bigint, score double, score_low double, score_high double"
 
 
@@ -30,43 +30,55 @@ def score_intervals(
 ) -> DataFrame:
     """Each agent's absolute productivity with a bootstrap interval around it.
 
-    Spark reduces an agent's calls to a logarithmic histogram of duration and wait, whose cells
-    keep their exact sums. Drawing calls with replacement is then drawing cells, so memory and time
-    per agent are bounded by the histogram and not by the number of calls.
+    Calls with the same duration and wait are counted, and an agent's counts are dealt into parts
+    of bounded size. Drawing calls with replacement is exactly drawing how many come from each part
+    and then which ones. All parts make the same first draw, so they can work independently.
     """
-    duration, wait = F.col(DURATION), seconds_between(RING, PICKUP)
-
-    def cell(seconds: Column, per_doubling: int) -> Column:
-        return F.floor(F.log2(1 + seconds) * per_doubling)
 
-    def score(mean_talk: np.ndarray, mean_wait: np.ndarray) -> np.ndarray:
-        return HOUR / mean_talk / (1 + mean_wait / HOUR)
+    def resample(values: pd.DataFrame) -> pd.DataFrame:
+        """The part's sums as observed, and then in each resample."""
+        agent, part, sizes = values.iloc[0][["agent_id", "part", "sizes"]]
+        values = values.sort_values(["talk", "waited"])
+        calls, times = values["calls"].to_numpy(), values[["talk", "waited"]].to_numpy()
+        stream, sizes = [seed, zlib.crc32(agent.encode())], pd.Series(dict(sizes)).sort_index()
+        shared, own = np.random.default_rng(stream), np.random.default_rng([*stream, 1 + int(part)])
+        split = shared.multinomial(sizes.sum(), sizes / sizes.sum(), resamples)
+        chunks = 1 + len(calls) * resamples // DRAWS_PER_CHUNK
+        drawn = (
+            own.multinomial(counts, calls / calls.sum()) @ times
+            for counts in np.array_split(split[:, sizes.index.get_loc(part)], chunks)
+        )
+        return pd.DataFrame([(agent, calls.sum(), *np.vstack([calls @ times, *drawn]).T)])
 
-    def resample(cells: pd.DataFrame) -> pd.DataFrame:
-        agent = cells["agent_id"].iloc[0]
-        table = np.array([cells["calls"], cells["talk"], cells["waited"]])
-        calls, *sums = table[:, np.lexsort(table)]
-        total, means = calls.sum(), np.array(sums) / calls
-        rng = np.random.default_rng([seed, zlib.crc32(agent.encode())])
-        is_sparse = total <= SPARSE_CALLS_PER_CELL * len(calls)
+    def summarise(parts: pd.DataFrame) -> pd.DataFrame:
+        calls = parts["calls"].sum()
+        talk, waited = (np.stack(parts[name]).sum(axis=0) / calls for name in ("talk", "waited"))
+        score, *resampled = HOUR / talk / (1 + waited / HOUR)
+        bounds = np.quantile(resampled, [(1 - confidence) / 2, (1 + confidence) / 2])
+        return pd.DataFrame([(parts["agent_id"].iloc[0], calls, score, *bounds)])
 
-        def draw(count: int) -> np.ndarray:
-            if is_sparse:
-                picks = rng.integers(total, size=(count, total))
-                return score(*(mean.repeat(calls)[picks].mean(axis=1) for mean in means))
-            return score(*means @ rng.multinomial(total, calls / total, count).T / total)
+    part = ["agent_id", "part"]
+    sums = spread(_values_in_parts(processed), *part).groupBy(*part).applyInPandas(resample, SUMS)
+    return sums.groupBy("agent_id").applyInPandas(summarise, INTERVALS)
 
-        chunk = max(1, DRAWS_PER_CHUNK // (total if is_sparse else len(calls)))
-        counts = np.diff([*range(0, resamples, chunk), resamples])
-        scores = np.concatenate([draw(count) for count in counts])
-        low, high = np.quantile(scores, [(1 - confidence) / 2, (1 + confidence) / 2])
-        return pd.DataFrame([(agent, total, score(*np.sum(sums, axis=1) / total), low, high)])
 
-    histograms = (
+def _values_in_parts(processed: DataFrame) -> DataFrame:
+    """The `calls` for each `talk` and `waited`, their `part`, and the `sizes` of all parts."""
+    duration, wait = F.col(DURATION), seconds_between(RING, PICKUP)
+    values = materialize(
         processed.dropna(subset=["agent_id", "call_id"])
         .where((duration > 0) & (wait >= 0))
-        .groupBy("agent_id", cell(duration, DURATION_CELLS), cell(wait, WAIT_CELLS))
-        .agg(*named(calls=F.count("*"), talk=F.sum(duration), waited=F.sum(wait)))
-        .select("agent_id", "calls", "talk", "waited")
+        .groupBy("agent_id", *named(talk=duration, waited=wait))
+        .agg(F.count("*").alias("calls"))
+    )
+    parts = values.groupBy("agent_id").agg(F.ceil(F.count("*") / VALUES_PER_PART).alias("parts"))
+    dealt = lookup(values, parts, ["agent_id"]).withColumn(
+        "part", F.pmod(F.xxhash64("talk", "waited"), "parts")
+    )
+    sizes = (
+        dealt.groupBy("agent_id", "part")
+        .agg(F.sum("calls").alias("size"))
+        .groupBy("agent_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("part", "size"))).alias("sizes"))
     )
-    return spread(histograms, "agent_id").groupBy("agent_id").applyInPandas(resample, INTERVALS)
+    return lookup(dealt, sizes, ["agent_id"])

@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringdesk.functions.columns import hashed_uniform, named
-from ringdesk.operators.joins import prepare_join
-from ringdesk.operators.ranking import top_per_group
+from ringdesk.operators.joins import lookup, prepare_join
 from ringdesk.operators.rows import stack
 from ringdesk.sources.scratch import materialize
 
-# Starting centres are fitted to this many points of each group, the best of so many attempts.
-SEED_POINTS = 512
-SEED_ATTEMPTS = 4
 # Centres are rounded so that the order in which tasks add up their sums does not show.
 DECIMALS = 9
 MAX_PASSES = 200
@@ -29,7 +23,7 @@ def fit_centres(
     `points` has the columns `x` and `y`. A group gets `k` centres, or one per different point if
     it has fewer. Lloyd's passes run over all points, as a join and an aggregation, until moving
     the centres would lower the group's squared error by no more than `tolerance` of it. Settled
-    groups drop out. A bounded sample only picks the start, which saves most of the passes.
+    groups drop out.
     """
     places = materialize(points.groupBy(group, "x", "y").agg(F.count("*").alias("weight")))
     centres = materialize(_starting_centres(places, group, k, seed))
@@ -89,42 +83,19 @@ def _lloyd_pass(places: DataFrame, group: str, k: int, tolerance: float) -> Data
 
 
 def _starting_centres(places: DataFrame, group: str, k: int, seed: int) -> DataFrame:
-    points_kept, attempts = SEED_POINTS, SEED_ATTEMPTS
-
-    def attempt(points: np.ndarray, weights: np.ndarray, rng: np.random.Generator):
-        """Weighted k-means++ followed by Lloyd's passes; returns the error and the centres."""
-
-        def squares() -> np.ndarray:
-            return ((points[:, None] - centres[None]) ** 2).sum(axis=2)
-
-        centres, odds = np.empty((0, 2)), weights
-        while len(centres) < k and odds.any():
-            centres = np.vstack([centres, rng.choice(points, p=odds / odds.sum())])
-            odds = weights * squares().min(axis=1)
-        error, before = odds.sum(), np.inf
-        while 0 < error < 0.999 * before:
-            nearest = squares().argmin(axis=1)
-            for index in np.unique(nearest):
-                own = nearest == index
-                centres[index] = weights[own] @ points[own] / weights[own].sum()
-            error, before = weights @ squares().min(axis=1), error
-        return error, sorted(map(tuple, centres))
-
-    def fit_sample(sample: pd.DataFrame) -> pd.DataFrame:
-        sample = sample.sort_values("place")
-        # In a priority sample a light point stands for as much weight as the last one drawn.
-        floor = sample["priority"].min() if len(sample) == points_kept else 0
-        weights = np.maximum(sample["weight"].to_numpy(float), floor)
-        rng = np.random.default_rng(seed)
-        _, best = min(attempt(sample[["x", "y"]].to_numpy(), weights, rng) for _ in range(attempts))
-        centres = [{"x": x, "y": y} for x, y in best]
-        return pd.DataFrame({group: sample[group].iloc[:1], "centres": [centres]})
-
-    drawn = places.withColumn("priority", F.col("weight") / hashed_uniform("x", "y", seed=seed))
-    group_type = places.schema[group].dataType.simpleString()
-    schema = f"{group} {group_type}, centres array<struct<x:double,y:double>>"
-    return (
-        top_per_group(drawn, [group], [F.desc("priority"), "x", "y"], points_kept)
-        .groupBy(group)
-        .applyInPandas(fit_sample, schema)
-    )
+    """k-means++ over all points: each draw favours those far from the centres drawn so far."""
+
+    def draw(number: int, odds: Column) -> Column:
+        """One point, with a chance in proportion to `odds`; null if these are all 0."""
+        lot = F.log(hashed_uniform("x", "y", F.lit(number), seed=seed))
+        return F.array_compact(F.array(F.max_by(F.struct("x", "y"), F.try_divide(lot, odds))))
+
+    centres = places.groupBy(group).agg(draw(0, F.col("weight")).alias("centres"))
+    for number in range(1, k):
+        drawn = draw(number, F.col("weight") * nearest_centre(number).distance)
+        centres = (
+            lookup(places, centres, [group], "inner")
+            .groupBy(group)
+            .agg(F.sort_array(F.concat(F.first("centres"), drawn)).alias("centres"))
+        )
+    return centres

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Row
 
 from ringdesk.analytics.agents import review_sample
+from ringdesk.models import uncertainty
 from ringdesk.models.uncertainty import score_intervals
 from ringdesk.plans import workload
 from ringdesk.sources.schemas import DURATION, PICKUP, RING, WAIT
@@ -134,3 +135,15 @@ def test_score_intervals_of_a_very_busy_agent_and_of_a_single_call(spark):
     assert is_near_the_bootstrap(busy, talk, wait)
     assert once.score_low == once.score == once.score_high
     assert sorted(score_intervals(frame(spark, rows[::-1], schema)).collect()) == [busy, once]
+
+
+@pytest.mark.parametrize("values_per_part", [5, 1000])
+def test_score_intervals_see_differences_of_a_second(spark, monkeypatch, values_per_part):
+    monkeypatch.setattr(uncertainty, "VALUES_PER_PART", values_per_part)
+    talk, wait = 602 + np.arange(60) % 6, 15 + np.arange(60) % 7
+    rows = [("A", "c", later(0), later(int(w)), int(t)) for t, w in zip(talk, wait)]
+    times = dict.fromkeys((RING, PICKUP), "timestamp_ntz")
+    schema = {"agent_id": "string", "call_id": "string", **times, DURATION: "bigint"}
+    (interval,) = score_intervals(frame(spark, rows, schema)).collect()
+    assert interval.score == pytest.approx(productivity(talk, wait))
+    assert is_near_the_bootstrap(interval, talk, wait)

@@ -188,6 +188,60 @@ def test_planted_faults_are_the_oddest_station_days(spark, tmp_path):
     )
 
 
+def test_a_silent_day_is_the_oddest_and_new_stations_are_judged_by_all(spark, tmp_path):
+    random, rows = np.random.default_rng(4), [call("stray", at("1970-01-01 00:00"))]
+    for day in {*range(20)} - {7}:
+        rows += [call("c", later(86_400 * day))] * random.poisson(100)
+    rows += [call("c", later(0), "new", duration=3 * 3600)] * 100
+    days = models.station_day_anomalies(spark, write_tables(tmp_path, call_log=rows)).collect()
+    assert len(days) == 22 and not any(day.faulty_calls for day in days)
+    (first,) = (day for day in days if day.anomaly_rank == 1)
+    assert (first.work_date.day, first.calls, first.main_reason) == (8, 0, "call_volume")
+    (new,) = (day for day in days if day.station_id == "new")
+    assert new.main_reason == "handle_time" and new.anomaly_score > 3
+
+
+def test_very_long_calls_are_learned_as_they_are(spark, tmp_path):
+    rows = [call("c", later(86_400 * day), duration=5 * 3600) for day in range(23)]
+    data = write_tables(tmp_path, call_log=rows, agent_activity=[action("A", later(0), "login")])
+    predicted = to_pandas(models.handle_time_model(spark, data)).predicted_seconds
+    assert list(predicted) == pytest.approx([5 * 3600] * 2, rel=1e-3)
+
+
+def test_evidence_comes_from_whole_shifts_and_from_the_calls_own_centre(spark, tmp_path):
+    def shift(agent, station, start, end):
+        moves = {"login": start, "logout": end}
+        return [action(agent, at(time), kind, station) for kind, time in moves.items()]
+
+    yesterday = "2025-08-31 09:00", "2025-08-31 11:00"
+    activity = [
+        *shift("long shift", "S1", "06:00", "18:00"),
+        *shift("neighbour", "S2", "09:00", "11:00"),
+        action("unseen", at("01:00"), "logout", "S3"),
+        *shift("roamer", "unlisted", *yesterday),
+        *shift("roamer", "also unlisted", "09:00", "11:00"),
+        *shift("traveller", "S4", *yesterday),
+        *shift("traveller", "S5", "07:00", "09:58"),
+    ]
+    calls = [call(station, at("10:00"), station) for station in ("S3", "unlisted", "S4")]
+    data = write_tables(
+        tmp_path,
+        call_log=[*calls, call("S1", at("18:02"))],
+        agent_activity=activity,
+        stations=[(f"S{number}", centre, None) for number, centre in enumerate([1, 2, 2, 4, 5], 1)],
+    )
+    inferred = models.unassigned_agent_inference(spark, data)
+    assert_rows(
+        inferred.select("call_id", "inferred_agent_id", "evidence", "confidence"),
+        [
+            ("S1", "long shift", "handover", 1.0),
+            ("S3", "neighbour", "on_duty_in_centre", 1.0),
+            ("unlisted", "roamer", "on_duty_elsewhere", 1.0),
+            ("S4", "traveller", "habit", 1.0),
+        ],
+    )
+
+
 def test_the_agents_of_hidden_sessions_are_mostly_inferred(spark, sample_data):
     logs = Logs(spark, sample_data)
     hidden = (F.hash(*logs.sessions.columns) % 20 == 0) & F.col("logout_time").isNotNull()
