@@ -30,14 +30,22 @@ from ringdesk.sources.scratch import materialize
 LOAD_TOTALS = ("row_count", "call_count", "handle_seconds", "handled_rows", "agent_total")
 
 
-def hourly_totals(processed: DataFrame) -> DataFrame:
-    """The `LOAD_TOTALS` per `hour_start` of pickup; unknown pickup times form one null hour."""
+def hourly_totals(processed: DataFrame, weight: str | None = None) -> DataFrame:
+    """The `LOAD_TOTALS` per `hour_start` of pickup; unknown pickup times form one null hour.
+
+    With `weight`, each row stands for as many as that column says.
+    """
+    rows = F.col(weight) if weight else F.lit(1)
+
+    def having(name: str) -> Column:
+        return F.sum(F.when(F.isnull(name), 0).otherwise(rows))
+
     return (
         processed.groupBy(slot_of(PICKUP, HOUR).alias("slot"))
         .agg(
-            *named(row_count=F.count("*"), call_count=F.count("call_id")),
-            *named(handle_seconds=F.sum(DURATION), handled_rows=F.count(DURATION)),
-            F.sum(ON_SHIFT).alias("agent_total"),
+            *named(row_count=F.sum(rows), call_count=having("call_id")),
+            *named(handle_seconds=F.sum(rows * F.col(DURATION)), handled_rows=having(DURATION)),
+            F.sum(rows * F.col(ON_SHIFT)).alias("agent_total"),
         )
         .select(slot_start("slot", HOUR).alias("hour_start"), *LOAD_TOTALS)
     )

@@ -55,6 +55,11 @@ def from_seconds(seconds: ColumnOrName) -> Column:
     return add_seconds(time_literal(date(1970, 1, 1)), as_column(seconds))
 
 
+def dawn() -> Column:
+    """An instant before any that a log can hold."""
+    return from_seconds(F.lit(FIRST_SECOND - 1))
+
+
 def slot_of(time: ColumnOrName, width: int) -> Column:
     """The number of the slot holding `time`, with the clock cut into slots of `width` seconds."""
     return F.floor(to_seconds(time) / width)

@@ -13,12 +13,14 @@ from ringdesk.functions.columns import named, or_zero
 from ringdesk.operators.rows import stack
 from ringdesk.processing import unassigned
 from ringdesk.processing.cleaning import (
+    EPOCH_COLUMNS,
     clean_calls,
+    count_fractional,
     incomplete_reason,
-    integral_columns,
     narrow_to_integers,
+    with_call_times,
 )
-from ringdesk.processing.enrichment import enrich_calls
+from ringdesk.processing.enrichment import as_weighed, enrich_calls, profile_calls
 from ringdesk.processing.sessions import build_sessions, unreadable_rows
 from ringdesk.processing.stations import known_stations
 from ringdesk.session import concurrently
@@ -44,6 +46,7 @@ def run_enrich_job(
     output: str,
     *,
     input_format: str = "csv",
+    exact_input: bool = False,
     output_format: str = "csv",
     file_name: str | None = None,
     rule: EpochRule = DEFAULT_EPOCH_RULE,
@@ -54,31 +57,34 @@ def run_enrich_job(
     Under `output` the job writes `processed_calls` (or the single file `file_name`) and the CSV
     reports `stage_counts`, `unassigned_summary`, `unassigned_calls`, `calls_outside_sessions` and
     `unreadable_activity`. A rerun replaces these and touches nothing else there. An epoch column
-    is written as integers if all its raw values are whole.
+    is written as integers if all its raw values are whole. `exact_input` is for CSV logs that
+    this library exported, in which a text may be empty or hold line breaks.
     """
     if file_name and output_format != "csv":
         raise ValueError("only CSV can be written as a single named file")
     call_log, activity = concurrently(
         spark,
-        lambda: read_log(spark, calls_path, CALL_LOG, input_format),
-        lambda: read_log(spark, activity_path, AGENT_ACTIVITY, input_format),
+        lambda: read_log(spark, calls_path, CALL_LOG, input_format, exact=exact_input),
+        lambda: read_log(spark, activity_path, AGENT_ACTIVITY, input_format, exact=exact_input),
     )
-    sessions, known, integral = concurrently(
+    sessions, known, profile = concurrently(
         spark,
         lambda: materialize(build_sessions(activity)),
         lambda: materialize(known_stations(activity)),
-        lambda: integral_columns(call_log),
+        lambda: profile_log(call_log, rule),
     )
+    fractional = profile.agg(*map(F.sum, EPOCH_COLUMNS)).first()
+    integral = [name for name, count in zip(EPOCH_COLUMNS, fractional) if not count]
     # Calls without a station are carried along for the reports and left out of the table.
     calls = clean_calls(call_log, rule, keep_null_stations=True)
     enriched = materialize_table(
-        enrich_calls(calls, sessions, known, distinct_agents=distinct_agents)
+        enrich_calls(calls, sessions, known, distinct_agents=distinct_agents, profile=profile)
     )
-    processed = enriched.dropna(subset=STATION)
+    processed, weighed = enriched.dropna(subset=STATION), as_weighed(enriched)
     counts, summary, outside = concurrently(
         spark,
-        lambda: materialize(stage_counts(call_log, activity, sessions, known, processed)),
-        lambda: materialize(unassigned.assignment_counts(enriched, sessions)),
+        lambda: materialize(stage_counts(profile, activity, sessions, known, weighed)),
+        lambda: materialize(unassigned.assignment_counts(weighed, sessions)),
         lambda: unassigned.list_outside_sessions(enriched, sessions),
     )
     reports = {
@@ -99,23 +105,35 @@ def run_enrich_job(
     return EnrichResult(processed_path, counts, summary)
 
 
+def profile_log(call_log: DataFrame, rule: EpochRule = DEFAULT_EPOCH_RULE) -> DataFrame:
+    """`profile_calls` of the raw log, with the stage counts and each epoch's fractional values."""
+    return profile_calls(
+        with_call_times(call_log, rule),
+        *named(calls_loaded=F.count("*"), calls_cleaned=F.count_if(F.isnull(incomplete_reason()))),
+        *(count_fractional(name).alias(name) for name in EPOCH_COLUMNS),
+    )
+
+
 def stage_counts(
-    call_log: DataFrame,
+    profile: DataFrame,
     activity: DataFrame,
     sessions: DataFrame,
     known: DataFrame,
-    processed: DataFrame,
+    weighed: DataFrame,
 ) -> DataFrame:
-    """The `row_count` that each `stage` of the job leaves, in the order of the stages."""
-    complete = F.isnull(incomplete_reason())
+    """The `row_count` that each `stage` of the job leaves, from `profile_log` and weighed calls."""
     calls = (
-        call_log.groupBy(STATION)
-        .agg(*named(calls_loaded=F.count("*"), calls_cleaned=F.count_if(complete)))
+        profile.groupBy(STATION)
+        .agg(*(F.sum(name).alias(name) for name in ("calls_loaded", "calls_cleaned")))
         .join(known.withColumn("known", F.lit(True)), STATION, "left")
         .withColumn("calls_validated", F.when(F.col("known"), F.col("calls_cleaned")))
     )
-    others = {"activity_loaded": activity, "sessions_built": sessions, "calls_enriched": processed}
-    counted = stack(calls, *(rows.agg(F.count("*").alias(name)) for name, rows in others.items()))
+    counted = stack(
+        calls,
+        activity.agg(F.count("*").alias("activity_loaded")),
+        sessions.agg(F.count("*").alias("sessions_built")),
+        weighed.dropna(subset=STATION).agg(F.sum("row_count").alias("calls_enriched")),
+    )
     stages = [
         *("calls_loaded", "calls_cleaned", "activity_loaded", "sessions_built"),
         *("calls_validated", "calls_enriched"),

@@ -5,13 +5,16 @@ An interval covers its start and not its end. A null end means that it is still
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringdesk.functions.clock import DAY, HOUR, from_seconds, seconds_between, slot_of, to_seconds
 from ringdesk.functions.columns import ColumnOrName, as_column, holds
-from ringdesk.operators.joins import lookup
+from ringdesk.operators.joins import ROW_COUNT, lookup
 from ringdesk.operators.running import Running, with_running
+from ringdesk.session import concurrently
 from ringdesk.sources.scratch import materialize, measured_bytes
 
 # About one shift: narrower slots copy each session more often, wider ones compare more of them.
@@ -19,6 +22,8 @@ SLOT_SECONDS = 6 * HOUR
 SLOTS_PER_DAY = DAY // SLOT_SECONDS
 # Intervals up to this many slots are listed under each of them without looking at the instants.
 SHORT_SLOTS = 7 * SLOTS_PER_DAY
+# Longer intervals meet the slots that have instants in eras of this many slots.
+ERA_SLOTS = 16 * SLOTS_PER_DAY
 # More intervals than this on one day of one key are a crowd.
 CROWD = 256
 
@@ -33,6 +38,12 @@ def covers(start: str, end: str, at: ColumnOrName) -> Column:
     return (F.col(start) <= at) & (F.col(end).isNull() | (at < F.col(end)))
 
 
+def profile_points(points: DataFrame, key: str, at: str, *extras: Column) -> DataFrame:
+    """The number of points, and any `extras`, for each key and `_slot` that has some."""
+    slots = points.groupBy(key, slot_of(at, SLOT_SECONDS).alias("_slot"))
+    return materialize(slots.agg(F.count("*").alias(ROW_COUNT), *extras))
+
+
 def join_covering(
     points: DataFrame,
     intervals: DataFrame,
@@ -41,15 +52,24 @@ def join_covering(
     start: str,
     end: str,
     how: str = "inner",
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Join each point to the intervals of its key that cover it.
 
     The join is on key and time slot, so a point is compared only with the intervals near it and
     a busy key is spread over many tasks. Where a key has a crowd of short intervals, its slots
     are divided into parts of their mean length. That at most doubles the intervals listed, and
-    keeps the comparisons in proportion to the matches. Both inputs are read twice.
+    keeps the comparisons in proportion to the matches.
+
+    The points are read once for the join, and once before for their `profile` unless it is given.
     """
-    listed = materialize(_list_by_slot(points, intervals, key, at, start, end))
+    if profile is None:
+        profile, intervals = concurrently(
+            points.sparkSession,
+            partial(profile_points, points, key, at),
+            partial(materialize, intervals),
+        )
+    listed = materialize(_list_by_slot(profile, intervals, key, start, end))
     points = points.withColumn("_slot", slot_of(at, SLOT_SECONDS))
     on = [key, "_slot"]
 
@@ -73,7 +93,8 @@ def join_covering(
         points = divided(points, part(to_seconds(at)))
         listed = divided(listed, F.explode(F.sequence(part(first), part(last))))
         on.append("_part")
-    return lookup(points, listed, on, how, where=covers(start, end, at)).drop("_slot", "_part")
+    joined = lookup(points, listed, on, how, where=covers(start, end, at), profile=profile)
+    return joined.drop("_slot", "_part")
 
 
 def with_blocks(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -124,26 +145,35 @@ def with_islands(
 
 
 def _list_by_slot(
-    points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str
+    profile: DataFrame, intervals: DataFrame, key: str, start: str, end: str
 ) -> DataFrame:
     """Each interval once for every `_slot` in which it can cover one of the points.
 
-    Open and very long intervals are listed only under the days on which their key has points, so
-    a stray year in either input costs nothing.
+    Open and very long intervals are listed only under the slots in which their key has points, so
+    a stray year in either input costs nothing. That join goes era by era, which spreads a key with
+    many of both over many tasks.
     """
     spans = intervals.where(F.col(key).isNotNull()).withColumns(
         {"_first": slot_of(start, SLOT_SECONDS), "_last": slot_of(end, SLOT_SECONDS)}
     )
+
+    def touches(first: Column, last: Column) -> Column:
+        return (F.col("_first") <= last) & (F.isnull("_last") | (first <= F.col("_last")))
+
+    slot, era_start = F.col("_slot"), F.col("_era") * ERA_SLOTS
+    slots = profile.select(key, slot, F.floor(slot / ERA_SLOTS).alias("_era")).dropna()
+    eras = slots.groupBy(key).agg(F.collect_set("_era").alias("_eras"))
     is_short = holds(F.col("_last") - F.col("_first") < SHORT_SLOTS)
-    days = points.select(key, (slot_of(at, DAY) * SLOTS_PER_DAY).alias("_midnight")).distinct()
-    within_day = {
-        "_first": F.greatest("_first", "_midnight"),
-        "_last": F.least("_last", F.col("_midnight") + SLOTS_PER_DAY - 1),
-    }
-    by_day = spans.where(~is_short).join(days.dropna().hint("merge"), key).withColumns(within_day)
+    long = (
+        spans.where(~is_short)
+        .join(eras.hint("merge"), key)
+        .select(*spans.columns, F.explode("_eras").alias("_era"))
+        .where(touches(era_start, era_start + ERA_SLOTS - 1))
+        .join(slots.hint("merge"), [key, "_era"])
+        .where(touches(slot, slot))
+    )
     return (
-        spans.where(is_short)
-        .unionByName(by_day.drop("_midnight"))
-        .where(F.col("_first") <= F.col("_last"))
+        spans.where(is_short & (F.col("_first") <= F.col("_last")))
         .select(*intervals.columns, F.explode(F.sequence("_first", "_last")).alias("_slot"))
+        .union(long.select(*intervals.columns, slot))
     )

@@ -24,6 +24,8 @@ HOT_KEYS = 10_000
 SALTS_PER_PARTITION = 16
 # A stream cannot be sampled ahead, so each of its keys gets this many salts.
 STREAM_SALTS = 16
+# In a profile, the column that says how many rows a row stands for.
+ROW_COUNT = "_rows"
 
 
 def lookup(
@@ -42,8 +44,9 @@ def lookup(
     the rows of `table` under such a key are copied.
 
     `how` is inner, left, left_semi or left_anti, and `where` is a further join condition. Hot keys
-    are found in a sample of `rows`, or of `profile`: a frame with about the same keys that is
-    cheaper to compute. The sample decides how the work is divided, never what is returned.
+    are found in a sample of `rows`, or in `profile`: a cheaper frame with some or all of the keys,
+    whose rows may be counted in `ROW_COUNT`. That decides how the work is divided, never what is
+    returned.
     """
     table = materialize(table)
     return prepare_join(rows, table, keys, how, where=where, profile=profile)(table)
@@ -74,8 +77,10 @@ def salted_join(
 def _prepare_salted(
     rows: DataFrame, keys: Sequence[str], how: str, where: Column | None, profile: DataFrame | None
 ) -> Callable[[DataFrame], DataFrame]:
-    key_hash = F.xxhash64(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in keys))
-    hot = None if rows.isStreaming else _hot_keys(rows if profile is None else profile, key_hash)
+    profile = rows if profile is None else profile
+    profiled = [key for key in keys if key in profile.columns]
+    key_hash = F.xxhash64(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in profiled))
+    hot = None if rows.isStreaming else _hot_keys(profile, key_hash)
     if hot is not None and not measured_bytes(hot):
         return lambda table: _join(rows, table.hint("merge"), keys, how, where)
 
@@ -112,13 +117,12 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     spark = rows.sparkSession
     rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
     most_salts = SALTS_PER_PARTITION * shuffle_partitions(spark)
-    fraction = min(1.0, SAMPLED_ROWS_PER_SALT / rows_per_salt)
-    needed = F.ceil(F.count("*") / (fraction * rows_per_salt))
+    if ROW_COUNT not in rows.columns:
+        fraction = min(1.0, SAMPLED_ROWS_PER_SALT / rows_per_salt)
+        rows = rows.sample(fraction, seed=0).withColumn(ROW_COUNT, F.lit(1 / fraction))
     return materialize(
-        rows.select(key_hash.alias("_key_hash"))
-        .sample(fraction, seed=0)
-        .groupBy("_key_hash")
-        .agg(needed.alias("_needed"))
+        rows.groupBy(key_hash.alias("_key_hash"))
+        .agg(F.ceil(F.sum(ROW_COUNT) / rows_per_salt).alias("_needed"))
         .where(F.col("_needed") > 1)
         .orderBy(F.desc("_needed"))
         .limit(HOT_KEYS)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringdesk.functions.clock import DAY, slot_of, to_seconds
+from ringdesk.functions.clock import DAY, slot_of, slot_start, to_seconds
 from ringdesk.functions.columns import ColumnOrName, as_column, named, or_zero
 from ringdesk.operators.rows import stack
 from ringdesk.operators.running import Running, with_running
@@ -51,6 +51,25 @@ def levels_at(
     return swept.where("_asked").select(*keys, F.col("time").alias(at), F.col("level").alias(name))
 
 
+def levels_by_second(steps: DataFrame, slots: DataFrame, width: int) -> DataFrame:
+    """For each `slot` of `width` seconds, the array of the `levels` in each of its seconds."""
+    starts = slots.select(slot_start("slot", width).alias("time"), F.lit(True).alias("_asked"))
+    second = F.pmod(to_seconds("time"), F.lit(width)).cast("int")
+    change = F.struct(*named(second=second, level=F.col("level").cast("int")))
+
+    def lasting(change: Column, at: Column) -> Column:
+        until = F.coalesce(F.get("changes", at + 1).second, F.lit(width))
+        return F.array_repeat(change.level, until - change.second)
+
+    return (
+        sweep(stack(steps, starts), [], F.max("_asked").alias("_asked"))
+        .groupBy(slot_of("time", width).alias("slot"))
+        .agg(*named(changes=F.sort_array(F.collect_list(change)), _asked=F.max("_asked")))
+        .where("_asked")
+        .select("slot", F.flatten(F.transform("changes", lasting)).alias("levels"))
+    )
+
+
 def seconds_per_slot(
     rows: DataFrame, keys: Sequence[str], width: int, *extras: Column, **steps: ColumnOrName
 ) -> DataFrame:

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringdesk.jobs.enrich import run_enrich_job, stage_counts
+from ringdesk.jobs.enrich import profile_log, run_enrich_job, stage_counts
 from ringdesk.plans.logs import Logs, output_folder
 from ringdesk.processing import unassigned
 from ringdesk.processing.enrichment import (
-    match_sessions,
     session_steps,
-    staff_at_pickups,
-    with_staffing,
+    staff_by_second,
+    weigh_calls,
+    with_staff_on_shift,
 )
 from ringdesk.processing.stations import drop_unknown_stations, rejected_calls
+from ringdesk.session import concurrently
 from ringdesk.sources.csv_files import read_csv
 from ringdesk.sources.schemas import CALL_LOG, PICKUP, PROCESSED_CALLS, RING, STATION, WAIT
 from ringdesk.sources.scratch import materialize
@@ -21,10 +22,12 @@ from ringdesk.sources.tables import read_parquet, write_parquet
 
 
 def enrich_calls_job(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Run the main batch job with all its reports, and read back the table that it wrote."""
+    """Export both logs as CSV, run the main batch job on them, and read back its table."""
     logs = Logs(spark, data_dir)
-    inputs = logs.path("call_log"), logs.path("agent_activity")
-    result = run_enrich_job(spark, *inputs, output_folder(spark, store_dir), input_format="parquet")
+    inputs = concurrently(
+        spark, lambda: logs.export("call_log"), lambda: logs.export("agent_activity")
+    )
+    result = run_enrich_job(spark, *inputs, output_folder(spark, store_dir), exact_input=True)
     return read_csv(spark, result.processed_path, PROCESSED_CALLS, exact=True)
 
 
@@ -62,8 +65,9 @@ def calls_assigned(spark: SparkSession, data_dir: str) -> DataFrame:
 def calls_on_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned call with the number of sessions running anywhere at its pickup."""
     logs = Logs(spark, data_dir)
-    staff = staff_at_pickups(logs.calls, session_steps(logs.sessions))
-    return with_staffing(logs.calls.select("call_id", PICKUP), staff)
+    profile = logs.profile(logs.calls)
+    staff = staff_by_second(profile, session_steps(logs.sessions))
+    return with_staff_on_shift(logs.calls.select("call_id", PICKUP), staff, profile)
 
 
 def call_rejects(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -77,18 +81,23 @@ def call_rejects(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each stage of the batch job leaves."""
     logs = Logs(spark, data_dir)
-    return stage_counts(logs.call_log, logs.activity, logs.sessions, logs.known, logs.assigned())
+    profile, sessions = concurrently(
+        spark, lambda: profile_log(logs.call_log), lambda: logs.sessions
+    )
+    weighed = weigh_calls(logs.calls, sessions, logs.known, profile)
+    return stage_counts(profile, logs.activity, sessions, logs.known, weighed)
 
 
 def unassigned_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why calls have no agent: six counts, without and with the calls that lack a station."""
     logs = Logs(spark, data_dir)
-    return unassigned.assignment_counts(logs.assigned(keep_null_stations=True), logs.sessions)
+    return unassigned.assignment_counts(logs.weighed(keep_null_stations=True), logs.sessions)
 
 
 def unassigned_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answered calls that no agent can be named for, with or without a station."""
-    return unassigned.list_unassigned(Logs(spark, data_dir).assigned(keep_null_stations=True))
+    weighed = Logs(spark, data_dir).weighed(keep_null_stations=True)
+    return unassigned.list_unassigned(unassigned.rows_without_agent(weighed))
 
 
 def calls_outside_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +112,5 @@ def unassigned_nearest_session(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _outside_sessions(logs: Logs) -> DataFrame:
-    """A station with sessions is a known one, so the check against the activity log can go."""
-    unmatched = match_sessions(logs.calls, logs.sessions).where("agent_id IS NULL")
+    unmatched = unassigned.rows_without_agent(logs.weighed())
     return unassigned.list_outside_sessions(materialize(unmatched), logs.sessions)

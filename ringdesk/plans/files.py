@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from ringdesk.jobs import ingest
 from ringdesk.operators.rows import stack
 from ringdesk.plans.logs import Logs, open_store
-from ringdesk.sources.csv_files import read_csv, read_csv_inferred, write_csv
+from ringdesk.sources.csv_files import read_csv, read_csv_inferred
 from ringdesk.sources.csv_lines import file_types
 from ringdesk.sources.schemas import CALL_LOG, conform, text_columns
-from ringdesk.sources.scratch import scratch_folder
 
 
 def call_csv_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -40,16 +39,10 @@ def csv_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_roundtrip_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the call log as CSV and read the export under the declared schema."""
-    return read_csv(spark, _export_call_log(spark, data_dir), CALL_LOG, exact=True)
+    return read_csv(spark, Logs(spark, data_dir).export("call_log"), CALL_LOG, exact=True)
 
 
 def csv_roundtrip_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the call log as CSV, infer the export's types, and cast them back to the log's."""
-    export = _export_call_log(spark, data_dir)
+    export = Logs(spark, data_dir).export("call_log")
     return conform(read_csv_inferred(spark, export, text_columns(CALL_LOG)), CALL_LOG)
-
-
-def _export_call_log(spark: SparkSession, data_dir: str) -> str:
-    path = f"{scratch_folder(spark, 'export')}/call_log"
-    write_csv(Logs(spark, data_dir).call_log, path)
-    return path

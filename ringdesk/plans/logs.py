@@ -8,11 +8,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ringdesk.functions.clock import DEFAULT_EPOCH_RULE, EpochRule
+from ringdesk.processing import enrichment
 from ringdesk.processing.cleaning import clean_calls, with_call_times
-from ringdesk.processing.enrichment import assign_calls, credit_agents, enrich_calls
 from ringdesk.processing.sessions import build_sessions
 from ringdesk.processing.stations import known_stations, with_centre
+from ringdesk.session import concurrently
 from ringdesk.sources import schemas
+from ringdesk.sources.csv_files import write_csv
 from ringdesk.sources.files import SharedPath
 from ringdesk.sources.scratch import materialize, scratch_folder
 from ringdesk.sources.store import TableStore
@@ -54,6 +56,12 @@ class Logs:
     def table(self, name: str) -> DataFrame:
         return read_parquet(self.spark, self.path(name), TABLES[name])
 
+    def export(self, name: str) -> str:
+        """Write a table as CSV to a scratch folder; returns its path."""
+        path = f"{scratch_folder(self.spark, 'export')}/{name}"
+        write_csv(self.table(name), path)
+        return path
+
     def feed(self, name: str) -> DataFrame:
         """The table as a stream of its files."""
         if not SharedPath(self.spark, self.path(name)).exists():
@@ -99,13 +107,37 @@ class Logs:
 
     def processed(self) -> DataFrame:
         """The processed call table."""
-        return enrich_calls(self.calls, self.sessions, self.known)
+        profile = self.profile(self.calls)
+        return enrichment.enrich_calls(self.calls, self.sessions, self.known, profile=profile)
 
-    def assigned(self, *, keep_null_stations: bool = False) -> DataFrame:
-        """The rows of the processed table without the staffing count, which is costly."""
-        calls = clean_calls(self.call_log, self.rule, keep_null_stations=keep_null_stations)
-        return assign_calls(calls, self.sessions, self.known)
+    def assigned(self) -> DataFrame:
+        """The rows of the processed table without the staffing count."""
+        profile = self.profile(self.calls)
+        return enrichment.assign_calls(self.calls, self.sessions, self.known, profile)
 
     def credited(self) -> DataFrame:
         """Those of the `assigned` rows that have an agent."""
-        return credit_agents(self.calls, build_sessions(self.activity))
+        return enrichment.credit_agents(self.calls, build_sessions(self.activity))
+
+    def weighed(self, *, keep_null_stations: bool = False) -> DataFrame:
+        """Each call of the processed table once, with the number of rows that it has there."""
+        calls = clean_calls(self.call_log, self.rule, keep_null_stations=keep_null_stations)
+        profile = self.profile(calls)
+        return enrichment.weigh_calls(calls, self.sessions, self.known, profile)
+
+    def weighed_with_staff(self) -> DataFrame:
+        """The `weighed` calls with the staffing count."""
+        profile = self.profile(self.calls)
+        weighed, staff = concurrently(
+            self.spark,
+            lambda: enrichment.weigh_calls(self.calls, self.sessions, self.known, profile),
+            lambda: enrichment.staff_by_second(profile, enrichment.session_steps(self.sessions)),
+        )
+        return enrichment.with_staff_on_shift(weighed, staff, profile)
+
+    def profile(self, calls: DataFrame) -> DataFrame:
+        """The profile of these calls. The sessions that they will meet are built meanwhile."""
+        profile, _ = concurrently(
+            self.spark, lambda: enrichment.profile_calls(calls), lambda: self.sessions
+        )
+        return profile

@@ -87,9 +87,11 @@ def peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return centres.peak_concurrency(Logs(spark, data_dir).centre_calls())
 
 
-def erlang_c_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The agents each centre needed each hour to answer nine calls in ten within 15 seconds."""
-    return centres.staffing_needs(Logs(spark, data_dir).centre_calls())
+def erlang_c_staffing(
+    spark: SparkSession, data_dir: str, share: float = 0.9, seconds: int = 15
+) -> DataFrame:
+    """The agents each centre needed each hour to answer a share of its calls in time."""
+    return centres.staffing_needs(Logs(spark, data_dir).centre_calls(), share, seconds)
 
 
 def wait_by_queue_depth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,4 +124,4 @@ def approx_distinct_rolling(
 
 
 def _hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.hourly_totals(Logs(spark, data_dir).processed())
+    return traffic.hourly_totals(Logs(spark, data_dir).weighed_with_staff(), "row_count")

@@ -74,6 +74,12 @@ def call_end() -> Column:
     return add_seconds(PICKUP, F.col(DURATION))
 
 
+def count_fractional(name: str) -> Column:
+    """How many values of a floating-point column no 64-bit integer can hold."""
+    value = F.col(name)
+    return F.count_if(~((value >= -(2.0**63)) & (value < 2.0**63) & (value == F.rint(value))))
+
+
 def audit_epochs(
     call_log: DataFrame,
     columns: Sequence[str] = EPOCH_COLUMNS,
@@ -83,11 +89,10 @@ def audit_epochs(
 
     def profile(name: str) -> Column:
         value = F.col(name)
-        whole = (value >= -(2.0**63)) & (value < 2.0**63) & (value == F.rint(value))
         counts = named(
             column_name=F.lit(name),
             non_null=F.count(value),
-            fractional=F.count_if(~whole),
+            fractional=count_fractional(name),
             second_values=F.count_if(is_finite(value) & ~rule.in_milliseconds(value)),
             millisecond_values=F.count_if(is_finite(value) & rule.in_milliseconds(value)),
         )
@@ -100,15 +105,6 @@ def audit_epochs(
     )
 
 
-def integral_columns(rows: DataFrame, columns: Sequence[str] = EPOCH_COLUMNS) -> list[str]:
-    """Those of `columns` that exist, are floating-point and hold only whole numbers."""
-    kinds = dict(rows.dtypes)
-    floating = [name for name in columns if kinds.get(name) in ("float", "double")]
-    if not floating:
-        return []
-    return [row.column_name for row in audit_epochs(rows, floating).collect() if row.is_integral]
-
-
 def narrow_to_integers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Store the columns found by `integral_columns` as 64-bit integers."""
+    """Store columns without fractional values as 64-bit integers."""
     return rows.withColumns({name: F.col(name).cast("bigint") for name in columns})

@@ -4,20 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringdesk.functions.clock import FIRST_SECOND, WEEK, from_seconds
-from ringdesk.functions.columns import or_zero
-from ringdesk.operators.intervals import join_covering
+from ringdesk.functions.clock import WEEK, dawn, slot_of, to_seconds
+from ringdesk.functions.columns import named, or_zero
+from ringdesk.operators.intervals import SLOT_SECONDS, join_covering, profile_points
 from ringdesk.operators.joins import lookup
-from ringdesk.operators.levels import crossing, interval_steps, levels_at, sweep
+from ringdesk.operators.levels import crossing, interval_steps, levels_at, levels_by_second, sweep
 from ringdesk.operators.rows import stack
+from ringdesk.operators.running import Running, with_running
+from ringdesk.processing.sessions import SEAT
 from ringdesk.processing.stations import known_stations
 from ringdesk.session import concurrently
 from ringdesk.sources.schemas import ON_SHIFT, PICKUP, PROCESSED_CALLS, STATION
 from ringdesk.sources.scratch import materialize
 
+# A profile marks the parts of a slot that have pickups with the bits of one number.
+PARTS_PER_SLOT = 60
+PART_SECONDS = SLOT_SECONDS // PARTS_PER_SLOT
+
 
 def with_agent(rows: DataFrame) -> DataFrame:
     """The sessions or calls whose agent is known."""
@@ -73,37 +79,125 @@ def with_staffing(rows: DataFrame, staff: DataFrame, profile: DataFrame | None =
     return lookup(rows, staff, keys, profile=profile).withColumn(name, or_zero(name))
 
 
-def assign_calls(calls: DataFrame, sessions: DataFrame, known: DataFrame) -> DataFrame:
+def profile_calls(calls: DataFrame, *extras: Column) -> DataFrame:
+    """All that the joins need to know about the calls beforehand, from one pass over them.
+
+    One row per station and time slot tells which stations occur, where open sessions matter, which
+    keys are hot and for which minutes the staff must be counted.
+    """
+    part = F.pmod(slot_of(PICKUP, PART_SECONDS), F.lit(PARTS_PER_SLOT)).cast("int")
+    parts = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), part))
+    return profile_points(_timed(calls), STATION, "_at", parts.alias("_parts"), *extras)
+
+
+def staff_by_second(profile: DataFrame, steps: DataFrame) -> DataFrame:
+    """The level of `steps` in every second of the parts in which `profile` has pickups.
+
+    That is at most 350 kB for a day, however many calls and sessions it has.
+    """
+    parts = (
+        profile.groupBy("_slot")
+        .agg(F.bit_or("_parts").alias("_parts"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(PARTS_PER_SLOT - 1))))
+        .where(F.getbit("_parts", "bit") == 1)
+        .select((F.col("_slot") * PARTS_PER_SLOT + F.col("bit")).alias("slot"))
+    )
+    levels = levels_by_second(steps, parts, PART_SECONDS).toDF("_part", "_levels")
+    return materialize(levels.withColumn("_slot", F.floor(F.col("_part") / PARTS_PER_SLOT)))
+
+
+def with_staff_on_shift(rows: DataFrame, staff: DataFrame, profile: DataFrame) -> DataFrame:
+    """Add the count from `staff_by_second`; 0 where the pickup time is unknown."""
+    keys = {"_slot": slot_of(PICKUP, SLOT_SECONDS), "_part": slot_of(PICKUP, PART_SECONDS)}
+    # The profile has calls without a time under a slot too, so that they are salted if hot.
+    keys["_slot"] = F.coalesce(keys["_slot"], slot_of(dawn(), SLOT_SECONDS))
+    level = F.get("_levels", F.pmod(to_seconds(PICKUP), F.lit(PART_SECONDS)).cast("int"))
+    joined = lookup(rows.withColumns(keys), staff, list(keys), profile=profile)
+    return joined.select(*rows.columns, or_zero(level).cast("bigint").alias(ON_SHIFT))
+
+
+def assign_calls(
+    calls: DataFrame, sessions: DataFrame, known: DataFrame, profile: DataFrame | None = None
+) -> DataFrame:
     """The rows of the processed table without the staffing count, for reports that need none.
 
     This is `drop_unknown_stations` and `match_sessions` in one join, which saves a shuffle of the
     calls: each unknown station gets an endless stand-in session, and its matches are dropped.
     """
-    dawn = from_seconds(F.lit(FIRST_SECOND - 1))
-    unknown = known_stations(calls).join(known, STATION, "left_anti")
-    seats = stack(_by_station(sessions), unknown.withColumn("login_time", dawn))
-    # A call without a pickup time counts as earlier than any real session.
-    timed = calls.withColumn("_at", F.coalesce(PICKUP, dawn))
-    matched = join_covering(timed, seats, STATION, "_at", "login_time", "logout_time", "left")
-    return matched.where(~F.col("login_time").eqNullSafe(dawn)).drop("_at")
+    profile = profile_calls(calls) if profile is None else profile
+    unknown = known_stations(profile).join(known, STATION, "left_anti")
+    seats = stack(_by_station(sessions), unknown.withColumn("login_time", dawn()))
+    span = "login_time", "logout_time"
+    matched = join_covering(_timed(calls), seats, STATION, "_at", *span, "left", profile)
+    return matched.where(~F.col("login_time").eqNullSafe(dawn())).drop("_at")
 
 
 def enrich_calls(
-    calls: DataFrame, sessions: DataFrame, known: DataFrame, *, distinct_agents: bool = False
+    calls: DataFrame,
+    sessions: DataFrame,
+    known: DataFrame,
+    *,
+    distinct_agents: bool = False,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """The processed call table: cleaned calls at known stations, with agent and staffing.
 
     `total_number_of_agents` counts the sessions running at pickup at any station, so an agent at
     three stations counts three times, or once with `distinct_agents`. `sessions` is read several
-    times and should be stored or materialised.
+    times and should be stored or materialised. `calls` is read twice, or once given its `profile`.
     """
+    profile = profile_calls(calls) if profile is None else profile
     steps = duty_steps(sessions) if distinct_agents else session_steps(sessions)
     assigned, staff = concurrently(
         calls.sparkSession,
-        lambda: assign_calls(calls, sessions, known),
-        lambda: staff_at_pickups(calls, steps),
+        lambda: assign_calls(calls, sessions, known, profile),
+        lambda: staff_by_second(profile, steps),
     )
-    return with_staffing(assigned, staff, profile=calls).select(*PROCESSED_CALLS)
+    return with_staff_on_shift(assigned, staff, profile).select(*PROCESSED_CALLS)
+
+
+def weigh_calls(
+    calls: DataFrame, sessions: DataFrame, known: DataFrame, profile: DataFrame | None = None
+) -> DataFrame:
+    """Each call of `assign_calls` once, with its `row_count` there and its `unassigned_rows`.
+
+    A call meets one stretch of its station's timeline and no sessions, so the work does not grow
+    with the number of sessions that overlap or were never closed.
+    """
+    covered = assign_calls(calls, materialize(_stretches(sessions)), known, profile)
+    rows = F.coalesce("running", F.lit(1))
+    counts = named(row_count=rows, unassigned_rows=rows - or_zero("with_agent"))
+    return covered.select(*calls.columns, *counts)
+
+
+def as_weighed(processed: DataFrame) -> DataFrame:
+    """Rows of the processed table with the columns that `weigh_calls` adds."""
+    counts = {"row_count": F.lit(1), "unassigned_rows": F.isnull("agent_id").cast("int")}
+    return processed.withColumns(counts)
+
+
+def _stretches(sessions: DataFrame) -> DataFrame:
+    """Disjoint spans per station, with the sessions `running` in each and those `with_agent`."""
+    steps = interval_steps(sessions.dropna(subset="station_id"), SEAT, "login_time", "logout_time")
+    named_step = F.when(F.isnull("agent_id"), 0).otherwise(F.col("step"))
+    instants = steps.groupBy("station_id", F.col("time").alias("login_time")).agg(
+        *named(step=F.sum("step"), named_step=F.sum(named_step))
+    )
+    swept = with_running(
+        instants,
+        ["station_id"],
+        "login_time",
+        slot_of("login_time", WEEK),
+        running=Running(F.sum, "step"),
+        with_agent=Running(F.sum, "named_step"),
+        logout_time=Running(F.min, "login_time", exclusive=True, reverse=True),
+    )
+    return swept.where(F.col("running") > 0).drop("step", "named_step")
+
+
+def _timed(calls: DataFrame) -> DataFrame:
+    """A call without a pickup time counts as earlier than any real session."""
+    return calls.withColumn("_at", F.coalesce(PICKUP, dawn()))
 
 
 def _by_station(sessions: DataFrame) -> DataFrame:

@@ -15,28 +15,38 @@ from ringdesk.processing.stations import known_stations
 from ringdesk.sources.schemas import END_TEXT, PICKUP, PICKUP_EPOCH, RING, RING_EPOCH, STATION
 
 
-def assignment_counts(processed: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Six counts on why calls lack an agent, for two scopes.
+def rows_without_agent(weighed: DataFrame) -> DataFrame:
+    """From `weigh_calls`, the rows of the processed table that have no agent."""
+    copies = F.explode(F.sequence(F.lit(1), F.col("unassigned_rows")))
+    return (
+        weighed.where(F.col("unassigned_rows") > 0)
+        .withColumns({"agent_id": F.lit(None).cast("string"), "_copy": copies})
+        .drop("row_count", "unassigned_rows", "_copy")
+    )
+
+
+def assignment_counts(weighed: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Six counts on why the calls of `weigh_calls` or `as_weighed` lack an agent, in two scopes.
 
     Scope 'job' has the rows with a station, as the batch job keeps them; 'with_null_stations' has
     all rows. The two differ when the calls were cleaned with `keep_null_stations`.
     """
-    unassigned, placed = F.col("_unassigned"), F.col(STATION).isNotNull()
-    per_station = processed.groupBy(STATION, F.isnull("agent_id").alias("_unassigned")).count()
-    conditions = {
-        "total_calls": F.lit(True),
-        "assigned_calls": ~unassigned,
+    rows, unassigned = F.col("row_count"), F.col("unassigned_rows")
+    placed = F.col(STATION).isNotNull()
+    per_station = weighed.groupBy(STATION).agg(
+        *named(row_count=F.sum(rows), unassigned_rows=F.sum(unassigned))
+    )
+    amounts = {
+        "total_calls": rows,
+        "assigned_calls": rows - unassigned,
         "unassigned_calls": unassigned,
-        "null_station_calls": ~placed,
-        "station_without_agent": unassigned & placed,
-        "outside_sessions": unassigned & F.col("_staffed"),
+        "null_station_calls": F.when(~placed, rows),
+        "station_without_agent": F.when(placed, unassigned),
+        "outside_sessions": F.when(F.col("_staffed"), unassigned),
     }
 
     def scope(name: str, included: Column) -> Column:
-        counts = {
-            count: or_zero(F.sum(F.when(included & condition, F.col("count"))))
-            for count, condition in conditions.items()
-        }
+        counts = {count: or_zero(F.sum(F.when(included, rows))) for count, rows in amounts.items()}
         return F.struct(*named(scope=F.lit(name), **counts))
 
     scopes = F.array(scope("job", placed), scope("with_null_stations", F.lit(True)))

@@ -92,7 +92,8 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column | int:
     if isinstance(kind, T.StructType):
         return WORD_BYTES + sum(_value_bytes(value[field.name], field.dataType) for field in kind)
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        return WORD_BYTES * (2 + or_zero(F.array_size(value)))
+        narrow = isinstance(kind.elementType, (T.IntegerType, T.FloatType))
+        return 2 * WORD_BYTES + WORD_BYTES // (1 + narrow) * or_zero(F.array_size(value))
     if isinstance(kind, (T.ArrayType, T.MapType)):
         return _value_bytes(F.to_json(value), T.StringType())
     if isinstance(kind, (T.StringType, T.BinaryType)):

@@ -28,10 +28,12 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
     rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
 
 
-def read_log(spark: SparkSession, path: str, schema: Schema, file_format: str) -> DataFrame:
+def read_log(
+    spark: SparkSession, path: str, schema: Schema, file_format: str, *, exact: bool = False
+) -> DataFrame:
     """A log for a job that scans it several times. CSV is parsed once, into a Parquet table."""
     if _is_csv(file_format):
-        return materialize_table(read_csv(spark, path, schema))
+        return materialize_table(read_csv(spark, path, schema, exact=exact))
     return read_parquet(spark, path, schema)
 
 
