@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ringdesk.functions.clock import DEFAULT_EPOCH_RULE, EpochRule, hour_start, to_seconds
 from ringdesk.functions.columns import named, or_zero
-from ringdesk.jobs.merging import add_totals, apply_changes, find_rows
+from ringdesk.jobs.merging import add_totals
+from ringdesk.jobs.revised_table import RevisedTable
 from ringdesk.operators.rows import stack
 from ringdesk.processing.cleaning import clean_calls, raw_ring_time
 from ringdesk.processing.revisions import RECORD, logged_records, number_versions, replacements
@@ -17,14 +18,12 @@ from ringdesk.sources.scratch import materialize
 from ringdesk.sources.store import Table, TableStore
 
 # Updates concern recent calls, so filing by ring date keeps a batch to a few days of each table.
-CURRENT_CALLS = Table("current_calls", RECORD, ["call_id"], filed_by=raw_ring_time)
+CURRENT_CALLS = RevisedTable(Table("current_calls", RECORD, filed_by=raw_ring_time), "call_id")
+# Any update beats a row of the log, so a job that needs no old records never looks those up.
+UPSERTED_CALLS = RevisedTable(CURRENT_CALLS.base, "call_id", findable="update_id IS NOT NULL")
 CALLS_WITHOUT_ID = Table("calls_without_id", CALL_LOG)
-CALL_RECORDS = Table(
-    "call_records",
-    {**RECORD, "version_no": "int", "valid_to": "timestamp_ntz"},
-    ["call_id", "update_id"],
-    filed_by=raw_ring_time,
-)
+VERSION = {**RECORD, "version_no": "int", "valid_to": "timestamp_ntz"}
+CALL_RECORDS = RevisedTable(Table("call_records", VERSION, filed_by=raw_ring_time), "call_id")
 STATION_HOURS = Table(
     "station_hours",
     {
@@ -48,8 +47,8 @@ def delivery_batches(updates: DataFrame, count: int) -> list[DataFrame]:
 
 
 def load_current_calls(store: TableStore, call_log: DataFrame) -> None:
-    """Fill `CURRENT_CALLS` from the log; rows without an id go to `CALLS_WITHOUT_ID`."""
-    _fill_current_calls(store, call_log)
+    """Fill `UPSERTED_CALLS` from the log; rows without an id go to `CALLS_WITHOUT_ID`."""
+    _fill_current_calls(store, UPSERTED_CALLS, call_log)
     store.commit()
 
 
@@ -61,33 +60,33 @@ def merge_updates(store: TableStore, updates: DataFrame) -> None:
 
 def upsert_calls(store: TableStore, updates: DataFrame) -> None:
     """`merge_updates` without the commit."""
-    apply_changes(store, CURRENT_CALLS, _changes(store, updates))
+    changes = replacements(UPSERTED_CALLS.find(store, updates), updates)
+    UPSERTED_CALLS.revise(store, changes.where("added"))
 
 
 def current_calls(store: TableStore) -> DataFrame:
     """One raw record per call, with the `update_id` that set it; null if the log's row stands."""
-    return store.read(CURRENT_CALLS).drop("received_at")
+    return CURRENT_CALLS.read(store).drop("received_at")
 
 
 def load_history(store: TableStore, call_log: DataFrame) -> None:
     """Start the history with each logged call as its first version."""
     first = {"version_no": F.lit(1), "valid_to": F.lit(None)}
-    store.replace(CALL_RECORDS, logged_records(call_log).withColumns(first))
+    CALL_RECORDS.fill(store, logged_records(call_log).withColumns(first))
     store.commit()
 
 
 def extend_history(store: TableStore, updates: DataFrame) -> None:
     """Renumber the versions of the calls in a batch, which may be out of order or a repeat."""
-    stored = find_rows(store, CALL_RECORDS, updates.select("call_id"))
-    versions = number_versions(stack(stored, updates)).withColumn("added", F.lit(True))
-    apply_changes(store, CALL_RECORDS, materialize(versions))
+    stored = CALL_RECORDS.find(store, updates)
+    CALL_RECORDS.revise(store, number_versions(stack(stored, updates)))
     store.commit()
 
 
 def version_history(store: TableStore) -> DataFrame:
     """Every state that each call's record has had, and from when to when it was valid."""
     return (
-        store.read(CALL_RECORDS)
+        CALL_RECORDS.read(store)
         .dropna(subset="version_no")
         .select(
             *CALL_LOG,
@@ -103,8 +102,8 @@ def load_traffic(
     store: TableStore, call_log: DataFrame, rule: EpochRule = DEFAULT_EPOCH_RULE
 ) -> None:
     """Fill `CURRENT_CALLS` from the log, and `STATION_HOURS` from that."""
-    _fill_current_calls(store, call_log)
-    records = store.read(CURRENT_CALLS).withColumn("added", F.lit(True))
+    _fill_current_calls(store, CURRENT_CALLS, call_log)
+    records = CURRENT_CALLS.read(store).withColumn("added", F.lit(True))
     store.replace(STATION_HOURS, _hourly_amounts(records, rule))
     store.commit()
 
@@ -113,10 +112,10 @@ def adjust_traffic(
     store: TableStore, updates: DataFrame, rule: EpochRule = DEFAULT_EPOCH_RULE
 ) -> None:
     """Upsert a batch, take the replaced records out of the totals and put the new ones in."""
-    changes = _changes(store, updates)
+    changes = materialize(replacements(CURRENT_CALLS.find(store, updates), updates))
     concurrently(
         store.spark,
-        lambda: apply_changes(store, CURRENT_CALLS, changes),
+        lambda: CURRENT_CALLS.revise(store, changes.where("added")),
         lambda: add_totals(store, STATION_HOURS, _hourly_amounts(changes, rule)),
     )
     store.commit()
@@ -132,20 +131,14 @@ def station_hours(store: TableStore) -> DataFrame:
     )
 
 
-def _fill_current_calls(store: TableStore, call_log: DataFrame) -> None:
+def _fill_current_calls(store: TableStore, table: RevisedTable, call_log: DataFrame) -> None:
     concurrently(
         store.spark,
-        lambda: store.replace(CURRENT_CALLS, logged_records(call_log)),
+        lambda: table.fill(store, logged_records(call_log)),
         lambda: store.replace(CALLS_WITHOUT_ID, call_log.where(F.isnull("call_id"))),
     )
 
 
-def _changes(store: TableStore, updates: DataFrame) -> DataFrame:
-    """The stored records that a batch replaces, and the ones `added` in their place."""
-    current = find_rows(store, CURRENT_CALLS, updates.select("call_id"))
-    return materialize(replacements(current, updates))
-
-
 def _hourly_amounts(changes: DataFrame, rule: EpochRule) -> DataFrame:
     sign, duration = F.when(F.col("added"), 1).otherwise(-1), F.col(DURATION)
     return (

@@ -3,42 +3,53 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringdesk.functions.clock import date_of, day_number
+from ringdesk.functions.clock import date_of
+from ringdesk.functions.columns import named
 from ringdesk.operators.joins import lookup
 from ringdesk.operators.rows import stack
 from ringdesk.sources.scratch import materialize
 from ringdesk.sources.store import Day, Table, TableStore
 
 
-def find_rows(store: TableStore, table: Table, wanted: DataFrame) -> DataFrame:
-    """The stored rows that equal a row of `wanted` in its columns.
+def span_day(start: str, end: str) -> Column:
+    """The day to file a span under: of all it touches, the one divisible by the most powers of 2.
 
-    A first pass over just those columns finds the days; only these are read in full.
+    That makes the days a binary search tree of spans. Those that touch a given day, however long
+    they are, lie under one of its few ancestors. Open spans are undated.
     """
-    wanted = materialize(wanted.distinct())
-    days = table.days_of(lookup(store.read(table), wanted, wanted.columns, "left_semi"))
-    return lookup(store.read(table, days), wanted, wanted.columns, "left_semi")
+    before, last = F.greatest(_ordinal(start), F.lit(1)) - 1, _ordinal(end)
+    spare_bits = F.length(F.bin(before.bitwiseXOR(last))) - 1
+    spare = last % F.call_function("shiftleft", F.lit(1), spare_bits)
+    return F.date_sub(date_of(end), spare)
 
 
-def rows_since(store: TableStore, table: Table, by: Sequence[str], starts: DataFrame) -> DataFrame:
-    """For each group `by` in `starts`, the rows filed at or after its earliest `since`, or undated.
+def spans_near(
+    store: TableStore, table: Table, by: Sequence[str], span: tuple[str, str], reach: DataFrame
+) -> DataFrame:
+    """Rows filed by `span_day` that include all that touch `since` to `until` in their group `by`.
 
-    Days before the earliest `since` of all are not read.
+    Only the days that can hold such a span are read, so a stray old row adds next to nothing.
     """
+    periods = reach.groupBy(_ordinal("since")).agg(F.max(_ordinal("until"))).collect()
+
+    def may_touch(day: date) -> bool:
+        number = day.toordinal()
+        radius = number & -number
+        return any(number - radius < last and first < number + radius for first, last in periods)
+
     # Packed in a struct, null equals null.
     group = F.struct(*by).alias("_group")
-    earliest = materialize(starts.groupBy(group).agg(F.min("since").alias("_since")))
-    first = earliest.agg(F.min(F.unix_date(date_of("_since")))).first()[0]
-    if first is None:
-        return store.read(table, [])
-    days = [day for day in store.days(table) if day is None or day_number(day) >= first]
-    reached = F.isnull(table.filed_by) | (F.col(table.filed_by) >= F.col("_since"))
-    recent = store.read(table, days).select("*", group)
-    return lookup(recent, earliest, ["_group"], "left_semi", where=reached).drop("_group")
+    bounds = reach.groupBy(group).agg(*named(_since=F.min("since"), _until=F.max("until")))
+    start, end = map(F.col, span)
+    touches = (start <= F.col("_until")) & (end.isNull() | (F.col("_since") <= end))
+    rows = store.read(table, [day for day in store.days(table) if not day or may_touch(day)])
+    near = lookup(rows.select("*", group), bounds, ["_group"], "left_semi", where=touches)
+    return near.drop("_group")
 
 
 def apply_changes(store: TableStore, table: Table, changes: DataFrame) -> None:
@@ -77,19 +88,29 @@ def append_unseen(store: TableStore, table: Table, rows: DataFrame) -> DataFrame
     return unseen
 
 
-def add_totals(store: TableStore, table: Table, amounts: DataFrame) -> None:
-    """Add `amounts`, which may be negative, to a table of sums. A `row_count` of 0 drops a key."""
+def add_totals(
+    store: TableStore, table: Table, amounts: DataFrame, maxima: Sequence[str] = ()
+) -> None:
+    """Add `amounts`, which may be negative, to a table of sums and `maxima`.
+
+    A `row_count` of 0 drops a key.
+    """
     amounts = materialize(amounts)
     days = _stored_days(store, table, amounts)
     sums = [name for name in table.schema if name not in table.key]
     totals = (
         stack(store.read(table, days), amounts)
         .groupBy(*table.key)
-        .agg(*(F.sum(name).alias(name) for name in sums))
+        .agg(*((F.max if name in maxima else F.sum)(name).alias(name) for name in sums))
     )
     store.replace(table, totals.where(F.col("row_count") > 0), days)
 
 
+def _ordinal(time: str) -> Column:
+    """The number of the day, with 1 January of year 1 as 1."""
+    return F.unix_date(date_of(time)) + date(1970, 1, 1).toordinal()
+
+
 def _stored_days(store: TableStore, table: Table, rows: DataFrame) -> list[Day]:
     """The days that have rows both in the table and in `rows`."""
     stored = set(store.days(table))

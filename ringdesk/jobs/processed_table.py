@@ -12,6 +12,7 @@ from ringdesk.functions.columns import named, or_zero
 from ringdesk.jobs.session_table import KNOWN_STATIONS, apply_activity, days_affected, sessions_on
 from ringdesk.operators.joins import lookup
 from ringdesk.processing.enrichment import enrich_calls
+from ringdesk.session import concurrently
 from ringdesk.sources.schemas import (
     CLEAN_CALLS,
     DURATION,
@@ -28,6 +29,11 @@ _PENDING = Table("pending_calls", CLEAN_CALLS, filed_by=PICKUP)
 
 # Up to this many steps, scanning the whole log in each is cheaper than copying it.
 MAX_LOG_SCANS = 3
+DAYS_PER_STEP = 7
+
+# The note that maps each processed date to the count and checksum of the calls that it was made
+# from, or to null while it waits to be redone.
+MARKS = "day_marks"
 
 
 def enrich_from_store(
@@ -48,13 +54,16 @@ def backfill(
     last: date = date.max,
     *,
     undated: bool = True,
-    days_per_step: int = 7,
+    days_per_step: int = DAYS_PER_STEP,
 ) -> list[Day]:
     """Process the pickup dates from `first` through `last` that are not complete; returns them.
 
+    A date is complete while its calls have the count and checksum that they had when it was
+    stored, so late or corrected calls get it redone. Dates that `calls` lacks are left alone.
+
     The store must hold the sessions of the whole activity log. Each step commits its rows together
-    with the list of complete dates, so a restart skips those and redoes a step that was cut short.
-    `undated` includes the calls whose pickup time is unknown.
+    with their marks, so a restart skips those and redoes a step that was cut short. `undated`
+    includes the calls whose pickup time is unknown.
     """
     if not store.version:
         raise ValueError("store the sessions before backfilling the calls")
@@ -62,34 +71,53 @@ def backfill(
     def is_wanted(day: Day) -> bool:
         return first <= day <= last if day else undated
 
-    complete = set(complete_days(store))
-    pending = [day for day in PROCESSED.days_of(calls) if is_wanted(day) and day not in complete]
-    for days, their_calls in _steps(calls, pending, days_per_step):
-        _rebuild(store, their_calls, days)
-        store.commit()
+    marks = _day_marks(calls)
+    pending = [day for day in _outdated(store, marks) if is_wanted(day)]
+    _rebuild(store, calls, pending, marks, days_per_step)
     return pending
 
 
-def refresh(store: TableStore, calls: DataFrame, late_activity: DataFrame) -> list[Day]:
-    """Merge late activity and redo just the complete dates that it affects; returns those.
+def refresh(
+    store: TableStore,
+    calls: DataFrame,
+    late_activity: DataFrame,
+    *,
+    days_per_step: int = DAYS_PER_STEP,
+) -> list[Day]:
+    """Merge late activity and redo just the processed dates that are now stale; returns those.
 
-    A date is affected if a changed session reaches into it, or if it has calls at a station that
-    only the late rows know. Sessions and calls change in one commit.
+    A date is stale if a changed session reaches into it, if it has calls at a station that only
+    the late rows know, or if its calls have changed. The sessions are committed together with the
+    list of stale dates. A run that stops among the steps after that is finished by the next one,
+    and a date that `calls` lacks waits for a run that has it.
     """
-    complete = complete_days(store)
-    changes, new_stations = apply_activity(store, late_activity)
+    processed = complete_days(store)
+    (changes, new_stations), marks = concurrently(
+        store.spark, lambda: apply_activity(store, late_activity), lambda: _day_marks(calls)
+    )
     admitted = PROCESSED.days_of(lookup(calls, new_stations, [STATION], "left_semi"))
-    affected = {*days_affected(changes, complete), *admitted}
-    stale = [day for day in complete if day in affected]
-    if stale:
-        _rebuild(store, calls, stale)
+    for day in {*days_affected(changes, processed), *admitted}.intersection(processed):
+        store.notes[MARKS][day_name(day)] = None
     store.commit()
+    stale = [day for day in _outdated(store, marks) if day in processed]
+    _rebuild(store, calls, stale, marks, days_per_step)
     return stale
 
 
+def drop_vacated_days(store: TableStore, calls: DataFrame) -> list[Day]:
+    """Take out the dates on which `calls`, the whole log, no longer has any; returns them."""
+    remaining = set(PROCESSED.days_of(calls))
+    vacated = [day for day in complete_days(store) if day not in remaining]
+    store.clear(PROCESSED, vacated)
+    for day in vacated:
+        del store.notes[MARKS][day_name(day)]
+    store.commit()
+    return vacated
+
+
 def complete_days(store: TableStore) -> list[Day]:
-    """The pickup dates that have been processed in full."""
-    return [parse_day(name) for name in store.notes.get("complete_days", [])]
+    """The pickup dates that have been processed, in order."""
+    return [parse_day(name) for name in sorted(store.notes.get(MARKS, {}))]
 
 
 def control_totals(store: TableStore) -> DataFrame:
@@ -118,6 +146,23 @@ def _steps(calls: DataFrame, days: list[Day], size: int) -> Iterator[tuple[list[
     return ((group, staging.read(_PENDING, group)) for group in groups)
 
 
-def _rebuild(store: TableStore, calls: DataFrame, days: Sequence[Day]) -> None:
-    store.replace(PROCESSED, enrich_from_store(store, calls, days), days)
-    store.notes["complete_days"] = sorted(map(day_name, {*complete_days(store), *days}))
+def _day_marks(calls: DataFrame) -> dict[Day, str]:
+    """The count of each pickup date's calls, with a checksum that ignores their order."""
+    # A hash skips nulls, so it is also told where they are.
+    digest = F.xxhash64(*CLEAN_CALLS, *map(F.isnull, CLEAN_CALLS)).cast("decimal(20)")
+    mark = F.concat_ws(":", F.count("*"), F.sum(digest))
+    return dict(calls.groupBy(PROCESSED.day()).agg(mark).collect())
+
+
+def _outdated(store: TableStore, marks: dict[Day, str]) -> list[Day]:
+    stored = store.notes.get(MARKS, {})
+    return sorted((day for day in marks if marks[day] != stored.get(day_name(day))), key=day_name)
+
+
+def _rebuild(
+    store: TableStore, calls: DataFrame, days: list[Day], marks: dict[Day, str], days_per_step: int
+) -> None:
+    for step, their_calls in _steps(calls, days, days_per_step):
+        store.replace(PROCESSED, enrich_from_store(store, their_calls, step), step)
+        store.notes.setdefault(MARKS, {}).update({day_name(day): marks[day] for day in step})
+        store.commit()

@@ -8,10 +8,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringdesk.functions.clock import add_seconds, date_of, time_literal
-from ringdesk.jobs.merging import append_unseen, apply_changes, rows_since
+from ringdesk.functions.clock import add_seconds, date_of, dawn, time_literal
+from ringdesk.functions.columns import named
+from ringdesk.jobs.merging import append_unseen, apply_changes, span_day, spans_near
 from ringdesk.operators.rows import difference, stack
 from ringdesk.processing.sessions import (
+    BLANK,
     SEAT,
     SESSION_KEY,
     build_sessions,
@@ -35,8 +37,9 @@ def _login_if_short() -> Column:
 # Filed by login if over by the next day, else undated, so a day's sessions are in three places.
 SESSIONS = Table("sessions", schemas.SESSIONS, SESSION_KEY, filed_by=_login_if_short)
 
-# Each seat's different actions, linked to the next one and filed by its time, so that everything a
-# new row can change lies on or after its own day, or among the undated last actions.
+# Each seat's different actions, linked to the next one. With a blank action before all others,
+# the links cover all time, and a new row changes only the link that it falls into.
+LINK = ("action_time", "next_time")
 ACTIONS = Table(
     "linked_actions",
     {
@@ -47,7 +50,7 @@ ACTIONS = Table(
         "next_kind": "int",
     },
     [*SEAT, "action_time", "kind"],
-    filed_by="next_time",
+    filed_by=lambda: span_day(*LINK),
 )
 
 KNOWN_STATIONS = Table("known_stations", {schemas.STATION: "string"})
@@ -87,16 +90,21 @@ def apply_activity(store: TableStore, activity: DataFrame) -> tuple[DataFrame, D
 def update_sessions(store: TableStore, activity: DataFrame) -> DataFrame:
     """Apply activity rows to `SESSIONS` without committing; returns the rows removed and `added`.
 
-    Only the seats in `activity` are redone, and only from their earliest new row on.
+    Only the links around the new rows are redone. The stretches between them are missing both
+    before and after, so they make no difference.
     """
-    arrived = classify_actions(activity)
+    arrived = classify_actions(activity).dropna(subset="action_time")
     if not store.days(ACTIONS):
-        return _start_sessions(store, arrived)
-
-    arrived = arrived.dropna(subset="action_time")
-    starts = arrived.withColumnRenamed("action_time", "since")
-    before = materialize(rows_since(store, ACTIONS, SEAT, starts))
-    links = materialize(difference(before, link_actions(stack(before, arrived))))
+        return _start_sessions(store, classify_actions(activity))
+
+    reach = arrived.withColumns({"since": F.col("action_time"), "until": F.col("action_time")})
+    before = materialize(spans_near(store, ACTIONS, SEAT, LINK, reach))
+    known = (
+        before.select(*arrived.columns)
+        .union(before.select(*SEAT, "next_time", "next_kind"))
+        .union(_openings(arrived))
+    )
+    links = materialize(difference(link_actions(known), link_actions(known.union(arrived))))
     old, new = (lasting_sessions(links.where(side)) for side in ("NOT added", "added"))
     changes = materialize(difference(old.drop("observed"), new.drop("observed")))
     concurrently(
@@ -135,10 +143,14 @@ def days_affected(changes: DataFrame, days: Iterable[Day]) -> list[Day]:
 def _start_sessions(store: TableStore, actions: DataFrame) -> DataFrame:
     if store.days(SESSIONS):
         raise ValueError("these sessions were published as complete and cannot be extended")
-    linked = materialize(link_actions(actions))
+    linked = materialize(link_actions(actions.union(_openings(actions))))
     concurrently(
         store.spark,
         lambda: store.append(ACTIONS, linked),
         lambda: store.append(SESSIONS, lasting_sessions(linked)),
     )
     return store.read(SESSIONS).withColumn("added", F.lit(True))
+
+
+def _openings(actions: DataFrame) -> DataFrame:
+    return actions.select(*SEAT, *named(action_time=dawn(), kind=F.lit(BLANK))).distinct()

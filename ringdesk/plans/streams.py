@@ -90,7 +90,7 @@ def stream_station_presence(
 ) -> DataFrame:
     """Who is logged in at each station, and which stations stand empty."""
     job = activity.station_presence(Logs(spark, data_dir).feed("agent_activity"))
-    return job.catch_up(open_store(spark, store_dir)).read(activity.PRESENCE)
+    return activity.PRESENCE.read(job.catch_up(open_store(spark, store_dir)))
 
 
 def stream_call_session_match(

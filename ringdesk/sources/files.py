@@ -26,6 +26,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file or under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The names in this folder that match a glob pattern, in ascending order."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]

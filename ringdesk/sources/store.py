@@ -26,6 +26,8 @@ from ringdesk.sources.tables import read_parquet, write_parquet
 Day = date | None
 
 UNDATED = "undated"
+# A commit merges the folders of a day once there are more than these.
+FOLDERS_PER_DAY = 8
 
 
 def day_name(day: Day) -> str:
@@ -80,6 +82,7 @@ class TableStore:
         self.version: int = state.get("version", 0)
         self.notes: dict = state.get("notes", {})
         self._folders: dict[str, dict[str, list[str]]] = state.get("tables", {})
+        self._extended: dict[str, Table] = {}
 
     def reopen(self) -> TableStore:
         """The store as of its latest commit, as a restarted job would find it."""
@@ -104,26 +107,42 @@ class TableStore:
         target = self._root / folder
         day = F.coalesce(table.day().cast("string"), F.lit(UNDATED))
         write_parquet(conform(rows, table.schema).withColumn("day", day), target.location, "day")
+        self._extended[table.name] = table
         stored = self._folders.setdefault(table.name, {})
         for name in target.names("day=*"):
             stored.setdefault(name.removeprefix("day="), []).append(f"{folder}/{name}")
 
-    def replace(self, table: Table, rows: DataFrame, days: Iterable[Day] | None = None) -> None:
-        """Empty the given days, or the whole table, and then add `rows`."""
+    def clear(self, table: Table, days: Iterable[Day] | None = None) -> None:
+        """Empty the given days, or the whole table. Their files stay for earlier readers."""
         stored = self._folders.get(table.name, {})
         for name in list(stored) if days is None else map(day_name, days):
             stored.pop(name, None)
+
+    def replace(self, table: Table, rows: DataFrame, days: Iterable[Day] | None = None) -> None:
+        """Empty the given days, or the whole table, and then add `rows`."""
+        self.clear(table, days)
         self.append(table, rows)
 
     def compact(self, table: Table, max_folders: int = 1) -> None:
-        """Rewrite each day that appends have spread over more than `max_folders` folders."""
-        stored = self._folders.get(table.name, {})
-        days = [parse_day(name) for name, folders in stored.items() if len(folders) > max_folders]
-        if days:
-            self.replace(table, self.read(table, days), days)
+        """Merge the latest folders of each day that appends have spread over more than so many.
+
+        An old folder stays while it outweighs all later ones, so a row is rewritten only rarely.
+        """
+        merged = []
+        for folders in self._folders.get(table.name, {}).values():
+            if len(folders) > max_folders:
+                sizes, kept = [(self._root / path).size() for path in folders], 0
+                while kept < max_folders - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
+                    kept += 1
+                merged += [f"{self.folder}/{path}" for path in folders[kept:]]
+                del folders[kept:]
+        if merged:
+            self.append(table, read_parquet(self.spark, merged, table.schema))
 
     def commit(self) -> None:
-        """Make all changes and notes visible at once."""
+        """Compact what has grown too scattered, and make all changes and notes visible at once."""
+        for table in list(self._extended.values()):
+            self.compact(table, FOLDERS_PER_DAY)
         state = {"version": self.version + 1, "notes": self.notes, "tables": self._folders}
         (self._root / f"commits/{self.version + 1:012d}.json").publish_text(json.dumps(state))
         self.version += 1

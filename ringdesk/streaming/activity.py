@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ringdesk.functions.clock import DEFAULT_EPOCH_RULE, EpochRule, to_seconds
 from ringdesk.functions.columns import named
 from ringdesk.jobs.merging import append_unseen
+from ringdesk.jobs.revised_table import RevisedTable
 from ringdesk.jobs.session_table import (
     KNOWN_STATIONS,
     UNREADABLE_ACTIVITY,
@@ -27,14 +28,17 @@ from ringdesk.sources.scratch import materialize
 from ringdesk.sources.store import Table, TableStore
 from ringdesk.streaming.runner import StreamJob
 
-PRESENCE = Table(
-    "station_presence",
-    {
-        "station_id": "string",
-        "agents_present": "bigint",
-        "current_agent_id": "string",
-        **dict.fromkeys(("present_since", "last_action_time"), "timestamp_ntz"),
-    },
+WALLBOARD = {
+    "station_id": "string",
+    "agents_present": "bigint",
+    "current_agent_id": "string",
+    **dict.fromkeys(("present_since", "last_action_time"), "timestamp_ntz"),
+}
+PRESENCE = RevisedTable(Table("station_presence", WALLBOARD), "station_id")
+MOVES = ("login", "logout")
+LAST_MOVES = RevisedTable(
+    Table("last_moves", {**dict.fromkeys(SEAT, "string"), **dict.fromkeys(MOVES, "timestamp_ntz")}),
+    "station_id",
 )
 PICKUPS = Table(
     "pickups", {"call_id": "string", STATION: "string", PICKUP: "timestamp_ntz"}, filed_by=PICKUP
@@ -64,27 +68,37 @@ def station_presence(activity_feed: DataFrame) -> StreamJob:
     """Keep in `PRESENCE` who is logged in at each station.
 
     The state is the last login and logout of each agent and station, whatever the log's length.
+    A batch brings the seats that it changed, and only their stations are redone.
     """
     action, time = F.col("action_type"), F.col("action_time")
     seats = (
         readable_actions(activity_feed)
-        .where(action.isin("login", "logout"))
+        .where(action.isin(*MOVES))
         .dropna(subset=SEAT)
         .groupBy(*SEAT)
-        .agg(*(F.max(F.when(action == name, time)).alias(name) for name in ("login", "logout")))
+        .agg(*(F.max(F.when(action == name, time)).alias(name) for name in MOVES))
     )
 
     def apply(store: TableStore, batch: DataFrame) -> None:
         present = F.isnull("logout") | (F.col("login") > F.col("logout"))
         newest = F.min(F.when(present, F.struct(-to_seconds("login"), "agent_id", "login")))
-        wallboard = batch.groupBy("station_id").agg(
+        moves = materialize(
+            stack(LAST_MOVES.find(store, batch), batch)
+            .groupBy(*SEAT)
+            .agg(*(F.max(name).alias(name) for name in MOVES))
+        )
+        wallboard = moves.groupBy("station_id").agg(
             *named(agents_present=F.count_if(present), current_agent_id=newest.agent_id),
             newest.login.alias("present_since"),
             F.max(F.greatest("login", "logout")).alias("last_action_time"),
         )
-        store.replace(PRESENCE, wallboard)
+        concurrently(
+            store.spark,
+            lambda: LAST_MOVES.revise(store, moves),
+            lambda: PRESENCE.revise(store, wallboard),
+        )
 
-    return StreamJob(seats, apply, "complete")
+    return StreamJob(seats, apply, "update")
 
 
 def live_matches(

@@ -9,10 +9,19 @@ from pyspark.sql import functions as F
 
 from ringdesk.analytics.traffic import call_spells, merge_spells
 from ringdesk.analytics.waiting import TARGET_WAIT_SECONDS
-from ringdesk.functions.clock import DEFAULT_EPOCH_RULE, EpochRule, add_seconds, time_literal
+from ringdesk.functions.clock import (
+    DEFAULT_EPOCH_RULE,
+    HOUR,
+    QUARTER,
+    EpochRule,
+    add_seconds,
+    slot_of,
+    slot_start,
+    time_literal,
+)
 from ringdesk.functions.columns import named
 from ringdesk.jobs.corrections import upsert_calls
-from ringdesk.jobs.merging import append_unseen, apply_changes, rows_since
+from ringdesk.jobs.merging import add_totals, append_unseen, apply_changes, span_day, spans_near
 from ringdesk.operators.rows import difference, stack
 from ringdesk.processing.cleaning import clean_calls, incomplete_reason, raw_ring_time
 from ringdesk.processing.stations import with_centre
@@ -24,6 +33,16 @@ from ringdesk.streaming.runner import StreamJob
 
 CLEAN = Table("clean_calls", CLEAN_CALLS, filed_by=PICKUP)
 INCOMPLETE = Table("incomplete_calls", {**CALL_LOG, "reason": "string"}, filed_by=raw_ring_time)
+QUARTERS = Table(
+    "quarter_hour_waits",
+    {
+        "centre_id": "bigint",
+        "quarter_start": "timestamp_ntz",
+        **dict.fromkeys(("row_count", "slow_calls", "max_wait_time"), "bigint"),
+    },
+    ["centre_id", "quarter_start"],
+    filed_by="quarter_start",
+)
 ALERTS = Table(
     "slow_answer_alerts",
     {
@@ -35,6 +54,7 @@ ALERTS = Table(
     # A window around a ring at the start of year 1 begins before any date that Python knows.
     filed_by=lambda: F.greatest("window_start", time_literal(datetime.min)),
 )
+SPELL = ("spell_start", "spell_end")
 SPELLS = Table(
     "busy_spells",
     {
@@ -43,7 +63,7 @@ SPELLS = Table(
         **dict.fromkeys(("calls", "talk_seconds"), "bigint"),
     },
     ["station_id", "spell_start"],
-    filed_by="spell_end",
+    filed_by=lambda: span_day(*SPELL),
 )
 
 
@@ -76,21 +96,45 @@ def slow_answer_alerts(
 ) -> StreamJob:
     """Keep in `ALERTS` the sliding hours in which a centre answered too many calls slowly.
 
-    Windows start every quarter hour. An alert is withdrawn when later calls undo it.
+    Windows start every quarter hour. An alert is withdrawn when later calls undo it. Stream state
+    could never drop a window, since any may get late calls, so the totals per quarter hour are
+    stored in `QUARTERS` and a batch redoes just the windows that it touches.
     """
-    calls = with_centre(clean_calls(call_feed, rule).dropna(subset=WAIT), directory)
-    windows = calls.groupBy("centre_id", F.window(RING, "60 minutes", "15 minutes")).agg(
-        *named(calls=F.count("*"), slow_calls=F.count_if(F.col(WAIT) > slow_seconds)),
-        F.max(WAIT).alias("max_wait_time"),
-    )
     slow_share = F.col("slow_calls") / F.col("calls")
     alarming = (F.col("calls") >= min_calls) & (slow_share > max_slow_share)
-    changes = windows.withColumns({"window_start": F.col("window.start"), "added": alarming})
+
+    def in_windows(quarters: DataFrame) -> DataFrame:
+        starts = (add_seconds("quarter_start", -back) for back in range(0, HOUR, QUARTER))
+        return quarters.withColumn("window_start", F.explode(F.array(*starts)))
 
     def apply(store: TableStore, batch: DataFrame) -> None:
-        apply_changes(store, ALERTS, batch)
+        quarter = slot_start(slot_of(RING, QUARTER), QUARTER).alias("quarter_start")
+        arrived = materialize(
+            batch.groupBy("centre_id", quarter).agg(
+                *named(row_count=F.count("*"), slow_calls=F.count_if(F.col(WAIT) > slow_seconds)),
+                F.max(WAIT).alias("max_wait_time"),
+            )
+        )
+        near = {day.toordinal() + step for day in QUARTERS.days_of(arrived) for step in (-1, 0, 1)}
+        stored = store.read(QUARTERS, [d for d in store.days(QUARTERS) if d.toordinal() in near])
+        windows = (
+            in_windows(stack(stored, arrived.withColumn("touched", F.lit(True))))
+            .groupBy(*ALERTS.key)
+            .agg(
+                *named(calls=F.sum("row_count"), slow_calls=F.sum("slow_calls")),
+                *named(max_wait_time=F.max("max_wait_time"), touched=F.max("touched")),
+            )
+            .where("touched")
+            .withColumn("added", alarming)
+        )
+        concurrently(
+            store.spark,
+            lambda: apply_changes(store, ALERTS, materialize(windows)),
+            lambda: add_totals(store, QUARTERS, arrived, maxima=["max_wait_time"]),
+        )
 
-    return StreamJob(changes.drop("window"), apply, "update")
+    calls = clean_calls(call_feed, rule).dropna(subset=WAIT)
+    return StreamJob(with_centre(calls, directory), apply)
 
 
 def busy_spells(
@@ -106,8 +150,12 @@ def busy_spells(
         if not store.days(SPELLS):
             store.append(SPELLS, merge_spells(arrived, pause_seconds))
             return
-        reach = arrived.withColumn("since", add_seconds("spell_start", -pause_seconds))
-        old = materialize(rows_since(store, SPELLS, ["station_id"], reach))
+        reach = arrived.select(
+            "station_id",
+            add_seconds("spell_start", -pause_seconds).alias("since"),
+            add_seconds("spell_end", pause_seconds).alias("until"),
+        )
+        old = materialize(spans_near(store, SPELLS, ["station_id"], SPELL, reach))
         new = merge_spells(stack(old, arrived), pause_seconds)
         apply_changes(store, SPELLS, materialize(difference(old, new)))
 

@@ -20,7 +20,8 @@ from ringdesk.sources.store import TableStore
 
 BYTES_PER_BATCH = 64 * 2**30
 # By default Spark silently skips a file that was written a week before the newest one it has seen.
-MAX_FILE_AGE = "3650d"
+# This reaches back further than any file system counts.
+MAX_FILE_AGE = "1000000d"
 
 # State that is never evicted has to live on disk and be checkpointed by its changes only.
 STATE_SETTINGS = {

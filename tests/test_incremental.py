@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,11 +13,19 @@ from ringdesk.functions.clock import date_of
 from ringdesk.jobs import corrections, ingest, processed_table, score_history
 from ringdesk.jobs.compact import write_narrowed_log
 from ringdesk.jobs.processed_table import PROCESSED
-from ringdesk.jobs.session_table import UNREADABLE_ACTIVITY, merge_activity, publish_sessions
+from ringdesk.jobs.session_table import (
+    ACTIONS,
+    SESSIONS,
+    UNREADABLE_ACTIVITY,
+    merge_activity,
+    publish_sessions,
+)
 from ringdesk.plans import sql
 from ringdesk.plans.logs import Logs
 from ringdesk.processing import revisions
-from ringdesk.sources.schemas import AGENT_ACTIVITY, CALL_LOG, PICKUP
+from ringdesk.processing.cleaning import clean_calls
+from ringdesk.processing.sessions import build_sessions
+from ringdesk.sources.schemas import AGENT_ACTIVITY, CALL_LOG, CALL_UPDATES, PICKUP
 from ringdesk.sources.store import TableStore
 from tests.odd_rows import CALL_LINES, UNREADABLE_TIMES
 from tests.support import (
@@ -26,6 +35,7 @@ from tests.support import (
     at,
     call,
     frame,
+    later,
     read_table,
     rows_of,
     write_tables,
@@ -78,6 +88,86 @@ def test_merging_updates_again_rewrites_nothing(store, odd_data):
         main(["merge-updates", "history", *options])
 
 
+def test_a_small_upsert_writes_only_its_own_rows(store):
+    log = [call(f"c{number}", later(number * 5000)) for number in range(300)]
+    corrections.load_current_calls(store, frame(store.spark, log, CALL_LOG))
+    loaded = set(store.folders_in_use())
+    newer, older = ((number, later(number), *call("c7", later(number))) for number in (2, 1))
+    for batch in ([newer, (3, later(0), *call("new", later(0)))], [older], [newer]):
+        corrections.merge_updates(store, frame(store.spark, batch, CALL_UPDATES))
+    assert loaded < set(store.folders_in_use())
+    assert store.spark.read.parquet(*set(store.folders_in_use()) - loaded).count() == 2
+    current = corrections.current_calls(store)
+    assert current.count() == 301
+    assert_rows(current.select("call_id", "update_id").dropna(), [("c7", 2), ("new", 3)])
+
+
+def test_a_session_merge_reads_few_days_even_with_a_stray_old_row(store, monkeypatch):
+    shifts = [
+        action(agent, later(86_400 * day + 3600 * hour), kind)
+        for agent in "AB"
+        for day in range(30)
+        for hour, kind in ((8, "login"), (14, "logout"))
+    ]
+    merge_activity(store, frame(store.spark, shifts, AGENT_ACTIVITY))
+    late = [action("A", at("2025-09-28 09:00"), "logout"), action("B", at("1970-01-01"), "login")]
+    days_read, read = set(), store.read
+
+    def recording(table, days=None):
+        days_read.update(days if table is ACTIONS else ())
+        return read(table, days)
+
+    monkeypatch.setattr(store, "read", recording)
+    merge_activity(store, frame(store.spark, late, AGENT_ACTIVITY))
+    assert len(days_read) <= 8
+    whole_log = frame(store.spark, shifts + late, AGENT_ACTIVITY)
+    assert_rows(store.read(SESSIONS), build_sessions(whole_log))
+
+
+def test_sparse_activity_may_arrive_in_any_order(store):
+    random, kinds = Random(7), ["login", "login", "logout", "break"]
+    rows = [
+        action(random.choice("ABCD"), later(43_200 * random.randrange(90)), random.choice(kinds))
+        for _ in range(130)
+    ]
+    for batch in (rows[:110], rows[105:120], [*rows[120:], action("E", later(0), "login")]):
+        merge_activity(store, frame(store.spark, batch, AGENT_ACTIVITY))
+    whole_log = frame(store.spark, rows + batch, AGENT_ACTIVITY)
+    assert_rows(store.read(SESSIONS), build_sessions(whole_log))
+
+
+def test_a_backfill_over_a_grown_log_redoes_just_the_changed_dates(store, tmp_path):
+    log = [call("c", later(86_400 * day)) for day in range(3)]
+    activity = [action("A", later(0), "login")]
+    publish_sessions(store, frame(store.spark, activity, AGENT_ACTIVITY))
+    first = Logs(store.spark, write_tables(tmp_path / "first", call_log=log))
+    processed_table.backfill(store, first.calls)
+    late = [call("late", at("2025-09-02 10:00")), call("new", at("2025-09-09 10:00"))]
+    grown = write_tables(tmp_path / "grown", call_log=late + log, agent_activity=activity)
+    redone = processed_table.backfill(store, Logs(store.spark, grown).calls)
+    assert redone == [date(2025, 9, 2), date(2025, 9, 9)]
+    assert_matches_sql(store.read(PROCESSED), grown, sql.statement("calls_enriched"))
+
+
+def test_a_refresh_that_fails_between_its_steps_is_finished_by_the_next(store, monkeypatch):
+    log = [call("c", later(86_400 * day)) for day in (1, 2)]
+    calls = clean_calls(frame(store.spark, log, CALL_LOG))
+    merge_activity(store, frame(store.spark, [action("A", later(0), "login")], AGENT_ACTIVITY))
+    processed_table.backfill(store, calls)
+    late = frame(store.spark, [action("A", later(5), "logout")], AGENT_ACTIVITY)
+
+    def commit_all_but_the_last_step():
+        if store.version > 3:
+            raise ConnectionError
+        TableStore.commit(store)
+
+    monkeypatch.setattr(store, "commit", commit_all_but_the_last_step)
+    with pytest.raises(ConnectionError):
+        processed_table.refresh(store, calls, late, days_per_step=1)
+    assert processed_table.refresh(store.reopen(), calls, late) == [date(2025, 9, 3)]
+    assert_rows(store.reopen().read(PROCESSED).select("agent_id"), [(None,), (None,)])
+
+
 def test_files_are_loaded_once_and_bad_lines_keep_their_text(store, odd_data):
     lines = Logs(store.spark, odd_data).table("call_lines")
     ingest.load_call_files(store, lines.where("file_name = 'odd.csv'"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,10 +11,11 @@ from ringdesk.jobs.session_table import UNREADABLE_ACTIVITY
 from ringdesk.plans import streams
 from ringdesk.plans.catalog import QUERIES, STREAMS, statements
 from ringdesk.plans.logs import TABLES
-from ringdesk.sources.schemas import CALL_LOG
-from ringdesk.sources.store import TableStore
+from ringdesk.processing.cleaning import clean_calls
+from ringdesk.sources.schemas import CALL_LOG, STATIONS
+from ringdesk.sources.store import FOLDERS_PER_DAY, TableStore
 from ringdesk.streaming import calls
-from ringdesk.streaming.runner import read_feed
+from ringdesk.streaming.runner import StreamJob, read_feed
 from tests.support import (
     action,
     assert_matches_sql,
@@ -23,6 +23,7 @@ from tests.support import (
     at,
     call,
     deliver,
+    frame,
     read_table,
 )
 
@@ -92,8 +93,7 @@ def test_a_file_written_long_before_it_arrives_still_counts(spark, tmp_path, sto
     deliver(tmp_path, "call_log", [call("fresh", at("10:00"))])
     streams.stream_call_intake(spark, str(tmp_path), store.folder)
     deliver(tmp_path, "call_log", [call("stale", at("10:00"))])
-    written = time.time() - 30 * 86_400
-    os.utime(tmp_path / "call_log.parquet" / "1.parquet", (written, written))
+    os.utime(tmp_path / "call_log.parquet" / "1.parquet", (0, 0))
     assert streams.stream_call_intake(spark, str(tmp_path), store.folder).count() == 2
 
 
@@ -121,3 +121,22 @@ def test_a_backlog_of_csv_files_is_taken_in_batch_by_batch(spark, tmp_path, stor
     assert_rows(store.read(calls.CLEAN).select("call_id"), [("copy",)])
     rejects = store.read(calls.INCOMPLETE).select("call_id", "reason")
     assert_rows(rejects, [("first", "unanswered"), ("second", "unanswered")])
+
+
+def test_many_batches_leave_few_folders(spark, tmp_path, store):
+    for number in range(20):
+        deliver(tmp_path, "call_log", [call(f"c{number}", at("10:00"))])
+    feed = read_feed(spark, f"{tmp_path}/call_log.parquet", CALL_LOG, bytes_per_batch=1)
+    job = StreamJob(clean_calls(feed), lambda tables, batch: tables.append(calls.CLEAN, batch))
+    store = job.catch_up(store)
+    assert store.version == store.read(calls.CLEAN).distinct().count() == 20
+    assert len(store.folders_in_use()) <= FOLDERS_PER_DAY
+
+
+def test_alerts_keep_no_stream_state(spark, tmp_path, store):
+    deliver(tmp_path, "call_log", [call("c", at("10:00"))])
+    feed = read_feed(spark, f"{tmp_path}/call_log.parquet", CALL_LOG)
+    job = calls.slow_answer_alerts(feed, frame(spark, [("S1", 1, None)], STATIONS))
+    query = job.start(store.folder)
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows and not query.lastProgress.stateOperators
