@@ -18,7 +18,7 @@ from ringdesk.operators.components import connected_components
 from ringdesk.operators.joins import lookup
 from ringdesk.operators.rows import stack
 from ringdesk.session import concurrently
-from ringdesk.sources.scratch import materialize, measured_bytes
+from ringdesk.sources.scratch import materialize, materialize_table, measured_bytes
 
 EVENT = [*AXES, "second"]
 BLOCK = ["_slot", *(f"_block_{axis}" for axis in AXES)]
@@ -26,6 +26,8 @@ BLOCK = ["_slot", *(f"_block_{axis}" for axis in AXES)]
 CELLS_PER_RADIUS = 2
 # Each step of a forward search looks this many times farther ahead than the one before.
 HORIZON_FACTOR = 150
+# Two cells are compared place by place only if that makes at most so many pairs.
+DIRECT_PAIRS = 16_384
 
 
 @dataclass(frozen=True)
@@ -95,8 +97,8 @@ def with_clusters(events: DataFrame, metres: float, seconds: int) -> DataFrame:
 
     Place and time are cut into cells so small that all events of a cell are close, which makes
     cells, not events, the nodes of the graph. Most neighbouring cells are shown to be linked by
-    one event from each, or to be apart by their bounding boxes. Single events are compared only
-    for the remaining cells, and only if no other chain has connected them.
+    one event from each, or to be apart by their bounding boxes. The remaining cells, unless another
+    chain has connected them, are halved until these tests decide or few places are left.
     """
     side = _cell_side(metres)
     if side <= 0:
@@ -113,8 +115,7 @@ def with_clusters(events: DataFrame, metres: float, seconds: int) -> DataFrame:
     clustered = _relabel(events.withColumnRenamed("cell", "cluster"), "cluster", clusters)
     if not measured_bytes(doubtful):
         return clustered
-    links = _linked_by_events(doubtful, events, metres, seconds)
-    merged = connected_components(links.select("one_cluster", "other_cluster"))
+    merged = connected_components(_linked_by_events(doubtful, events, metres, seconds))
     return _relabel(clustered, "cluster", merged)
 
 
@@ -164,12 +165,6 @@ def _neighbouring_cells(events: DataFrame, metres: float, seconds: int) -> DataF
             *named(earliest=F.min(event), latest=F.max(event)),
         )
     )
-
-    def gap(name: str) -> Column:
-        ahead = F.col(f"other.low.{name}") - F.col(f"one.high.{name}")
-        behind = F.col(f"one.low.{name}") - F.col(f"other.high.{name}")
-        return F.greatest(ahead, behind, F.lit(0))
-
     radius = chord_metres(metres)
     blocks = _Blocks(side=10 * radius, span=3 * (seconds + 1))
     # A box is filed under its lowest corner, which can lie a whole cell below its events.
@@ -177,11 +172,10 @@ def _neighbouring_cells(events: DataFrame, metres: float, seconds: int) -> DataF
     searches = blocks.around(_packed(cells, "one"), "one.low", "one.high", reach, seconds)
     candidates = blocks.holding(_packed(cells, "other"), "other.low")
     in_order = F.struct("one.low.second", "one.cell") < F.struct("other.low.second", "other.cell")
-    near = sum(gap(axis) ** 2 for axis in AXES) <= radius**2
     linked = within_metres("one.latest", "other.earliest", metres)
     return (
         searches.join(candidates.hint("merge"), BLOCK)
-        .where(in_order & near & (gap("second") <= seconds))
+        .where(in_order & _boxes_within(metres) & (_gap("second") <= seconds))
         .select(*named(one=F.col("one.cell"), other=F.col("other.cell"), linked=linked))
     )
 
@@ -189,20 +183,80 @@ def _neighbouring_cells(events: DataFrame, metres: float, seconds: int) -> DataF
 def _linked_by_events(
     pairs: DataFrame, events: DataFrame, metres: float, seconds: int
 ) -> DataFrame:
-    """The pairs of cells that hold two close events. Each search stops at its first find."""
-    involved = pairs.select(F.explode(F.array("one", "other")).alias("cell")).distinct()
-    places = (
-        lookup(events, involved, ["cell"], "left_semi")
-        .groupBy("cell", *AXES)
-        .agg(*named(first=F.min("second"), last=F.max("second")))
-        .select("cell", F.struct(*AXES, "first", "last").alias("place"))
+    """The pairs of clusters for which one of `pairs` of cells holds two close events."""
+    clusters = ["one_cluster", "other_cluster"]
+    places = events.withColumns({"first": F.col("second"), "last": F.col("second")})
+    found = []
+    while True:
+        involved = pairs.select(F.explode(F.array("one", "other")).alias("cell")).distinct()
+        places = materialize_table(
+            lookup(places, involved, ["cell"], "left_semi")
+            .groupBy("cell", *AXES)
+            .agg(*named(first=F.min("first"), last=F.max("last")))
+        )
+        boxes = materialize(_boxes(places))
+        for side in ("one", "other"):
+            box = boxes.select(F.col("cell").alias(side), F.struct("*").alias("box"))
+            pairs = lookup(pairs, box, [side], "inner").withColumn(side, F.col("box")).drop("box")
+        in_time = F.col("other.earliest.first") - F.col("one.latest.last") <= seconds
+        pairs = materialize_table(
+            pairs.where(_boxes_within(metres) & in_time).select(
+                *clusters,
+                *named(one=F.col("one.cell"), other=F.col("other.cell")),
+                within_metres("one.latest", "other.earliest", metres).alias("linked"),
+                (F.col("one.places") * F.col("other.places") <= DIRECT_PAIRS).alias("small"),
+            )
+        )
+        close = _compare_places(pairs.where("small AND NOT linked"), places, metres, seconds)
+        found.append(materialize(stack(pairs.where("linked"), close).select(*clusters).distinct()))
+        pairs = lookup(pairs.where("NOT small"), found[-1], clusters, "left_anti")
+        if pairs.isEmpty():
+            return stack(*found)
+        places, pairs = _halve(places, boxes, pairs)
+
+
+def _boxes(places: DataFrame) -> DataFrame:
+    return places.groupBy("cell").agg(
+        F.count("*").alias("places"),
+        F.struct(*(F.min(axis).alias(axis) for axis in AXES)).alias("low"),
+        F.struct(*(F.max(axis).alias(axis) for axis in AXES)).alias("high"),
+        *named(earliest=F.min(F.struct("first", *AXES)), latest=F.max(F.struct("last", *AXES))),
     )
-    places = materialize(places)
+
+
+def _halve(places: DataFrame, boxes: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut every box in the middle of each axis, and pair the parts of paired cells."""
+
+    def upper(axis: str) -> Column:
+        at = F.col(axis)
+        return (at - F.col(f"low.{axis}") > F.col(f"high.{axis}") - at).cast("int")
+
+    octant = sum(upper(axis) * 2**bit for bit, axis in enumerate(AXES))
+    divided = lookup(places, boxes, ["cell"]).withColumn("cell", F.concat_ws("/", "cell", octant))
+    for side in ("one", "other"):
+        parts = (F.concat_ws("/", side, F.lit(number)) for number in range(2 ** len(AXES)))
+        pairs = pairs.withColumn(side, F.explode(F.array(*parts)))
+    return divided.select(*places.columns), pairs
+
+
+def _compare_places(pairs: DataFrame, places: DataFrame, metres: float, seconds: int) -> DataFrame:
+    """The pairs of cells with two close places. Each search stops at its first find."""
+    places = places.select("cell", F.struct(*AXES, "first", "last"))
     in_time = F.col("there.first") - F.col("here.last") <= seconds
     searches = lookup(places.toDF("one", "here"), pairs, ["one"], "inner")
     close = in_time & within_metres("here", "there", metres)
-    found = lookup(searches, places.toDF("other", "there"), ["other"], "left_semi", where=close)
-    return found.select(*pairs.columns).distinct()
+    return lookup(searches, places.toDF("other", "there"), ["other"], "left_semi", where=close)
+
+
+def _gap(name: str) -> Column:
+    """How far the boxes `one` and `other` lie apart along one axis."""
+    ahead = F.col(f"other.low.{name}") - F.col(f"one.high.{name}")
+    behind = F.col(f"one.low.{name}") - F.col(f"other.high.{name}")
+    return F.greatest(ahead, behind, F.lit(0))
+
+
+def _boxes_within(metres: float) -> Column:
+    return F.sqrt(sum(_gap(axis) ** 2 for axis in AXES)) <= chord_metres(metres)
 
 
 def _cell_side(metres: float) -> float:

@@ -9,6 +9,7 @@ from random import Random
 
 import pytest
 
+from ringdesk.operators import proximity
 from ringdesk.operators.components import connected_components
 from ringdesk.plans import places, sql
 from tests.support import (
@@ -85,6 +86,23 @@ def test_incidents_in_crowded_towns(spark, tmp_path, seconds):
     assert_rows(places.incident_clusters(spark, folder), incidents_by_all_pairs(folder))
 
 
+@pytest.mark.parametrize("closest, incidents", [(201, 2), (199.9, 1)])
+def test_two_crowds_at_the_limit_are_settled_by_halving(
+    spark, tmp_path, monkeypatch, closest, incidents
+):
+    monkeypatch.setattr(proximity, "DIRECT_PAIRS", 50)
+
+    def place(across: float, along: float) -> tuple[float, float]:
+        degrees = 180 / math.pi / 6_371_000 / math.sqrt(2)
+        return (across + along) * degrees, 30 + (across - along) * degrees
+
+    spots = [place(across, step / 2) for across in (0, 201) for step in range(150)]
+    spots.append(place(closest, 40))
+    rows = [call(f"c{number}", later(0), place=spot) for number, spot in enumerate(spots)]
+    clustered = places.incident_clusters(spark, write_tables(tmp_path, call_log=rows))
+    assert clustered.select("incident_id").distinct().count() == incidents
+
+
 def test_an_incident_is_a_chain_of_any_length_whose_links_are_inclusive(spark, tmp_path):
     chain = [call(f"c{number:03}", later(300 * number), wait=0) for number in range(200)]
     folder = write_tables(tmp_path, call_log=[*chain, call("x", later(300 * 200 + 1), wait=0)])
