@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from ringdesk.functions.clock import DAY, from_seconds, to_seconds
 from ringdesk.functions.columns import is_finite, named, or_zero
-from ringdesk.functions.geo import has_location, position
+from ringdesk.functions.geo import has_location, position, surface_metres
 from ringdesk.operators.joins import lookup
+from ringdesk.operators.nearest import nearest_sites
 from ringdesk.operators.proximity import first_follower, with_clusters
 from ringdesk.sources.schemas import PICKUP_EPOCH, RING
 
 PLACE = ["latitude", "longitude"]
 # Sketches are merged in this many groups first, so that no task merges one per input partition.
 SKETCH_GROUPS = 256
+# Places whose distances differ by no more than this are equally near.
+TIE_METRES = 0.01
 
 
 def hotspot_grid(call_log: DataFrame, cells_per_degree: int = 100) -> DataFrame:
@@ -89,6 +92,33 @@ def retries(timed_log: DataFrame, metres: float = 100, seconds: int = 600) -> Da
     )
 
 
+def serving_centres(timed_log: DataFrame, centre_calls: DataFrame) -> DataFrame:
+    """Each unanswered call with a location, and the centre of the nearest place that one serves.
+
+    A centre serves a place if it took all of `centre_calls` from there. Among equally near places
+    the least `centre_id` wins. It and `distance_metres` are null if no place is served.
+    """
+    served = (
+        centre_calls.where(has_location())
+        .groupBy(*PLACE)
+        .agg(*named(centre_id=F.min("centre_id"), last_centre=F.max("centre_id")))
+        .where(F.col("centre_id") == F.col("last_centre"))
+        .withColumns(position())
+    )
+    missed = timed_log.where(has_location() & F.isnull(PICKUP_EPOCH))
+    points = missed.select(*PLACE).distinct().withColumns(position())
+    distance = surface_metres("point", "site")
+    charged = (
+        nearest_sites(points, served, "centre_id", TIE_METRES)
+        .withColumn("distance_metres", F.min(distance).over(Window.partitionBy("point")))
+        .where(distance <= F.col("distance_metres") + TIE_METRES)
+        .groupBy("point", "distance_metres")
+        .agg(F.min("site.centre_id").alias("centre_id"))
+        .select(*(f"point.{name}" for name in PLACE), "centre_id", "distance_metres")
+    )
+    return lookup(missed.select("call_id", RING, *PLACE), charged, PLACE)
+
+
 def incidents(timed_log: DataFrame, metres: float = 200, seconds: int = 300) -> DataFrame:
     """Each call id with its incident: all calls chained to it by closeness in place and time."""
     first_reports = (

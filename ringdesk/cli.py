@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +29,18 @@ UPDATED_TABLES = {
     "traffic": (corrections.load_traffic, corrections.adjust_traffic),
 }
 
+# The parameters that some queries have, as options of the `query` command.
+QUERY_OPTIONS = {
+    "period": {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")},
+    "cutoff": {"type": datetime.fromisoformat, "help": "models learn from what came before"},
+    "share": {"type": float, "help": "of the calls that must be answered in time"},
+    "seconds": {"type": int, "help": "the target wait, or the longest time between related calls"},
+    "metres": {"type": float, "help": "the longest distance between related calls"},
+    "shift_hours": {"type": int, "help": "the length of a shift in a rota"},
+    "size": {"type": int, "help": "of a sample"},
+    "seed": {"type": int, "help": "of a sample"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The session is the one `spark-submit` describes, or else a local one."""
@@ -72,12 +84,12 @@ def _agent_performance(spark: SparkSession, args: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Store the processed table for a range of pickup dates, skipping the complete ones."""
+    """Store the processed table for a range of pickup dates, skipping those that are up to date."""
     store = TableStore(spark, args.store)
     calls = _clean_calls(spark, args)
     activity = read_log(spark, args.activity, schemas.AGENT_ACTIVITY, args.format)
     if processed_table.complete_days(store):
-        processed_table.refresh(store, calls, activity)
+        processed_table.refresh(store, calls, activity, days_per_step=args.days_per_step)
     else:
         merge_activity(store, activity)
     processed_table.backfill(store, calls, args.first, args.last, days_per_step=args.days_per_step)
@@ -87,7 +99,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge late activity into a backfilled store and redo the dates that it affects."""
     late = read_log(spark, args.late_activity, schemas.AGENT_ACTIVITY, args.format)
-    redone = processed_table.refresh(_filled_store(spark, args), _clean_calls(spark, args), late)
+    store, calls = _filled_store(spark, args), _clean_calls(spark, args)
+    redone = processed_table.refresh(store, calls, late, days_per_step=args.days_per_step)
     print("dates redone:", ", ".join(map(day_name, redone)) or "none")
 
 
@@ -113,9 +126,11 @@ def _merge_updates(spark: SparkSession, args: Namespace) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the queries, jobs or streams that `list` names, and show or write its result."""
     query = QUERIES[args.name]
-    if args.store and "store_dir" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{args.name} has nothing to keep in a store")
-    result = query(spark, args.data, args.store) if args.store else query(spark, args.data)
+    given = {"store_dir": args.store, **{name: getattr(args, name) for name in QUERY_OPTIONS}}
+    given = {name: value for name, value in given.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} has no parameter {', '.join(sorted(unknown))}")
+    result = query(spark, args.data, **given)
     if args.output:
         write_table(result, f"{args.output}/{args.name}", args.output_format)
     else:
@@ -138,7 +153,7 @@ def _filled_store(spark: SparkSession, args: Namespace) -> TableStore:
 
 
 def _parser() -> ArgumentParser:
-    files, output, clock, dates, weights = (ArgumentParser(add_help=False) for _ in range(5))
+    files, output, clock, dates, steps, weights = (ArgumentParser(add_help=False) for _ in range(6))
     files.add_argument("--format", choices=FORMATS, default="csv", help="of input (default: csv)")
     output.add_argument("--output-format", choices=FORMATS, default="csv", help="default: csv")
     clock.add_argument(
@@ -155,6 +170,9 @@ def _parser() -> ArgumentParser:
     )
     dates.add_argument("--first", type=date.fromisoformat, default=date.min, metavar="YYYY-MM-DD")
     dates.add_argument("--last", type=date.fromisoformat, default=date.max, metavar="YYYY-MM-DD")
+    steps.add_argument(
+        "--days-per-step", type=int, default=processed_table.DAYS_PER_STEP, help="dates per commit"
+    )
     weights.add_argument(
         "--weights", type=float, nargs=3, default=DEFAULT_WEIGHTS, metavar=Weights._fields
     )
@@ -174,9 +192,8 @@ def _parser() -> ArgumentParser:
     enrich.add_argument("--distinct-agents", action="store_true", help="count people, not sessions")
     command("busy-hours", _busy_hours, "processed output", files)
     command("agent-performance", _agent_performance, "processed output", files, weights)
-    backfill = command("backfill", _backfill, "calls activity store", files, clock, dates)
-    backfill.add_argument("--days-per-step", type=int, default=7, help="dates per commit")
-    command("refresh", _refresh, "calls late-activity store", files, clock)
+    command("backfill", _backfill, "calls activity store", files, clock, dates, steps)
+    command("refresh", _refresh, "calls late-activity store", files, clock, steps)
     command("score-history", _score_history, "store", dates, weights)
     merge = command("merge-updates", _merge_updates, "calls updates store", files)
     merge.add_argument("table", choices=UPDATED_TABLES)
@@ -184,5 +201,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--output", metavar="PATH", help="write the result to PATH/NAME")
     query.add_argument("--store", metavar="PATH", help="keep its tables here, and resume from them")
+    for name, settings in QUERY_OPTIONS.items():
+        query.add_argument(f"--{name.replace('_', '-')}", **settings)
     commands.add_parser("list", help="Name and describe all queries.")
     return parser

@@ -43,6 +43,12 @@ def straight_metres(one: str, other: str) -> Column:
     return F.sqrt(sum((F.col(f"{one}.{axis}") - F.col(f"{other}.{axis}")) ** 2 for axis in AXES))
 
 
+def surface_metres(one: str, other: str) -> Column:
+    """The great-circle distance between the two, accurate from next door to the antipodes."""
+    through = F.sqrt(sum((F.col(f"{one}.{axis}") + F.col(f"{other}.{axis}")) ** 2 for axis in AXES))
+    return 2 * EARTH_RADIUS_METRES * F.atan2(straight_metres(one, other), through)
+
+
 def within_metres(one: str, other: str, metres: float) -> Column:
     """Whether the two lie at most this far apart on the surface."""
     return straight_metres(one, other) <= chord_metres(metres)

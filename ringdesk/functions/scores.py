@@ -33,6 +33,8 @@ def productivity_measures() -> dict[str, Column]:
     hours, wait_factor = handled / HOUR, 1 + wait / HOUR
     calls_per_hour = F.try_divide(calls, hours)
     return {
+        "total_handle_time_hr": hours,
+        "avg_wait_time_hr": wait / HOUR,
         "productivity_index": F.try_divide(F.try_divide(calls, handled), 1 + wait),
         "calls_per_hour": calls_per_hour,
         "absolute_productivity": F.try_divide(calls_per_hour, wait_factor),

@@ -11,6 +11,8 @@ from ringdesk.plans.logs import Logs, output_folder
 from ringdesk.processing.enrichment import credit_agents
 from ringdesk.sources.csv_files import write_csv
 
+HOURS = ("total_handle_time_hr", "avg_wait_time_hr")
+
 
 def agent_performance_job(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
@@ -35,13 +37,14 @@ def agent_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_absolute_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agents ranked by calls per handled hour, discounted for the wait."""
-    columns = ["agent_id", "total_calls", "calls_per_hour", "absolute_productivity"]
+    columns = ["agent_id", "total_calls", *HOURS, "calls_per_hour", "absolute_productivity"]
     return with_ranks(_scored(spark, data_dir).select(*columns), rank_aps="absolute_productivity")
 
 
 def agent_composite_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agents ranked by the composite score, with its three parts."""
-    columns = ["agent_id", "calls_per_hour", "inv_handle_time", "inv_wait_time", "composite_score"]
+    parts = ["calls_per_hour", "inv_handle_time", "inv_wait_time"]
+    columns = ["agent_id", *HOURS, *parts, "composite_score"]
     return with_ranks(_scored(spark, data_dir).select(*columns), rank_composite="composite_score")
 
 
@@ -72,9 +75,11 @@ def agent_daily_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return agents.daily_occupancy(credit_agents(logs.calls, logs.sessions), logs.sessions)
 
 
-def call_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fair, repeatable sample of five calls per agent for quality review."""
-    return agents.review_sample(Logs(spark, data_dir).credited())
+def call_review_sample(
+    spark: SparkSession, data_dir: str, size: int = 5, seed: int = 0
+) -> DataFrame:
+    """A fair, repeatable sample of a few calls per agent for quality review."""
+    return agents.review_sample(Logs(spark, data_dir).credited(), size, seed)
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ringdesk.functions.clock import date_of
-from ringdesk.jobs import corrections, processed_table, score_history
+from ringdesk.jobs import corrections, processed_table, restatement, score_history
 from ringdesk.jobs.processed_table import PROCESSED
 from ringdesk.jobs.session_table import SESSIONS, merge_activity, publish_sessions
 from ringdesk.plans.logs import Logs, open_store
@@ -74,7 +74,8 @@ def enriched_late_refresh(
     if not store.version:
         merge_activity(store, logs.activity)
     processed_table.backfill(store, logs.calls, days_per_step=DAYS_PER_STEP)
-    processed_table.refresh(store, logs.calls, logs.table("late_activity"))
+    late = logs.table("late_activity")
+    processed_table.refresh(store, logs.calls, late, days_per_step=DAYS_PER_STEP)
     return store.read(PROCESSED)
 
 
@@ -91,6 +92,18 @@ def enriched_backfill_resume(
     return processed_table.control_totals(resumed)
 
 
+def report_restatement_job(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Publish the workload and agent figures, restate them with all late rows, and compare."""
+    logs, store = Logs(spark, data_dir), open_store(spark, store_dir)
+    if not restatement.is_published(store):
+        restatement.publish(store, logs.call_log, logs.activity, DAYS_PER_STEP)
+    late = logs.table("call_updates"), logs.table("late_activity")
+    restatement.restate(store, logs.call_log, *late, DAYS_PER_STEP)
+    return restatement.moved_figures(store)
+
+
 def agent_scores_to_date(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

@@ -15,11 +15,13 @@ from ringdesk.models.attribution import likely_agents
 from ringdesk.models.factors import FactorModel
 from ringdesk.models.forecast import forecast_volume
 from ringdesk.models.pace import pace_factors
+from ringdesk.models.rota import weekly_rota
 from ringdesk.models.session_length import estimate_lengths
 from ringdesk.models.uncertainty import score_intervals
 from ringdesk.plans.logs import Logs, output_folder
-from ringdesk.plans.workload import REPORT_PERIOD, centre_hourly_series
+from ringdesk.plans.workload import REPORT_PERIOD, centre_hourly_series, erlang_c_staffing
 from ringdesk.processing.sessions import lasting_sessions, link_activity
+from ringdesk.processing.unassigned import rows_without_agent
 from ringdesk.sources.schemas import DURATION, PICKUP, RING, STATION, WAIT
 from ringdesk.sources.scratch import materialize
 
@@ -37,6 +39,13 @@ def call_volume_forecast(
     return forecast_volume(centre_hourly_series(spark, data_dir, period), cutoff)
 
 
+def weekly_rota_job(
+    spark: SparkSession, data_dir: str, shift_hours: int = 6, share: float = 0.9, seconds: int = 15
+) -> DataFrame:
+    """Each centre's repeating weekly rota: the fewest shifts that staff all its busy hours."""
+    return weekly_rota(erlang_c_staffing(spark, data_dir, share, seconds), shift_hours)
+
+
 def handle_time_model(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
@@ -106,7 +115,8 @@ def station_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def unassigned_agent_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who most likely took each processed call that has no agent."""
     logs = Logs(spark, data_dir)
-    return likely_agents(logs.assigned().where(F.isnull("agent_id")), logs.sessions, logs.directory)
+    sessions = lasting_sessions(link_activity(logs.activity))
+    return likely_agents(rows_without_agent(logs.weighed()), sessions, logs.directory)
 
 
 def _saved(spark: SparkSession, store_dir: str | None, model: FactorModel) -> FactorModel:

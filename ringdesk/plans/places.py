@@ -18,14 +18,24 @@ def repeat_location_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.repeat_callers(Logs(spark, data_dir).timed_log)
 
 
-def unanswered_call_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+def unanswered_call_retries(
+    spark: SparkSession, data_dir: str, metres: float = 100, seconds: int = 600
+) -> DataFrame:
     """For each unanswered call, whether someone nearby got through soon afterwards."""
-    return places.retries(Logs(spark, data_dir).timed_log)
+    return places.retries(Logs(spark, data_dir).timed_log, metres, seconds)
 
 
-def incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def unanswered_call_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unanswered call, charged to the centre that serves the place nearest to the caller."""
+    logs = Logs(spark, data_dir)
+    return places.serving_centres(logs.timed_log, logs.centre_calls())
+
+
+def incident_clusters(
+    spark: SparkSession, data_dir: str, metres: float = 200, seconds: int = 300
+) -> DataFrame:
     """Calls close in place and time grouped into incidents, so that one event counts once."""
-    return places.incidents(Logs(spark, data_dir).timed_log)
+    return places.incidents(Logs(spark, data_dir).timed_log, metres, seconds)
 
 
 def approx_frequent_locations(spark: SparkSession, data_dir: str) -> DataFrame:

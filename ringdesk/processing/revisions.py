@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringdesk.functions.columns import named
+from ringdesk.operators.joins import lookup
 from ringdesk.operators.rows import stack
 from ringdesk.operators.running import Running, with_running
 from ringdesk.sources.schemas import CALL_LOG, END_TEXT, PICKUP_EPOCH, RING_EPOCH, STATION, Schema
@@ -35,6 +36,14 @@ def logged_records(call_log: DataFrame) -> DataFrame:
     )
 
 
+def corrected_log(call_log: DataFrame, updates: DataFrame) -> DataFrame:
+    """The log with the latest update of each call in place of all rows with its id."""
+    record = F.max(F.struct(*DELIVERY, *CONTENT)).alias("record")
+    latest = materialize(updates.groupBy("call_id").agg(record).select("call_id", "record.*"))
+    untouched = lookup(call_log, latest.select("call_id"), ["call_id"], "left_anti")
+    return stack(untouched, latest).select(*CALL_LOG)
+
+
 def replacements(current: DataFrame, updates: DataFrame) -> DataFrame:
     """The updates that beat their call's current record (`added`) and the records they replace."""
     record = F.struct(*DELIVERY, *CONTENT)

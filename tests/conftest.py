@@ -10,7 +10,7 @@ from ringdesk.plans.logs import TABLES
 from ringdesk.session import build_session
 from ringdesk.sources.store import TableStore
 from tests import odd_rows
-from tests.support import data_folder, read_table, write_tables
+from tests.support import action, at, call, data_folder, read_table, write_tables
 
 SETTINGS = {
     # A zone with daylight saving, so that any result that depends on the zone shows.
@@ -75,6 +75,32 @@ def sample_data():
     return data_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def morning_data(tmp_path_factory):
+    """Two agents, two stations and four calls, of which two overlap and one falls into a break."""
+    stays = [
+        ("A", "S1", "08:00", "10:00"),
+        ("A", "S2", "08:30", "09:30"),
+        ("A", "S1", "10:30", "12:00"),
+        ("B", "S1", "12:10", "13:00"),
+    ]
+    return write_tables(
+        tmp_path_factory.mktemp("morning"),
+        agent_activity=[
+            action(agent, at(time), kind, station)
+            for agent, station, *times in stays
+            for kind, time in zip(("login", "logout"), times)
+        ],
+        call_log=[
+            call("first", at("09:00"), wait=120, duration=600),
+            call("meanwhile", at("09:01"), "S2", wait=90, duration=300),
+            call("in the break", at("10:15"), wait=10, duration=60),
+            call("past the logout", at("11:59"), wait=20, duration=120),
+        ],
+        stations=[("S1", 1, "North"), ("S2", 1, "North")],
+    )
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

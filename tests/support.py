@@ -31,6 +31,8 @@ ARROW_TYPES = {
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample data {name}", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

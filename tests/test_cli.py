@@ -24,9 +24,18 @@ def test_a_query_is_written_to_a_folder_of_its_name(spark, odd_data, tmp_path):
 
 def test_a_stream_also_reads_a_table_that_is_a_single_file(store, odd_data):
     main(["query", "stream_station_presence", f"--data={odd_data}", f"--store={store.folder}"])
-    assert_matches_sql(store.reopen().read(PRESENCE), odd_data, sql.statement("station_presence"))
+    assert_matches_sql(PRESENCE.read(store.reopen()), odd_data, sql.statement("station_presence"))
 
 
 def test_a_job_on_a_store_that_was_never_filled_says_so(store):
     with pytest.raises(SystemExit, match="nothing has been backfilled"):
         main(["score-history", f"--store={store.folder}"])
+
+
+def test_parameters_reach_the_queries_that_have_them(spark, odd_data, tmp_path):
+    options = [f"--data={odd_data}", f"--output={tmp_path}", "--output-format=parquet"]
+    main(["query", "centre_hourly_series", *options, "--period", "2024-02-28", "2024-02-29"])
+    hours = spark.read.parquet(str(tmp_path / "centre_hourly_series")).select("hour_start")
+    assert hours.where("year(hour_start) = 2024").distinct().count() == 48
+    with pytest.raises(SystemExit, match="no parameter cutoff"):
+        main(["query", "calls_cleaned", *options, "--cutoff=2025-09-22"])
