@@ -169,8 +169,8 @@ def _compare(nodes: DataFrame, threshold: float) -> DataFrame:
     dealt = materialize(tiles.deal_into_blocks(nodes.select("node", "group"), share))
     members = lookup(nodes.drop("group"), dealt, ["node"], "inner")
     postings = members.select("group", F.explode("buckets").alias("list"))
-    shared = nodes.select(F.explode("buckets").alias("list")).groupBy("list").count()
-    listed = lookup(postings, shared.where(F.col("count") > 1).select("list"), ["list"], "left_semi")
+    sizes = nodes.select(F.explode("buckets").alias("list")).groupBy("list").count()
+    listed = lookup(postings, sizes.where(F.col("count") > 1).select("list"), ["list"], "left_semi")
     plural = dealt.groupBy("group").count().where(F.col("count") > 1)
     pairs = tiles.groups_that_meet(listed.distinct()).union(plural.select("group", "group"))
 

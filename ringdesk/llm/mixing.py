@@ -1,8 +1,8 @@
 """Mixing sources to target weights by repeating and thinning their documents.
 
 A source's rate is its target over its size. Each of its documents is emitted floor(rate) times, and
-once more with the fraction of the rate as probability. The draw is a hash of the document, so reruns
-and retried tasks agree.
+once more with the fraction of the rate as probability. The draw is a hash of the document, so
+reruns and retried tasks agree.
 
 Only built-in functions are used. Sizes are summed on the map side, and only one row per source
 meets in a window. Documents are not shuffled unless the sources are too many to broadcast.
@@ -27,7 +27,7 @@ def weights_by_name(weights: Mapping[str | None, float], default: float = 0.0) -
 
 
 def weights_in_turn(cycle: Sequence[float]) -> Column:
-    """Deal weights out to the sources in order of code point, null last, starting over as needed."""
+    """Deal weights out to the sources in turn, in order of code point and with null last."""
     rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     return F.lit([float(weight) for weight in cycle])[rank % len(cycle)]
 

@@ -27,7 +27,8 @@ def test_links_equal_brute_force_when_crowds_span_many_blocks(spark, monkeypatch
     centres = chance.normal(size=(200, 32))
     tight = centres[0] + chance.normal(size=(150, 32)) * 0.02
     borderline = np.repeat(centres[1:21], 8, axis=0) + chance.normal(size=(160, 32)) * 0.23
-    points = chance.permutation(np.vstack([centres, tight, borderline, tight[:5], 3 * centres[:30]]))
+    copies = np.vstack([tight[:5], 3 * centres[:30]])
+    points = chance.permutation(np.vstack([centres, tight, borderline, copies]))
 
     linked = unit(points) @ unit(points).T >= 0.95
     labels = components(len(points), zip(*np.nonzero(linked)))

@@ -49,7 +49,7 @@ def test_a_bad_host_takes_its_passable_documents_with_it(spark, salted):
 def test_shrunk_rates_come_near_those_under_the_true_prior(spark):
     chance = random.Random(0)
     rates = [chance.betavariate(2, 8) for _ in range(1500)]
-    rows = [(at, chance.random() < rate) for at, rate in enumerate(rates) for _ in range(at % 30 + 1)]
+    rows = [(at, chance.random() < rates[at]) for at in range(1500) for _ in range(at % 30 + 1)]
     table = frame(spark, rows, {"host": "bigint", "failed": "boolean"})
     for row in host_rules.host_failure_rates(table, F.col("failed")).collect():
         ideal = (row.failures + 2) / (row.documents + 10)
@@ -57,6 +57,6 @@ def test_shrunk_rates_come_near_those_under_the_true_prior(spark):
 
 
 def test_domains_are_read_from_urls(spark):
-    cases = {"HTTPS://me@WWW.A.test.:8/x": "a.test", "//m.test?q": "m.test", "a b": None, None: None}
+    cases = {"HTTPS://me@WWW.A.test.:8/x": "a.test", "//m.test?q": "m.test", "a": None, None: None}
     urls = frame(spark, [(url,) for url in cases], {"url": "string"})
     assert dict(urls.select("url", host_rules.url_domain("url")).collect()) == cases

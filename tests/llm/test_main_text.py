@@ -31,7 +31,7 @@ LAYOUTS = {
     "headline apart": f"""<div class=a>{MENU}</div><div class=b><h1>Flood</h1>
         <div class=c>{BODY.removeprefix("<h1>Flood</h1>")}</div></div>""",
     "table": f"<table><tr><td class=l>{MENU}<td class=m>{BODY}<td class=r>Weather: wet</table>",
-    "form around all": f'<form action="/"><div class=a>{MENU}</div><div class=b>{BODY}</div></form>',
+    "within a form": f'<form action="/"><div class=a>{MENU}</div><div class=b>{BODY}</div></form>',
     "misleading wrapper": f'<div class="sidebar-layout"><main>{BODY}</main></div>',
 }
 
@@ -81,6 +81,7 @@ def test_odd_rows_get_defined_texts(spark):
     rows = [(1, None), (2, ""), (None, "<p>Twice."), (None, "<p>Twice."), (3, long_page)]
     pages = documents(spark, rows)
     extracted = extract_main_text(pages, html="text").collect()
-    assert [row.text for row in extracted] == ["", "", "Twice.", "Twice.", " ".join([FIRST] * 20_000)]
+    long_text = " ".join([FIRST] * 20_000)
+    assert [row.text for row in extracted] == ["", "", "Twice.", "Twice.", long_text]
     assert_extras_kept(extracted)
     assert extract_main_text(pages.limit(0), html="text").collect() == []

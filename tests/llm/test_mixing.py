@@ -50,7 +50,8 @@ def test_each_source_comes_near_its_target_in_any_partitioning(spark, salted):
         rate = own[0].target / own[0].source_size
         assert own[0].target == pytest.approx(share * total)
         assert {row.copies for row in own} == {math.floor(rate), math.ceil(rate)}
-        assert sum(row.copies * row["size"] for row in own) == pytest.approx(share * total, rel=0.08)
+        taken = sum(row.copies * row["size"] for row in own)
+        assert taken == pytest.approx(share * total, rel=0.08)
     mixed = mixing.mix_sources(docs.repartition(3), weight)
     assert_no_python(mixed)
     emitted = Counter(row.doc_id for row in mixed.collect())
@@ -59,7 +60,8 @@ def test_each_source_comes_near_its_target_in_any_partitioning(spark, salted):
 
 def test_odd_rows_get_defined_copies(spark):
     rows = [(1, None, "a"), (2, "", "hollow"), (3, "x y", "unwanted"), (4, prose(1, 100_000), "a")]
-    docs = documents(spark, [*rows, *[(None, "twice", None)] * 2]).withColumn("copies", F.lit("old"))
+    docs = documents(spark, [*rows, *[(None, "twice", None)] * 2])
+    docs = docs.withColumn("copies", F.lit("old"))
     weight = mixing.weights_by_name({"unwanted": -1}, default=1)
     mixed = mixing.mix_sources(docs, weight, volume=5, max_rate=2)
     assert mixed.columns == docs.columns

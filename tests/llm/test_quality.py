@@ -32,7 +32,8 @@ def test_rules_recover_an_interaction_and_compile_to_the_same_numbers(spark):
     table = pd.DataFrame(chance.random((4000, 5)), columns=list("abcde"))
     truth = np.where((table.a > 0.5) & (table.b <= 0.4), 0.9, 0.1)
     labels = (chance.random(4000) < truth).astype(float)
-    model = fit_rule_ensemble({name: table[name].to_numpy()[:3000] for name in table}, labels[:3000])
+    features = {name: table[name].to_numpy()[:3000] for name in table}
+    model = fit_rule_ensemble(features, labels[:3000])
 
     held_out = table[3000:]
     margins = model.intercept + sum(
