@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ HOT_KEYS = 10_000
 SALTS_PER_PARTITION = 16
 # A stream cannot be sampled ahead, so each of its keys gets this many salts.
 STREAM_SALTS = 16
+# A Bloom filter has 2**20 words of 64 bits, and a key sets three bits of one word.
+FILTER_WORD_BITS = 20
+BITS_PER_KEY = 3
 # In a profile, the column that says how many rows a row stands for.
 ROW_COUNT = "_rows"
 
@@ -52,6 +56,27 @@ def lookup(
     return prepare_join(rows, table, keys, how, where=where, profile=profile)(table)
 
 
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`lookup` for an inner or left_semi join in which few `rows` have a match.
+
+    If `table` is too large to broadcast, a Bloom filter of fixed size spares most other rows the
+    shuffle. It lets more of them through beyond some ten million keys, and never loses a match.
+    """
+    table = materialize(table)
+    if measured_bytes(table) > _broadcast_limit(rows.sparkSession):
+        key_hash, one = _key_hash(rows, keys), F.lit(1).cast("bigint")
+        word = F.shiftrightunsigned(key_hash, 64 - FILTER_WORD_BITS)
+        places = (F.shiftright(key_hash, 6 * at).bitwiseAND(63) for at in range(BITS_PER_KEY))
+        bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+        mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+        words = materialize(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+        passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(mask) == mask)
+        rows = rows.join(F.broadcast(words), passes, "left_semi")
+    return lookup(rows, table, keys, how)
+
+
 def prepare_join(
     rows: DataFrame,
     like: DataFrame,
@@ -78,8 +103,7 @@ def _prepare_salted(
     rows: DataFrame, keys: Sequence[str], how: str, where: Column | None, profile: DataFrame | None
 ) -> Callable[[DataFrame], DataFrame]:
     profile = rows if profile is None else profile
-    profiled = [key for key in keys if key in profile.columns]
-    key_hash = F.xxhash64(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in profiled))
+    key_hash = _key_hash(rows, [key for key in keys if key in profile.columns])
     hot = None if rows.isStreaming else _hot_keys(profile, key_hash)
     if hot is not None and not measured_bytes(hot):
         return lambda table: _join(rows, table.hint("merge"), keys, how, where)
@@ -106,6 +130,11 @@ def _join(
     return rows.join(table.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys that is the same on the other side, even if their types differ there."""
+    return F.xxhash64(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in keys))
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1

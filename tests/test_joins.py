@@ -10,7 +10,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ringdesk.operators.intervals import join_covering, with_blocks
-from ringdesk.operators.joins import BROADCAST_SETTING, lookup
+from ringdesk.operators.joins import BROADCAST_SETTING, lookup, sparse_lookup
 from ringdesk.sources.scratch import materialize, materialize_table, measured_bytes
 from tests.support import assert_rows, frame, later, rows_of
 
@@ -51,6 +51,13 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, salted):
     assert sizes.total() == 6400 and max(sizes.values()) <= sizes.total() / 2
 
 
+def test_a_bloom_filter_spares_unmatched_rows_the_shuffle(spark, salted, monkeypatch):
+    rows, table = spark.range(100_000), spark.range(0, 200_000, 1000)
+    assert_rows(sparse_lookup(rows, table, ["id"]), spark.range(0, 100_000, 1000))
+    monkeypatch.setattr("ringdesk.operators.joins.lookup", lambda passed, *_: passed)
+    assert 100 <= sparse_lookup(rows, table, ["id"]).count() < 110
+
+
 def test_a_table_over_the_limit_is_not_broadcast(spark, capsys):
     spark.conf.set(BROADCAST_SETTING, "100")
     try:
