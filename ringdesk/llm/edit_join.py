@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ringdesk.functions.columns import named
 from ringdesk.llm.columns import digest, indexes, run_hashes
 from ringdesk.llm.edit_distance import characters, edit_distance
-from ringdesk.operators.joins import lookup
+from ringdesk.operators.joins import lookup, sparse_lookup
 from ringdesk.operators.rows import spread
 from ringdesk.sources.scratch import materialize, materialize_table
 
@@ -44,7 +44,7 @@ def edit_join(strings: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
         .where(F.col("length") >= min_chars)
     )
     postings = materialize(_shared_postings(strings, max_edits))
-    wanted = lookup(strings, postings.select("id").distinct(), ["id"], "left_semi").distinct()
+    wanted = sparse_lookup(strings, postings.select("id").distinct(), ["id"]).distinct()
     described = {"digest": digest("text"), "parity": _parity(F.col("text"))}
     texts = materialize_table(spread(wanted, "id").withColumns(described))
     entries = postings.join(texts, "id")
@@ -83,7 +83,7 @@ def _shared_postings(strings: DataFrame, max_edits: int) -> DataFrame:
         .where((F.col("entries") > 1) & (F.col("segments") > 0))
         .select("key", (F.col("segments") > CROWD).alias("crowded"))
     )
-    return lookup(postings, shared, ["key"], "inner")
+    return sparse_lookup(postings, shared, ["key"])
 
 
 def _key(max_edits: int, shorter: int, number: int, shift: int) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ringdesk.functions.columns import ColumnOrName, named
 from ringdesk.llm.columns import digest, indexes, let, pack, text_or_empty, unpack
 from ringdesk.llm.license_templates import standard_templates
-from ringdesk.operators.joins import lookup
+from ringdesk.operators.joins import lookup, sparse_lookup
 from ringdesk.sources.scratch import materialize
 
 # Case, punctuation and comment marks do not matter.
@@ -80,7 +80,7 @@ def scan_licenses(
         .groupBy("digest")
         .agg(F.collect_set(stretch).alias("stretches"))
     )
-    matches = _verify(lookup(texts, retrieved, ["digest"], "inner"), wordings, containment)
+    matches = _verify(sparse_lookup(texts, retrieved, ["digest"]), wordings, containment)
     found = lookup(pack(docs, digest=digest(text)), matches, ["digest"])
     return unpack(found, **{output: F.coalesce("matches", F.array())})
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ringdesk.functions.columns import named
 from ringdesk.llm.columns import digest, has_word, indexes, let, pack, unpack
 from ringdesk.llm.edit_join import edit_join
-from ringdesk.operators.joins import lookup
+from ringdesk.operators.joins import lookup, sparse_lookup
 from ringdesk.sources.scratch import materialize, materialize_table
 
 
@@ -46,7 +46,7 @@ def remove_repeated_lines(
     similar = materialize(edit_join(lines, max_edits, min_chars))
 
     removals = (
-        lookup(occurrences, _earliest_matches(occurrences, similar), ["digest"], "inner")
+        sparse_lookup(occurrences, _earliest_matches(occurrences, similar), ["digest"])
         .where(F.col("earliest") < F.col("place"))
         .groupBy("place.document")
         .agg(

@@ -14,10 +14,12 @@ from ringdesk.llm.embedding_duplicates import embedding_duplicate_groups
 from ringdesk.llm.line_dedup import remove_repeated_lines
 from ringdesk.llm.near_duplicates import near_duplicate_groups
 from ringdesk.llm.rule_ensemble import RuleEnsemble
+from ringdesk.sources.files import SharedPath
 from ringdesk.sources.scratch import materialize_table
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 PIECE_MODEL = "piece_bpe_32k.model"
+SMALL_FILE_BYTES = 128 * 2**20
 
 # One document in so many is held out of training, and a score from this one on means good.
 FOLDS = 5
@@ -29,7 +31,12 @@ MIX_BOUNDS = {"volume": 1.5, "max_rate": 2.0}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A table of the folder. A single small file would keep one core busy, so it is dealt out."""
+    path = f"{data_dir}/{name}.parquet"
+    table = spark.read.parquet(path)
+    if len(table.inputFiles()) == 1 and SharedPath(spark, path).size() <= SMALL_FILE_BYTES:
+        return table.repartition(spark.sparkContext.defaultParallelism)
+    return table
 
 
 def piece_model_path() -> str:
