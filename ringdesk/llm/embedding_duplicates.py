@@ -7,8 +7,8 @@ share a bucket (Datar et al., 2004). Exact cosines then decide.
 Equal vectors collapse into one node. The buckets of the first table serve as groups, and two groups
 are compared if any table puts members of both into one bucket. Each pair of vectors thus lies in at
 most one tile, however many tables it collides in, and links can be counted without being listed.
-Counting the links within a crowd of n different near copies still takes n * n / 2 products, which
-are spread over the cluster.
+The tight core of a large group needs no tiles at all. Only a crowd about as wide as the threshold
+takes all its products, and those are spread over the cluster.
 """
 
 from __future__ import annotations
@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 from ringdesk.functions.columns import holds, is_finite, named, or_zero
 from ringdesk.llm import tiles
 from ringdesk.llm.arrays import bound_batches, offsets_of, scramble
+from ringdesk.llm.vector_crowds import find_cores, link_cores
 from ringdesk.operators.components import connected_components
-from ringdesk.operators.joins import lookup
+from ringdesk.operators.joins import lookup, sparse_lookup
 from ringdesk.session import shuffle_partitions
-from ringdesk.sources.scratch import materialize, materialize_table
+from ringdesk.sources.scratch import materialize, materialize_table, measured_bytes
 
 BLOCK_VECTORS = 512
 # Intervals of this many times the greatest linking distance separate near from far best.
@@ -100,13 +101,14 @@ def embedding_duplicate_groups(
     values = F.col(vector).cast("array<double>")
     rows = vectors.select(*named(key=F.col(key), digest=_digest(values), vector=values))
     hashing = Hashing.plan(vectors.count(), threshold, miss)
+    group = named(size=F.size("vector"), bucket=F.col("buckets")[0], is_core=F.lit(False))
     nodes = materialize_table(
         rows.dropna(subset="digest")
         .groupBy("digest", "vector")
         .agg(*named(first_id=F.min("key"), copies=F.count("*")))
         .repartition(shuffle_partitions(spark), "digest")
         .withColumn("buckets", _buckets(F.col("vector"), hashing, seed))
-        .withColumn("group", F.struct(F.size("vector"), F.col("buckets")[0]))
+        .withColumn("group", F.struct(*group))
         .withColumn("node", F.monotonically_increasing_id())
     )
     found = materialize(_compare(nodes, threshold))
@@ -165,15 +167,30 @@ def _buckets(vector: Column, hashing: Hashing, seed: int) -> Column:
 
 def _compare(nodes: DataFrame, threshold: float) -> DataFrame:
     """Each linked `node` of each tile, with its `links` there and an `anchor` that they reach."""
+    crowds = materialize(nodes.groupBy("group").count().where(F.col("count") > BLOCK_VECTORS))
+    if not measured_bytes(crowds):
+        return _compare_in_tiles(*_pair_groups(nodes), threshold)
+    crowded = lookup(nodes.select("node", "group", "copies", "vector"), crowds, ["group"], "inner")
+    inner, cores = find_cores(crowded, threshold)
+    regrouped = lookup(nodes, inner.select("node", F.col("group").alias("core")), ["node"])
+    members, pairs = _pair_groups(regrouped.withColumn("group", F.coalesce("core", "group")))
+    pairs, settled = link_cores(pairs, inner, cores, threshold)
+    return _compare_in_tiles(members, pairs, threshold).union(settled)
+
+
+def _pair_groups(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes with their blocks, and the pairs of groups that share a bucket."""
     share = F.lit(1 / BLOCK_VECTORS)
     dealt = materialize(tiles.deal_into_blocks(nodes.select("node", "group"), share))
     members = lookup(nodes.drop("group"), dealt, ["node"], "inner")
     postings = members.select("group", F.explode("buckets").alias("list"))
     sizes = nodes.select(F.explode("buckets").alias("list")).groupBy("list").count()
-    listed = lookup(postings, sizes.where(F.col("count") > 1).select("list"), ["list"], "left_semi")
-    plural = dealt.groupBy("group").count().where(F.col("count") > 1)
-    pairs = tiles.groups_that_meet(listed.distinct()).union(plural.select("group", "group"))
+    listed = sparse_lookup(postings, sizes.where(F.col("count") > 1).select("list"), ["list"])
+    inward = dealt.where("group.members > 1 OR group.id.is_core").select("group").distinct()
+    return members, tiles.groups_that_meet(listed.distinct()).union(inward.select("group", "group"))
 
+
+def _compare_in_tiles(members: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.empty((3, 0), np.int64)]

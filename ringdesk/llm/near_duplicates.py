@@ -27,7 +27,7 @@ from ringdesk.llm.arrays import bound_batches
 from ringdesk.llm.bottom_k import Similarity, spanning_links
 from ringdesk.llm.columns import digest, pack, text_or_empty, unpack
 from ringdesk.operators.components import connected_components
-from ringdesk.operators.joins import lookup, salted_join
+from ringdesk.operators.joins import lookup, salted_join, sparse_lookup
 from ringdesk.sources.scratch import materialize, materialize_table, measured_bytes
 
 # A block holds about so many texts or so many bytes of text, whichever fills it first.
@@ -98,7 +98,7 @@ def _classes(docs: DataFrame, similarity: Similarity, key: str, text: str) -> Da
     postings = materialize_table(_inverted_lists(nodes, similarity))
     homes = postings.groupBy("node").agg(F.min("hub").alias("home"))
     listed = lookup(nodes.select("digest", "node", "share"), homes, ["node"], "inner")
-    fetched = lookup(rows.drop("key"), listed, ["digest"], "inner")
+    fetched = sparse_lookup(rows.drop("key"), listed, ["digest"])
     texts = materialize_table(fetched.drop("digest").dropDuplicates(["node"]))
 
     dealt = _deal(texts.withColumns({"group": F.col("home"), "component": F.col("node")}))
@@ -160,14 +160,14 @@ def _deal(members: DataFrame) -> DataFrame:
 
 
 def _first_tiles(entries: DataFrame) -> DataFrame:
-    """A binary tree over the blocks of each group, and a bridge to the first group of each list."""
+    """A binary tree over the blocks of each group, and bridges to each list's largest group."""
     parent = tiles.block_of("block.group", F.shiftright("block.number", 1))
     tree = entries.select(*named(one=F.col("block"), other=parent))
-    spans = entries.groupBy("list").agg(*named(first=F.min("group"), last=F.max("group")))
+    spans = entries.groupBy("list").agg(*named(least=F.min("group"), largest=F.max("group")))
     bridges = (
-        lookup(entries, spans.where(F.col("first") != F.col("last")), ["list"], "inner")
-        .where(F.col("group") != F.col("first"))
-        .select(tiles.block_for("group", "first"), tiles.block_for("first", "group"))
+        lookup(entries, spans.where(F.col("least") != F.col("largest")), ["list"], "inner")
+        .where(F.col("group") != F.col("largest"))
+        .select(tiles.block_for("group", "largest"), tiles.block_for("largest", "group"))
     )
     return tree.union(bridges).distinct()
 

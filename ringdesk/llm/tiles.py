@@ -17,14 +17,15 @@ from ringdesk.operators.joins import lookup
 def deal_into_blocks(members: DataFrame, share: Column) -> DataFrame:
     """Add the `block` of each `node` in its `group`, of which it fills the given `share`.
 
-    `group` becomes a struct of its `id` and its number of `blocks`.
+    `group` becomes a struct of its `members`, `blocks` and `id`, so larger groups sort later.
     """
     blocks = F.least(F.ceil(F.sum(share)), F.count("*")).cast("int")
-    sized = lookup(members, members.groupBy("group").agg(blocks.alias("blocks")), ["group"])
+    described = F.struct(*named(members=F.count("*"), blocks=blocks, id=F.col("group")))
     return (
-        sized.withColumn("group", F.struct(F.col("group").alias("id"), "blocks"))
+        lookup(members, members.groupBy("group").agg(described.alias("described")), ["group"])
+        .withColumn("group", F.col("described"))
         .withColumn("block", block_for("group", "node"))
-        .drop("blocks")
+        .drop("described")
     )
 
 
@@ -54,7 +55,8 @@ def all_tiles(pairs: DataFrame) -> DataFrame:
 def fill_tiles(tiles: DataFrame, members: DataFrame, *fields: str) -> DataFrame:
     """The `fields` of each tile's members, as arrays `ones` and `others`.
 
-    `others` is empty where a block meets itself.
+    `others` is empty where a block meets itself. Only `ones` are shuffled once per tile, so a block
+    that is large or in many tiles belongs on the `other` side.
     """
     blocks = members.groupBy("block").agg(F.collect_list(F.struct(*fields))).hint("merge")
     for side in ("one", "other"):

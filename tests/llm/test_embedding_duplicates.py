@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ringdesk.llm import embedding_duplicates
+from ringdesk.llm import embedding_duplicates, tiles
 from ringdesk.llm.embedding_duplicates import Hashing, embedding_duplicate_groups
 from tests.llm.corpus import components
 from tests.support import assert_rows
@@ -36,6 +36,21 @@ def test_links_equal_brute_force_when_crowds_span_many_blocks(spark, monkeypatch
     assert_rows(embedding_duplicate_groups(vectors(spark, enumerate(points.tolist()))), expected)
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "BLOCK_VECTORS", 16)
+    counts, fill_tiles = [], tiles.fill_tiles
+
+    def counting(pairs, *arguments):
+        counts.append(pairs.count())
+        return fill_tiles(pairs, *arguments)
+
+    monkeypatch.setattr(tiles, "fill_tiles", counting)
+    points = 1 + np.random.default_rng(2).normal(size=(3200, 8)) * 0.001
+    groups = embedding_duplicate_groups(vectors(spark, enumerate(points.tolist())))
+    assert_rows(groups, [(at, 3199, 0, at == 0) for at in range(3200)])
+    assert counts[0] < 1000
+
+
 @pytest.mark.parametrize("count", [100, 10**6])
 def test_pairs_at_the_threshold_collide_as_often_as_planned(count):
     chance = np.random.default_rng(1)
