@@ -69,10 +69,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     are none, a response without a payload is not a full one, and other columns are ignored.
     """
     kind, status = F.col("warc_type"), F.col("http_status")
-    is_full = (kind == "response") & (status == 200) & ~holds(F.col("truncated"))
+    is_whole = ~holds(F.col("truncated")) & F.col("payload").isNotNull()
+    is_full = (kind == "response") & (status == 200) & is_whole
     confirms = F.coalesce(F.col("profile").endswith(NOT_MODIFIED_PROFILE), status == 304)
     stored = ("target_uri", "warc_date", "headers", "payload")
-    content = F.struct(*named(low=F.xxhash64(*stored), high=F.xxhash64(F.lit(1), *stored)))
+    # A struct would be cast for the join, and Spark would then shuffle the payloads again.
+    content = F.concat_ws(":", F.hex(F.xxhash64(*stored)), F.hex(F.xxhash64(F.lit(1), *stored)))
     headers = F.coalesce("headers", F.array())
 
     captures = materialize_table(
@@ -84,7 +86,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
                 canonical_url=canonical_url("target_uri"),
                 etag=_header(headers, "etag"),
                 modified=_header(headers, "last-modified"),
-                content=F.when(is_full & F.col("payload").isNotNull(), content),
+                content=F.when(is_full, content),
                 updates=F.when((kind == "revisit") & confirms, headers),
             ),
         )
@@ -92,7 +94,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     revisits = captures.dropna(subset="updates").drop("content")
     judged = lookup(revisits, _latest_earlier(captures), ["canonical_url", "warc_date"])
     # Unresolved revisits get keys that match nothing but, unlike null, spread over the tasks.
-    nowhere = F.struct(*named(low=F.monotonically_increasing_id(), high=F.lit(None).cast("bigint")))
+    nowhere = F.monotonically_increasing_id().cast("string")
     judged = materialize_table(
         judged.withColumn("outcome", _outcome(F.col("original"))).withColumn(
             "content",
