@@ -92,7 +92,8 @@ def embedding_duplicate_groups(
 
     A vector that is null, empty or zero, or has a null or non-finite part, links with nothing, and
     neither do vectors of different lengths. Repeated rows link with each other like any equal
-    vectors. A null key comes last: it names a component only if that has no other.
+    vectors. A null key comes last: it names a component only if that has no other. An empty table
+    gives an empty one, and other columns are ignored.
     """
     if not (0 < threshold < 1 and 0 < miss < 1):
         raise ValueError("threshold and miss must lie between 0 and 1")

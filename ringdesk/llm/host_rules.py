@@ -62,6 +62,8 @@ def judge_documents(
 
     A null text counts as empty. Rows without a host say nothing about each other, so they have no
     rate and only the base rules apply. Repeated rows each count, and keys may be null or repeated.
+    Texts of any length are measured in full. An empty table gives an empty one, and other columns
+    are ignored.
     """
     measured = materialize_table(measure_documents(docs, host, key=key, text=text))
     checked = measured.withColumns(

@@ -62,7 +62,8 @@ def scan_licenses(
     stretch of the text has a share `containment` of its shingles. Each wording is reported once, at
     its best place, and not if a fuller match overlaps it. Words count from 0.
 
-    A null, empty or clean text gets an empty array, and equal texts get equal results.
+    A null, empty or clean text gets an empty array, and equal texts get equal results. An empty
+    table gives an empty one. Other columns are kept, and one named like a result is replaced.
     """
     if not (0 < containment <= 1 and 0 < miss < 1):
         raise ValueError("containment must lie in (0, 1], and miss between 0 and 1")

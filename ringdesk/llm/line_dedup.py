@@ -34,7 +34,9 @@ def remove_repeated_lines(
     Every row is returned, with its `text` edited, the 0-based numbers of its `removed_lines`, and
     as `repeats_from` the keys of the rows with their earliest matches. A null or empty text stays
     as it is. Null keys come last, and a hash of the text orders rows with the same key. Rows with
-    the same key and text are one document, so they all get the same result.
+    the same key and text are one document, so they all get the same result. Lines of any length are
+    compared in full. An empty table gives an empty one. Other columns are kept, and one named like
+    a result is replaced.
     """
     content = F.col(text).cast("string")
     document = F.struct(

@@ -42,6 +42,8 @@ def extract_main_text(
     Character references are decoded, white space becomes single spaces, and the blocks are joined
     in page order by one space. A page that is null, empty or all furniture gives an empty text.
     Broken markup and bytes that are not UTF-8 are tolerated, and repeated rows get the same text.
+    An empty table gives an empty one. Other columns are kept, and one named like a result is
+    replaced.
     """
 
     @F.arrow_udf("string")

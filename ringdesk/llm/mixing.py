@@ -49,8 +49,10 @@ def plan_mix(docs: DataFrame, weight: Column, **options) -> DataFrame:
     * `size` (the words of the text): a column of token counts.
     * `seed` (0), and the names of the columns `key`, `source` and `text`.
 
-    Rows without a source form one source. A null or negative size or weight is 0, and a source
-    with either at 0 gets no copies. Rows with the same key, source and text share their draw.
+    Rows without a source form one source. A null or negative size or weight is 0, and a source with
+    either at 0 gets no copies. Rows with the same key, source and text share their draw. A document
+    is never split, however long it is. An empty table gives an empty one. Other columns are kept,
+    and one named like a result is replaced.
     """
     results = ("size", "source_size", "target", "copies")
     return unpack(_plan(docs, weight, **options), **{name: name for name in results})

@@ -49,7 +49,8 @@ def near_duplicate_groups(
 
     A null or wordless text has no shingles and links with nothing. Rows are grouped by their text
     alone, so a repeated key joins nothing and repeated rows get the same result. A null key comes
-    last: it names a component only if that has no other.
+    last: it names a component only if that has no other. Texts of any length are compared in full.
+    An empty table gives an empty one, and other columns are ignored.
     """
     classes = _classes(docs, similarity, key, text).select("digest", "n_shingles", "component_id")
     rows = lookup(docs.select(*named(key=F.col(key), digest=digest(text))), classes, ["digest"])
@@ -73,7 +74,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row of each group of `near_duplicate_groups`: that with the least key.
 
-    Among several such rows, a hash of the whole row decides. All null or wordless texts stay.
+    Among several such rows, a hash of the whole row decides. All null or wordless texts stay. An
+    empty table gives an empty one, and all columns are kept, whatever their names.
     """
     classes = _classes(docs, similarity, key, text).where(F.col("component_rows") > 1)
     rows = lookup(

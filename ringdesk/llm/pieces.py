@@ -108,9 +108,10 @@ def encode(
     With `alpha` 0 all segmentations are equally likely; as it grows, the best one takes over.
     Another `seed`, such as the number of the epoch, gives other samples.
 
-    Text is not normalised, and a character without a piece becomes byte pieces. Null gives null
-    and an empty text no ids. Null is a key like any other; rows with the same key and text get the
-    same ids.
+    Text is not normalised, and a character without a piece becomes byte pieces. Null gives null and
+    an empty text no ids. Null is a key like any other; rows with the same key and text get the same
+    ids. An empty table gives an empty one. Other columns are kept, and one named like a result is
+    replaced.
     """
 
     @F.arrow_udf("array<int>")
@@ -131,7 +132,8 @@ def decode(
     """Add the text that each list of ids spells; for the ids of `encode`, exactly its input.
 
     Null gives null, and control pieces give nothing. A null or unknown id, and bytes that form no
-    character, give U+FFFD.
+    character, give U+FFFD. An empty table gives an empty one. Other columns are kept, and one named
+    like a result is replaced.
     """
 
     @F.arrow_udf("binary")

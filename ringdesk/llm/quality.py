@@ -52,7 +52,8 @@ def score_quality(
 ) -> DataFrame:
     """Add the probability that each whole text is good. A null or wordless text scores 0.
 
-    Equal texts score the same, whatever else is in their rows. Nothing is shuffled.
+    Equal texts score the same, whatever else is in their rows. Nothing is shuffled. An empty table
+    gives an empty one. Other columns are kept, and one named like a result is replaced.
     """
     return unpack(_scored(docs, model, text), **{output: "score"})
 

@@ -65,8 +65,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     * `no_earlier_response`, and `malformed` for a revisit without a readable URL or date.
 
     Among responses of one instant, the greatest id and then a hash of the content decide. Repeated
-    responses count once and repeated revisits each get their row. Ids may be null, null headers
-    are none, a response without a payload is not a full one, and other columns are ignored.
+    responses count once and repeated revisits each get their row. Ids may be null, null headers are
+    none, a response without a payload is not a full one, and other columns are ignored. Payloads
+    are never cut, and an empty table gives an empty one.
     """
     kind, status = F.col("warc_type"), F.col("http_status")
     is_whole = ~holds(F.col("truncated")) & F.col("payload").isNotNull()
