@@ -42,9 +42,8 @@ class RevisedTable:
         store.replace(self.base, rows)
         store.clear(self.revisions)
         stored = store.read(self.base)
-        if self.base.filed_by:
-            place = self._hash(), self.base.day().alias("filed_on")
-            store.replace(self.whereabouts, stored.where(self.findable).select(*place))
+        place = self._hash(), self.base.day().alias("filed_on")
+        store.replace(self.whereabouts, stored.where(self.findable).select(*place))
         store.notes[self.base.name] = {"rows": stored.count(), "revised": 0}
 
     def read(self, store: TableStore) -> DataFrame:
@@ -53,7 +52,7 @@ class RevisedTable:
 
     def find(self, store: TableStore, wanted: DataFrame) -> DataFrame:
         """The current rows for the values of `by` in `wanted`."""
-        if not store.days(self.revisions) and not store.days(self._index()):
+        if not store.days(self.revisions) and not store.days(self.whereabouts):
             return store.read(self.base, [])
         wanted = materialize(wanted.select(self.by).distinct())
         sides = store.read(self.base, self._days(store, wanted)), store.read(self.revisions)
@@ -76,12 +75,9 @@ class RevisedTable:
     def _hash(self) -> Column:
         return F.xxhash64(self.by).alias("hash")
 
-    def _index(self) -> Table:
-        return self.whereabouts if self.base.filed_by else self.base
-
     def _days(self, store: TableStore, wanted: DataFrame) -> list[Day]:
-        if not self.base.filed_by or not store.days(self.whereabouts):
-            return store.days(self._index())
+        if not store.days(self.whereabouts):
+            return []
         places = store.read(self.whereabouts)
         found = lookup(places, wanted.select(self._hash()), ["hash"], "left_semi")
         return [day for (day,) in found.select("filed_on").distinct().collect()]

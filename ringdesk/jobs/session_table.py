@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ringdesk.functions.clock import add_seconds, date_of, dawn, time_literal
 from ringdesk.functions.columns import named
 from ringdesk.jobs.merging import append_unseen, apply_changes, span_day, spans_near
-from ringdesk.operators.rows import difference, stack
+from ringdesk.operators.rows import difference
 from ringdesk.processing.sessions import (
     BLANK,
     SEAT,

@@ -105,6 +105,16 @@ def audit_epochs(
     )
 
 
+def integral_columns(rows: DataFrame, columns: Sequence[str] = EPOCH_COLUMNS) -> list[str]:
+    """Those of `columns` that exist, are floating-point and hold only whole numbers."""
+    kinds = dict(rows.dtypes)
+    floating = [name for name in columns if kinds.get(name) in ("float", "double")]
+    if not floating:
+        return []
+    counts = rows.agg(*map(count_fractional, floating)).first()
+    return [name for name, fractional in zip(floating, counts) if not fractional]
+
+
 def narrow_to_integers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Store columns without fractional values as 64-bit integers."""
+    """Store columns such as those found by `integral_columns` as 64-bit integers."""
     return rows.withColumns({name: F.col(name).cast("bigint") for name in columns})

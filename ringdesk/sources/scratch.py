@@ -23,13 +23,17 @@ _sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder the cluster names for checkpoints. Only a local session may leave it unset."""
+    """The folder the cluster names for checkpoints.
+
+    Only a local session may leave it unset. It then gets a new one that goes when it ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if context.master.split("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ringdesk-")
+        own = SharedPath(spark, f"file:{tempfile.gettempdir()}").new_temporary_folder("ringdesk")
+        folder = own.location
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -23,7 +23,7 @@ from ringdesk.jobs.session_table import (
 from ringdesk.plans import sql
 from ringdesk.plans.logs import Logs
 from ringdesk.processing import revisions
-from ringdesk.processing.cleaning import clean_calls
+from ringdesk.processing.cleaning import clean_calls, integral_columns
 from ringdesk.processing.sessions import build_sessions
 from ringdesk.sources.schemas import AGENT_ACTIVITY, CALL_LOG, CALL_UPDATES, PICKUP
 from ringdesk.sources.store import TableStore
@@ -245,3 +245,5 @@ def test_exactly_the_integral_epoch_columns_are_narrowed(spark, tmp_path):
     narrowed = spark.read.parquet(str(tmp_path / "call_log"))
     assert dict(narrowed.dtypes) == {**CALL_LOG, "pick_up_timestamp_unix": "bigint"}
     assert_rows(narrowed, rows)
+    named = [*CALL_LOG, "absent"]
+    assert integral_columns(narrowed.fillna(1.5, "latitude"), named) == ["longitude"]

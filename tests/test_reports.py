@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-import pytest
-
 from ringdesk.plans.logs import Logs
 from ringdesk.sources.csv_files import read_csv_inferred
 from ringdesk.sources.schemas import CALL_LOG, text_columns
