@@ -11,6 +11,7 @@ A page is judged on its own, so the work is a map over the pages and shuffles no
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ringdesk.llm.arrays import bound_batches
 from ringdesk.llm.columns import text_or_empty
-from ringdesk.llm.tag_paths import Page, TagPath
+from ringdesk.llm.tag_paths import CONTAINERS, HEADINGS, Page, TagPath
 
 # The marks that end clauses in Latin, CJK, Arabic and Indic scripts.
 PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؛؟।]")
@@ -31,6 +32,8 @@ REGION_SIMILARITY = 0.4
 REMOTE_WEIGHT = 0.1
 
 Scores = dict[TagPath, float]
+# A path with the shares of a score that pass up to its parent and down from it.
+Step = tuple[TagPath, float, float]
 
 
 def extract_main_text(
@@ -60,8 +63,9 @@ def extract_main_text(
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The main text of one page."""
     page = Page(html)
-    paths = _outside_furniture(page.paths)
-    scores = _smooth(_weigh_by_place({path: _fuse(path) for path in paths}))
+    paths = _outside_menus(_outside_furniture(page.paths))
+    steps = _steps(paths)
+    scores = _smooth(_weigh_by_place({path: _fuse(path) for path in paths}, steps), steps)
     least = threshold * max(scores.values())
     # A headline often stands just outside the region of its paragraphs.
     content = {
@@ -75,6 +79,12 @@ def main_text(html: str, threshold: float = 0.5) -> str:
 def _outside_furniture(paths: list[TagPath]) -> list[TagPath]:
     """The paths that pass through no furniture. Whatever wraps the article itself is none."""
     wraps_article, wraps_headline = set(), set()
+    headed = [path.parent for path in paths if path.tag == "h1"]
+    # Even without a landmark, the only headline with paragraphs beside it marks the article.
+    if len(headed) == 1:
+        beside = (path for path in paths if path.parent is headed[0] and path.tag == "p")
+        if sum(len(path.blocks) for path in beside) > 1:
+            wraps_article.add(headed[0].parent)
     for path in reversed(paths):
         if path in wraps_article or path.tag == "main" or path.tag == "h1" and path.in_article:
             wraps_article.update((path, path.parent))
@@ -89,6 +99,23 @@ def _outside_furniture(paths: list[TagPath]) -> list[TagPath]:
     return [path for path in paths if passable[path]]
 
 
+def _outside_menus(paths: list[TagPath]) -> list[TagPath]:
+    """The paths outside all containers that hold several links and at most subheadings besides."""
+    links, prose = Counter(), Counter()
+    for path in reversed(paths):
+        if path.tag == "a":
+            links[path] += len(path.blocks)
+        elif path.tag == "h1" or path.tag not in HEADINGS:
+            prose[path] += len(path.blocks)
+        links[path.parent] += links[path]
+        prose[path.parent] += prose[path]
+    menus = set()
+    for path in paths:
+        if path.parent in menus or path.tag in CONTAINERS and links[path] > 1 and not prose[path]:
+            menus.add(path)
+    return [path for path in paths if path not in menus]
+
+
 def _fuse(path: TagPath) -> float:
     """The geometric mean of text length and punctuation, each in total and per block."""
     if not path.blocks or path.tag == "a":
@@ -99,38 +126,55 @@ def _fuse(path: TagPath) -> float:
     return (length * length_ratio * (1 + marks) * (1 + mark_ratio)) ** 0.25
 
 
-def _weigh_by_place(scores: Scores) -> Scores:
+def _weigh_by_place(scores: Scores, steps: list[Step]) -> Scores:
     """Discount prose far from the headline or outside the landmarks, such as a long discussion."""
     # A heading that is all link text, and so has no block of its own, is usually the site's logo.
     headlines = {path for path in scores if path.tag == "h1" and path.blocks}
-    nearness = _smooth({path: float(path in headlines or not headlines) for path in scores})
+    nearness = _smooth({path: float(path in headlines or not headlines) for path in scores}, steps)
     written = [path for path, score in scores.items() if score]
     inside = {path for path in written if path.in_article}
+    # Of several articles, those without the headline are teasers or comments.
+    if sum(path.tag == "article" for path in scores) > 1:
+        inside = {path for path in inside if nearness[path] == 1}
     inside = inside or {path for path in written if path.in_main} or set(written)
-    return {
+    weighed = {
         path: score * max(nearness[path], REMOTE_WEIGHT) * (1 if path in inside else REMOTE_WEIGHT)
         for path, score in scores.items()
     }
+    # Remote prose can stand in for an article near the headline, but is never a part of one.
+    best = max(weighed, key=weighed.get)
+    if best in headlines or nearness[best] < REMOTE_WEIGHT:
+        return weighed
+    return {path: score * (nearness[path] >= REMOTE_WEIGHT) for path, score in weighed.items()}
 
 
-def _smooth(scores: Scores) -> Scores:
+def _smooth(scores: Scores, steps: list[Step]) -> Scores:
     """Give each path the best of all scores times their paths' similarity to it.
 
     One pass up the tree of paths and one pass down reach every pair.
     """
-    smoothed, steps = dict(scores), [(path, _similarity(path)) for path in scores if path.parent]
-    for path, similarity in reversed(steps):
-        smoothed[path.parent] = max(smoothed[path.parent], similarity * smoothed[path])
-    for path, similarity in steps:
-        smoothed[path] = max(smoothed[path], similarity * smoothed[path.parent])
+    smoothed = dict(scores)
+    for path, up, _ in reversed(steps):
+        smoothed[path.parent] = max(smoothed[path.parent], up * smoothed[path])
+    for path, _, down in steps:
+        smoothed[path] = max(smoothed[path], down * smoothed[path.parent])
     return smoothed
 
 
-def _similarity(path: TagPath) -> float:
-    """The similarity of a path to its parent. An article is one region, however it is divided."""
-    divides = (
-        path.tag in REGIONS
-        or path.tag == "td" and path.classes
-        or path.tag == "a" and path.parent.tag in (*REGIONS, "", "li", "td")
-    )
-    return REGION_SIMILARITY if divides and not path.parent.in_article else 1.0
+def _steps(paths: list[TagPath]) -> list[Step]:
+    """The similarity of each path to its parent. An article is one region, however divided."""
+    parents = {path.parent for path in paths if path.tag != "a"}
+    headed = {path.parent for path in paths if path.tag == "h1"}
+    steps = []
+    for path in paths[1:]:
+        is_chapter = path.tag == "section" and path.parent in headed
+        divides = (
+            path.tag in REGIONS and not is_chapter
+            or path.tag == "td" and (path.classes or path.position)
+            or path.tag == "a" and path.parent.tag in (*REGIONS, "", "li", "td")
+        )
+        down = REGION_SIMILARITY if divides and not path.parent.in_article else 1.0
+        # Divisions that are used as paragraphs speak for the region around them.
+        as_paragraphs = path.tag == "div" and path not in parents and len(path.blocks) > 1
+        steps.append((path, 1.0 if as_paragraphs else down, down))
+    return steps

@@ -9,7 +9,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from html import unescape
+from string import digits
 
 # Kinds of HTML element.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -21,6 +23,7 @@ BLOCKS = HEADINGS | set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNRENDERED = set("iframe noembed noframes noscript script style textarea title".split())
 OPTIONAL = {"html", "head", "body"}
+CONTAINERS = {"article", "div", "ol", "section", "td", "ul"}
 # The open elements that a start tag ends, as long as each is the innermost block.
 ENDED_BY = {
     "li": {"li"},
@@ -43,7 +46,14 @@ FURNITURE_WORDS = set(
     notice pagination popup promo related replies reply share sharing sidebar signup social sponsor
     sponsored subscribe toolbar topbar""".split()
 )
-ARTICLE_WORDS = {"article", "entry", "post", "story"}
+# Headings that announce a discussion or a box of further reading.
+FURNITURE_HEADING = re.compile(
+    r"""(?: (?:\d+\s+|readers?'?\s+)?(?:comments|replies) | \d+\s+(?:comment|reply|responses?)
+          | leave\s+a\s+(?:comment|reply) | related\s+(?:articles|posts|stories) | advertisement
+        ) (?:\s*\(\d+\))? :?""",
+    re.IGNORECASE | re.VERBOSE,
+)
+ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
 # Class names such as `has-sidebar` or `tag-cookies` describe the page, not their own element.
 DESCRIPTIVE_WORDS = {"category", "has", "no", "tag", "with"}
 
@@ -53,6 +63,7 @@ MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+FIRST_CHILD = re.compile(r"\s*+<([a-zA-Z][a-zA-Z0-9]*+)[^<>]*+>([^<]*+)")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert thousands of digits, and any eight are out of range already.
@@ -61,16 +72,24 @@ LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False)
 class TagPath:
-    """A chain of block elements from the root. Elements differ by tag and class, not by number."""
+    """A chain of block elements from the root. Elements differ by tag and class.
+
+    Only articles, and nameless containers of further blocks, also differ by their `position`.
+    """
 
     parent: TagPath | None
     tag: str
     classes: tuple[str, ...] = ()
     furniture: bool = False
+    position: int = 0
     in_article: bool = False
     in_main: bool = False
     blocks: list[str] = field(default_factory=list)
 
+    @cached_property
+    def words(self) -> set[str]:
+        return _words(self.classes)
+
 
 @dataclass(frozen=True)
 class _Element:
@@ -95,14 +114,16 @@ class Page:
         self._open: Counter[str] = Counter()
         self._pending: list[str] = []
         self._link_chars = 0
-        for text, is_end, tag, attributes in _tokens(LONG_REFERENCE.sub(r"&#\1", html)):
+        html = LONG_REFERENCE.sub(r"&#\1", html)
+        for text, is_end, tag, attributes, after in _tokens(html):
             self._add_text(text + " " if tag == "br" else text)
             if tag in BLOCKS:
                 self._end_block()
             if is_end:
                 self._close(tag)
             elif tag and tag not in OPTIONAL:
-                self._start(tag, attributes)
+                child = FIRST_CHILD.match(html, after) if tag in CONTAINERS else None
+                self._start(tag, attributes, after, child)
         self._end_block()
 
     def _add_text(self, text: str) -> None:
@@ -115,21 +136,26 @@ class Page:
         if text := " ".join("".join(self._pending).split()):
             path = self._stack[-1].path
             if 2 * self._link_chars > len(text):
-                path = self._extend(path, "a", (), False)
+                path = self._extend(path, "a", (), False, 0)
             path.blocks.append(text)
             self.blocks.append((path, text))
         self._pending, self._link_chars = [], 0
 
-    def _start(self, tag: str, attributes: str) -> None:
+    def _start(self, tag: str, attributes: str, position: int, child: re.Match | None) -> None:
         if tag in BLOCKS:
             while (inner := self._stack[-1].path.tag) == "p" or inner in ENDED_BY.get(tag, ()):
                 self._close(inner)
         if tag in VOID or attributes == "/" or attributes.endswith(('"/', "'/", " /")):
             return
         outer = self._stack[-1]
-        classes, furniture = _describe(tag, attributes, outer.path)
+        kind, classes, furniture = _describe(tag, attributes, outer.path)
         if tag in BLOCKS:
-            path, muted = self._extend(outer.path, tag, classes, furniture), False
+            first = child[1].lower() if child else ""
+            if first in HEADINGS and first != "h1" and kind != "article":
+                furniture = furniture or FURNITURE_HEADING.fullmatch(child[2].strip()) is not None
+            stands_apart = kind == "article" or first in BLOCKS and not classes
+            path = self._extend(outer.path, kind, classes, furniture, position * stands_apart)
+            muted = False
         else:
             # Within code, a class such as `comment` only colours the text.
             path, muted = outer.path, furniture and not (self._open["pre"] or self._open["code"])
@@ -144,8 +170,10 @@ class Page:
                 self._end_block()
             self._open[self._stack.pop().tag] -= 1
 
-    def _extend(self, parent: TagPath, tag: str, classes: tuple, furniture: bool) -> TagPath:
-        step = (parent, tag, classes, furniture)
+    def _extend(
+        self, parent: TagPath, tag: str, classes: tuple, furniture: bool, position: int
+    ) -> TagPath:
+        step = (parent, tag, classes, furniture, position)
         if step not in self._known:
             landmarks = (parent.in_article or tag == "article", parent.in_main or tag == "main")
             self._known[step] = TagPath(*step, *landmarks)
@@ -153,8 +181,8 @@ class Page:
         return self._known[step]
 
 
-def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
-    """Each stretch of text with the tag after it: whether an end tag, its name, its attributes."""
+def _tokens(html: str) -> Iterator[tuple[str, bool, str, str, int]]:
+    """Each stretch of text with the next tag: whether an end tag, its name, attributes and end."""
     at = 0
     while found := MARKUP.search(html, at):
         slash, tag, attributes = found.groups("")
@@ -163,29 +191,37 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
             if not attributes.endswith("/"):
                 at = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(html, at).start()
             tag = ""
-        yield text, bool(slash), tag, attributes
-    yield html[at:], False, "", ""
+        yield text, bool(slash), tag, attributes, at
+    yield html[at:], False, "", "", len(html)
 
 
-def _describe(tag: str, attributes: str, outer: TagPath) -> tuple[tuple[str, ...], bool]:
-    """The words of an element's class and id, and whether its markup calls it furniture."""
+def _words(names: tuple[str, ...]) -> set[str]:
+    """The words of those class names that speak of their own element."""
+    split = ([word.lower() for word in NAME_WORD.findall(name)] for name in names)
+    return {word for words in split if DESCRIPTIVE_WORDS.isdisjoint(words) for word in words}
+
+
+def _describe(tag: str, attributes: str, outer: TagPath) -> tuple[str, tuple[str, ...], bool]:
+    """The tag that an element acts as, its class names and id, and whether it is furniture."""
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
-    # The id of a heading or a paragraph tends to repeat its text.
-    own_id = "" if tag in HEADINGS or tag == "p" else values.get("id", "")
-    words = set()
-    for name in f"{values.get('class', '')} {own_id}".split():
-        parts = [part.lower() for part in NAME_WORD.findall(name)]
-        if DESCRIPTIVE_WORDS.isdisjoint(parts):
-            words.update(parts)
-    heads_article = outer.in_article or outer.in_main or not ARTICLE_WORDS.isdisjoint(words)
+    role = values.get("role", "").lower()
+    # The id of a heading or a paragraph tends to repeat its text, and others end in a counter.
+    own_id = "" if tag in HEADINGS or tag == "p" else values.get("id", "").rstrip(digits)
+    names = tuple(sorted(f"{values.get('class', '')} {own_id}".split()))
+    words = _words(names)
+    heads_page = (tag == "header" or "header" in words) and not (
+        outer.in_article or outer.in_main or ARTICLE_WORDS & (words | outer.words)
+    )
     furniture = (
         tag in FURNITURE_TAGS
-        or (tag == "header" or "header" in words) and not heads_article
+        or heads_page
         # An article within an article is a comment on it.
         or tag == "article" and outer.in_article
         or not FURNITURE_WORDS.isdisjoint(words)
-        or values.get("role", "").lower() in FURNITURE_ROLES
+        or role in FURNITURE_ROLES
         or "hidden" in values
+        or values.get("aria-hidden") == "true"
         or HIDDEN_STYLE.search(values.get("style", "")) is not None
     )
-    return tuple(sorted(words)), furniture
+    is_landmark = role in ("article", "main") and tag in ("div", "section")
+    return role if is_landmark else tag, names, furniture

@@ -15,6 +15,10 @@ CHATTER = "Well, I said so years ago, and nobody listened. Really, what do we pa
 BODY = f"<h1>Flood</h1><p>{FIRST}</p><h2>Why</h2><p>Rain.</p><ul><li>One<li>Two</ul><p>{SECOND}</p>"
 ARTICLE = f"Flood {FIRST} Why Rain. One Two {SECOND}"
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News, views and more.</a></ul>'
+PARAGRAPHS = BODY.removeprefix("<h1>Flood</h1>")
+THREAD = f"<div class=k><b>A reader</b><p>{CHATTER}</p></div>" * 6
+TEASERS = f"<article><h3>Elsewhere</h3><p>{CHATTER}</p></article>" * 5
+SMALL_PRINT = "<p>We count our visitors, to be sure.</p>"
 
 LAYOUTS = {
     "landmarks": f"""<header><h1>The Daily</h1></header><nav>{MENU}</nav><main><article>{BODY}
@@ -29,10 +33,27 @@ LAYOUTS = {
         <div class="xe"><p>{CHATTER}</p></div></div><div class="xf">The Daily, 2025.</div>""",
     "flat": f"<div>{MENU}</div>{BODY}<div class=z>Imprint</div>",
     "headline apart": f"""<div class=a>{MENU}</div><div class=b><h1>Flood</h1>
-        <div class=c>{BODY.removeprefix("<h1>Flood</h1>")}</div></div>""",
+        <div class=c>{PARAGRAPHS}</div></div>""",
     "table": f"<table><tr><td class=l>{MENU}<td class=m>{BODY}<td class=r>Weather: wet</table>",
     "within a form": f'<form action="/"><div class=a>{MENU}</div><div class=b>{BODY}</div></form>',
     "misleading wrapper": f'<div class="sidebar-layout"><main>{BODY}</main></div>',
+    "misleading wrapper, no landmark": f"""<div class=sidebar-right><div class=m>{BODY}</div>
+        <div class=sidebar><p>{CHATTER}</p></div></div>""",
+    "links in the article": f"<article>{BODY}<div class=q><h3>More</h3>{MENU}</div>{MENU}",
+    "announced thread": f"<article>{BODY}<section><h2>6 replies</h2>{THREAD}</section></article>",
+    "unannounced thread": f"<main><div class=m>{BODY}</div><section>{THREAD}</section></main>",
+    "other articles": f"<main><article>{BODY}</article>{TEASERS}</main>",
+    "only the others are articles": f"<div class=m>{BODY}</div><section>{TEASERS}</section>",
+    "no names": f"<div><div>{MENU}</div><div>{BODY}</div><div>{SMALL_PRINT}</div></div>",
+    "no names in a table": f"<table><tr><td>{MENU}<td>{BODY}<td>{SMALL_PRINT}</table>",
+    "numbered names": f"<div class=c1>{BODY}</div><div class=c2>{SMALL_PRINT}</div>",
+    "chapters": f"""<div class=m><h1>Flood</h1><section><p>{FIRST}</section><section class=b>
+        <h2>Why</h2><p>Rain.<ul><li>One<li>Two</ul></section><section><p>{SECOND}</div>""",
+    "divisions as paragraphs": f"""<div class=m>{BODY.replace("p>", "div>")}</div>
+        <div class=z>Imprint</div>""",
+    "own header": f"<div class=content><header><h1>Flood</h1></header>{PARAGRAPHS}</div>",
+    "roles": f"""<div class=x><p>{CHATTER}</p></div><div role=main>{BODY}
+        <p aria-hidden="true">Loading, please wait.</p></div>""",
 }
 
 
