@@ -4,8 +4,9 @@ A source's rate is its target over its size. Each of its documents is emitted fl
 once more with the fraction of the rate as probability. The draw is a hash of the document, so
 reruns and retried tasks agree.
 
-Only built-in functions are used. Sizes are summed on the map side, and only one row per source
-meets in a window. Documents are not shuffled unless the sources are too many to broadcast.
+Only built-in functions are used. Sizes are summed on the map side, and no task sees all sources,
+so each web domain can be one. Documents are not shuffled unless the sources are too many to
+broadcast.
 """
 
 from __future__ import annotations
@@ -15,9 +16,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringdesk.functions.columns import ColumnOrName, hashed_uniform, or_zero, positive_part
+from ringdesk.functions.columns import (
+    ColumnOrName,
+    hashed_uniform,
+    holds,
+    named,
+    or_zero,
+    positive_part,
+)
 from ringdesk.llm.columns import indexes, pack, unpack, words
 from ringdesk.operators.joins import lookup
+from ringdesk.sources.scratch import materialize
 
 
 def weights_by_name(weights: Mapping[str | None, float], default: float = 0.0) -> Column:
@@ -28,8 +37,8 @@ def weights_by_name(weights: Mapping[str | None, float], default: float = 0.0) -
 
 def weights_in_turn(cycle: Sequence[float]) -> Column:
     """Deal weights out to the sources in turn, in order of code point and with null last."""
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit([float(weight) for weight in cycle])[rank % len(cycle)]
+    turn = (F.col("source_rank") % len(cycle)).cast("int")
+    return F.lit([float(weight) for weight in cycle])[turn]
 
 
 def mix_sources(docs: DataFrame, weight: Column, **options) -> DataFrame:
@@ -40,7 +49,7 @@ def mix_sources(docs: DataFrame, weight: Column, **options) -> DataFrame:
 def plan_mix(docs: DataFrame, weight: Column, **options) -> DataFrame:
     """Add each row's `size`, its source's `source_size` and `target`, and its number of `copies`.
 
-    `weight` is an expression over the columns `source` and `source_size`, such as
+    `weight` is an expression over the columns `source`, `source_size` and `source_rank`, such as
     `weights_by_name(...)` or `F.pow("source_size", 0.7)`. The options are:
 
     * `volume` (1.0): the size of the mix as a multiple of the size of all rows.
@@ -69,23 +78,48 @@ def source_targets(
     """Add the `target` to one row for each `source` with its `source_size`.
 
     Resharing ends with every target at the lesser of its cap and one level times its weight.
-    Sources reach their caps in order of cap over weight. Assuming that just the first few do can
-    only put the level too low, so the true level is the highest under any such assumption.
     """
-    everything = Window.partitionBy()
-    budget = F.sum("source_size").over(everything) * float(volume)
-    cap = budget * F.sign("source_size") if max_rate is None else F.col("source_size") * max_rate
-    fills_at = F.try_divide("cap", "weight")
-    rising = Window.orderBy(fills_at.asc_nulls_last(), F.asc("source"))
-    falling = Window.orderBy(fills_at.desc_nulls_first(), F.desc("source"))
-    capped = F.sum("cap").over(rising.rowsBetween(Window.unboundedPreceding, -1))
-    free = F.sum("weight").over(falling)
-    target = F.least("cap", or_zero(F.max("level").over(everything)) * F.col("weight"))
-    return (
-        sources.withColumns({"weight": positive_part(weight).cast("double"), "cap": cap})
-        .withColumn("level", F.try_divide(budget - or_zero(capped), free))
-        .select(*sources.columns, target.alias("target"))
+    weighed = _ranked(sources).withColumn("weight", positive_part(weight).cast("double"))
+    limit = F.lit(max_rate).cast("double")
+    weighed = materialize(weighed.withColumn("cap", F.col("source_size") * limit))
+    share = F.least("cap", F.col("weight") * _level(weighed, volume))
+    target = F.when(F.col("source_size") > 0, share).otherwise(0.0)
+    return weighed.select(*sources.columns, target.alias("target"))
+
+
+def _ranked(sources: DataFrame) -> DataFrame:
+    """Add the `source_rank` from 0. Ranges of names are sorted apart and only their counts meet."""
+    place = named(part=F.spark_partition_id(), number=F.monotonically_increasing_id())
+    ordered = materialize(sources.orderBy(F.asc_nulls_last("source")).select("*", *place))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (
+        ordered.groupBy("part")
+        .agg(*named(first=F.min("number"), count=F.count("*")))
+        .select("part", (or_zero(F.sum("count").over(earlier)) - F.col("first")).alias("shift"))
     )
+    rank = F.col("number") + F.col("shift")
+    return lookup(ordered, shifts, ["part"]).select(*sources.columns, rank.alias("source_rank"))
+
+
+def _level(sources: DataFrame, volume: float) -> float:
+    """The target per unit of `weight` once the excess over every `cap` has been reshared.
+
+    Each pass is one aggregation. It can only raise the level, and is the last unless that fills
+    another source. These are Newton's steps on a concave function, so a few are enough.
+    """
+    takes_part = (F.col("source_size") > 0) & (F.col("weight") > 0)
+    level, filled = 0.0, None
+    while True:
+        is_full = holds(F.col("cap") <= F.col("weight") * level)
+        size, full, capped, free = sources.agg(
+            F.sum("source_size"),
+            F.count_if(is_full),
+            or_zero(F.sum(F.when(is_full, F.col("cap")))),
+            F.sum(F.when(takes_part & ~is_full, F.col("weight"))),
+        ).first()
+        if full == filled or not free:
+            return level
+        level, filled = max(level, (volume * size - capped) / free), full
 
 
 def _plan(

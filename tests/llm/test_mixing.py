@@ -39,6 +39,18 @@ def test_targets_equal_resharing_step_by_step(spark, volume):
     assert got == pytest.approx(dict(zip(names, expected)))
 
 
+def test_many_sources_get_their_targets_without_meeting_in_one_task(spark, salted):
+    sizes = [1 + at**2 % 997 for at in range(3000)]
+    sources = spark.range(len(sizes)).selectExpr(
+        "format_string('s%04d', id) AS source", "1 + id * id % 997 AS source_size"
+    )
+    targets = mixing.source_targets(sources, mixing.weights_in_turn([3, 1, 2]), 1.5, 2.0)
+    rows = sorted(targets.withColumn("task", F.spark_partition_id()).collect())
+    expected = reshared(sizes, [3, 1, 2] * 1000, 1.5, 2.0)
+    assert [row.target for row in rows] == pytest.approx(expected)
+    assert max(Counter(row.task for row in rows).values()) < len(sizes) / 2
+
+
 def test_each_source_comes_near_its_target_in_any_partitioning(spark, salted):
     rows = [(at, prose(at, 1 + at % 20), "aab"[at % 3] if at % 10 else None) for at in range(4000)]
     docs = documents(spark, rows)
