@@ -6,7 +6,8 @@ lattice of pieces sums all paths to each position; a backward pass then draws on
 other. The random numbers depend only on the row's key and the position in its text, so a row gets
 the same pieces in any batch, in any partition and after any retry.
 
-Both directions are maps over Arrow batches and shuffle nothing.
+Both directions are maps over Arrow batches and shuffle nothing. The lattice is built for one slab
+of text at a time, so its memory does not grow with the length of a document.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ from ringdesk.llm.arrays import (
 # How a model file writes a space.
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
+# A lattice takes up to some hundred bytes for each byte of text. Slabs never change the result.
+SLAB_BYTES = 2**20
+LONGEST_CHARACTER = 4
 
 
 @dataclass(frozen=True)
@@ -99,6 +103,7 @@ def encode(
     *,
     alpha: float = 0.5,
     seed: int = 0,
+    max_run: int = 2**14,
     key: ColumnOrName = "doc_id",
     text: str = "text",
     output: str = "piece_ids",
@@ -106,17 +111,21 @@ def encode(
     """Add the ids of one sampled segmentation of each whole text.
 
     With `alpha` 0 all segmentations are equally likely; as it grows, the best one takes over.
-    Another `seed`, such as the number of the epoch, gives other samples.
+    Another `seed`, such as the number of the epoch, gives other samples. A run that pieces can
+    bridge at every position, such as an endless rule of dashes, gets a piece boundary after about
+    every `max_run` bytes, and is sampled exactly given those boundaries.
 
     Text is not normalised, and a character without a piece becomes byte pieces. Null gives null and
     an empty text no ids. Null is a key like any other; rows with the same key and text get the same
     ids. An empty table gives an empty one. Other columns are kept, and one named like a result is
     replaced.
     """
+    if max_run < LONGEST_CHARACTER:
+        raise ValueError(f"max_run must be at least {LONGEST_CHARACTER}")
 
     @F.arrow_udf("array<int>")
     def sample(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        return _sample(vocabulary, alpha, texts, seeds.to_numpy().view(np.uint64))
+        return _sample(vocabulary, alpha, max_run, texts, seeds.to_numpy().view(np.uint64))
 
     bound_batches(docs.sparkSession)
     value = F.col(text).cast("string")
@@ -161,31 +170,45 @@ class _Lattice:
     share: np.ndarray
 
 
-def _sample(vocabulary: Vocabulary, alpha: float, texts: pa.Array, seeds: np.ndarray) -> pa.Array:
+def _sample(
+    vocabulary: Vocabulary, alpha: float, max_run: int, texts: pa.Array, seeds: np.ndarray
+) -> pa.Array:
     data, offsets = flat_bytes(texts)
-    chosen = np.full(len(data), -1, np.int32)
-    if len(data):
-        cuts = _cuts(vocabulary, data, offsets)
-        # Most spans are words, and one lattice serves all occurrences of a word.
-        spans = binary_array(data, cuts).dictionary_encode()
-        span_data, span_offsets = flat_bytes(spans.dictionary)
-        lattice = _filter_forward(vocabulary, alpha, span_data, span_offsets)
-
-        at, node = cuts[1:] - 1, span_offsets[1:][spans.indices.to_numpy()] - 1
-        origins = seeds - offsets[:-1].view(np.uint64) * GOLDEN
-        stream = np.repeat(origins, np.diff(np.searchsorted(cuts, offsets)))
-        while len(at):
-            edge = _draw(lattice, node, scramble(stream + at.view(np.uint64) * GOLDEN) / 2.0**64)
-            chosen[at] = lattice.piece[edge]
-            node = lattice.before[edge]
-            unfinished = np.flatnonzero(node >= 0)
-            at = (at - lattice.length[edge])[unfinished]
-            node, stream = node[unfinished], stream[unfinished]
+    cuts = _divide_runs(data, _cuts(vocabulary, data, offsets), max_run)
+    origins = seeds - offsets[:-1].view(np.uint64) * GOLDEN
+    chosen = np.empty(len(data), np.int32)
+    slabs = np.unique(np.searchsorted(cuts, [*range(0, len(data), SLAB_BYTES), len(data)]))
+    for first, last in pairwise(slabs):
+        own, low, high = cuts[first : last + 1], cuts[first], cuts[last]
+        rows = np.searchsorted(offsets, own[:-1], "right") - 1
+        streams = origins[rows] + own[:1].view(np.uint64) * GOLDEN
+        chosen[low:high] = _sample_spans(vocabulary, alpha, data[low:high], own - low, streams)
     ends = np.flatnonzero(chosen >= 0)
     bounds = pa.array(np.searchsorted(ends, offsets), pa.int32())
     return pa.ListArray.from_arrays(bounds, chosen[ends], mask=texts.is_null())
 
 
+def _sample_spans(
+    vocabulary: Vocabulary, alpha: float, data: np.ndarray, cuts: np.ndarray, streams: np.ndarray
+) -> np.ndarray:
+    """For each byte, the drawn piece that ends with it, or -1. Each span has its random stream."""
+    # Most spans are words, and one lattice serves all occurrences of a word.
+    spans = binary_array(data, cuts).dictionary_encode()
+    span_data, span_offsets = flat_bytes(spans.dictionary)
+    lattice = _filter_forward(vocabulary, alpha, span_data, span_offsets)
+
+    chosen = np.full(len(data), -1, np.int32)
+    at, node = cuts[1:] - 1, span_offsets[1:][spans.indices.to_numpy()] - 1
+    while len(at):
+        edge = _draw(lattice, node, scramble(streams + at.view(np.uint64) * GOLDEN) / 2.0**64)
+        chosen[at] = lattice.piece[edge]
+        node = lattice.before[edge]
+        unfinished = np.flatnonzero(node >= 0)
+        at = (at - lattice.length[edge])[unfinished]
+        node, streams = node[unfinished], streams[unfinished]
+    return chosen
+
+
 def _cuts(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Positions that no piece can cross. The spans between them are segmented independently."""
     parents, bytes_ = np.divmod(vocabulary.trie_steps, 256)
@@ -197,6 +220,18 @@ def _cuts(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> np.n
     return np.flatnonzero(is_cut)
 
 
+def _divide_runs(data: np.ndarray, cuts: np.ndarray, max_run: int) -> np.ndarray:
+    """`cuts` and further ones, between characters, in the spans of over `max_run` bytes."""
+    runs = np.flatnonzero(np.diff(cuts) > max_run)
+    if not len(runs):
+        return cuts
+    added = np.concatenate([np.arange(cuts[run] + max_run, cuts[run + 1], max_run) for run in runs])
+    for _ in range(LONGEST_CHARACTER - 1):
+        # In UTF-8, the bytes that continue a character start with the bits 10.
+        added -= data[added] >> 6 == 0b10
+    return np.insert(cuts, np.searchsorted(cuts, added), added)
+
+
 def _match_pieces(vocabulary: Vocabulary, data: np.ndarray, room: np.ndarray) -> list[np.ndarray]:
     """Start, length and id of each piece that fits into the `room` left at its start."""
     trie = pd.Index(vocabulary.trie_steps)

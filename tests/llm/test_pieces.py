@@ -1,8 +1,11 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -79,6 +82,34 @@ def test_segmentations_are_drawn_with_their_exact_probabilities(spark, vocabular
         assert abs(seen[ids] - expected) <= 4.5 * math.sqrt(expected) + 1
 
 
+def sample_batch(vocabulary, texts, max_run=2**14) -> pa.Array:
+    seeds = np.arange(len(texts), dtype=np.uint64)
+    return pieces._sample(vocabulary, 0.5, max_run, pa.array(texts, pa.string()), seeds)
+
+
+def test_slabs_bound_the_memory_and_change_no_sample(vocabulary, monkeypatch):
+    def traced(slab_bytes: int) -> tuple[pa.Array, int]:
+        monkeypatch.setattr(pieces, "SLAB_BYTES", slab_bytes)
+        tracemalloc.start()
+        try:
+            return sample_batch(vocabulary, ODD_TEXTS), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    (whole, whole_peak), (parted, parted_peak) = traced(2**30), traced(2**15)
+    assert parted == whole and parted_peak < whole_peak / 4
+    assert sample_batch(vocabulary, [None, ""]).to_pylist() == [None, []]
+
+
+def test_long_runs_are_divided_between_characters_and_restored(vocabulary):
+    runs = ["-" * 300_000, "x" + "\N{EM DASH}" * 5000]
+    sampled = sample_batch(vocabulary, runs, max_run=100).to_pylist()
+    for text, ids in zip(runs, sampled):
+        assert b"".join(vocabulary.surfaces[at] for at in ids).decode() == text
+        assert set(ids).isdisjoint(vocabulary.byte_ids.tolist()) and len(ids) < len(text) / 2
+    assert sample_batch(vocabulary, ["other", runs[1]], max_run=100)[1].as_py() == sampled[1]
+
+
 def test_damaged_ids_decode_to_replacement_characters(spark, vocabulary):
     lone_byte = int(vocabulary.byte_ids[0xE2])
     lists = [([1, 2],), ([0, None, -1, 10**6],), ([lone_byte],)]
