@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -32,6 +32,7 @@ from ringdesk.llm.arrays import (
     offsets_of,
     scramble,
 )
+from ringdesk.llm.columns import pack, unpack
 
 # How a model file writes a space.
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -107,13 +108,15 @@ def encode(
     key: ColumnOrName = "doc_id",
     text: str = "text",
     output: str = "piece_ids",
+    decoded: str | None = None,
 ) -> DataFrame:
     """Add the ids of one sampled segmentation of each whole text.
 
     With `alpha` 0 all segmentations are equally likely; as it grows, the best one takes over.
     Another `seed`, such as the number of the epoch, gives other samples. A run that pieces can
     bridge at every position, such as an endless rule of dashes, gets a piece boundary after about
-    every `max_run` bytes, and is sampled exactly given those boundaries.
+    every `max_run` bytes, and is sampled exactly given those boundaries. `decoded` names a further
+    column for what `decode` makes of the ids, computed in the same Python worker.
 
     Text is not normalised, and a character without a piece becomes byte pieces. Null gives null and
     an empty text no ids. Null is a key like any other; rows with the same key and text get the same
@@ -123,16 +126,21 @@ def encode(
     if max_run < LONGEST_CHARACTER:
         raise ValueError(f"max_run must be at least {LONGEST_CHARACTER}")
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, spelled: binary>")
     def sample(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        return _sample(vocabulary, alpha, max_run, texts, seeds.to_numpy().view(np.uint64))
+        ids = _sample(vocabulary, alpha, max_run, texts, seeds.to_numpy().view(np.uint64))
+        spelled = _spell(surfaces, ids) if decoded else pa.nulls(len(ids), pa.binary())
+        return pa.StructArray.from_arrays([ids, spelled], ["ids", "spelled"])
 
     bound_batches(docs.sparkSession)
-    value = F.col(text).cast("string")
+    surfaces, value = _surfaces(vocabulary), F.col(text).cast("string")
     prefixed = F.when(value != "", F.concat(F.lit(vocabulary.prefix), value)).otherwise(value)
     # The mark keeps Spark from computing the column again for each use of it.
-    once = sample.asNondeterministic()
-    return docs.withColumn(output, once(prefixed, F.xxhash64(F.lit(seed), key)))
+    sampled = sample.asNondeterministic()(prefixed, F.xxhash64(F.lit(seed), key))
+    results = {output: F.col("sampled.ids")}
+    if decoded:
+        results[decoded] = _as_text(F.col("sampled.spelled"), vocabulary)
+    return unpack(pack(docs, sampled=sampled), **results)
 
 
 def decode(
@@ -150,11 +158,21 @@ def decode(
         return _spell(surfaces, lists)
 
     bound_batches(rows.sparkSession)
-    surfaces = pa.array([*vocabulary.surfaces, UNKNOWN], pa.large_binary())
+    surfaces = _surfaces(vocabulary)
     spelled = rows.withColumn(output, spell.asNondeterministic()(F.col(ids).cast("array<int>")))
+    return spelled.withColumn(output, _as_text(F.col(output), vocabulary))
+
+
+def _surfaces(vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each piece by id, and after them those for any other id."""
+    return pa.array([*vocabulary.surfaces, UNKNOWN], pa.large_binary())
+
+
+def _as_text(spelled: Column, vocabulary: Vocabulary) -> Column:
+    """Spelled bytes without the model's prefix, as valid text."""
     prefix = vocabulary.prefix.encode()
-    start = F.when(F.substring(output, 1, len(prefix)) == prefix, len(prefix) + 1).otherwise(1)
-    return spelled.withColumn(output, F.make_valid_utf8(F.substr(output, start).cast("string")))
+    start = F.when(F.substring(spelled, 1, len(prefix)) == prefix, len(prefix) + 1).otherwise(1)
+    return F.make_valid_utf8(F.substr(spelled, start).cast("string"))
 
 
 @dataclass(frozen=True)

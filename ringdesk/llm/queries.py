@@ -59,8 +59,8 @@ def train_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_and_check(docs: DataFrame, vocabulary: pieces.Vocabulary) -> DataFrame:
     """Each row's `doc_id`, `piece_ids` and `n_pieces`, and whether decoding is `lossless`."""
-    encoded = pieces.encode(docs.select("doc_id", "text"), vocabulary)
-    return pieces.decode(encoded, vocabulary, output="decoded").select(
+    encoded = pieces.encode(docs.select("doc_id", "text"), vocabulary, decoded="decoded")
+    return encoded.select(
         "doc_id",
         "piece_ids",
         *named(

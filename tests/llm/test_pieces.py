@@ -38,6 +38,14 @@ def test_decoding_restores_every_text(spark, vocabulary):
     assert_extras_kept(rows)
 
 
+def test_encoding_can_decode_in_the_same_worker(spark, vocabulary):
+    docs = documents(spark, enumerate(ODD_TEXTS))
+    both = pieces.encode(docs, vocabulary, decoded="back")
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("EvalPython") == 1
+    apart = pieces.decode(pieces.encode(docs, vocabulary), vocabulary, output="back")
+    assert both.collect() == apart.collect()
+
+
 def test_the_library_decodes_the_ids_alike(spark, vocabulary):
     model = SentencePieceProcessor(model_file=queries.piece_model_path())
     docs = documents(spark, enumerate([prose(2, 200), "Grüße,\n世界 ①"]))
