@@ -93,10 +93,15 @@ def prepare_join(
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """The salted join of `lookup`, for a table too large to be worth measuring first."""
-    return _prepare_salted(rows, keys, how, None, None)(table)
+    return _prepare_salted(rows, keys, how, None, profile)(table)
 
 
 def _prepare_salted(
