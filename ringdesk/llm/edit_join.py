@@ -1,4 +1,4 @@
-"""All pairs of different strings within a few edits, by a segment-partition join.
+"""Different strings within a few edits of each other, by a segment-partition join.
 
 A string cut into `max_edits` + 1 segments keeps one of them whole under `max_edits` edits. Each
 segment is indexed under the string's length and its own number. A string probes the indexes of its
@@ -19,12 +19,16 @@ from pyspark.sql import functions as F
 from ringdesk.functions.columns import named
 from ringdesk.llm.columns import digest, indexes, run_hashes
 from ringdesk.llm.edit_distance import characters, edit_distance
-from ringdesk.operators.joins import lookup, sparse_lookup
+from ringdesk.operators.joins import lookup, salted_join, sparse_lookup
 from ringdesk.operators.rows import spread
-from ringdesk.sources.scratch import materialize, materialize_table
+from ringdesk.sources.scratch import materialize, materialize_table, measured_bytes
 
 CROWD = 1024
 
+# What a string takes to its meetings. It wants only partners whose `rank` is below its `bound`,
+# and is `seeking` under those keys that may hold one.
+ABOUT = ("digest", "length", "parity", "rank", "bound", "seeking")
+
 
 def shortest_comparable(max_edits: int) -> int:
     """The length from which a string has enough pieces for one to survive the edits."""
@@ -36,6 +40,47 @@ def edit_join(strings: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
 
     Strings may repeat. Null and strings of under `min_chars` code points pair with nothing.
     """
+    postings, texts = _index(strings, max_edits, min_chars)
+    unbounded = {"rank": F.lit(0), "bound": F.lit(1), "seeking": F.lit(True)}
+    entries = postings.join(texts.drop("text"), "id").withColumns(unbounded)
+    return _close_pairs(entries, texts, max_edits).drop("rank")
+
+
+def earliest_matches(
+    strings: DataFrame, places: DataFrame, max_edits: int, min_chars: int
+) -> DataFrame:
+    """Each `digest` that `edit_join` would pair with an earlier one, and the least such `place`.
+
+    `places` has the `digest` of every string with one or more of its `place`s, of any ordered type.
+
+    Each string is first compared with the earliest one under each of its keys. After that it only
+    meets strings that come before the match it has. So a group whose members are all close to one
+    another takes a few comparisons for each member, however large it is.
+    """
+    postings, texts = _index(strings, max_edits, min_chars)
+    ranked = materialize_table(_rank(texts, places))
+    followers = materialize_table(_with_leaders(postings.join(ranked.drop("place"), "id")))
+
+    follower, leader = F.struct("length", "parity"), F.col("leader")
+    tried = followers.where(_may_match(follower, leader, max_edits)).select(
+        *named(one=leader.digest, other=F.col("digest"), rank=leader.rank)
+    )
+    found = materialize(_least_ranks(_verify(tried, texts, max_edits)))
+
+    entries = lookup(followers, found, ["digest"]).withColumn("bound", F.least("match", "rank"))
+    entries = entries.withColumn("seeking", leader.rank < F.col("bound"))
+    return lookup(
+        found.union(_least_ranks(_close_pairs(entries, texts, max_edits)))
+        .groupBy("digest")
+        .agg(F.min("match").alias("rank")),
+        ranked.select("rank", "place"),
+        ["rank"],
+        profile=found.select(F.col("match").alias("rank")),
+    ).drop("rank")
+
+
+def _index(strings: DataFrame, max_edits: int, min_chars: int) -> tuple[DataFrame, DataFrame]:
+    """The postings that lead to a candidate, and the different texts that they stand for."""
     if min_chars < shortest_comparable(max_edits):
         raise ValueError(f"min_chars must be at least {shortest_comparable(max_edits)}")
     strings = (
@@ -46,20 +91,53 @@ def edit_join(strings: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     postings = materialize(_shared_postings(strings, max_edits))
     wanted = sparse_lookup(strings, postings.select("id").distinct(), ["id"]).distinct()
     described = {"digest": digest("text"), "parity": _parity(F.col("text"))}
-    texts = materialize_table(spread(wanted, "id").withColumns(described))
-    entries = postings.join(texts, "id")
+    return postings, materialize_table(spread(wanted, "id").withColumns(described))
+
+
+def _rank(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Each text's least `place`, and a `rank` that rises with it."""
+    return (
+        sparse_lookup(places, texts.select("digest"), ["digest"], "left_semi")
+        .groupBy("digest")
+        .agg(F.min("place").alias("place"))
+        .join(texts.drop("text"), "digest")
+        .orderBy("place", "digest")
+        .withColumn("rank", F.monotonically_increasing_id())
+    )
+
+
+def _with_leaders(entries: DataFrame) -> DataFrame:
+    """All entries but the earliest of each key, which they get as their `leader`."""
+    fields = (F.min_by(name, "rank").alias(name) for name in ("digest", "length", "parity", "rank"))
+    leaders = entries.groupBy("key").agg(F.struct(*fields).alias("leader"))
+    return lookup(entries, leaders, ["key"], "inner").where(F.col("leader.rank") < F.col("rank"))
+
+
+def _least_ranks(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(F.col("other").alias("digest")).agg(F.min("rank").alias("match"))
+
+
+def _close_pairs(entries: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
     light = entries.where(~F.col("crowded"))
     candidates = _meet(light, light.where("indexed"), ["key"], max_edits)
-    if not postings.where("crowded").isEmpty():
-        candidates = candidates.union(_meet_in_crowds(entries.where("crowded"), max_edits))
+    crowds = materialize(entries.where("crowded AND seeking").select("key").distinct())
+    if measured_bytes(crowds):
+        crowded = lookup(entries, crowds, ["key"], "left_semi")
+        candidates = candidates.union(_meet_in_crowds(crowded, texts, max_edits))
+    return _verify(candidates, texts, max_edits)
 
-    pairs = candidates.distinct()
-    for side in ("one", "other"):
-        pairs = pairs.join(texts.select("digest", "text").toDF(side, f"{side}_text"), side)
+
+def _verify(candidates: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+    """The different candidates that are close, with their `distance`. Many may share `one`."""
+    ones, others = (
+        texts.select("digest", "text").toDF(side, f"{side}_text") for side in ("one", "other")
+    )
+    pairs = materialize(candidates.distinct())
+    filled = salted_join(pairs.join(others, "other"), ones, ["one"], "inner", profile=pairs)
     distance = edit_distance(F.col("one_text"), F.col("other_text"), max_edits)
     # A filter on the distance would be pushed into the join and compute it twice.
     within = F.explode(F.array_compact(F.array(distance)))
-    return spread(pairs, "one", "other").select("one", "other", within.alias("distance"))
+    return spread(filled, "one", "other").select(*pairs.columns, within.alias("distance"))
 
 
 def _shared_postings(strings: DataFrame, max_edits: int) -> DataFrame:
@@ -106,33 +184,45 @@ def _parity(text: Column) -> Column:
     return F.aggregate(characters(text), one - one, flip)
 
 
+def _may_match(one: Column, other: Column, max_edits: int) -> Column:
+    """Whether lengths and parities allow it: an insertion flips one bit, any other edit two."""
+    flips = F.bit_count(one.parity.bitwiseXOR(other.parity))
+    return flips + F.abs(one.length - other.length) <= 2 * max_edits
+
+
 def _meet(probes: DataFrame, index: DataFrame, keys: list[str], max_edits: int) -> DataFrame:
-    """The pairs with equal `keys` that their parities allow.
+    """The wanted pairs with equal `keys`: the earlier `one`, the `other` and the former's `rank`.
 
-    An insertion flips one bit, and any other edit at most two.
+    A probe that is not `seeking` meets only those of the index that are.
     """
-    about = F.struct("digest", "length", "parity")
+    about = F.struct("rank", "digest", "length", "parity", "bound")
+    lanes = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("seeking"))))
+    listed = index.select(*keys, about.alias("found"), lanes.alias("lane"))
     probe, found = F.col("probe"), F.col("found")
-    flips = F.bit_count(probe.parity.bitwiseXOR(found.parity))
-    digests = (probe.digest, found.digest)
+    earlier, later = F.least(probe, found), F.greatest(probe, found)
     return (
-        probes.select(*keys, about.alias("probe"))
-        .join(index.select(*keys, about.alias("found")).hint("merge"), keys)
+        probes.select(*keys, *named(probe=about, lane=F.col("seeking")))
+        .join(listed.hint("merge"), [*keys, "lane"])
+        .where(_may_match(probe, found, max_edits))
+        .where((probe.rank < found.bound) | (found.rank < probe.bound))
         .where(probe.digest != found.digest)
-        .where(flips + probe.length - found.length <= 2 * max_edits)
-        .select(*named(one=F.least(*digests), other=F.greatest(*digests)))
+        .select(*named(one=earlier.digest, other=later.digest, rank=earlier.rank))
     )
 
 
-def _meet_in_crowds(entries: DataFrame, max_edits: int) -> DataFrame:
+def _meet_in_crowds(entries: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
     """Candidates under frequent keys, by pieces that are rare among the strings of that key.
 
     Any `max_edits` + 1 pieces of a string that do not overlap serve as segments. Character pairs
     at even positions never overlap, nor do those at odd ones, so each string takes the rarest
     pairs of the better kind. Whatever still meets often is cut into tiles of `CROWD` by `CROWD`.
     """
-    about = ["key", "digest", "length", "parity"]
-    strings = entries.groupBy(*about, "text").agg(F.max("indexed").alias("indexed"))
+    about = ["key", *ABOUT]
+    strings = (
+        entries.groupBy(*about)
+        .agg(F.max("indexed").alias("indexed"))
+        .join(texts.select("digest", "text"), "digest")
+    )
     pairs = F.posexplode(run_hashes(characters(F.col("text")), 2)).alias("at", "pair")
     pieces = materialize(spread(strings, "digest")).select(*about, "indexed", pairs)
     place = ["key", "at", "pair"]

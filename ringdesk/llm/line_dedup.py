@@ -1,8 +1,9 @@
 """Removing the lines that repeat an earlier line of the corpus, exactly or nearly.
 
 Only built-in functions are used. Lines are grouped by digest with map-side aggregation, so a line
-in a third of all documents costs no more than any other. Each document gets the numbers of its
-lines to remove and is edited in place; texts are never reassembled from shuffled lines.
+in a third of all documents costs no more than any other, and the variants of a line are compared
+with the earliest of them rather than with one another. Each document gets the numbers of its lines
+to remove and is edited in place; texts are never reassembled from shuffled lines.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ringdesk.functions.columns import named
 from ringdesk.llm.columns import digest, has_word, indexes, let, pack, unpack
-from ringdesk.llm.edit_join import edit_join
+from ringdesk.llm.edit_join import earliest_matches
 from ringdesk.operators.joins import lookup, sparse_lookup
-from ringdesk.sources.scratch import materialize, materialize_table
+from ringdesk.sources.scratch import materialize_table
 
 
 def remove_repeated_lines(
@@ -45,10 +46,10 @@ def remove_repeated_lines(
     split = docs.select(*named(document=document, lines=F.split(content, "\n")))
     occurrences = materialize_table(_occurrences(split))
     lines = split.select(F.explode_outer("lines").alias("line")).where(has_word("line"))
-    similar = materialize(edit_join(lines, max_edits, min_chars))
+    similar = earliest_matches(lines, occurrences, max_edits, min_chars)
 
     removals = (
-        sparse_lookup(occurrences, _earliest_matches(occurrences, similar), ["digest"])
+        sparse_lookup(occurrences, _earliest_places(occurrences, similar), ["digest"])
         .where(F.col("earliest") < F.col("place"))
         .groupBy("place.document")
         .agg(
@@ -81,22 +82,11 @@ def _occurrences(split: DataFrame) -> DataFrame:
     return split.select(F.inline(let(F.col("document"), describe)))
 
 
-def _earliest_matches(occurrences: DataFrame, similar: DataFrame) -> DataFrame:
+def _earliest_places(occurrences: DataFrame, similar: DataFrame) -> DataFrame:
     """The `earliest` place of each line or of one like it, unless the line stands alone."""
-    partners = similar.select("one", "other").union(similar.select("other", "one"))
-    paired = partners.select(F.col("one").alias("digest"), F.lit(True).alias("paired")).distinct()
-    totals = occurrences.groupBy("digest").agg(*named(earliest=F.min("place"), uses=F.count("*")))
-    firsts = materialize(
-        lookup(totals, paired, ["digest"])
-        .where(F.col("paired") | (F.col("uses") > 1))
-        .select("digest", "earliest")
-    )
-    offered = lookup(partners.toDF("partner", "digest"), firsts, ["digest"], "inner")
-    return (
-        firsts.union(offered.select("partner", "earliest"))
-        .groupBy("digest")
-        .agg(F.min("earliest").alias("earliest"))
-    )
+    totals = occurrences.groupBy("digest").agg(*named(place=F.min("place"), uses=F.count("*")))
+    repeated = totals.where(F.col("uses") > 1).drop("uses")
+    return repeated.unionByName(similar).groupBy("digest").agg(F.min("place").alias("earliest"))
 
 
 def _without_removed(lines: Column) -> Column:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import string
 from hashlib import md5
 from itertools import combinations
 
@@ -49,6 +50,38 @@ def test_the_join_finds_exactly_the_close_pairs(spark, monkeypatch, max_edits, c
     assert_rows(edit_join.edit_join(strings, max_edits, min_chars=8), expected)
 
 
+@pytest.mark.parametrize("crowd", [4, 1024])
+def test_each_line_names_its_earliest_match_as_by_brute_force(spark, monkeypatch, salted, crowd):
+    monkeypatch.setattr(edit_join, "CROWD", crowd)
+    chance = random.Random(crowd)
+    seeds = ["aaaaaaaaaaaaaa", "Posted on 12 May by Ann", prose(1, 4)]
+    lines = [mistyped(seed, chance.randint(0, 4), chance) for seed in seeds for _ in range(60)]
+    lines += [f"Entry {chance.randrange(3000)} of the list" for _ in range(60)]
+    chance.shuffle(lines)
+    expected = [
+        (at, [before for before in range(at) if levenshtein(lines[before], line) <= 2][:1])
+        for at, line in enumerate(lines)
+    ]
+    edited = remove_repeated_lines(documents(spark, enumerate(lines)))
+    assert sorted(map(tuple, edited.select("doc_id", "repeats_from").collect())) == expected
+
+
+def test_the_variants_of_a_line_are_not_compared_with_one_another(spark, monkeypatch):
+    compared, verify = [], edit_join._verify
+
+    def counting(candidates, *others):
+        compared.append(candidates.distinct().count())
+        return verify(candidates, *others)
+
+    monkeypatch.setattr(edit_join, "_verify", counting)
+    line = prose("crowd", 12)
+    marks = string.ascii_uppercase + string.digits
+    variants = [line[:at] + mark + line[at + 1 :] for mark in marks for at in range(len(line))]
+    rows = remove_repeated_lines(documents(spark, enumerate(variants))).collect()
+    assert all(row.repeats_from == ([0] if row.doc_id else []) for row in rows)
+    assert len(rows) == len(variants) and sum(compared) < 3 * len(variants)
+
+
 def test_later_repeats_go_and_odd_rows_have_defined_results(spark, salted):
     notice, long_line = "Subscribe to our newsletter", prose("long", 30_000)
     many = [f"{prose(at, 4)}" for at in range(3000)]
