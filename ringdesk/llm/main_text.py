@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -63,16 +65,19 @@ def extract_main_text(
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The main text of one page."""
     page = Page(html)
-    paths = _outside_menus(_outside_furniture(page.paths))
-    steps = _steps(paths)
-    scores = _smooth(_weigh_by_place({path: _fuse(path) for path in paths}, steps), steps)
+    paths = _outside_boxes(_outside_furniture(page.paths), page.paths)
+    steps, fused = _steps(paths, _chapters(page.paths)), {path: _fuse(path) for path in paths}
+    lead, site_names = _opening_headings([path for path, _ in page.blocks], fused)
+    headlines = _headlines([path for path in paths if path not in site_names], lead)
+    scores = _smooth(_weigh_by_place(fused, steps, headlines), steps)
     least = threshold * max(scores.values())
     # A headline often stands just outside the region of its paragraphs.
+    titles = {path for path in headlines if path.tag == "h1" or path is lead}
     content = {
         path
         for path, score in scores.items()
-        if score > 0 and score >= least * (REGION_SIMILARITY if path.tag == "h1" else 1)
-    }
+        if score > 0 and score >= least * (REGION_SIMILARITY if path in titles else 1)
+    } - site_names
     return " ".join(text for path, text in page.blocks if path in content)
 
 
@@ -99,9 +104,12 @@ def _outside_furniture(paths: list[TagPath]) -> list[TagPath]:
     return [path for path in paths if passable[path]]
 
 
-def _outside_menus(paths: list[TagPath]) -> list[TagPath]:
-    """The paths outside all containers that hold several links and at most subheadings besides."""
-    links, prose = Counter(), Counter()
+def _outside_boxes(paths: list[TagPath], all_paths: list[TagPath]) -> list[TagPath]:
+    """Those of `paths` outside all boxes: containers whose only own text is subheadings.
+
+    A box holds several links, or paragraphs that were left out as furniture, such as comments.
+    """
+    links, prose, remaining = Counter(), Counter(), set(paths)
     for path in reversed(paths):
         if path.tag == "a":
             links[path] += len(path.blocks)
@@ -109,11 +117,42 @@ def _outside_menus(paths: list[TagPath]) -> list[TagPath]:
             prose[path] += len(path.blocks)
         links[path.parent] += links[path]
         prose[path.parent] += prose[path]
-    menus = set()
+    emptied = _holders(all_paths, lambda path: path.tag == "p" and path not in remaining)
+    boxes = set()
     for path in paths:
-        if path.parent in menus or path.tag in CONTAINERS and links[path] > 1 and not prose[path]:
-            menus.add(path)
-    return [path for path in paths if path not in menus]
+        is_box = path.tag in CONTAINERS and not prose[path] and (links[path] > 1 or path in emptied)
+        if is_box or path.parent in boxes:
+            boxes.add(path)
+    return [path for path in paths if path not in boxes]
+
+
+def _holders(paths: list[TagPath], wanted: Callable[[TagPath], bool]) -> set[TagPath]:
+    """The paths that a wanted one passes through."""
+    holders = set()
+    for path in reversed(paths):
+        if path in holders or wanted(path):
+            holders.add(path.parent)
+    return holders
+
+
+def _is_menu(path: TagPath) -> bool:
+    return path.tag == "a" and len(path.blocks) > 1
+
+
+def _chapters(paths: list[TagPath]) -> set[TagPath]:
+    """The parts into which the container of a headline divides its article.
+
+    Those are its sections, and its nameless divisions if several of them share out the paragraphs.
+    A container with a menu is the page rather than the article, and its divisions are regions.
+    """
+    headed = {path.parent for path in paths if path.tag == "h1"}
+    paragraphs = Counter(path.parent for path in paths if path.tag == "p" for _ in path.blocks)
+    divided = {path for path in headed - _holders(paths, _is_menu) if paragraphs[path] < 2}
+    nameless = (path for path in paragraphs if path.tag == "div" and path.position)
+    parts = [path for path in nameless if path.parent in divided]
+    counts = Counter(path.parent for path in parts)
+    sections = {path for path in paths if path.tag == "section" and path.parent in headed}
+    return sections | {path for path in parts if counts[path.parent] > 1}
 
 
 def _fuse(path: TagPath) -> float:
@@ -126,10 +165,44 @@ def _fuse(path: TagPath) -> float:
     return (length * length_ratio * (1 + marks) * (1 + mark_ratio)) ** 0.25
 
 
-def _weigh_by_place(scores: Scores, steps: list[Step]) -> Scores:
-    """Discount prose far from the headline or outside the landmarks, such as a long discussion."""
+def _opening_headings(order: list[TagPath], scores: Scores) -> tuple[TagPath | None, set[TagPath]]:
+    """The heading that leads into the first body of text, and those that only name the site.
+
+    `order` has the path of each block. A site's name stands in a container of its own before all
+    prose, and a menu and another heading follow it.
+    """
+    best = max(scores.values())
+    prose = {
+        path
+        for path, score in scores.items()
+        if score > REMOTE_WEIGHT * best and path.tag not in HEADINGS
+    }
+    bodies = {path for path in prose if len(path.blocks) > 1 or scores[path] == best}
+    front = list(takewhile(lambda path: path not in bodies, order))
+    lead = next((path for path in reversed(front) if path.tag in HEADINGS and path in scores), None)
+    around_body = set(order[len(front)].ancestors()) if bodies else set()
+    if not (lead and bodies and (lead is front[-1] or lead.parent in around_body)):
+        return None, set()
+    top = list(takewhile(lambda path: path not in prose, front))
+    menu = max((at for at, path in enumerate(top) if _is_menu(path)), default=0)
+    around_lead = set(lead.ancestors())
+    return lead, {
+        path
+        for path in top[:menu]
+        if path.tag == "h1" and not (path.in_article or path.in_main or path.parent in around_lead)
+    }
+
+
+def _headlines(paths: list[TagPath], lead: TagPath | None) -> set[TagPath]:
+    """The headings of the highest rank in use, if that is `h1` or the rank of the `lead`."""
     # A heading that is all link text, and so has no block of its own, is usually the site's logo.
-    headlines = {path for path in scores if path.tag == "h1" and path.blocks}
+    headings = [path for path in paths if path.tag in HEADINGS and path.blocks]
+    rank = min((path.tag for path in headings), default=None)
+    return {path for path in headings if path.tag == rank and rank in ("h1", lead and lead.tag)}
+
+
+def _weigh_by_place(scores: Scores, steps: list[Step], headlines: set[TagPath]) -> Scores:
+    """Discount prose far from the headline or outside the landmarks, such as a long discussion."""
     nearness = _smooth({path: float(path in headlines or not headlines) for path in scores}, steps)
     written = [path for path, score in scores.items() if score]
     inside = {path for path in written if path.in_article}
@@ -161,15 +234,13 @@ def _smooth(scores: Scores, steps: list[Step]) -> Scores:
     return smoothed
 
 
-def _steps(paths: list[TagPath]) -> list[Step]:
+def _steps(paths: list[TagPath], chapters: set[TagPath]) -> list[Step]:
     """The similarity of each path to its parent. An article is one region, however divided."""
     parents = {path.parent for path in paths if path.tag != "a"}
-    headed = {path.parent for path in paths if path.tag == "h1"}
     steps = []
     for path in paths[1:]:
-        is_chapter = path.tag == "section" and path.parent in headed
         divides = (
-            path.tag in REGIONS and not is_chapter
+            path.tag in REGIONS and path not in chapters
             or path.tag == "td" and (path.classes or path.position)
             or path.tag == "a" and path.parent.tag in (*REGIONS, "", "li", "td")
         )

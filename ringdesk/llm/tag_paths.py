@@ -90,6 +90,11 @@ class TagPath:
     def words(self) -> set[str]:
         return _words(self.classes)
 
+    def ancestors(self) -> Iterator[TagPath]:
+        path = self
+        while path := path.parent:
+            yield path
+
 
 @dataclass(frozen=True)
 class _Element:

@@ -8,6 +8,7 @@ import pytest
 
 from ringdesk.llm.main_text import extract_main_text, main_text
 from tests.llm.corpus import assert_extras_kept, documents
+from tests.llm.pages import STYLES, DiscussedPage, DividedPage, RandomPage
 
 FIRST = "The river rose overnight, and by morning the lower town was under water. Nobody was hurt."
 SECOND = "Engineers blame the old weir, which was due for repair. Work starts in May, they say."
@@ -63,6 +64,14 @@ def test_the_article_is_found_whole(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("style", STYLES)
+@pytest.mark.parametrize("kind", [RandomPage, DividedPage, DiscussedPage])
+def test_the_article_is_found_in_any_arrangement_of_common_parts(kind, style):
+    for seed in range(100):
+        page = kind(style, seed)
+        assert main_text(page.html) == page.article, page.html
+
+
 def test_ratios_alone_decide_where_markup_says_nothing():
     teasers = "<div class=t>Also read this one</div>" * 20
     page = f"<div class=s>{teasers}</div><div class=b><p>{FIRST}<p>Ok<p>{SECOND}</div>"
