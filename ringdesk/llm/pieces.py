@@ -38,7 +38,7 @@ from ringdesk.llm.columns import pack, unpack
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 # A lattice takes up to some hundred bytes for each byte of text. Slabs never change the result.
-SLAB_BYTES = 2**20
+SLAB_BYTES = 2**18
 LONGEST_CHARACTER = 4
 
 
