@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,21 +19,30 @@ from ringdesk.llm.arrays import BATCH_BYTES, bound_batches
 
 BLANK_LINE = "\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b"
+SCHEME_AND_HOST = re.compile(r"^[^:/]+:(//[^/]*)?")
 VERSION_LINE = re.compile(rb"WARC/\d\.\d+\r\n")
 CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,10})\s", re.IGNORECASE | re.MULTILINE)
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, filesystem: FileSystem | None = None) -> DataFrame:
     """The parsed records of plain or gzipped archive files.
 
-    A task holds one file as stored, customarily up to 1 GB, and unpacks it record by record.
+    Spark lists the files. Given an Arrow `filesystem` with the same root as `path`, such as its
+    bucket, tasks stream them, so they may have any size. Without one, Spark's reader hands a task
+    each file whole, which works on any storage but only up to 2 GB.
+
     Bytes between records are skipped, and a damaged file ends with one record of type null.
     """
 
+    def open_file(file: pa.Scalar) -> pa.NativeFile:
+        if filesystem is None:
+            return pa.BufferReader(file.as_buffer())
+        return filesystem.open_input_stream(SCHEME_AND_HOST.sub("", file.as_py()), compression=None)
+
     def split(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for content in (content for batch in files for content in batch["content"]):
-            for record in _split_file(content.as_buffer()):
+        for file in (file for batch in files for file in batch[0]):
+            for record in _split_file(open_file(file)):
                 held.append(record)
                 size += len(record)
                 if size >= BATCH_BYTES:
@@ -41,7 +51,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         yield pa.record_batch({"record": pa.array(held, pa.binary())})
 
     bound_batches(spark)
-    files = spark.read.format("binaryFile").load(path).select("content")
+    listed = spark.read.format("binaryFile").load(path)
+    files = listed.select("content" if filesystem is None else "path")
     return parse_records(files.mapInArrow(split, "record binary"))
 
 
@@ -105,14 +116,14 @@ def _headers(head: Column) -> Column:
     return F.transform(F.filter(lines, lambda line, at: (at > 0) & line.contains(":")), header)
 
 
-def _split_file(content: pa.Buffer) -> Iterator[bytes]:
-    stream = io.BufferedReader(pa.BufferReader(content))
-    if stream.peek().startswith(GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream, mode="rb")
-    try:
-        yield from _split_stream(stream)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield b""
+def _split_file(file: pa.NativeFile) -> Iterator[bytes]:
+    with io.BufferedReader(file) as stream:
+        if stream.peek().startswith(GZIP_MAGIC):
+            stream = gzip.GzipFile(fileobj=stream, mode="rb")
+        try:
+            yield from _split_stream(stream)
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            yield b""
 
 
 def _split_stream(stream: BinaryIO) -> Iterator[bytes]:

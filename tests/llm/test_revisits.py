@@ -6,6 +6,8 @@ import gzip
 import random
 from datetime import UTC, datetime, timedelta
 
+import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
 from ringdesk.llm.revisits import canonical_url, resolve_revisits
@@ -36,14 +38,17 @@ def parsed(spark, records):
     return parse_records(spark.createDataFrame([(raw,) for raw in records], "record binary"))
 
 
-def test_archive_files_give_back_their_records(spark, tmp_path):
+@pytest.mark.parametrize(
+    "filesystem", [None, LocalFileSystem(), SubTreeFileSystem("/", LocalFileSystem())]
+)
+def test_archive_files_give_back_their_records(spark, tmp_path, filesystem):
     bodies = [bytes(range(256)), b"", b"a\r\n\r\nWARC/1.1\r\n\r\n", b"x" * 3_000_000]
     records = [record(f"r{at}", "http://a.test/", at, body=body) for at, body in enumerate(bodies)]
-    (tmp_path / "plain.warc").write_bytes(b"stray\r\n" + b"".join(records[:2]))
+    (tmp_path / "plain #1 100%.warc").write_bytes(b"stray\r\n" + b"".join(records[:2]))
     (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records[2:])))
     (tmp_path / "short.warc").write_bytes(record("short", "http://a.test/", 0, body=b"abcdef")[:-7])
     (tmp_path / "damaged.warc.gz").write_bytes(gzip.compress(records[0])[:40])
-    rows = {row.record_id: row for row in read_warc(spark, str(tmp_path)).collect()}
+    rows = {row.record_id: row for row in read_warc(spark, str(tmp_path), filesystem).collect()}
     assert [rows[f"r{at}"].payload for at in range(4)] == bodies
     assert {name for name, row in rows.items() if row.truncated} == {"short", None}
     assert rows[None].warc_type is None and rows["r0"].target_uri == "http://a.test/"
