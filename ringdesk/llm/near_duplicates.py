@@ -162,16 +162,19 @@ def _deal(members: DataFrame) -> DataFrame:
 
 
 def _first_tiles(entries: DataFrame) -> DataFrame:
-    """A binary tree over the blocks of each group, and bridges to each list's largest group."""
-    parent = tiles.block_of("block.group", F.shiftright("block.number", 1))
-    tree = entries.select(*named(one=F.col("block"), other=parent))
+    """A binary tree over the blocks of each group, and bridges to each list's largest group.
+
+    Hashing can leave a block empty, which voids its tiles, so each block also meets itself.
+    """
+    own = entries.select(*named(one=F.col("block"), other=F.col("block"))).distinct()
+    tree = own.withColumn("other", tiles.block_of("one.group", F.shiftright("one.number", 1)))
     spans = entries.groupBy("list").agg(*named(least=F.min("group"), largest=F.max("group")))
     bridges = (
         lookup(entries, spans.where(F.col("least") != F.col("largest")), ["list"], "inner")
         .where(F.col("group") != F.col("largest"))
         .select(tiles.block_for("group", "largest"), tiles.block_for("largest", "group"))
     )
-    return tree.union(bridges).distinct()
+    return own.union(tree).union(bridges).distinct()
 
 
 def _unsettled_lists(entries: DataFrame) -> DataFrame:

@@ -26,6 +26,17 @@ def edited(text: str, edits: int, chance: random.Random) -> str:
     return " ".join(words)
 
 
+def brute_force(texts: list[str]) -> list[tuple]:
+    sets = [shingles(text, 3) for text in texts]
+    links = [
+        (one, other)
+        for one, other in combinations(range(len(sets)), 2)
+        if 100 * len(sets[one] & sets[other]) >= 85 * len(sets[one] | sets[other])
+    ]
+    labels = components(len(texts), links)
+    return [(at, len(sets[at]), label, at == label) for at, label in enumerate(labels)]
+
+
 def test_groups_equal_brute_force_when_crowds_span_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 8)
     chance, line = random.Random(0), prose("chain", 400).split()
@@ -37,14 +48,18 @@ def test_groups_equal_brute_force_when_crowds_span_many_blocks(spark, monkeypatc
     texts += [prose("at", 22), prose("at", 19), prose("below", 22), prose("below", 18)]
     chance.shuffle(texts)
 
-    sets = [shingles(text, 3) for text in texts]
-    links = [
-        (one, other)
-        for one, other in combinations(range(len(sets)), 2)
-        if 100 * len(sets[one] & sets[other]) >= 85 * len(sets[one] | sets[other])
-    ]
-    labels = components(len(texts), links)
-    expected = [(at, len(sets[at]), label, at == label) for at, label in enumerate(labels)]
+    expected = brute_force(texts)
+    assert_rows(near_duplicate_groups(documents(spark, enumerate(texts)), TRIGRAMS), expected)
+
+
+def test_pairs_of_texts_larger_than_a_block_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 500)
+    # Made-up texts, each with a copy in which one word is changed.
+    chance, texts = random.Random(0), [prose(at, 200) for at in range(24)]
+    texts += [edited(text, 1, chance) for text in texts]
+
+    expected = brute_force(texts)
+    assert sum(kept for *_, kept in expected) == 24
     assert_rows(near_duplicate_groups(documents(spark, enumerate(texts)), TRIGRAMS), expected)
 
 
