@@ -14,7 +14,7 @@ import json
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringdesk.functions.columns import ColumnOrName, named
@@ -59,8 +59,8 @@ def scan_licenses(
     """Add the notices in each whole text: `first_word`, `last_word`, `license` and `containment`.
 
     `templates` pairs a licence with a wording of at least three words. It matches where one
-    stretch of the text has a share `containment` of its shingles. Each wording is reported once, at
-    its best place, and not if a fuller match overlaps it. Words count from 0.
+    stretch of the text has a share `containment` of its shingles. Each copy is reported at its own
+    place, unless a fuller match overlaps it. Words count from 0.
 
     A null, empty or clean text gets an empty array, and equal texts get equal results. An empty
     table gives an empty one. Other columns are kept, and one named like a result is replaced.
@@ -172,33 +172,88 @@ def _verify(candidates: DataFrame, wordings: DataFrame, containment: float) -> D
             lambda part: part.withField("stretch", _shingles(tokens, part.low, part.high)),
         )
 
-    def word_of(shingle: Column) -> Column:
-        return F.col("low") + F.array_position("stretch", shingle).cast("int") - 1
+    def number(shingle: Column) -> Column:
+        return F.array_position("wanted", shingle).cast("int")
 
-    whole = _shingles(F.col("tokens"), F.lit(0), F.size("tokens"))
-    wanted = wordings.select("template", "license", F.array_distinct(whole).alias("wanted"))
+    def hit(shingle: Column, at: Column) -> Column:
+        return F.struct(*named(word=F.col("low") + at, shingle=number(shingle)))
+
+    wanted = wordings.withColumn("wanted", _shingles(F.col("tokens"), F.lit(0), F.size("tokens")))
     stretches = candidates.select("digest", F.inline(let(_tokens("text"), cut_out)))
-    share = F.size("common") / F.size("wanted")
-    match = named(
-        first_word=word_of(F.get("common", 0)),
-        last_word=word_of(F.get("common", F.size("common") - 1)) + (SHINGLE_WORDS - 1),
-        license=F.col("license"),
-        containment=share,
-        shingles=F.size("common"),
+    # Stretches overlap and cut through copies, so their hits are united before copies are counted.
+    hits = (
+        lookup(stretches, wanted.select("template", "wanted"), ["template"], "inner")
+        .withColumn("hits", F.filter(F.transform("stretch", hit), lambda one: one.shingle > 0))
+        .select("digest", "template", F.explode("hits").alias("hit"))
+        .groupBy("digest", "template")
+        .agg(F.sort_array(F.collect_set("hit")).alias("hits"))
     )
+    numbered = named(wording=F.transform("wanted", number), size=F.size(F.array_distinct("wanted")))
+    share = F.col("shingles") / F.col("size")
+    match = F.struct("first_word", "last_word", "license", share.alias("containment"), "shingles")
+    # Only matches in one chain of overlaps can be rivals.
+    in_order = Window.partitionBy("digest").orderBy("first_word")
+    covered = F.max("last_word").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
     return (
-        lookup(stretches, wanted, ["template"], "inner")
-        .withColumn("common", F.array_intersect("stretch", "wanted"))
-        .where(share >= containment)
-        .select("digest", "template", F.struct(*match).alias("match"))
-        .groupBy("digest", "template")
-        .agg(F.min_by("match", F.struct(-F.col("match.shingles"), "match")).alias("match"))
+        lookup(hits, wanted.select("template", "license", *numbered), ["template"], "inner")
+        .select("digest", "license", "size", F.inline(_copies(containment)))
+        .withColumn("apart", F.col("first_word") > covered)
+        .withColumn("chain", F.count_if("apart").over(in_order))
+        .groupBy("digest", "chain")
+        .agg(F.collect_set(match).alias("matches"))
+        .select("digest", F.explode(_unrivalled(F.col("matches"))).alias("match"))
         .groupBy("digest")
-        .agg(F.sort_array(F.collect_set("match")).alias("matches"))
-        .withColumn("matches", _unrivalled(F.col("matches")))
+        .agg(F.sort_array(F.collect_list("match")).alias("matches"))
     )
 
 
+def _copies(containment: float) -> Column:
+    """The copies among a text's `hits` on a `wording` with `size` different shingles.
+
+    Hits form a run while they follow the order of the wording, and a run with enough of it is a
+    copy. Lesser runs in a row are pooled, which finds copies whose parts were moved or repeated.
+    """
+    wording, none = F.col("wording"), F.array().cast("array<struct<word: int, shingle: int>>")
+    stretch = 3 * (F.size(wording) + WINDOW)
+
+    def count(hits: Column) -> Column:
+        return F.size(F.array_distinct(hits.shingle))
+
+    def enough(hits: Column) -> Column:
+        return count(hits) / F.col("size") >= containment
+
+    def state(run: Column, place: Column, pool: Column, copies: Column) -> Column:
+        return F.struct(*named(run=run, place=place.cast("int"), pool=pool, copies=copies))
+
+    def first_copy(pool: Column) -> Column:
+        def starting_at(first: Column) -> Column:
+            return F.filter(pool, lambda hit: (hit.word - first.word).between(0, stretch - 1))
+
+        return F.get(F.filter(F.transform(pool, starting_at), enough), 0)
+
+    def restart(old: Column, run: Column, place: Column) -> Column:
+        near = F.filter(old.pool, lambda hit: F.get(old.run, 0).word - hit.word < stretch)
+        pool = F.concat(near, old.run)
+
+        def record(copy: Column) -> Column:
+            first, last = F.array_min(copy.word), F.array_max(copy.word) + (SHINGLE_WORDS - 1)
+            found = F.struct(*named(first_word=first, last_word=last, shingles=count(copy)))
+            added = state(run, place, none, F.concat(old.copies, F.array(found)))
+            return F.when(copy.isNull(), state(run, place, pool, old.copies)).otherwise(added)
+
+        return let(F.when(enough(old.run), old.run).when(enough(pool), first_copy(pool)), record)
+
+    def step(old: Column, hit: Column) -> Column:
+        ahead = F.array_position(F.slice(wording, old.place + 1, F.size(wording)), hit.shingle)
+        follows = (ahead > 0) & (hit.word - F.get(old.run, 0).word < stretch)
+        longer = state(F.concat(old.run, F.array(hit)), old.place + ahead, old.pool, old.copies)
+        return F.when(follows, longer).otherwise(restart(old, F.array(hit), hit.shingle))
+
+    copies = F.array().cast("array<struct<first_word: int, last_word: int, shingles: int>>")
+    start = state(none, F.lit(0), none, copies)
+    return F.aggregate("hits", start, step, lambda last: restart(last, none, F.lit(0)).copies)
+
+
 def _unrivalled(matches: Column) -> Column:
     """Related licences share most of their wording, and the fullest match is the one meant."""
 

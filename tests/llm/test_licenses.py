@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -39,6 +40,33 @@ def test_altered_copies_match_exactly_when_enough_is_contained(spark):
     assert 20 < expected.count([]) < 100
 
 
+def test_each_copy_is_reported_at_its_own_place(spark):
+    # Made-up bundles of notices. Two copies are altered: one is interrupted and one reordered.
+    grants = {name: re.findall(r"\w+", wording) for name, wording in GRANTS.items()}
+    mit, two, three = ((name, grants[name]) for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause"))
+    head, tail = grants["MIT"][:25], grants["MIT"][25:]
+    bundles = [
+        [three, two],
+        [two, three],
+        [mit] * 7,
+        [("MIT", [*head, *prose("aside", 40).split(), *tail]), mit],
+        [("MIT", [*tail, *head]), mit],
+        [*grants.items()] * 2,
+    ]
+    texts, expected = [], []
+    for bundle in bundles:
+        for gap in (0, 1, 20, 110, 500):
+            words, places = [], []
+            for name, notice in bundle:
+                words += prose(len(words), gap).split()
+                places.append((len(words), len(words) + len(notice) - 1, name))
+                words += notice
+            texts.append(" ".join(words))
+            expected.append(places)
+    rows = sorted(scan_licenses(documents(spark, enumerate(texts))).collect())
+    assert [[match[:3] for match in row.licenses] for row in rows] == expected
+
+
 def test_odd_rows_get_defined_results(spark, salted):
     grant = GRANTS["MIT"].split()
     scattered = " ".join([*grant[:25], prose(1, 2000), *grant[25:]])
@@ -49,7 +77,7 @@ def test_odd_rows_get_defined_results(spark, salted):
         ((3, "All rights"), []),
         ((4, scattered), []),
         ((5, both), ["MIT", "LicenseRef-All-Rights-Reserved"]),
-        *[((None, "CC BY 4.0, " * 50), ["CC-BY-4.0"])] * 2,
+        *[((None, "CC BY 4.0, " * 50), ["CC-BY-4.0"] * 50)] * 2,
     ]
     rows = scan_licenses(documents(spark, [row for row, _ in cases])).collect()
     assert len(rows) == len(cases)
