@@ -1,66 +1,188 @@
 """The nearest site to each point, however far, without comparing every point with every site.
 
-Space is divided into nested cubes. All points descend that tree together, one join for each level,
-and keep only the cubes whose sites' bounding box is no farther away than some site already seen.
+The sites are sorted along a space-filling curve and cut into tiles of bounded size. Each point is
+joined to the few tiles whose bounding box is no farther away than some site already seen, so the
+sites are moved the same few times however densely they lie.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringdesk.functions.columns import named
 from ringdesk.functions.geo import AXES, straight_metres
-from ringdesk.operators.joins import lookup
-from ringdesk.operators.rows import spread, stack
-from ringdesk.sources.scratch import materialize, materialize_table
+from ringdesk.operators.joins import ROW_COUNT, salted_join
+from ringdesk.session import shuffle_partitions
+from ringdesk.sources.scratch import materialize
 
-# The sides of the cubes in metres. Below the smallest, each site is a cube of its own.
-SIDES = [8.0**power for power in range(7, -2, -1)]
+SITES_PER_TILE = 4096
+# Boxes are nested so many to the next larger one, and searched for so many points at a time.
+FAN_OUT = 4
+POINTS_PER_SEARCH = 1024
+# Boxes are ruled out only by a margin that rounding cannot account for.
+ROUNDING_METRES = 1e-6
+# The curve visits cubes of this side; 21 bits for each axis then span the earth.
+CURVE_METRES = 8
+# The shifts and masks that move each of 21 bits to every third place.
+BIT_SPREAD = {
+    0: 0x1FFFFF,
+    32: 0x1F00000000FFFF,
+    16: 0x1F0000FF0000FF,
+    8: 0x100F00F00F00F00F,
+    4: 0x10C30C30C30C30C3,
+    2: 0x1249249249249249,
+}
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def nearest_sites(points: DataFrame, sites: DataFrame, label: str, slack: float = 0.0) -> DataFrame:
     """Each row, as `point`, with every `site` at most `slack` metres farther than its nearest.
 
     Both frames have the `AXES`, and the points are distinct. Of several sites in one spot, that
-    with the least `label` counts.
+    with the least `label` counts. Only ten numbers for each tile are broadcast.
     """
-    sites = materialize(sites.select(label, *AXES))
-    cubes = [_cube(math.inf), *map(_cube, SIDES), F.struct(*AXES)]
-    start = named(point=F.struct(*points.columns), cube=cubes[0], bound=F.lit(math.inf))
-    searching, settled = spread(points.select(*start), "point"), []
-    gap = F.sqrt(sum(_beyond_box(axis) ** 2 for axis in AXES))
-    for outer, inner in zip(cubes, cubes[1:]):
-        boxes = sites.groupBy(*named(outer=outer, cube=inner)).agg(
-            F.struct(*(F.min(axis).alias(axis) for axis in AXES)).alias("low"),
-            F.struct(*(F.max(axis).alias(axis) for axis in AXES)).alias("high"),
-            F.min(F.struct(label, *AXES)).alias("site"),
-        )
-        searches = searching.select("point", F.col("cube").alias("outer"), "bound")
-        near = lookup(searches, boxes, ["outer"], "inner", where=gap <= F.col("bound"))
-        options = near.withColumns({"gap": gap, "single": F.col("low") == F.col("high")})
-        candidates = materialize_table(
-            stack(options, *settled)
-            .groupBy("point")
-            .agg(
-                (F.min(straight_metres("point", "site")) + slack).alias("bound"),
-                F.collect_list(F.struct("cube", "site", "gap", "single")).alias("options"),
+    sites, reach = sites.select(label, *AXES), slack + ROUNDING_METRES
+    tiles = materialize(
+        _along_curve(sites)
+        .mapInArrow(partial(_cut_tiles, SITES_PER_TILE), _fields(sites, "site", "array<{}>"))
+        .withColumn("tile", F.monotonically_increasing_id())
+    )
+    route = partial(_route, points.sparkSession.sparkContext.broadcast(_outlines(tiles)), reach)
+    listed = _fields(points, "point", "array<{}>")
+    searches = materialize(
+        _along_curve(points).mapInArrow(route, f"tile bigint, bounds array<double>, {listed}")
+    )
+    profile = searches.select("tile", F.size("bounds").alias(ROW_COUNT))
+    sides = {"point": points, "site": sites}
+    pairs = salted_join(searches, tiles, ["tile"], "inner", profile=profile).mapInArrow(
+        partial(_search_tiles, reach), ", ".join(_fields(sides[side], side) for side in sides)
+    )
+    structs = (
+        F.struct(*(F.col(f"{side}_{name}").alias(name) for name in rows.columns)).alias(side)
+        for side, rows in sides.items()
+    )
+    distance = straight_metres("point", "site")
+    return (
+        pairs.select(*structs)
+        .withColumn("bound", F.min(distance).over(Window.partitionBy("point")) + slack)
+        .where(distance <= F.col("bound"))
+        .select("point", "site.*")
+        .groupBy("point", *AXES)
+        .agg(F.min(label).alias(label))
+        .select("point", F.struct(label, *AXES).alias("site"))
+    )
+
+
+def _along_curve(rows: DataFrame) -> DataFrame:
+    """The rows in Z-order, in which successive ones mostly lie close together."""
+    names = [f"_curve_{axis}" for axis in AXES]
+    cubes = (F.floor(F.col(axis) / CURVE_METRES) + 2**20 for axis in AXES)
+    keyed = rows.withColumns(dict(zip(names, cubes)))
+    for shift, mask in BIT_SPREAD.items():
+        moved = (F.shiftleft(name, shift).bitwiseOR(F.col(name)).bitwiseAND(mask) for name in names)
+        keyed = keyed.withColumns(dict(zip(names, moved)))
+    curve = sum(F.shiftleft(name, place) for place, name in enumerate(names))
+    return (
+        keyed.select(*rows.columns, curve.alias("_curve"))
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), "_curve", *AXES)
+        .sortWithinPartitions("_curve", *AXES)
+        .drop("_curve")
+    )
+
+
+def _cut_tiles(size: int, batches: Batches) -> Batches:
+    """One row for every `size` successive sites, with a list for each of their columns."""
+    for sites in batches:
+        yield pa.record_batch(_lists(sites, "site", np.arange(0, len(sites), size)))
+
+
+def _outlines(tiles: DataFrame) -> tuple[np.ndarray, list[tuple]]:
+    """The numbers of the tiles and their `_nested` boxes."""
+    lists = [f"site_{axis}" for axis in AXES]
+    middles = (F.get(name, (F.size(name) / 2).cast("int")) for name in lists)
+    boxes = tiles.select("tile", *map(F.array_min, lists), *map(F.array_max, lists), *middles)
+    numbers, *columns = (column.to_numpy() for column in boxes.toArrow().sort_by("tile").columns)
+    return numbers, _nested(*np.hsplit(np.column_stack(columns), 3))
+
+
+def _route(outlines: Broadcast, slack: float, batches: Batches) -> Batches:
+    """For each tile, the points that may have their nearest site in it, and at most how far."""
+    numbers, boxes = outlines.value
+    for points in batches:
+        places = np.column_stack([points[axis] for axis in AXES])
+        bounds = np.full(len(points), np.inf)
+        found = list(_near_boxes(places, bounds, boxes, slack))
+        if found:
+            point, box = map(np.concatenate, zip(*found))
+            order = np.argsort(box, kind="stable")
+            point, (visited, starts) = point[order], np.unique(box[order], return_index=True)
+            searched = {"tile": numbers[visited], "bounds": _list(bounds[point], starts)}
+            yield pa.record_batch(searched | _lists(points.take(point), "point", starts))
+
+
+def _search_tiles(slack: float, batches: Batches) -> Batches:
+    """Each point that was sent to a tile, with the nearest sites there."""
+    for batch in batches:
+        names = [name for name in batch.schema.names if name.startswith(("point_", "site_"))]
+        for row in range(len(batch)):
+            values = {name: batch[name][row].values for name in names}
+            points, sites = (
+                np.column_stack([values[f"{side}_{axis}"] for axis in AXES])
+                for side in ("point", "site")
             )
-            .select("point", "bound", F.inline("options"))
-            .where(F.col("gap") <= F.col("bound"))
-        )
-        searching, settled = candidates.where("NOT single"), [candidates.where("single")]
-        if searching.isEmpty():
-            break
-    return candidates.select("point", "site")
+            bounds = np.array(batch["bounds"][row].values)
+            for point, site in _near_boxes(points, bounds, _nested(sites, sites, sites), slack):
+                picks = (point if name.startswith("point_") else site for name in names)
+                yield pa.record_batch([values[n].take(at) for n, at in zip(names, picks)], names)
+
+
+def _nested(low: np.ndarray, high: np.ndarray, site: np.ndarray) -> list[tuple]:
+    """Levels of ever smaller boxes down to the given ones, each with corners and one site in it."""
+    levels = [(low, high, site)]
+    while len(site) > FAN_OUT:
+        starts = np.arange(0, len(site), FAN_OUT)
+        low, high = np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)
+        site = site[np.minimum(starts + FAN_OUT // 2, len(site) - 1)]
+        levels.insert(0, (low, high, site))
+    return levels
+
+
+def _near_boxes(
+    places: np.ndarray, bounds: np.ndarray, levels: list[tuple], slack: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a place and a smallest box within its bound; each site seen tightens `bounds`."""
+    for start in range(0, len(places), POINTS_PER_SEARCH):
+        point = np.arange(start, min(start + POINTS_PER_SEARCH, len(places)))
+        box = np.zeros_like(point)
+        for low, high, site in levels:
+            inner = (box[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel()
+            point, box = np.repeat(point, FAN_OUT)[inner < len(site)], inner[inner < len(site)]
+            at = places[point]
+            np.minimum.at(bounds, point, _lengths(at - site[box]) + slack)
+            near = _lengths(at - np.clip(at, low[box], high[box])) <= bounds[point]
+            point, box = point[near], box[near]
+        if len(point):
+            yield point, box
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+
+
+def _list(values: pa.Array | np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(starts, len(values)).astype("int32"), values)
 
 
-def _cube(side: float) -> Column:
-    return F.struct(*(F.floor(F.col(axis) / side).cast("double").alias(axis) for axis in AXES))
+def _lists(rows: pa.RecordBatch, side: str, starts: np.ndarray) -> dict[str, pa.ListArray]:
+    return {f"{side}_{name}": _list(rows[name], starts) for name in rows.schema.names}
 
 
-def _beyond_box(axis: str) -> Column:
-    at = F.col(f"point.{axis}")
-    return F.greatest(F.col(f"low.{axis}") - at, at - F.col(f"high.{axis}"), F.lit(0))
+def _fields(rows: DataFrame, side: str, form: str = "{}") -> str:
+    return ", ".join(f"`{side}_{name}` {form.format(kind)}" for name, kind in rows.dtypes)

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from ringdesk.functions.columns import named
 from ringdesk.functions.geo import AXES, chord_metres, straight_metres, within_metres
 from ringdesk.operators.components import connected_components
-from ringdesk.operators.joins import lookup
+from ringdesk.operators.joins import lookup, salted_join
 from ringdesk.operators.rows import stack
 from ringdesk.session import concurrently
 from ringdesk.sources.scratch import materialize, materialize_table, measured_bytes
 
 EVENT = [*AXES, "second"]
 BLOCK = ["_slot", *(f"_block_{axis}" for axis in AXES)]
+# A follower is compared with each event that reaches its block, if there are at most so many.
+DIRECT_EVENTS = 64
 # Followers are merged in cubes of which this many fit into the search radius.
 CELLS_PER_RADIUS = 2
 # Each step of a forward search looks this many times farther ahead than the one before.
@@ -64,32 +66,38 @@ def first_follower(
     """For each of the distinct `events` that has one, the first follower near it in `seconds`.
 
     Returns the event with the follower's `label` and its `delay`, which is at least one second;
-    ties go to the smallest label. The search looks a few seconds ahead first and goes on only for
-    events still without a follower, so a long look ahead happens only where followers are scarce.
+    ties go to the smallest label.
 
-    The followers of one second in one small cell are represented by the one with the smallest
-    label, which bounds the comparisons per event in any crowd. The others are looked at only where
-    the edge of the search cuts their cell and one of them could still win.
+    Events are filed under the blocks of place and time that they reach, and the followers are
+    shuffled once to meet them there. Only the blocks with a crowd of events, where that would mean
+    many comparisons for each follower, are searched in steps.
     """
-    side = chord_metres(metres) / CELLS_PER_RADIUS
-    if side <= 0:
+    radius = chord_metres(metres)
+    if radius <= 0:
         raise ValueError("the distance must be positive")
-    grid = F.struct("second", *(F.floor(F.col(axis) / side).alias(axis) for axis in AXES))
-    followers = followers.select(*EVENT, label, grid.alias("cell"))
-    extent = F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in AXES))
-    lead = F.min(F.struct(label, *EVENT))
-    cells = followers.groupBy("cell").agg(*named(lead=lead, extent=extent))
-    waiting, leaders = concurrently(
-        events.sparkSession,
-        lambda: materialize(_packed(events, "event")),
-        lambda: materialize(_packed(cells.select("cell", "extent", "lead.*"), "next")),
-    )
+    blocks = _Blocks(side=10 * radius, span=3 * (seconds + 1))
+    # Blocks with the same hash merely act as one.
+    key, block = ["block"], F.xxhash64(*BLOCK).alias("block")
+    events = materialize(_packed(events, "event"))
+    searches = blocks.around(events, "event", "event", (radius, radius), seconds)
+    searches = searches.select("event", block)
+    filed = blocks.holding(_packed(followers.select(*EVENT, label), "next"), "next")
+    filed = filed.select("next", block)
+    crowded = materialize(searches.groupBy(key).count().where(F.col("count") > DIRECT_EVENTS))
     found = []
-    for horizon in _horizons(seconds):
-        if found:
-            waiting = waiting.join(found[-1], "event", "left_anti")
-        found.append(_first_within(waiting, leaders, followers, label, metres, horizon))
-    return stack(*found).select("event.*", "first.*")
+    if measured_bytes(crowded):
+        crowd = lookup(searches, crowded, key, "left_semi").select("event").distinct()
+        nearby = materialize(lookup(filed, crowded, key, "left_semi").select("next.*"))
+        found = _first_in_crowds(crowd, nearby, label, metres, seconds)
+        searches, filed = (lookup(rows, crowded, key, "left_anti") for rows in (searches, filed))
+    delay = F.col("next.second") - F.col("event.second")
+    direct = (
+        salted_join(filed, searches, key, "inner")
+        .where(delay.between(1, seconds) & within_metres("event", "next", metres))
+        .select("event", F.struct(delay.alias("delay"), f"next.{label}").alias("first"))
+    )
+    firsts = stack(direct, *found).groupBy("event").agg(F.min("first").alias("first"))
+    return firsts.select("event.*", "first.*")
 
 
 def with_clusters(events: DataFrame, metres: float, seconds: int) -> DataFrame:
@@ -119,6 +127,37 @@ def with_clusters(events: DataFrame, metres: float, seconds: int) -> DataFrame:
     return _relabel(clustered, "cluster", merged)
 
 
+def _first_in_crowds(
+    events: DataFrame, followers: DataFrame, label: str, metres: float, seconds: int
+) -> list[DataFrame]:
+    """Frames that together hold each `event` with its `first` follower, however many are near.
+
+    The search looks a few seconds ahead first and goes on only for events still without a
+    follower, so a long look ahead happens only where followers are scarce.
+
+    The followers of one second in one small cell are represented by the one with the smallest
+    label, which bounds the comparisons per event in any crowd. The others are looked at only where
+    the edge of the search cuts their cell and one of them could still win.
+    """
+    side = chord_metres(metres) / CELLS_PER_RADIUS
+    grid = F.struct("second", *(F.floor(F.col(axis) / side).alias(axis) for axis in AXES))
+    followers = followers.select(*EVENT, label, grid.alias("cell"))
+    extent = F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in AXES))
+    lead = F.min(F.struct(label, *EVENT))
+    cells = followers.groupBy("cell").agg(*named(lead=lead, extent=extent))
+    waiting, leaders = concurrently(
+        events.sparkSession,
+        lambda: materialize(events),
+        lambda: materialize(_packed(cells.select("cell", "extent", "lead.*"), "next")),
+    )
+    found = []
+    for horizon in _horizons(seconds):
+        if found:
+            waiting = waiting.join(found[-1], "event", "left_anti")
+        found.append(_first_within(waiting, leaders, followers, label, metres, horizon))
+    return found
+
+
 def _first_within(
     events: DataFrame,
     leaders: DataFrame,
@@ -127,7 +166,7 @@ def _first_within(
     metres: float,
     horizon: int,
 ) -> DataFrame:
-    """One step of `first_follower`: each `event` with its `first` follower up to the horizon."""
+    """One step of `_first_in_crowds`: each `event` with its `first` follower up to the horizon."""
     radius, distance = chord_metres(metres), straight_metres("event", "next")
     delay = F.col("next.second") - F.col("event.second")
     order = F.struct(delay.alias("delay"), f"next.{label}")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
 from itertools import product
 
@@ -137,6 +138,25 @@ def assert_matches_sql(actual: DataFrame | pa.Table, folder: str, statement: str
     assert_rows(got, expected)
 
 
+def with_stages(spark: SparkSession, query: Callable[[], DataFrame]) -> tuple[pa.Table, list]:
+    """The result of a query, and Spark's figures for each stage that it took."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        result = query().toArrow()
+    finally:
+        context.removeJobTag(tag)
+    tracker, core = context.statusTracker(), context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = core.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return result, [core.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def shuffled_rows(stages: Iterable) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

@@ -9,7 +9,7 @@ from random import Random
 
 import pytest
 
-from ringdesk.operators import proximity
+from ringdesk.operators import joins, proximity
 from ringdesk.operators.components import connected_components
 from ringdesk.plans import places, sql
 from tests.support import (
@@ -21,7 +21,9 @@ from tests.support import (
     queried,
     read_table,
     rows_of,
+    shuffled_rows,
     stated,
+    with_stages,
     write_tables,
 )
 
@@ -117,6 +119,16 @@ def test_retries_in_crowded_towns(spark, tmp_path, seconds):
     assert_matches_sql(places.unanswered_call_retries(spark, folder), folder, statement)
 
 
+def test_retries_shuffle_the_answered_calls_once(spark, salted, tmp_path):
+    spark.conf.unset(joins.ROWS_PER_SALT_SETTING)
+    calls = scattered_calls(3000, 0.003, 50_000)
+    rows = [row for number, row in enumerate(calls) if number % 3 or number % 60 == 0]
+    folder = write_tables(tmp_path, call_log=rows)
+    result, stages = with_stages(spark, lambda: places.unanswered_call_retries(spark, folder))
+    assert_matches_sql(result, folder, sql.statement("unanswered_call_retries"))
+    assert shuffled_rows(stages) < 1.5 * len(rows)
+
+
 def test_components_of_chains_stars_and_loops_seen_a_few_edges_at_a_time(spark):
     random = Random(6)
     edges = [(n, n + 1) for n in range(60)] + [(100, 101 + n) for n in range(60)] + [(200, 200)]
