@@ -16,7 +16,9 @@ from ringdesk.functions.geo import has_location, position, surface_metres
 from ringdesk.operators.joins import lookup
 from ringdesk.operators.nearest import nearest_sites
 from ringdesk.operators.proximity import first_follower, with_clusters
+from ringdesk.operators.rows import stack
 from ringdesk.sources.schemas import PICKUP_EPOCH, RING
+from ringdesk.sources.scratch import materialize_table
 
 PLACE = ["latitude", "longitude"]
 # Sketches are merged in this many groups first, so that no task merges one per input partition.
@@ -121,21 +123,20 @@ def serving_centres(timed_log: DataFrame, centre_calls: DataFrame) -> DataFrame:
 
 def incidents(timed_log: DataFrame, metres: float = 200, seconds: int = 300) -> DataFrame:
     """Each call id with its incident: all calls chained to it by closeness in place and time."""
-    first_reports = (
+    first_reports = materialize_table(
         _located_rings(timed_log)
         .dropna(subset="call_id")
         .groupBy("call_id")
         .agg(F.min(F.struct("second", *PLACE)).alias("first"))
         .select("call_id", "first.*")
-        .select("call_id", "second", *named(**position()))
     )
-    calls = with_clusters(first_reports, metres, seconds)
-    shared = (
-        calls.groupBy("cluster")
-        .agg(*named(first_id=F.min("call_id"), calls=F.count("*"), start=F.min("second")))
-        .where(F.col("calls") > 1)
+    clustered = with_clusters(first_reports.withColumns(position()), metres, seconds)
+    calls = materialize_table(clustered.select("call_id", "second", "cluster"))
+    linked = calls.dropna(subset="cluster")
+    shared = linked.groupBy("cluster").agg(
+        *named(first_id=F.min("call_id"), calls=F.count("*"), start=F.min("second"))
     )
-    return lookup(calls, shared, ["cluster"]).select(
+    return stack(lookup(linked, shared, ["cluster"]), calls.where(F.isnull("cluster"))).select(
         "call_id",
         F.coalesce("first_id", "call_id").alias("incident_id"),
         F.coalesce("calls", F.lit(1)).alias("incident_calls"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ringdesk.functions.columns import named
 from ringdesk.functions.geo import AXES, chord_metres, straight_metres, within_metres
+from ringdesk.operators.cells import Grid, neighbouring_cells
 from ringdesk.operators.components import connected_components
 from ringdesk.operators.joins import lookup, salted_join
 from ringdesk.operators.rows import stack
@@ -103,28 +104,32 @@ def first_follower(
 def with_clusters(events: DataFrame, metres: float, seconds: int) -> DataFrame:
     """Add a `cluster` label shared by events joined through any chain of close ones.
 
+    It is null for an event that is close to no other. `events` is read up to three times and should
+    be stored or materialised.
+
     Place and time are cut into cells so small that all events of a cell are close, which makes
     cells, not events, the nodes of the graph. Most neighbouring cells are shown to be linked by
     one event from each, or to be apart by their bounding boxes. The remaining cells, unless another
     chain has connected them, are halved until these tests decide or few places are left.
     """
-    side = _cell_side(metres)
-    if side <= 0:
+    if chord_metres(metres) <= 0:
         raise ValueError("the distance must be positive")
-    grid = [F.floor(F.col("second") / (seconds + 1)), *(F.floor(F.col(a) / side) for a in AXES)]
-    events = materialize(events.withColumn("cell", F.concat_ws(":", *grid)))
-    neighbours = materialize(_neighbouring_cells(events, metres, seconds))
+    grid = Grid(chord_metres(metres), seconds)
+    neighbours = materialize_table(neighbouring_cells(events, grid))
+    events = events.withColumn("cell", grid.cell())
     clusters = materialize(connected_components(neighbours.where("linked").select("one", "other")))
 
     doubtful = neighbours.where("NOT linked")
     for cell, cluster in (("one", "one_cluster"), ("other", "other_cluster")):
         doubtful = _relabel(doubtful.withColumn(cluster, F.col(cell)), cluster, clusters)
     doubtful = materialize(doubtful.where("one_cluster != other_cluster"))
-    clustered = _relabel(events.withColumnRenamed("cell", "cluster"), "cluster", clusters)
-    if not measured_bytes(doubtful):
-        return clustered
-    merged = connected_components(_linked_by_events(doubtful, events, metres, seconds))
-    return _relabel(clustered, "cluster", merged)
+    labels = clusters.toDF("cell", "cluster")
+    if measured_bytes(doubtful):
+        links = _linked_by_events(doubtful, events, metres, seconds)
+        merged = materialize(connected_components(links))
+        newly_linked = lookup(merged, clusters, ["node"], "left_anti")
+        labels = stack(_relabel(labels, "cluster", merged), newly_linked.toDF(*labels.columns))
+    return salted_join(events, labels, ["cell"]).drop("cell")
 
 
 def _first_in_crowds(
@@ -194,31 +199,6 @@ def _first_within(
     return best.select("event", "first").dropna(subset="first")
 
 
-def _neighbouring_cells(events: DataFrame, metres: float, seconds: int) -> DataFrame:
-    """Cells `one` and `other` whose boxes are close, and whether they are surely `linked`."""
-    event = F.struct("second", *AXES)
-    cells = materialize(
-        events.groupBy("cell").agg(
-            F.struct(*(F.min(name).alias(name) for name in EVENT)).alias("low"),
-            F.struct(*(F.max(name).alias(name) for name in EVENT)).alias("high"),
-            *named(earliest=F.min(event), latest=F.max(event)),
-        )
-    )
-    radius = chord_metres(metres)
-    blocks = _Blocks(side=10 * radius, span=3 * (seconds + 1))
-    # A box is filed under its lowest corner, which can lie a whole cell below its events.
-    reach = (radius + _cell_side(metres), radius)
-    searches = blocks.around(_packed(cells, "one"), "one.low", "one.high", reach, seconds)
-    candidates = blocks.holding(_packed(cells, "other"), "other.low")
-    in_order = F.struct("one.low.second", "one.cell") < F.struct("other.low.second", "other.cell")
-    linked = within_metres("one.latest", "other.earliest", metres)
-    return (
-        searches.join(candidates.hint("merge"), BLOCK)
-        .where(in_order & _boxes_within(metres) & (_gap("second") <= seconds))
-        .select(*named(one=F.col("one.cell"), other=F.col("other.cell"), linked=linked))
-    )
-
-
 def _linked_by_events(
     pairs: DataFrame, events: DataFrame, metres: float, seconds: int
 ) -> DataFrame:
@@ -298,11 +278,6 @@ def _boxes_within(metres: float) -> Column:
     return F.sqrt(sum(_gap(axis) ** 2 for axis in AXES)) <= chord_metres(metres)
 
 
-def _cell_side(metres: float) -> float:
-    """The side of a cube in which any two points are close."""
-    return chord_metres(metres) / math.sqrt(3) * (1 - 1e-9)
-
-
 def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     labelled = lookup(rows, components.withColumnRenamed("node", column), [column])
     return labelled.withColumn(column, F.coalesce("component", column)).drop("component")

@@ -88,6 +88,14 @@ def test_incidents_in_crowded_towns(spark, tmp_path, seconds):
     assert_rows(places.incident_clusters(spark, folder), incidents_by_all_pairs(folder))
 
 
+def test_calls_that_stand_alone_are_shuffled_only_a_few_times(spark, tmp_path):
+    rows = scattered_calls(900, 0.003, 900_000)
+    folder = write_tables(tmp_path, call_log=rows)
+    result, stages = with_stages(spark, lambda: places.incident_clusters(spark, folder))
+    assert_rows(result, incidents_by_all_pairs(folder))
+    assert shuffled_rows(stages) < 5.5 * len(rows)
+
+
 @pytest.mark.parametrize("closest, incidents", [(201, 2), (199.9, 1)])
 def test_two_crowds_at_the_limit_are_settled_by_halving(
     spark, tmp_path, monkeypatch, closest, incidents
