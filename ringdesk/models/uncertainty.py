@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ from ringdesk.functions.columns import named
 from ringdesk.operators.joins import lookup
 from ringdesk.operators.rows import spread
 from ringdesk.sources.schemas import DURATION, PICKUP, RING
-from ringdesk.sources.scratch import materialize
+from ringdesk.sources.scratch import materialize_table, measured_bytes
 
 # One task resamples about so many different pairs of duration and wait.
 VALUES_PER_PART = 20_000
@@ -32,53 +33,86 @@ def score_intervals(
 
     Calls with the same duration and wait are counted, and an agent's counts are dealt into parts
     of bounded size. Drawing calls with replacement is exactly drawing how many come from each part
-    and then which ones. All parts make the same first draw, so they can work independently.
+    and then which ones. All parts make the same first draw, so they can work independently. Most
+    agents have a single part, whose task goes straight on to the interval.
     """
 
-    def resample(values: pd.DataFrame) -> pd.DataFrame:
-        """The part's sums as observed, and then in each resample."""
-        agent, part, sizes = values.iloc[0][["agent_id", "part", "sizes"]]
-        values = values.sort_values(["talk", "waited"])
-        calls, times = values["calls"].to_numpy(), values[["talk", "waited"]].to_numpy()
-        stream, sizes = [seed, zlib.crc32(agent.encode())], pd.Series(dict(sizes)).sort_index()
-        shared, own = np.random.default_rng(stream), np.random.default_rng([*stream, 1 + int(part)])
-        split = shared.multinomial(sizes.sum(), sizes / sizes.sum(), resamples)
-        chunks = 1 + len(calls) * resamples // DRAWS_PER_CHUNK
-        drawn = (
-            own.multinomial(counts, calls / calls.sum()) @ times
-            for counts in np.array_split(split[:, sizes.index.get_loc(part)], chunks)
-        )
-        return pd.DataFrame([(agent, calls.sum(), *np.vstack([calls @ times, *drawn]).T)])
+    def resample(values: tuple) -> np.ndarray:
+        """The sums of talk and wait in a row of `_listed`: as observed, then in each resample."""
+        order = np.lexsort((values.waited, values.talk))
+        calls, times = values.calls[order], np.column_stack([values.talk, values.waited])[order]
+        stream = [seed, zlib.crc32(values.agent_id.encode())]
+        totals = np.full(resamples, calls.sum())
+        if values.sizes is not None:
+            shared, size = np.random.default_rng(stream), values.sizes.sum()
+            split = shared.multinomial(size, values.sizes / size, resamples)
+            totals = split[:, np.searchsorted(values.parts, values.part)]
+        own, shares = np.random.default_rng([*stream, 1 + int(values.part)]), calls / calls.sum()
+        chunks = np.array_split(totals, 1 + len(calls) * resamples // DRAWS_PER_CHUNK)
+        return np.vstack([calls @ times, *(own.multinomial(n, shares) @ times for n in chunks)]).T
+
+    def interval(agent: str, calls: int, sums: np.ndarray) -> tuple:
+        talk, waited = sums / calls
+        scores = HOUR / talk / (1 + waited / HOUR)
+        bounds = np.quantile(scores[1:], [(1 - confidence) / 2, (1 + confidence) / 2])
+        return agent, calls, scores[0], *bounds
+
+    def whole_agents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in filter(len, batches):
+            rows = batch.itertuples()
+            yield pd.DataFrame(interval(r.agent_id, r.calls.sum(), resample(r)) for r in rows)
+
+    def part_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                yield pd.DataFrame([(row.agent_id, row.calls.sum(), *resample(row))])
 
     def summarise(parts: pd.DataFrame) -> pd.DataFrame:
-        calls = parts["calls"].sum()
-        talk, waited = (np.stack(parts[name]).sum(axis=0) / calls for name in ("talk", "waited"))
-        score, *resampled = HOUR / talk / (1 + waited / HOUR)
-        bounds = np.quantile(resampled, [(1 - confidence) / 2, (1 + confidence) / 2])
-        return pd.DataFrame([(parts["agent_id"].iloc[0], calls, score, *bounds)])
+        sums = np.array([np.stack(parts[name]).sum(axis=0) for name in ("talk", "waited")])
+        return pd.DataFrame([interval(parts["agent_id"].iloc[0], parts["calls"].sum(), sums)])
 
-    part = ["agent_id", "part"]
-    sums = spread(_values_in_parts(processed), *part).groupBy(*part).applyInPandas(resample, SUMS)
-    return sums.groupBy("agent_id").applyInPandas(summarise, INTERVALS)
+    values = _counted_values(processed)
+    parts = values.groupBy("agent_id").agg(F.ceil(F.count("*") / VALUES_PER_PART).alias("parts"))
+    busy = materialize_table(parts.where(F.col("parts") > 1))
+    whole = _listed(lookup(values, busy, ["agent_id"], "left_anti").withColumn("part", F.lit(0)))
+    no_sizes = F.lit(None).cast("array<bigint>")
+    intervals = whole.withColumn("sizes", no_sizes).mapInPandas(whole_agents, INTERVALS)
+    if not measured_bytes(busy):
+        return intervals
+    sums = _in_parts(lookup(values, busy, ["agent_id"], "inner")).mapInPandas(part_sums, SUMS)
+    return intervals.union(sums.groupBy("agent_id").applyInPandas(summarise, INTERVALS))
 
 
-def _values_in_parts(processed: DataFrame) -> DataFrame:
-    """The `calls` for each `talk` and `waited`, their `part`, and the `sizes` of all parts."""
+def _counted_values(processed: DataFrame) -> DataFrame:
+    """Each agent's `calls` for each `talk` and `waited`."""
     duration, wait = F.col(DURATION), seconds_between(RING, PICKUP)
-    values = materialize(
+    return materialize_table(
         processed.dropna(subset=["agent_id", "call_id"])
         .where((duration > 0) & (wait >= 0))
         .groupBy("agent_id", *named(talk=duration, waited=wait))
         .agg(F.count("*").alias("calls"))
     )
-    parts = values.groupBy("agent_id").agg(F.ceil(F.count("*") / VALUES_PER_PART).alias("parts"))
-    dealt = lookup(values, parts, ["agent_id"]).withColumn(
-        "part", F.pmod(F.xxhash64("talk", "waited"), "parts")
-    )
+
+
+def _in_parts(values: DataFrame) -> DataFrame:
+    """The values `_listed` in so many `parts`, each with the numbers and `sizes` of them all."""
+    dealt = values.withColumn("part", F.pmod(F.xxhash64("talk", "waited"), "parts"))
+    listing = F.sort_array(F.collect_list(F.struct("part", "size")))
     sizes = (
         dealt.groupBy("agent_id", "part")
         .agg(F.sum("calls").alias("size"))
         .groupBy("agent_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("part", "size"))).alias("sizes"))
+        .agg(*named(parts=listing["part"], sizes=listing["size"]))
+    )
+    return lookup(_listed(dealt), sizes, ["agent_id"])
+
+
+def _listed(values: DataFrame) -> DataFrame:
+    """One row for each agent and `part`, with arrays of `talk`, `waited` and `calls`."""
+    part, names = ["agent_id", "part"], ["talk", "waited", "calls"]
+    return (
+        spread(values, *part)
+        .groupBy(*part)
+        .agg(F.collect_list(F.struct(*names)).alias("values"))
+        .select(*part, *(f"values.{name}" for name in names))
     )
-    return lookup(dealt, sizes, ["agent_id"])

@@ -14,7 +14,17 @@ from ringdesk.models import uncertainty
 from ringdesk.models.uncertainty import score_intervals
 from ringdesk.plans import workload
 from ringdesk.sources.schemas import DURATION, PICKUP, RING, WAIT
-from tests.support import assert_rows, at, call, frame, later, queried, stated, write_tables
+from tests.support import (
+    assert_rows,
+    at,
+    call,
+    frame,
+    later,
+    queried,
+    stated,
+    with_stages,
+    write_tables,
+)
 
 
 @queried("approx_wait_quantiles")
@@ -147,3 +157,12 @@ def test_score_intervals_see_differences_of_a_second(spark, monkeypatch, values_
     (interval,) = score_intervals(frame(spark, rows, schema)).collect()
     assert interval.score == pytest.approx(productivity(talk, wait))
     assert is_near_the_bootstrap(interval, talk, wait)
+
+
+def test_the_resamples_of_ordinary_agents_are_never_shuffled(spark):
+    rows = [(f"A{n % 100}", "c", later(0), later(n % 13), 60 + n) for n in range(1000)]
+    times = dict.fromkeys((RING, PICKUP), "timestamp_ntz")
+    schema = {"agent_id": "string", "call_id": "string", **times, DURATION: "bigint"}
+    result, stages = with_stages(spark, lambda: score_intervals(frame(spark, rows, schema)))
+    assert result["calls"].to_pylist() == [10] * 100
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 150 * len(rows)
