@@ -8,15 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringdesk.functions.clock import (
-    DAY,
-    WEEK,
-    date_of,
-    seconds_between,
-    slot_of,
-    slot_start,
-    week_start,
-)
+from ringdesk.functions.clock import DAY, date_of, seconds_between, slot_start, week_start
 from ringdesk.functions.columns import ColumnOrName, named, or_zero
 from ringdesk.functions.scores import (
     DEFAULT_WEIGHTS,
@@ -24,10 +16,9 @@ from ringdesk.functions.scores import (
     composite_score,
     productivity_measures,
 )
-from ringdesk.operators.levels import crossing, interval_steps, seconds_per_slot
+from ringdesk.operators.levels import daily_levels, interval_steps, seconds_at_least
 from ringdesk.operators.ranking import SCORE_DECIMALS, top_per_group, with_ranks, with_unit_range
 from ringdesk.operators.rows import stack
-from ringdesk.operators.running import Running, with_running
 from ringdesk.processing.cleaning import call_end
 from ringdesk.processing.enrichment import session_steps, with_agent
 from ringdesk.processing.stations import with_centre
@@ -166,25 +157,17 @@ def daily_occupancy(processed: DataFrame, sessions: DataFrame) -> DataFrame:
     calls = with_agent(processed).where(F.col(DURATION) > 0)
     calls = calls.select(*CALL_LOG, *agent, PICKUP, DURATION).distinct()
     talk = interval_steps(calls, agent, PICKUP, call_end()).withColumnRenamed("step", "talk")
-    instants = (
-        stack(talk, session_steps(sessions, agent))
-        .groupBy(*agent, "time")
-        .agg(
-            *named(step=or_zero(F.sum("step")), talk=or_zero(F.sum("talk"))),
-            F.count_if(F.col("talk") > 0).alias("calls"),
-        )
-    )
-    levels = {"level": Running(F.sum, "step"), "talking": Running(F.sum, "talk")}
+    duty = session_steps(sessions, agent).withColumnRenamed("step", "duty")
     states = {
-        "busy_seconds": crossing(1, "talking", "talk"),
-        "juggling_seconds": crossing(2, "talking", "talk"),
-        "duty_seconds": crossing(1),
+        "busy_seconds": seconds_at_least("talk", 1),
+        "juggling_seconds": seconds_at_least("talk", 2),
+        "duty_seconds": seconds_at_least("duty", 1),
     }
-    swept = with_running(instants, agent, "time", slot_of("time", WEEK), **levels)
-    days = seconds_per_slot(swept, agent, DAY, F.sum("calls").alias("calls"), **states)
-    return days.where(F.col("calls") > 0).select(
+    days = daily_levels(stack(talk, duty), agent, ["talk", "duty"], calls=F.col("talk") > 0)
+    days = days.where(F.col("calls") > 0).withColumns(states)
+    return days.select(
         *agent,
-        date_of(slot_start("slot", DAY)).alias("work_date"),
+        date_of(slot_start("day", DAY)).alias("work_date"),
         "calls",
         *states,
         F.try_divide("busy_seconds", "duty_seconds").alias("occupancy"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ringdesk.functions.clock import DAY, slot_of, slot_start, to_seconds
 from ringdesk.functions.columns import ColumnOrName, as_column, named, or_zero
-from ringdesk.operators.rows import stack
+from ringdesk.operators.rows import spread, stack
 from ringdesk.operators.running import Running, with_running
 
 
@@ -89,3 +89,46 @@ def seconds_per_slot(
     inherited = {name: or_zero(F.sum(f"_net_{name}").over(earlier)) for name in steps}
     totals = {name: or_zero(name) + width * level for name, level in inherited.items()}
     return slots.withColumns(totals).drop(*(f"_net_{name}" for name in steps))
+
+
+def daily_levels(
+    rows: DataFrame, keys: Sequence[str], steps: Sequence[str], **counts: Column
+) -> DataFrame:
+    """Per key and `day` that has rows, how long each level lasted, for `seconds_at_least` to read.
+
+    `steps` names columns of steps, and each keyword counts the rows that meet its condition. The
+    rows are shuffled once, and each day is swept as if it began at level 0. Only these summaries
+    meet per key, to learn the levels that each day inherits.
+    """
+
+    def sums(*names: str) -> list[Column]:
+        return [or_zero(F.sum(name)).alias(name) for name in names]
+
+    day, second = [*keys, "day"], F.pmod(to_seconds("time"), F.lit(DAY)).cast("int")
+    filed = rows.withColumns({"day": slot_of("time", DAY), "_second": second})
+    within = Window.partitionBy(*day).orderBy("_second")
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = {f"_level_{name}": or_zero(F.sum(name).over(so_far)) for name in steps}
+    lasting = F.lead("_second", 1, DAY).over(within) - F.col("_second")
+    earlier = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        spread(filed, *day)
+        .withColumns({**levels, "_seconds": lasting})
+        .groupBy(*day, *levels)
+        .agg(*sums(*steps, "_seconds"), *(F.count_if(counts[name]).alias(name) for name in counts))
+        .groupBy(*day)
+        .agg(
+            *sums(*steps, *counts),
+            (DAY - F.sum("_seconds")).alias("_opening_seconds"),
+            F.collect_list(F.struct(*levels, "_seconds")).alias("_spent"),
+        )
+        .withColumns({f"_opening_{name}": or_zero(F.sum(name).over(earlier)) for name in steps})
+    )
+
+
+def seconds_at_least(step: str, level: int) -> Column:
+    """In a row of `daily_levels`: the time in which the steps `step` sum to `level` or more."""
+    rise = level - F.col(f"_opening_{step}")
+    reached = F.filter("_spent", lambda spent: spent[f"_level_{step}"] >= rise)
+    opening = F.when(rise <= 0, F.col("_opening_seconds")).otherwise(0)
+    return F.aggregate(reached, opening, lambda total, spent: total + spent["_seconds"])
