@@ -14,7 +14,7 @@ from ringdesk.functions.clock import DAY, HOUR, QUARTER, date_of, slot_of, slot_
 from ringdesk.functions.columns import named, or_zero, positive_part
 from ringdesk.functions.erlang import required_staff
 from ringdesk.operators.levels import interval_steps, sweep
-from ringdesk.operators.rows import stack
+from ringdesk.operators.rows import spread, stack
 from ringdesk.processing.cleaning import call_end
 from ringdesk.sources.schemas import DURATION, PICKUP
 
@@ -26,9 +26,9 @@ def hourly_series(calls: DataFrame, directory: DataFrame, first: date, last: dat
     """Every listed centre's calls and load in every hour from `first` through `last`."""
     first_hour = slot_of(time_literal(first), HOUR)
     last_hour = slot_of(time_literal(last), HOUR) + 23
+    # The list of centres is small enough for one task, but their hours are not.
     calendar = (
-        directory.select("centre_id")
-        .dropna()
+        spread(directory.select("centre_id").dropna(), "centre_id")
         .distinct()
         .withColumn("slot", F.explode(F.sequence(first_hour, last_hour, F.lit(1))))
     )
