@@ -53,8 +53,9 @@ def likely_agents(calls: DataFrame, sessions: DataFrame, directory: DataFrame) -
 
     habit = or_zero("habit_seconds")
     weight = (habit + FAMILIARITY) * F.col("factor")
+    # Looking for hot keys among the pairs themselves would mean forming them all twice.
     at_work = (
-        lookup(_at_work(pickups, worked), habits, [STATION, "hour", "agent_id"])
+        lookup(_at_work(pickups, worked), habits, [STATION, "hour", "agent_id"], profile=pickups)
         .where((habit > 0) | (F.col("factor") > EVIDENCE["on_duty_elsewhere"]))
         .groupBy(*instant)
         .agg(
@@ -119,8 +120,11 @@ def _habits(sessions: DataFrame) -> DataFrame:
         into_hour = F.pmod(to_seconds(time), F.lit(DAY)) - F.col("hour") * HOUR
         return slot_of(time, DAY) * HOUR + F.least(positive_part(into_hour), F.lit(HOUR))
 
+    first, hours = slot_of("login_time", HOUR), DAY // HOUR
+    further = F.least(positive_part(slot_of("logout_time", HOUR) - first), F.lit(hours - 1))
     return (
-        sessions.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(DAY // HOUR - 1))))
+        sessions.withColumn("hour", F.explode(F.sequence(first, first + further)))
+        .withColumn("hour", F.pmod("hour", F.lit(hours)).cast("int"))
         .withColumn("seconds", passed("logout_time") - passed("login_time"))
         .where(F.col("seconds") > 0)
         .groupBy(STATION, "hour", "agent_id")

@@ -20,8 +20,10 @@ from ringdesk.models.session_length import estimate_lengths
 from ringdesk.models.uncertainty import score_intervals
 from ringdesk.plans.logs import Logs, output_folder
 from ringdesk.plans.workload import REPORT_PERIOD, centre_hourly_series, erlang_c_staffing
+from ringdesk.processing.enrichment import profile_calls, weigh_calls
 from ringdesk.processing.sessions import lasting_sessions, link_activity
 from ringdesk.processing.unassigned import rows_without_agent
+from ringdesk.session import concurrently
 from ringdesk.sources.schemas import DURATION, PICKUP, RING, STATION, WAIT
 from ringdesk.sources.scratch import materialize
 
@@ -115,8 +117,13 @@ def station_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def unassigned_agent_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who most likely took each processed call that has no agent."""
     logs = Logs(spark, data_dir)
-    sessions = lasting_sessions(link_activity(logs.activity))
-    return likely_agents(rows_without_agent(logs.weighed()), sessions, logs.directory)
+    sessions, profile = concurrently(
+        spark,
+        lambda: materialize(lasting_sessions(link_activity(logs.activity))),
+        lambda: profile_calls(logs.calls),
+    )
+    weighed = weigh_calls(logs.calls, sessions.drop("observed"), logs.known, profile)
+    return likely_agents(rows_without_agent(weighed), sessions, logs.directory)
 
 
 def _saved(spark: SparkSession, store_dir: str | None, model: FactorModel) -> FactorModel:
