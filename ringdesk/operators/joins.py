@@ -104,6 +104,11 @@ def salted_join(
     return _prepare_salted(rows, keys, how, None, profile)(table)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether `lookup` joins this materialised table without shuffling the other side."""
+    return measured_bytes(table) <= _broadcast_limit(table.sparkSession)
+
+
 def _prepare_salted(
     rows: DataFrame, keys: Sequence[str], how: str, where: Column | None, profile: DataFrame | None
 ) -> Callable[[DataFrame], DataFrame]:

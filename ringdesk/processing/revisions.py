@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringdesk.functions.columns import named
-from ringdesk.operators.joins import lookup
+from ringdesk.operators.joins import fits_broadcast, lookup
 from ringdesk.operators.rows import stack
 from ringdesk.operators.running import Running, with_running
 from ringdesk.sources.schemas import CALL_LOG, END_TEXT, PICKUP_EPOCH, RING_EPOCH, STATION, Schema
-from ringdesk.sources.scratch import materialize
+from ringdesk.sources.scratch import materialize, materialize_table
 
 RECORD: Schema = {**CALL_LOG, "update_id": "bigint", "received_at": "timestamp_ntz"}
 
@@ -37,10 +37,16 @@ def logged_records(call_log: DataFrame) -> DataFrame:
 
 
 def corrected_log(call_log: DataFrame, updates: DataFrame) -> DataFrame:
-    """The log with the latest update of each call in place of all rows with its id."""
+    """The log with the latest update of each call in place of all rows with its id.
+
+    The result is cheap to read again: where it takes a shuffle of the log, the outcome is stored.
+    """
     record = F.max(F.struct(*DELIVERY, *CONTENT)).alias("record")
     latest = materialize(updates.groupBy("call_id").agg(record).select("call_id", "record.*"))
-    untouched = lookup(call_log, latest.select("call_id"), ["call_id"], "left_anti")
+    updated = materialize(latest.select("call_id"))
+    untouched = lookup(call_log, updated, ["call_id"], "left_anti")
+    if not fits_broadcast(updated):
+        untouched = materialize_table(untouched)
     return stack(untouched, latest).select(*CALL_LOG)
 
 
