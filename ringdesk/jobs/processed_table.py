@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringdesk.functions.clock import day_number
 from ringdesk.functions.columns import named, or_zero
 from ringdesk.jobs.session_table import KNOWN_STATIONS, apply_activity, days_affected, sessions_on
 from ringdesk.operators.joins import lookup
@@ -67,12 +68,11 @@ def backfill(
     """
     if not store.version:
         raise ValueError("store the sessions before backfilling the calls")
-
-    def is_wanted(day: Day) -> bool:
-        return first <= day <= last if day else undated
-
-    marks = _day_marks(calls)
-    pending = [day for day in _outdated(store, marks) if is_wanted(day)]
+    number = F.unix_date(PROCESSED.day())
+    wanted = F.coalesce(number.between(day_number(first), day_number(last)), F.lit(undated))
+    everything = (first, last, undated) == (date.min, date.max, True)
+    marks = _day_marks(calls if everything else calls.where(wanted))
+    pending = _outdated(store, marks)
     _rebuild(store, calls, pending, marks, days_per_step)
     return pending
 

@@ -149,6 +149,24 @@ def test_a_backfill_over_a_grown_log_redoes_just_the_changed_dates(store, tmp_pa
     assert_matches_sql(store.read(PROCESSED), grown, sql.statement("calls_enriched"))
 
 
+@pytest.mark.parametrize("undated", [True, False])
+def test_a_backfill_checksums_only_the_calls_of_its_range(store, monkeypatch, undated):
+    marked, day_marks = {}, processed_table._day_marks
+
+    def recording(calls):
+        marked.update(day_marks(calls))
+        return marked
+
+    monkeypatch.setattr(processed_table, "_day_marks", recording)
+    log = [call("c", later(86_400 * day)) for day in range(4)]
+    log.append((*log[0][:2], float("nan"), *log[0][3:]))
+    publish_sessions(store, frame(store.spark, [action("A", later(0), "login")], AGENT_ACTIVITY))
+    calls = clean_calls(frame(store.spark, log, CALL_LOG))
+    days = [date(2025, 9, 2), date(2025, 9, 3)]
+    done = processed_table.backfill(store, calls, *days, undated=undated)
+    assert done == days + [None] * undated and set(marked) == set(done)
+
+
 def test_a_refresh_that_fails_between_its_steps_is_finished_by_the_next(store, monkeypatch):
     log = [call("c", later(86_400 * day)) for day in (1, 2)]
     calls = clean_calls(frame(store.spark, log, CALL_LOG))
