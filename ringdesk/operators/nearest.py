@@ -1,8 +1,9 @@
 """The nearest site to each point, however far, without comparing every point with every site.
 
-The sites are sorted along a space-filling curve and cut into tiles of bounded size. Each point is
-joined to the few tiles whose bounding box is no farther away than some site already seen, so the
-sites are moved the same few times however densely they lie.
+The sites are sorted along a space-filling curve and cut into tiles of bounded size at the borders
+of its cells, so that their bounding boxes hardly overlap. Each point is joined to the few tiles
+whose box is no farther away than some site already seen, so points and sites are moved the same
+few times however densely they lie.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from ringdesk.session import shuffle_partitions
 from ringdesk.sources.scratch import materialize
 
 SITES_PER_TILE = 4096
+# So many sites of each tile are known to every point, and bound its search beforehand.
+LANDMARKS = 8
 # Boxes are nested so many to the next larger one, and searched for so many points at a time.
 FAN_OUT = 4
 POINTS_PER_SEARCH = 1024
@@ -46,7 +49,7 @@ def nearest_sites(points: DataFrame, sites: DataFrame, label: str, slack: float
     """Each row, as `point`, with every `site` at most `slack` metres farther than its nearest.
 
     Both frames have the `AXES`, and the points are distinct. Of several sites in one spot, that
-    with the least `label` counts. Only ten numbers for each tile are broadcast.
+    with the least `label` counts. Only each tile's box and `LANDMARKS` are broadcast.
     """
     sites, reach = sites.select(label, *AXES), slack + ROUNDING_METRES
     tiles = materialize(
@@ -57,7 +60,9 @@ def nearest_sites(points: DataFrame, sites: DataFrame, label: str, slack: float
     route = partial(_route, points.sparkSession.sparkContext.broadcast(_outlines(tiles)), reach)
     listed = _fields(points, "point", "array<{}>")
     searches = materialize(
-        _along_curve(points).mapInArrow(route, f"tile bigint, bounds array<double>, {listed}")
+        _along_curve(points)
+        .drop("_curve")
+        .mapInArrow(route, f"tile bigint, bounds array<double>, {listed}")
     )
     profile = searches.select("tile", F.size("bounds").alias(ROW_COUNT))
     sides = {"point": points, "site": sites}
@@ -81,7 +86,7 @@ def nearest_sites(points: DataFrame, sites: DataFrame, label: str, slack: float
 
 
 def _along_curve(rows: DataFrame) -> DataFrame:
-    """The rows in Z-order, in which successive ones mostly lie close together."""
+    """The rows in the Z-order of their `_curve`, in which successive ones mostly lie close."""
     names = [f"_curve_{axis}" for axis in AXES]
     cubes = (F.floor(F.col(axis) / CURVE_METRES) + 2**20 for axis in AXES)
     keyed = rows.withColumns(dict(zip(names, cubes)))
@@ -93,34 +98,50 @@ def _along_curve(rows: DataFrame) -> DataFrame:
         keyed.select(*rows.columns, curve.alias("_curve"))
         .repartitionByRange(shuffle_partitions(rows.sparkSession), "_curve", *AXES)
         .sortWithinPartitions("_curve", *AXES)
-        .drop("_curve")
     )
 
 
 def _cut_tiles(size: int, batches: Batches) -> Batches:
-    """One row for every `size` successive sites, with a list for each of their columns."""
+    """One row for at most `size` successive sites, with a list for each of their columns."""
     for sites in batches:
-        yield pa.record_batch(_lists(sites, "site", np.arange(0, len(sites), size)))
+        starts = _tile_starts(sites["_curve"].to_numpy(), min(size, len(sites) // 2 + 1))
+        columns = sites.select([name for name in sites.schema.names if name != "_curve"])
+        yield pa.record_batch(_lists(columns, "site", np.array(starts)))
+
 
+def _tile_starts(curve: np.ndarray, size: int) -> list[int]:
+    """Where to cut a stretch of the curve: at its widest cell border, until the parts are small."""
+    if len(curve) <= size:
+        return [0]
+    bit = int(curve[0] ^ curve[-1]).bit_length() - 1
+    cut = len(curve) // 2 if bit < 0 else int(np.searchsorted(curve, curve[-1] >> bit << bit))
+    later = (cut + start for start in _tile_starts(curve[cut:], size))
+    return [*_tile_starts(curve[:cut], size), *later]
 
-def _outlines(tiles: DataFrame) -> tuple[np.ndarray, list[tuple]]:
-    """The numbers of the tiles and their `_nested` boxes."""
+
+def _outlines(tiles: DataFrame) -> tuple[np.ndarray, list[tuple], list[np.ndarray]]:
+    """The numbers of the tiles, their `_nested` boxes and their `LANDMARKS`."""
     lists = [f"site_{axis}" for axis in AXES]
-    middles = (F.get(name, (F.size(name) / 2).cast("int")) for name in lists)
-    boxes = tiles.select("tile", *map(F.array_min, lists), *map(F.array_max, lists), *middles)
+    shares = [(number + 0.5) / LANDMARKS for number in range(LANDMARKS)]
+    picks = (F.get(name, (F.size(name) * share).cast("int")) for share in shares for name in lists)
+    boxes = tiles.select("tile", *map(F.array_min, lists), *map(F.array_max, lists), *picks)
     numbers, *columns = (column.to_numpy() for column in boxes.toArrow().sort_by("tile").columns)
-    return numbers, _nested(*np.hsplit(np.column_stack(columns), 3))
+    low, high, *landmarks = np.hsplit(np.column_stack(columns), 2 + LANDMARKS)
+    return numbers, _nested(low, high, landmarks[LANDMARKS // 2]), landmarks
 
 
 def _route(outlines: Broadcast, slack: float, batches: Batches) -> Batches:
     """For each tile, the points that may have their nearest site in it, and at most how far."""
-    numbers, boxes = outlines.value
+    numbers, boxes, landmarks = outlines.value
+    low, high, _ = boxes[-1]
     for points in batches:
         places = np.column_stack([points[axis] for axis in AXES])
         bounds = np.full(len(points), np.inf)
         found = list(_near_boxes(places, bounds, boxes, slack))
         if found:
             point, box = map(np.concatenate, zip(*found))
+            for site in landmarks:
+                point, box = _tighten(places, bounds, point, box, (low, high, site), slack)
             order = np.argsort(box, kind="stable")
             point, (visited, starts) = point[order], np.unique(box[order], return_index=True)
             searched = {"tile": numbers[visited], "bounds": _list(bounds[point], starts)}
@@ -164,14 +185,26 @@ def _near_boxes(
         for low, high, site in levels:
             inner = (box[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel()
             point, box = np.repeat(point, FAN_OUT)[inner < len(site)], inner[inner < len(site)]
-            at = places[point]
-            np.minimum.at(bounds, point, _lengths(at - site[box]) + slack)
-            near = _lengths(at - np.clip(at, low[box], high[box])) <= bounds[point]
-            point, box = point[near], box[near]
+            point, box = _tighten(places, bounds, point, box, (low, high, site), slack)
         if len(point):
             yield point, box
 
 
+def _tighten(
+    places: np.ndarray,
+    bounds: np.ndarray,
+    point: np.ndarray,
+    box: np.ndarray,
+    level: tuple,
+    slack: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Lower `bounds` to the site of each paired box; returns the pairs still within them."""
+    at, (low, high, site) = places[point], level
+    np.minimum.at(bounds, point, _lengths(at - site[box]) + slack)
+    near = _lengths(at - np.clip(at, low[box], high[box])) <= bounds[point]
+    return point[near], box[near]
+
+
 def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
 

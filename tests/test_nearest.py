@@ -27,3 +27,26 @@ def test_dense_sites_are_shuffled_once_and_searched_exactly(spark, monkeypatch,
     expected = np.argwhere(metres <= metres.min(axis=1, keepdims=True) + 0.05).tolist()
     assert sorted([row["point"]["id"], row["site"]["id"]] for row in found.to_pylist()) == expected
     assert shuffled_rows(stages) < 1.5 * len(sites)
+
+
+@pytest.mark.parametrize("count", [2000, 20_000])
+def test_a_point_visits_about_two_tiles_at_any_density(spark, monkeypatch, count):
+    searches, salted_join = [], nearest.salted_join
+
+    def recording(rows, *arguments, **options):
+        searches.append(rows)
+        return salted_join(rows, *arguments, **options)
+
+    monkeypatch.setattr(nearest, "SITES_PER_TILE", 128)
+    monkeypatch.setattr(nearest, "salted_join", recording)
+    slope = np.array([[0.96, -0.28, 0], [0.07, 0.26, 0.96]])
+    places = np.random.default_rng(5).uniform(0, 50_000, size=(300 + count, 2)) @ slope
+    points, sites = places[:300], places[300:]
+    frames = [
+        frame(spark, [(number, *place) for number, place in enumerate(side)], SCHEMA)
+        for side in (points, sites)
+    ]
+    found = nearest.nearest_sites(*frames, "id").select("point.id", "site.id").collect()
+    expected = [np.linalg.norm(sites - point, axis=1).argmin() for point in points]
+    assert sorted(map(tuple, found)) == list(enumerate(expected))
+    assert sum(len(row.bounds) for row in searches[0].collect()) < 2.5 * len(points)
