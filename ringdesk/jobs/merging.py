@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from ringdesk.functions.clock import date_of
 from ringdesk.functions.columns import named
-from ringdesk.operators.joins import lookup
+from ringdesk.operators.joins import lookup, sparse_lookup
 from ringdesk.operators.rows import stack
 from ringdesk.sources.scratch import materialize
-from ringdesk.sources.store import Day, Table, TableStore
+from ringdesk.sources.store import DAYS_PER_TASK, Day, Table, TableStore
+
+# Up to this size, shuffling stored days when they are rewritten costs less than further files.
+SMALL_REWRITE_BYTES = 4 * 2**20
 
 
 def span_day(start: str, end: str) -> Column:
@@ -62,7 +65,9 @@ def apply_changes(store: TableStore, table: Table, changes: DataFrame) -> None:
     rows = changes.where("added")
     if days:
         rows = stack(rows, _without(store.read(table, days), changes, table.key))
-    store.replace(table, rows, days)
+    rebalance = len(days) > DAYS_PER_TASK or store.size(table, days) <= SMALL_REWRITE_BYTES
+    store.clear(table, days)
+    store.append(table, rows, rebalance=rebalance)
 
 
 def append_unseen(store: TableStore, table: Table, rows: DataFrame) -> DataFrame:
@@ -121,4 +126,4 @@ def _without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFram
     """An anti join in which null equals null, as it does inside a struct."""
     packed = F.struct(*key).alias("_key")
     keys = others.select(packed).distinct()
-    return lookup(rows.select("*", packed), keys, ["_key"], "left_anti").drop("_key")
+    return sparse_lookup(rows.select("*", packed), keys, ["_key"], "left_anti").drop("_key")

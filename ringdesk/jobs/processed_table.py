@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
+from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringdesk.functions.clock import day_number
-from ringdesk.functions.columns import named, or_zero
-from ringdesk.jobs.session_table import KNOWN_STATIONS, apply_activity, days_affected, sessions_on
-from ringdesk.operators.joins import lookup
-from ringdesk.processing.enrichment import enrich_calls
+from ringdesk.functions.clock import date_of, day_number
+from ringdesk.functions.columns import holds, named, or_zero
+from ringdesk.jobs.session_table import (
+    KNOWN_STATIONS,
+    SESSIONS,
+    apply_activity,
+    changed_spans,
+    days_affected,
+    sessions_on,
+)
+from ringdesk.operators.joins import bloom_filter, lookup, sift
+from ringdesk.operators.rows import stack
+from ringdesk.processing.enrichment import amend_processed, enrich_calls
 from ringdesk.session import concurrently
 from ringdesk.sources.schemas import (
     CLEAN_CALLS,
@@ -23,7 +32,7 @@ from ringdesk.sources.schemas import (
     STATION,
 )
 from ringdesk.sources.scratch import scratch_folder
-from ringdesk.sources.store import Day, Table, TableStore, day_name, parse_day
+from ringdesk.sources.store import DAYS_PER_TASK, Day, Table, TableStore, day_name, parse_day
 
 PROCESSED = Table("processed_calls", PROCESSED_CALLS, filed_by=PICKUP)
 _PENDING = Table("pending_calls", CLEAN_CALLS, filed_by=PICKUP)
@@ -35,6 +44,9 @@ DAYS_PER_STEP = 7
 # The note that maps each processed date to the count and checksum of the calls that it was made
 # from, or to null while it waits to be redone.
 MARKS = "day_marks"
+# The note that maps each processed date to a digest of its files and of the stored sessions and
+# stations, taken when they last agreed.
+STAMPS = "day_stamps"
 
 
 def enrich_from_store(
@@ -90,17 +102,26 @@ def refresh(
     the late rows know, or if its calls have changed. The sessions are committed together with the
     list of stale dates. A run that stops among the steps after that is finished by the next one,
     and a date that `calls` lacks waits for a run that has it.
+
+    Where only these late rows made a date stale, just the calls at the stations concerned are
+    matched again, and the other rows get their new staffing count without a shuffle.
     """
-    processed = complete_days(store)
+    processed, noted = complete_days(store), store.notes.get(STAMPS, {})
+    in_step = [parse_day(name) for name, _ in _stamps(store, processed).items() & noted.items()]
     (changes, new_stations), marks = concurrently(
         store.spark, lambda: apply_activity(store, late_activity), lambda: _day_marks(calls)
     )
+    intact = set(in_step).difference(_outdated(store, marks))
     admitted = PROCESSED.days_of(lookup(calls, new_stations, [STATION], "left_semi"))
     for day in {*days_affected(changes, processed), *admitted}.intersection(processed):
         store.notes[MARKS][day_name(day)] = None
+    store.notes.setdefault(STAMPS, {}).update(_stamps(store, in_step))
     store.commit()
     stale = [day for day in _outdated(store, marks) if day in processed]
-    _rebuild(store, calls, stale, marks, days_per_step)
+    if amendable := [day for day in stale if day in intact]:
+        touched = _touched_station_days(changes, new_stations, amendable)
+        _amend(store, calls, touched, amendable, marks, days_per_step)
+    _rebuild(store, calls, [day for day in stale if day not in intact], marks, days_per_step)
     return stale
 
 
@@ -163,6 +184,69 @@ def _rebuild(
     store: TableStore, calls: DataFrame, days: list[Day], marks: dict[Day, str], days_per_step: int
 ) -> None:
     for step, their_calls in _steps(calls, days, days_per_step):
-        store.replace(PROCESSED, enrich_from_store(store, their_calls, step), step)
-        store.notes.setdefault(MARKS, {}).update({day_name(day): marks[day] for day in step})
-        store.commit()
+        _commit_days(store, enrich_from_store(store, their_calls, step), step, marks)
+
+
+def _amend(
+    store: TableStore,
+    calls: DataFrame,
+    touched: DataFrame,
+    days: list[Day],
+    marks: dict[Day, str],
+    days_per_step: int,
+) -> None:
+    """`_rebuild` for dates whose agents are right except on the `_touched_station_days`.
+
+    Calls and stored rows are sifted alike, so a day that passes by chance is merely redone.
+    """
+    redone, _ = sift(calls, touched, _station_day(STATION, PICKUP))
+    is_short = holds(F.datediff("logout_time", "login_time") <= 1)
+    for step, their_calls in _steps(redone, days, days_per_step):
+        _, kept = sift(store.read(PROCESSED, step), touched, _station_day(STATION, PICKUP))
+        sessions = sessions_on(store, step)
+        short = sessions.where(is_short)
+        begun, others = sift(short, touched, _station_day("station_id", "login_time"))
+        ended, _ = sift(others, touched, _station_day("station_id", "logout_time"))
+        nearby = stack(begun, ended, sessions.where(~is_short))
+        due = their_calls.where(PROCESSED.on_days(step))
+        rows = amend_processed(kept, due, nearby, sessions, store.read(KNOWN_STATIONS))
+        _commit_days(store, rows, step, marks)
+
+
+def _touched_station_days(
+    changes: DataFrame, new_stations: DataFrame, days: list[Day]
+) -> DataFrame:
+    """A Bloom filter of each `_station_day` among `days` whose calls may now get other agents."""
+    numbers = F.lit([day and day_number(day) for day in days]).cast("array<int>")
+    first, last = F.unix_date("first_date"), F.unix_date("last_date")
+    reached = F.when(first == last, F.array(first)).otherwise(
+        F.filter(numbers, lambda number: number.between(first, last))
+    )
+    listed = stack(
+        changed_spans(changes).select(F.col("station_id").alias(STATION), reached.alias("numbers")),
+        new_stations.withColumn("numbers", numbers),
+    ).select(STATION, F.explode("numbers").alias("number"))
+    dated = listed.withColumn("date", F.date_from_unix_date("number"))
+    return bloom_filter(dated, _station_day(STATION, "date"))
+
+
+def _station_day(station: str, time: str) -> Column:
+    return F.xxhash64(station, date_of(time))
+
+
+def _commit_days(
+    store: TableStore, rows: DataFrame, days: list[Day], marks: dict[Day, str]
+) -> None:
+    store.clear(PROCESSED, days)
+    store.append(PROCESSED, rows, rebalance=len(days) > DAYS_PER_TASK)
+    store.notes.setdefault(MARKS, {}).update({day_name(day): marks[day] for day in days})
+    store.notes.setdefault(STAMPS, {}).update(_stamps(store, days))
+    store.commit()
+
+
+def _stamps(store: TableStore, days: Iterable[Day]) -> dict[str, str]:
+    def digest(*folders: str) -> str:
+        return sha256(" ".join(folders).encode()).hexdigest()
+
+    sources = digest(*store.folders(SESSIONS), *store.folders(KNOWN_STATIONS))
+    return {day_name(day): digest(sources, *store.folders(PROCESSED, [day])) for day in days}

@@ -27,7 +27,7 @@ from ringdesk.processing.stations import known_stations
 from ringdesk.session import concurrently
 from ringdesk.sources import schemas
 from ringdesk.sources.scratch import materialize
-from ringdesk.sources.store import Day, Table, TableStore
+from ringdesk.sources.store import DAYS_PER_TASK, Day, Table, TableStore
 
 
 def _login_if_short() -> Column:
@@ -56,6 +56,9 @@ ACTIONS = Table(
 KNOWN_STATIONS = Table("known_stations", {schemas.STATION: "string"})
 UNREADABLE_ACTIVITY = Table("unreadable_activity", schemas.AGENT_ACTIVITY)
 
+# Up to this many rows, shuffling a first log by day costs less than further files.
+SMALL_LOG_ROWS = 500_000
+
 
 def publish_sessions(store: TableStore, activity: DataFrame) -> None:
     """Store the sessions of a log that is complete. Use `merge_activity` for one that will grow."""
@@ -122,33 +125,34 @@ def sessions_on(store: TableStore, days: Iterable[Day]) -> DataFrame:
     return store.read(SESSIONS, [day for day in stored if not day or day.toordinal() in wanted])
 
 
-def days_affected(changes: DataFrame, days: Iterable[Day]) -> list[Day]:
-    """Those of `days` on which the changes from `update_sessions` alter who is logged in."""
-    days = [day for day in days if day]
-    if not days:
-        return []
+def changed_spans(changes: DataFrame) -> DataFrame:
+    """For each session that `update_sessions` changed, its station and the dates that differ."""
     ended = changes.withColumn("logout_time", F.coalesce("logout_time", time_literal(datetime.max)))
     old_end, new_end = F.col("old_logout_time"), F.col("new_logout_time")
     moved = F.col("change_kind") == "updated"
     since = F.when(moved, F.least(old_end, new_end)).otherwise(F.col("login_time"))
-    spans = (
-        compare_sessions(ended.where("NOT added"), ended.where("added"))
-        .groupBy(date_of(since))
-        .agg(F.max(date_of(add_seconds(F.greatest(old_end, new_end), -1))))
-        .collect()
+    until = add_seconds(F.greatest(old_end, new_end), -1)
+    return compare_sessions(ended.where("NOT added"), ended.where("added")).select(
+        "station_id", *named(first_date=date_of(since), last_date=date_of(until))
     )
+
+
+def days_affected(changes: DataFrame, days: Iterable[Day]) -> list[Day]:
+    """Those of `days` on which the changes from `update_sessions` alter who is logged in."""
+    days = [day for day in days if day]
+    if not days:
+        return []
+    spans = changed_spans(changes).groupBy("first_date").agg(F.max("last_date")).collect()
     return [day for day in days if any(first <= day <= last for first, last in spans)]
 
 
 def _start_sessions(store: TableStore, actions: DataFrame) -> DataFrame:
     if store.days(SESSIONS):
         raise ValueError("these sessions were published as complete and cannot be extended")
-    linked = materialize(link_actions(actions.union(_openings(actions))))
-    concurrently(
-        store.spark,
-        lambda: store.append(ACTIONS, linked),
-        lambda: store.append(SESSIONS, lasting_sessions(linked)),
-    )
+    rows, days = actions.agg(F.count("*"), F.count_distinct(date_of("action_time"))).first()
+    rebalance = rows <= SMALL_LOG_ROWS or days > DAYS_PER_TASK
+    store.append(ACTIONS, link_actions(actions.union(_openings(actions))), rebalance=rebalance)
+    store.append(SESSIONS, lasting_sessions(store.read(ACTIONS)), rebalance=rebalance)
     return store.read(SESSIONS).withColumn("added", F.lit(True))
 
 

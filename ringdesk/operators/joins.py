@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringdesk.functions.columns import holds
 from ringdesk.session import shuffle_partitions
 from ringdesk.sources.scratch import materialize, measured_bytes
 
@@ -59,24 +60,38 @@ def lookup(
 def sparse_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """`lookup` for an inner or left_semi join in which few `rows` have a match.
+    """`lookup` for an inner, left_semi or left_anti join in which few `rows` have a match.
 
     If `table` is too large to broadcast, a Bloom filter of fixed size spares most other rows the
     shuffle. It lets more of them through beyond some ten million keys, and never loses a match.
     """
     table = materialize(table)
     if measured_bytes(table) > _broadcast_limit(rows.sparkSession):
-        key_hash, one = _key_hash(rows, keys), F.lit(1).cast("bigint")
-        word = F.shiftrightunsigned(key_hash, 64 - FILTER_WORD_BITS)
-        places = (F.shiftright(key_hash, 6 * at).bitwiseAND(63) for at in range(BITS_PER_KEY))
-        bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
-        mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
-        words = materialize(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+        key_hash = _key_hash(rows, keys)
+        words = bloom_filter(table, key_hash)
+        if how == "left_anti":
+            passed, others = sift(rows, words, key_hash)
+            return others.union(lookup(passed, table, keys, how))
+        word, mask = _filter_bits(key_hash)
         passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(mask) == mask)
         rows = rows.join(F.broadcast(words), passes, "left_semi")
     return lookup(rows, table, keys, how)
 
 
+def bloom_filter(table: DataFrame, key_hash: Column) -> DataFrame:
+    """The words of a Bloom filter over the 64-bit hashes of the keys in `table`."""
+    word, mask = _filter_bits(key_hash)
+    return materialize(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+
+
+def sift(rows: DataFrame, words: DataFrame, key_hash: Column) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows whose key may be in the `bloom_filter`, and all the others."""
+    word, mask = _filter_bits(key_hash)
+    joined = rows.join(F.broadcast(words), F.col("_word") == word, "left")
+    passes = holds(F.col("_bits").bitwiseAND(mask) == mask)
+    return joined.where(passes).drop(*words.columns), joined.where(~passes).drop(*words.columns)
+
+
 def prepare_join(
     rows: DataFrame,
     like: DataFrame,
@@ -145,6 +160,15 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in keys))
 
 
+def _filter_bits(key_hash: Column) -> tuple[Column, Column]:
+    """The number of a key's word in a Bloom filter, and the bits that it sets there."""
+    one = F.lit(1).cast("bigint")
+    places = (F.shiftright(key_hash, 6 * at).bitwiseAND(63) for at in range(BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    return F.shiftrightunsigned(key_hash, 64 - FILTER_WORD_BITS), mask
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1

@@ -128,8 +128,10 @@ def assign_calls(
     unknown = known_stations(profile).join(known, STATION, "left_anti")
     seats = stack(_by_station(sessions), unknown.withColumn("login_time", dawn()))
     span = "login_time", "logout_time"
-    matched = join_covering(_timed(calls), seats, STATION, "_at", *span, "left", profile)
-    return matched.where(~F.col("login_time").eqNullSafe(dawn())).drop("_at")
+    timed = _timed(calls).withColumn(PICKUP, F.col("_at")).drop("_at")
+    matched = join_covering(timed, seats, STATION, PICKUP, *span, "left", profile)
+    kept = matched.where(~F.col("login_time").eqNullSafe(dawn()))
+    return kept.withColumn(PICKUP, F.when(F.col(PICKUP) != dawn(), F.col(PICKUP)))
 
 
 def enrich_calls(
@@ -156,6 +158,29 @@ def enrich_calls(
     return with_staff_on_shift(assigned, staff, profile).select(*PROCESSED_CALLS)
 
 
+def amend_processed(
+    kept: DataFrame, calls: DataFrame, nearby: DataFrame, sessions: DataFrame, known: DataFrame
+) -> DataFrame:
+    """`enrich_calls` for a table of which the rows `kept` have the right agents already.
+
+    Only `calls` are matched, against `nearby`: sessions that include all that cover one of them.
+    The staffing of every row is counted anew, from all `sessions`.
+    """
+    profile, kept_profile = concurrently(
+        calls.sparkSession,
+        lambda: profile_calls(calls),
+        lambda: profile_calls(kept.withColumn(STATION, F.lit(None).cast("string"))),
+    )
+    pickups = stack(profile, kept_profile)
+    assigned, staff = concurrently(
+        calls.sparkSession,
+        lambda: assign_calls(calls, nearby, known, profile),
+        lambda: staff_by_second(pickups, session_steps(sessions)),
+    )
+    rows = stack(kept.drop(ON_SHIFT), assigned)
+    return with_staff_on_shift(rows, staff, pickups).select(*PROCESSED_CALLS)
+
+
 def weigh_calls(
     calls: DataFrame, sessions: DataFrame, known: DataFrame, profile: DataFrame | None = None
 ) -> DataFrame:

@@ -26,8 +26,13 @@ from ringdesk.sources.tables import read_parquet, write_parquet
 Day = date | None
 
 UNDATED = "undated"
+# What Spark names the folder of the rows without a day.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A commit merges the folders of a day once there are more than these.
 FOLDERS_PER_DAY = 8
+# Rows of more days than these are shuffled before they are filed, or the files would be tiny.
+DAYS_PER_TASK = 64
+COMPRESSION = "zstd"
 
 
 def day_name(day: Day) -> str:
@@ -92,25 +97,38 @@ class TableStore:
         """The days that have rows, in order."""
         return [parse_day(name) for name in sorted(self._folders.get(table.name, {}))]
 
-    def read(self, table: Table, days: Iterable[Day] | None = None) -> DataFrame:
-        """The table or some of its days. Later changes to the store do not affect the frame."""
+    def folders(self, table: Table, days: Iterable[Day] | None = None) -> list[str]:
+        """Where the table or some of its days lie. The same folders always hold the same rows."""
         stored = self._folders.get(table.name, {})
         names = stored.keys() if days is None else stored.keys() & map(day_name, days)
-        paths = [f"{self.folder}/{path}" for name in sorted(names) for path in stored[name]]
+        return [path for name in sorted(names) for path in stored[name]]
+
+    def size(self, table: Table, days: Iterable[Day] | None = None) -> int:
+        """The bytes that the table or some of its days take up."""
+        return sum((self._root / path).size() for path in self.folders(table, days))
+
+    def read(self, table: Table, days: Iterable[Day] | None = None) -> DataFrame:
+        """The table or some of its days. Later changes to the store do not affect the frame."""
+        paths = [f"{self.folder}/{path}" for path in self.folders(table, days)]
         if not paths:
             return self.spark.createDataFrame([], ddl(table.schema)).limit(0)
         return read_parquet(self.spark, paths, table.schema)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to whatever days they belong to."""
+    def append(self, table: Table, rows: DataFrame, *, rebalance: bool = True) -> None:
+        """Add rows to whatever days they belong to.
+
+        They are shuffled so that each day gets few files. Without `rebalance`, each task writes a
+        file for each day that it holds, which suits many rows of up to `DAYS_PER_TASK` days.
+        """
         folder = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         target = self._root / folder
-        day = F.coalesce(table.day().cast("string"), F.lit(UNDATED))
-        write_parquet(conform(rows, table.schema).withColumn("day", day), target.location, "day")
+        filed = conform(rows, table.schema).withColumn("day", table.day())
+        write_parquet(filed, target.location, "day", rebalance=rebalance, compression=COMPRESSION)
         self._extended[table.name] = table
         stored = self._folders.setdefault(table.name, {})
         for name in target.names("day=*"):
-            stored.setdefault(name.removeprefix("day="), []).append(f"{folder}/{name}")
+            day = name.removeprefix("day=").replace(NULL_PARTITION, UNDATED)
+            stored.setdefault(day, []).append(f"{folder}/{name}")
 
     def clear(self, table: Table, days: Iterable[Day] | None = None) -> None:
         """Empty the given days, or the whole table. Their files stay for earlier readers."""

@@ -17,15 +17,22 @@ def read_parquet(spark: SparkSession, paths: str | list[str], schema: Schema) ->
     return spark.read.load(paths, "parquet", ddl(schema))
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_parquet(
+    rows: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    *,
+    rebalance: bool = True,
+    compression: str | None = None,
+) -> None:
     """Write a table in place of any earlier one.
 
     Rebalancing gives each partition few files and still splits a large one over many tasks.
     """
     SharedPath(rows.sparkSession, path).check_replaceable()
-    if partition_by:
+    if partition_by and rebalance:
         rows = rows.hint("rebalance", partition_by)
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by, compression=compression)
 
 
 def read_log(
