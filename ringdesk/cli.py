@@ -62,6 +62,7 @@ def _enrich(spark: SparkSession, args: Namespace) -> None:
         input_format=args.format,
         output_format=args.output_format,
         file_name=args.file_name,
+        gzip=args.gzip,
         rule=_rule(args),
         distinct_agents=args.distinct_agents,
     )
@@ -189,6 +190,7 @@ def _parser() -> ArgumentParser:
 
     enrich = command("enrich", _enrich, "calls activity output", files, output, clock)
     enrich.add_argument("--file-name", help="write one CSV file of this name (small extracts)")
+    enrich.add_argument("--gzip", action="store_true", help="compress the table's CSV part files")
     enrich.add_argument("--distinct-agents", action="store_true", help="count people, not sessions")
     command("busy-hours", _busy_hours, "processed output", files)
     command("agent-performance", _agent_performance, "processed output", files, weights)

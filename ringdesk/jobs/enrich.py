@@ -24,10 +24,18 @@ from ringdesk.processing.enrichment import as_weighed, enrich_calls, profile_cal
 from ringdesk.processing.sessions import build_sessions, unreadable_rows
 from ringdesk.processing.stations import known_stations
 from ringdesk.session import concurrently
-from ringdesk.sources.csv_files import write_csv_file, write_reports
-from ringdesk.sources.schemas import AGENT_ACTIVITY, CALL_LOG, STATION
+from ringdesk.sources.csv_files import write_csv, write_csv_file, write_reports
+from ringdesk.sources.schemas import (
+    AGENT_ACTIVITY,
+    CALL_LOG,
+    DURATION,
+    PICKUP,
+    PROCESSED_CALLS,
+    RING,
+    STATION,
+)
 from ringdesk.sources.scratch import materialize, materialize_table
-from ringdesk.sources.tables import read_log, write_table
+from ringdesk.sources.tables import read_log, scan_log, write_table
 
 
 @dataclass(frozen=True)
@@ -49,6 +57,7 @@ def run_enrich_job(
     exact_input: bool = False,
     output_format: str = "csv",
     file_name: str | None = None,
+    gzip: bool = False,
     rule: EpochRule = DEFAULT_EPOCH_RULE,
     distinct_agents: bool = False,
 ) -> EnrichResult:
@@ -58,15 +67,16 @@ def run_enrich_job(
     reports `stage_counts`, `unassigned_summary`, `unassigned_calls`, `calls_outside_sessions` and
     `unreadable_activity`. A rerun replaces these and touches nothing else there. An epoch column
     is written as integers if all its raw values are whole. `exact_input` is for CSV logs that
-    this library exported, in which a text may be empty or hold line breaks.
+    this library exported, in which a text may be empty or hold line breaks. `gzip` compresses the
+    CSV part files of `processed_calls`.
     """
     if file_name and output_format != "csv":
         raise ValueError("only CSV can be written as a single named file")
-    call_log, activity = concurrently(
-        spark,
-        lambda: read_log(spark, calls_path, CALL_LOG, input_format, exact=exact_input),
-        lambda: read_log(spark, activity_path, AGENT_ACTIVITY, input_format, exact=exact_input),
-    )
+    if gzip and (file_name or output_format != "csv"):
+        raise ValueError("only a folder of CSV part files can be gzipped")
+    # The calls are read only twice, which does not repay a parsed copy.
+    call_log = scan_log(spark, calls_path, CALL_LOG, input_format, exact=exact_input)
+    activity = read_log(spark, activity_path, AGENT_ACTIVITY, input_format, exact=exact_input)
     sessions, known, profile = concurrently(
         spark,
         lambda: materialize(build_sessions(activity)),
@@ -77,9 +87,10 @@ def run_enrich_job(
     integral = [name for name, count in zip(EPOCH_COLUMNS, fractional) if not count]
     # Calls without a station are carried along for the reports and left out of the table.
     calls = clean_calls(call_log, rule, keep_null_stations=True)
-    enriched = materialize_table(
-        enrich_calls(calls, sessions, known, distinct_agents=distinct_agents, profile=profile)
-    )
+    matched = enrich_calls(calls, sessions, known, distinct_agents=distinct_agents, profile=profile)
+    # Deriving the times again is cheaper than shuffling and storing them.
+    stored = materialize_table(matched.drop(RING, PICKUP, DURATION), "zstd")
+    enriched = with_call_times(stored, rule).select(*PROCESSED_CALLS)
     processed, weighed = enriched.dropna(subset=STATION), as_weighed(enriched)
     counts, summary, outside = concurrently(
         spark,
@@ -96,7 +107,10 @@ def run_enrich_job(
     }
 
     processed_path = f"{output}/{file_name or 'processed_calls'}"
-    write = write_csv_file if file_name else partial(write_table, file_format=output_format)
+    if gzip:
+        write = partial(write_csv, gzip=True)
+    else:
+        write = write_csv_file if file_name else partial(write_table, file_format=output_format)
     concurrently(
         spark,
         lambda: write(narrow_to_integers(processed, integral), processed_path),

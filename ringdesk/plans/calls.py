@@ -27,7 +27,8 @@ def enrich_calls_job(spark: SparkSession, data_dir: str, store_dir: str | None =
     inputs = concurrently(
         spark, lambda: logs.export("call_log"), lambda: logs.export("agent_activity")
     )
-    result = run_enrich_job(spark, *inputs, output_folder(spark, store_dir), exact_input=True)
+    output = output_folder(spark, store_dir)
+    result = run_enrich_job(spark, *inputs, output, exact_input=True, gzip=True)
     return read_csv(spark, result.processed_path, PROCESSED_CALLS, exact=True)
 
 

@@ -57,9 +57,9 @@ class Logs:
         return read_parquet(self.spark, self.path(name), TABLES[name])
 
     def export(self, name: str) -> str:
-        """Write a table as CSV to a scratch folder; returns its path."""
+        """Write a table as gzipped CSV to a scratch folder; returns its path."""
         path = f"{scratch_folder(self.spark, 'export')}/{name}"
-        write_csv(self.table(name), path)
+        write_csv(self.table(name), path, gzip=True)
         return path
 
     def feed(self, name: str) -> DataFrame:

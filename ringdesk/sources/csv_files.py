@@ -24,6 +24,8 @@ EXACT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 EXACT_READING = {**EXACT, "multiLine": "true", "nullValue": "\0null\0"}
+# Higher levels take much longer and save little more.
+GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, *, exact: bool = False) -> DataFrame:
@@ -48,10 +50,10 @@ def read_csv_inferred(spark: SparkSession, path: str, text: Collection[str] = ()
     return reader.csv(path, schema)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of part files in place of any earlier one."""
+def write_csv(rows: DataFrame, path: str, *, gzip: bool = False) -> None:
+    """Write a folder of part files in place of any earlier one. The readers also take `gzip`."""
     SharedPath(rows.sparkSession, path).check_replaceable()
-    rows.write.options(**EXACT).csv(path, mode="overwrite")
+    rows.write.options(**EXACT, **(GZIP if gzip else {})).csv(path, mode="overwrite")
 
 
 def write_reports(output: str, **reports: DataFrame) -> None:

@@ -50,7 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _keep(rows, lambda measured: measured.checkpoint())
 
 
-def materialize_table(rows: DataFrame) -> DataFrame:
+def materialize_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like `materialize`, but as a Parquet table.
 
     That suits a wide result whose readers need few columns, and whatever a loop carries from pass
@@ -61,7 +61,7 @@ def materialize_table(rows: DataFrame) -> DataFrame:
 
     def write(measured: DataFrame) -> DataFrame:
         path = f"{scratch_folder(spark, 'table')}/rows"
-        measured.write.parquet(path)
+        measured.write.parquet(path, compression=compression)
         return spark.read.schema(rows.schema).parquet(path)
 
     return _keep(rows, write)

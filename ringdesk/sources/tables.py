@@ -35,15 +35,23 @@ def write_parquet(
     rows.write.parquet(path, mode="overwrite", partitionBy=partition_by, compression=compression)
 
 
-def read_log(
+def scan_log(
     spark: SparkSession, path: str, schema: Schema, file_format: str, *, exact: bool = False
 ) -> DataFrame:
-    """A log for a job that scans it several times. CSV is parsed once, into a Parquet table."""
+    """A log as it lies. CSV is parsed in every scan, and no copy is written."""
     if _is_csv(file_format):
-        return materialize_table(read_csv(spark, path, schema, exact=exact))
+        return read_csv(spark, path, schema, exact=exact)
     return read_parquet(spark, path, schema)
 
 
+def read_log(
+    spark: SparkSession, path: str, schema: Schema, file_format: str, *, exact: bool = False
+) -> DataFrame:
+    """A log for a job that scans it several times. CSV is parsed once, into a Parquet table."""
+    rows = scan_log(spark, path, schema, file_format, exact=exact)
+    return materialize_table(rows, "zstd") if _is_csv(file_format) else rows
+
+
 def read_processed(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     """The processed call table, whatever its column order and whether its epochs are integers."""
     if _is_csv(file_format):
