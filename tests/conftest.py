@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.driver.memory": "4g",
     "spark.log.level": "ERROR",
+    # `with_stages` needs every stage of a query, and Spark forgets some once it has 1,000.
+    "spark.ui.retainedStages": "100000",
     # Tiny inputs never repay the optimising compiler.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }

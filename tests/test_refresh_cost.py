@@ -116,6 +116,8 @@ def test_odd_rows_are_refreshed_as_in_a_large_store(store, odd_data, salted, mon
 @pytest.mark.parametrize("word_bits, most_shuffled", [(20, 1000), (1, 11_000)])
 def test_a_sparse_anti_join_is_exact(spark, salted, monkeypatch, word_bits, most_shuffled):
     monkeypatch.setattr(joins, "FILTER_WORD_BITS", word_bits)
+    # With tiny salts, the sample that finds hot keys would shuffle every row once more.
+    spark.conf.unset(joins.ROWS_PER_SALT_SETTING)
     rows, table = spark.range(10_000), spark.range(0, 10_000, 100)
     kept, stages = with_stages(spark, lambda: joins.sparse_lookup(rows, table, ["id"], "left_anti"))
     assert_rows(kept, rows.where("id % 100 != 0"))
